@@ -1,0 +1,143 @@
+"""Models of where things lie: centres of the input points, and districts from positions."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pinpost.functions.geo import UNITED_KINGDOM, Box
+from pinpost.functions.values import double_literal
+from pinpost.operators.nearest import PostcodeIndex
+from pinpost.operators.ordering import number_rows
+from pinpost.sources.scratch import materialize
+
+# In Britain a degree of longitude is about this share of a degree of latitude.
+LON_SCALE = 0.6
+
+_SUMMARY_SIDE = 128
+_RESTARTS = 4
+_MAX_PASSES = 300
+_SCALE = np.array([1.0, LON_SCALE])
+
+# Whole nanodegrees add up to the same total in any order, which makes reruns agree to the bit.
+_MEANS = [
+    f"CAST(sum(CAST(CAST(rint({axis} * 1e9) AS BIGINT) AS DECIMAL(12))) AS DOUBLE) / count(*) / 1e9 AS {axis}"
+    for axis in ("lat", "lon")
+]
+
+
+def cluster_points(
+    points: DataFrame, count: int = 20, tolerance: float = 0.01, box: Box = UNITED_KINGDOM
+) -> DataFrame:
+    """k-means centres of distinct points in the box, each with the number of points nearest to it.
+
+    Spark sums the points into a grid of fixed size, and the starting centres are fitted to that
+    summary. Passes over all the points then move them until every centre has points and lies
+    within ``tolerance`` degrees of their mean. One start is the equal bands of latitude, so the
+    result is never worse than those. It doesn't depend on the order or partitioning of the rows.
+    """
+    numbered, total = number_rows(points.select("lat", "lon"), ["lat", "lon"], "place")
+    count = min(count, total)
+    centres = _fit_to_summary(_summary(numbered, total, count, box), count) if count else np.zeros((1, 2))
+
+    for _ in range(_MAX_PASSES):
+        centres = centres[np.lexsort((centres[:, 1], centres[:, 0]))]
+        clusters = _assign(numbered, centres).groupBy("cluster_no").agg(
+            F.count("*").alias("point_count"), *map(F.expr, _MEANS)
+        )
+        clusters = materialize(clusters, "clusters")
+        means = np.full_like(centres, np.nan)
+        for cluster in clusters.collect():
+            means[cluster.cluster_no] = cluster.lat, cluster.lon
+        if total == 0 or np.all(np.hypot(*((means - centres) * _SCALE).T) <= tolerance):
+            return clusters.selectExpr(
+                "cluster_no",
+                *(
+                    f"array({', '.join(map(double_literal, values))})[cluster_no] AS {name}"
+                    for name, values in zip(("centre_lat", "centre_lon"), centres.T)
+                ),
+                "point_count",
+            )
+        empty = np.isnan(means[:, 0])
+        if empty.any():
+            strays = _assign(numbered, centres).orderBy(F.desc("squared_distance"), "lat", "lon")
+            means[empty] = strays.select("lat", "lon").take(int(empty.sum()))
+        centres = means
+    raise RuntimeError(f"The centres still moved after {_MAX_PASSES} passes; raise the tolerance")
+
+
+def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    distances = (
+        f"pow(lat - {double_literal(lat)}, 2) + pow({LON_SCALE}D * (lon - {double_literal(lon)}), 2)"
+        for lat, lon in centres
+    )
+    return points.withColumn("distances", F.expr(f"array({', '.join(distances)})")).selectExpr(
+        "lat",
+        "lon",
+        "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS cluster_no",
+        "array_min(distances) AS squared_distance",
+    )
+
+
+def _summary(numbered: DataFrame, total: int, bands: int, box: Box) -> np.ndarray:
+    """Band, weight, mean latitude and mean longitude of each occupied cell of a fixed grid."""
+
+    def cell(axis: str, low: float, high: float) -> Column:
+        return F.width_bucket(axis, F.lit(low), F.lit(high), _SUMMARY_SIDE)
+
+    size, longer = divmod(total, bands)
+    band = F.expr(
+        f"IF(place < {longer * (size + 1)}, place div {size + 1}, (place - {longer}) div {size}) AS band"
+    )
+    cells = numbered.groupBy(band, cell("lat", box.lat_min, box.lat_max), cell("lon", box.lon_min, box.lon_max))
+    summary = cells.agg(F.count("*").alias("weight"), *map(F.expr, _MEANS))
+    return np.array(sorted(summary.select("band", "weight", "lat", "lon").collect()), dtype=float)
+
+
+def _fit_to_summary(summary: np.ndarray, count: int) -> np.ndarray:
+    """The best of several weighted k-means fits: one from the bands, the rest from k-means++."""
+    bands, weights, positions = summary[:, 0].astype(int), summary[:, 1], summary[:, 2:]
+    scaled = positions * _SCALE
+    random = np.random.default_rng(0)
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        north, east = (scaled[:, None, :] - centres * _SCALE).transpose(2, 0, 1)
+        return north**2 + east**2
+
+    def means(members: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+        totals = np.bincount(members, weights, count)[:, None]
+        sums = np.column_stack([np.bincount(members, weights * axis, count) for axis in positions.T])
+        return np.divide(sums, totals, out=if_empty.copy(), where=totals > 0)
+
+    def spread_out() -> np.ndarray:
+        chosen, chances = [], weights
+        for _ in range(count):
+            chances = chances if chances.any() else weights
+            chosen.append(random.choice(len(weights), p=chances / chances.sum()))
+            chances = weights * squared_distances(positions[chosen]).min(axis=1)
+        return positions[chosen]
+
+    def settled(centres: np.ndarray) -> np.ndarray:
+        for _ in range(_MAX_PASSES):
+            moved = means(squared_distances(centres).argmin(axis=1), centres)
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+        return centres
+
+    starts = [means(bands, np.zeros((count, 2))), *(spread_out() for _ in range(_RESTARTS))]
+    return min(map(settled, starts), key=lambda fit: weights @ squared_distances(fit).min(axis=1))
+
+
+def predict_district(points: DataFrame, gazetteer: DataFrame, box: Box = UNITED_KINGDOM) -> DataFrame:
+    """For distinct points in the box, the district of the nearest postcode that has one.
+
+    This is a nearest-neighbour classifier. It follows borders of any shape, and has an answer
+    however far a point lies from the postcodes of the box that it learns from.
+    """
+    examples = gazetteer.where(F.col("admin_district").isNotNull() & box.contains("result_lat", "result_lon"))
+    index = PostcodeIndex(examples.select("postcode", "admin_district", "result_lat", "result_lon"), box=box)
+    nearby = index.with_nearest(points).select("lat", "lon", "admin_district")
+    nearby = materialize(nearby, "districts")
+    remote = index.with_nearest_anywhere(nearby.where("admin_district IS NULL").select("lat", "lon"))
+    predicted = nearby.where("admin_district IS NOT NULL").union(remote.select(*nearby.columns))
+    return predicted.withColumnRenamed("admin_district", "predicted_district")

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pinpost.functions.times import floor_div
-from pinpost.functions.values import double_literal
 
 EARTH_RADIUS_M = 6_371_008.8
 
@@ -26,10 +25,7 @@ class Box:
 
     def contains(self, lat: str = "lat", lon: str = "lon") -> Column:
         """Whether a position lies in the box. It never does with a null or NaN coordinate."""
-        return F.expr(
-            f"{_between(lat, self.lat_min, self.lat_max)} "
-            f"AND {_between(lon, self.lon_min, self.lon_max)}"
-        )
+        return _between(lat, self.lat_min, self.lat_max) & _between(lon, self.lon_min, self.lon_max)
 
 
 GLOBE = Box(-90.0, 90.0, -180.0, 180.0)
@@ -38,51 +34,39 @@ GLOBE = Box(-90.0, 90.0, -180.0, 180.0)
 UNITED_KINGDOM = Box(49.9, 60.9, -8.6, 1.8)
 
 
-def _between(name: str, low: float, high: float) -> str:
+def _between(name: str, low: float, high: float) -> Column:
     # Parquet's pushed-down filters order -0.0 below 0.0, so a bound at zero must admit both.
-    low, high = low or -0.0, high or 0.0
-    return f"{name} >= {double_literal(low)} AND {name} <= {double_literal(high)}"
-
-
-def distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """The haversine distance in metres as SQL text, for use inside lambda expressions."""
-    north = f"sin(radians({lat2} - {lat1}) / 2)"
-    east = f"sin(radians({lon2} - {lon1}) / 2)"
-    half_chord_squared = (
-        f"pow({north}, 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow({east}, 2)"
-    )
-    return f"{double_literal(2 * EARTH_RADIUS_M)} * asin(sqrt(least({half_chord_squared}, 1D)))"
+    return F.col(name).between(float(low) or -0.0, float(high) or 0.0)
 
 
 def distance_m(
     lat1: str = "lat", lon1: str = "lon", lat2: str = "result_lat", lon2: str = "result_lon"
 ) -> Column:
     """The haversine distance in metres between two valid positions."""
-    return F.expr(distance_sql(lat1, lon1, lat2, lon2))
+    north = F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2)
+    east = F.sin(F.radians(F.col(lon2) - F.col(lon1)) / 2)
+    half_chord_squared = north**2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east**2
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half_chord_squared, F.lit(1.0))))
 
 
 def unit_vector(lat: str, lon: str) -> tuple[Column, Column, Column]:
     """A position as x, y and z on the unit sphere."""
-    return (
-        F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
-        F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
-        F.expr(f"sin(radians({lat}))"),
-    )
+    north, east = F.radians(lat), F.radians(lon)
+    return F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
 
 
 def grid_index(degrees: str, microdegrees_per_cell: int) -> Column:
     """The cell that a coordinate falls in, after rounding it to whole millionths of a degree."""
-    microdegrees = F.expr(f"CAST({degrees} * 1e6 + 0.5D * sign({degrees}) AS BIGINT)")
+    microdegrees = (F.col(degrees) * 1e6 + F.signum(degrees) / 2).cast("bigint")
     return floor_div(microdegrees, microdegrees_per_cell).cast("int")
 
 
 def z_order(lat: str, lon: str) -> Column:
-    """A valid position's place along a Z-shaped curve, which keeps close positions close.
-
-    Reading a binary number in base four spreads its bits apart, ready for interleaving.
-    """
-    north, east = (
-        f"CAST(conv(bin(CAST(({name} + 180) * 5e6 AS BIGINT)), 4, 10) AS BIGINT)"
-        for name in (lat, lon)
-    )
-    return F.expr(f"2 * {north} + {east}")
+    """A valid position's place along a Z-shaped curve, which keeps close positions close."""
+
+    def spread_bits(degrees: str) -> Column:
+        # Reading a binary number in base four puts a zero between every two of its bits.
+        steps = ((F.col(degrees) + 180) * 5e6).cast("bigint")
+        return F.conv(F.bin(steps), 4, 10).cast("bigint")
+
+    return 2 * spread_bits(lat) + spread_bits(lon)

@@ -3,11 +3,16 @@
 Unlike ``from_json``, a variant tells an absent key from a null one and a number from a string.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.values import evaluated_once
+from pinpost.functions.values import with_costly_columns
 
+# Any number will do that no text is likely to hold.
 _END_MARK = 7_204_519_863_310_457
 
 
@@ -18,49 +23,43 @@ def with_document(rows: DataFrame, text: Column, name: str) -> DataFrame:
     So the text is parsed as the first of two array elements, and the second must be intact.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
-    document = F.expr(
-        f"IF(try_variant_get(_pair, '$[1]', 'bigint') = {_END_MARK}, "
-        "try_variant_get(_pair, '$[0]'), NULL)"
-    )
-    return rows.withColumn("_pair", pair).withColumn(name, evaluated_once(document)).drop("_pair")
+    is_whole = value_at("_pair", "$[1]", "bigint") == _END_MARK
+    document = F.when(is_whole, value_at("_pair", "$[0]"))
+    return with_costly_columns(rows.withColumn("_pair", pair), {name: document}).drop("_pair")
 
 
 def value_at(document: str, path: str, data_type: str = "variant") -> Column:
     """The value at a path, null if it is absent or doesn't convert."""
-    return F.expr(f"try_variant_get({document}, '{path}', '{data_type}')")
+    return F.try_variant_get(document, path, data_type)
 
 
-def _typed_at(document: str, path: str, json_types: str, data_type: str) -> Column:
-    return F.expr(
-        f"IF(schema_of_variant(try_variant_get({document}, '{path}')) RLIKE '^({json_types})', "
-        f"try_variant_get({document}, '{path}', '{data_type}'), NULL)"
-    )
+def _typed_at(document: str, path: str, json_types: list[str], data_type: str) -> Column:
+    json_type = F.substring_index(F.schema_of_variant(value_at(document, path)), "(", 1)
+    return F.when(json_type.isin(json_types), value_at(document, path, data_type))
 
 
 def integer_at(document: str, path: str) -> Column:
     """The value at a path if it is a JSON integer."""
-    return _typed_at(document, path, "BIGINT", "bigint")
+    return _typed_at(document, path, ["BIGINT"], "bigint")
 
 
-def number_at(document: str, path: str, data_type: str = "double") -> Column:
+def number_at(document: str, path: str) -> Column:
     """The value at a path if it is a JSON number."""
-    return _typed_at(document, path, "BIGINT|DOUBLE|DECIMAL", data_type)
+    return _typed_at(document, path, ["DECIMAL", "BIGINT", "DOUBLE"], "double")
 
 
 def string_at(document: str, path: str) -> Column:
     """The value at a path if it is a JSON string."""
-    return _typed_at(document, path, "STRING", "string")
+    return _typed_at(document, path, ["STRING"], "string")
 
 
-def has_keys(document: str, keys: tuple[str, ...]) -> Column:
+def has_keys(document: str, keys: Iterable[str]) -> Column:
     """Whether an object has all the keys. A key whose value is null is present."""
-    tests = (f"try_variant_get({document}, '$.{key}') IS NOT NULL" for key in keys)
-    return F.expr(" AND ".join(tests))
+    return reduce(and_, (value_at(document, f"$.{key}").isNotNull() for key in keys))
 
 
 def is_empty_at(document: str, path: str) -> Column:
     """Whether the value at a path is null or empty; unknown (null) if the path is absent."""
-    return F.expr(
-        f"try_variant_get({document}, '{path}[0]') IS NULL "
-        f"""AND to_json(try_variant_get({document}, '{path}')) IN ('null', '[]', '{{}}', '""')"""
-    )
+    # The first test spares lists with content from being written out as text.
+    has_no_element = value_at(document, f"{path}[0]").isNull()
+    return has_no_element & F.to_json(value_at(document, path)).isin("null", "[]", "{}", '""')

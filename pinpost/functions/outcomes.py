@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
+# The service's quota in requests a second, the wait after throttling if it names none, and how
+# often a point is asked about before it is given up.
+QUOTA = 15
+DEFAULT_RETRY_AFTER_S = 1
+ATTEMPTS = 3
+
 # What a recorded request holds in ``failure`` when no HTTP reply came.
 TIMED_OUT = "timeout"
 NO_CONNECTION = "connection"

@@ -1,6 +1,7 @@
 """Missing values, shares and number formats."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,6 @@ def finite_or_null(name: str) -> Column:
     return F.when(is_finite(value), value)
 
 
-def double_literal(number: float) -> str:
-    """A finite number as SQL text that Spark reads back as the very same double."""
-    return f"({float(number)!r}D)"
-
-
 def percent(part: Column | str, whole: Column | str) -> Column:
     """A share in percent with two decimals; exact halves go to even, and x of 0 is null.
 
@@ -54,16 +50,26 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.rint(F.try_divide(part * 10_000, whole)) / 100
 
 
+def grand_total(groups: DataFrame, name: str) -> Column:
+    """The sum of a column over a whole table, for use in that table's own rows.
+
+    A window over everything would send all the rows to one task; this sends one number back.
+    """
+    return groups.agg(F.sum(name)).scalar()
+
+
 def six_decimals(value: Column) -> Column:
     """A float as text with six decimals, without an exponent and without a sign on zero."""
     text = F.regexp_replace(F.format_string("%.6f", value), r"^-(?=0\.0+$)", "")
     return F.when(value.isNotNull(), text)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep a costly expression from being copied into each later filter that mentions it.
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but later filters on the new columns don't compute them again.
 
-    Spark pushes filters through projections but not through generators, and exploding an array
-    of one element leaves the rows as they are.
+    Spark pushes a filter through a projection by copying the expressions into it, but stops at a
+    generator; and inlining an array of one element leaves the rows as they are.
     """
-    return F.explode(F.array(value))
+    kept = [column(name) for name in rows.columns if name not in columns]
+    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*kept, F.inline(F.array(computed)))

@@ -7,16 +7,18 @@ geometry of a tile and not by the size of an area.
 """
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.geo import GLOBE, grid_index
 from pinpost.functions.outcomes import HTTP_OK
 from pinpost.operators.reports import unmatched_rows
+from pinpost.schemas import ddl
 from pinpost.sources.scratch import materialize
 
 # A cell's height and width in millionths of a degree: about 200 m each way in Britain.
@@ -26,7 +28,7 @@ CELL_WIDTH = 3_000
 # Cells are numbered row by row on a square grid whose middle is latitude 0, longitude 0.
 _SIDE = 2**17
 _ORIGIN = _SIDE // 2
-_TILE_SIDES = (2**9, 2**14)
+_TILE_SIDES = (2**9, 2**14, _SIDE)
 
 # Sends this module's functions along with their tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,20 +42,24 @@ def unmatched_areas(results: DataFrame) -> DataFrame:
 def connected_areas(rows: DataFrame) -> DataFrame:
     """One row per area of the distinct valid positions, named after its smallest cell."""
     row = grid_index("lat", CELL_HEIGHT).cast("bigint") + _ORIGIN
-    cell = (row * _SIDE + grid_index("lon", CELL_WIDTH) + _ORIGIN).alias("cell")
-    bounds = [f"{end}({axis}) AS {axis}_{end}" for axis in ("lat", "lon") for end in ("min", "max")]
+    cell = row * _SIDE + grid_index("lon", CELL_WIDTH) + _ORIGIN
     points = rows.where(GLOBE.contains()).select("lat", "lon").distinct()
-    cells = points.groupBy(cell).agg(F.count("*").alias("point_count"), *map(F.expr, bounds))
-
-    linked = materialize(_link(cells.withColumn("area", F.col("cell")), _TILE_SIDES[0]), "areas")
-    areas = _sum_by_linked_area(linked.withColumn("cell_count", F.lit(1)))
-    for inner_side, side in zip(_TILE_SIDES, (*_TILE_SIDES[1:], _SIDE)):
-        edges = f"(0, {inner_side - 1})"
-        border = linked.where(f"cell % {inner_side} IN {edges} OR (cell div {_SIDE}) % {inner_side} IN {edges}")
-        linked = materialize(_link(border.selectExpr("cell", "linked AS area"), side), "areas")
+    cells = points.groupBy(cell.alias("cell")).agg(
+        F.lit(1).alias("cell_count"),
+        F.count("*").alias("point_count"),
+        F.min("lat").alias("lat_min"),
+        F.max("lat").alias("lat_max"),
+        F.min("lon").alias("lon_min"),
+        F.max("lon").alias("lon_max"),
+    )
+
+    linked = _link(cells.withColumn("area", F.col("cell")), _TILE_SIDES[0])
+    areas = _sum_by(linked, F.col("linked"))
+    for inner_side, side in pairwise(_TILE_SIDES):
+        border = linked.where(_is_on_border(inner_side)).selectExpr("cell", "linked AS area")
+        linked = _link(border, side)
         renamed = linked.where("linked <> area").select("area", "linked").distinct()
-        areas = areas.join(renamed, "area", "left").withColumn("linked", F.coalesce("linked", "area"))
-        areas = _sum_by_linked_area(areas)
+        areas = _sum_by(areas.join(renamed, "area", "left"), F.coalesce("linked", "area"))
 
     return areas.selectExpr(
         f"CAST(area div {_SIDE} - {_ORIGIN} AS INT) AS cell_y",
@@ -62,11 +68,19 @@ def connected_areas(rows: DataFrame) -> DataFrame:
     )
 
 
-def _sum_by_linked_area(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(F.col("linked").alias("area")).agg(
+def _is_on_border(tile_side: int) -> str:
+    edges = (0, tile_side - 1)
+    return f"cell % {tile_side} IN {edges} OR (cell div {_SIDE}) % {tile_side} IN {edges}"
+
+
+def _sum_by(parts: DataFrame, area: Column) -> DataFrame:
+    return parts.groupBy(area.alias("area")).agg(
         F.sum("cell_count").alias("cell_count"),
         F.sum("point_count").alias("point_count"),
-        *(F.expr(f"{end}({axis}_{end}) AS {axis}_{end}") for axis in ("lat", "lon") for end in ("min", "max")),
+        F.min("lat_min").alias("lat_min"),
+        F.max("lat_max").alias("lat_max"),
+        F.min("lon_min").alias("lon_min"),
+        F.max("lon_max").alias("lon_max"),
     )
 
 
@@ -74,8 +88,8 @@ def _link(cells: DataFrame, tile_side: int) -> DataFrame:
     """Add ``linked``: the smallest ``area`` that a cell's own can reach within its tile."""
     tile = F.expr(f"(cell div {_SIDE * tile_side}) * {_SIDE} + (cell % {_SIDE}) div {tile_side}")
     tiled = cells.withColumn("tile", tile)
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in tiled.dtypes)
-    return tiled.groupBy("tile").applyInArrow(_link_tile, f"{schema}, linked bigint").drop("tile")
+    layout = ddl({**dict(tiled.dtypes), "linked": "bigint"})
+    return materialize(tiled.groupBy("tile").applyInArrow(_link_tile, layout).drop("tile"), "areas")
 
 
 def _link_tile(tile: pa.Table) -> pa.Table:
@@ -83,6 +97,7 @@ def _link_tile(tile: pa.Table) -> pa.Table:
     cells = tile["cell"].to_numpy()
     areas, member_of = np.unique(tile["area"].to_numpy(), return_inverse=True)
 
+    # Each link is found once, from its smaller cell: east, north-west, north and north-east.
     ends = []
     for step in (1, _SIDE - 1, _SIDE, _SIDE + 1):
         place = np.searchsorted(cells, cells + step).clip(max=len(cells) - 1)
@@ -90,6 +105,7 @@ def _link_tile(tile: pa.Table) -> pa.Table:
         ends.append((member_of[touches], member_of[place[touches]]))
     one_end, other_end = map(np.concatenate, zip(*ends))
 
+    # Hook the larger root of every link onto the smaller, then shorten the chains of roots.
     root = np.arange(len(areas))
     while not np.array_equal(one := root[one_end], other := root[other_end]):
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))

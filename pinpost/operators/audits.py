@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.functions.outcomes import HTTP_THROTTLED, is_retryable
+from pinpost.functions.outcomes import DEFAULT_RETRY_AFTER_S, HTTP_THROTTLED, QUOTA, is_retryable
 from pinpost.functions.times import SECOND_US, floor_div
-from pinpost.operators.joins import lookup_join, measured
+from pinpost.operators.joins import lookup_join
 from pinpost.operators.ordering import number_rows
-
-# The service's quota in requests a second, and the wait after throttling if it names none.
-QUOTA = 15
-DEFAULT_RETRY_AFTER_S = 1
+from pinpost.sources.scratch import materialize
 
 _STRETCH_US = 10 * SECOND_US
-_ROUNDS_PER_PIECE = 10_000
+_ATTEMPTS_PER_TASK = 10_000
 
 
 def request_rate_audit(replies: DataFrame, quota: int = QUOTA) -> DataFrame:
@@ -39,14 +36,18 @@ def request_rate_audit(replies: DataFrame, quota: int = QUOTA) -> DataFrame:
         F.sum("requests").over(in_order.rangeBetween(Window.unboundedPreceding, end))
         for end in (Window.currentRow, -SECOND_US)
     )
-    loads = stretches.withColumn("load", until_now - F.coalesce(until_a_second_ago, F.lit(0)))
-    return loads.where(F.col("stretch") == own_stretch).groupBy("run_id").agg(
-        F.sum("requests").alias("request_count"),
-        F.max("load").alias("peak_load"),
-        F.expr(f"sum(IF(load > {quota}, requests, 0)) AS over_quota"),
-        F.sum("throttled").alias("throttled"),
-        F.timestamp_micros(F.min("at")).alias("first_at"),
-        F.timestamp_micros(F.max("at")).alias("last_at"),
+    return (
+        stretches.withColumn("load", until_now - F.coalesce(until_a_second_ago, F.lit(0)))
+        .where(F.col("stretch") == own_stretch)
+        .groupBy("run_id")
+        .agg(
+            F.sum("requests").alias("request_count"),
+            F.max("load").alias("peak_load"),
+            F.expr(f"sum(IF(load > {quota}, requests, 0)) AS over_quota"),
+            F.sum("throttled").alias("throttled"),
+            F.timestamp_micros(F.min("at")).alias("first_at"),
+            F.timestamp_micros(F.max("at")).alias("last_at"),
+        )
     )
 
 
@@ -56,20 +57,20 @@ def retry_wait_audit(replies: DataFrame) -> DataFrame:
     All replies are numbered by run, point and order of asking, which makes a retry simply the row
     with the next number, however many replies one point has.
     """
-    requests = replies.selectExpr(
-        "run_id",
-        "lat",
-        "lon",
-        "reply_id",
-        "unix_micros(fetched_at) AS at",
-        f"IF(http_status = {HTTP_THROTTLED}, coalesce(retry_after, {DEFAULT_RETRY_AFTER_S}), NULL) AS required_s",
-    ).distinct()
-    numbered = number_rows(requests, ["run_id", "lat", "lon", "reply_id"], "place").rows
+    asked = ["run_id", "lat", "lon"]
+    required_s = F.when(
+        F.col("http_status") == HTTP_THROTTLED,
+        F.coalesce("retry_after", F.lit(DEFAULT_RETRY_AFTER_S)),
+    )
+    requests = replies.select(
+        *asked, "reply_id", F.unix_micros("fetched_at").alias("at"), required_s.alias("required_s")
+    )
+    numbered = number_rows(requests.distinct(), [*asked, "reply_id"], "place").rows
     retries = numbered.selectExpr(
-        "run_id", "lat", "lon", "place - 1 AS place", "reply_id AS retry_id", "at AS retried_at"
+        *asked, "place - 1 AS place", "reply_id AS retry_id", "at AS retried_at"
     )
     throttled = numbered.where("required_s IS NOT NULL")
-    return throttled.join(retries, ["place", "run_id", "lat", "lon"], "left").selectExpr(
+    return throttled.join(retries, ["place", *asked], "left").selectExpr(
         "reply_id",
         "required_s",
         "retry_id",
@@ -78,39 +79,43 @@ def retry_wait_audit(replies: DataFrame) -> DataFrame:
     )
 
 
-def retry_rounds(replies: DataFrame) -> DataFrame:
-    """What each further attempt gains: per round, the points asked, settled, given up and left open.
+def retry_gains(replies: DataFrame) -> DataFrame:
+    """What each further attempt gains: the points asked, settled, given up and left open in it.
 
-    A point leaves in the round of its first final reply, or of its last reply if none is final.
-    Counting the points by that round gives every round's figures without replaying any of them.
+    A point leaves at the attempt of its first final reply, or of its last reply if none is final.
+    Counting the points by that attempt gives the figures of all without replaying any of them.
     """
-    attempts = replies.select("lat", "lon", "reply_id", is_retryable().alias("is_bad"))
-    first_final = attempts.where("NOT is_bad").groupBy("lat", "lon").agg(F.min("reply_id").alias("final_id"))
-    first_final = measured(first_final, "final-replies")
-    bad = lookup_join(attempts.where("is_bad").distinct(), first_final, ["lat", "lon"], spread_by=["reply_id"])
-    taken = bad.where("final_id IS NULL OR reply_id < final_id").selectExpr("lat", "lon", "false AS settles")
-    points = taken.union(first_final.selectExpr("lat", "lon", "true")).groupBy("lat", "lon").agg(
-        F.count("*").alias("last_round"), F.bool_or("settles").alias("settles")
+    point = ["lat", "lon"]
+    asked = replies.select(*point, "reply_id", is_retryable().alias("is_bad"))
+    finals = asked.where("NOT is_bad").groupBy(*point).agg(F.min("reply_id").alias("final_id"))
+    finals = materialize(finals, "final-replies")
+    bad = lookup_join(asked.where("is_bad").distinct(), finals, point, spread_by=["reply_id"])
+    points = (
+        bad.where("final_id IS NULL OR reply_id < final_id")
+        .selectExpr(*point, "false AS settles")
+        .union(finals.selectExpr(*point, "true"))
+        .groupBy(*point)
+        .agg(F.count("*").alias("last_no"), F.bool_or("settles").alias("settles"))
     )
-    # n replies end in fewer than sqrt(2n) different rounds, so this table is always small.
-    endings = points.groupBy("last_round").agg(
+
+    # n replies end at fewer than sqrt(2n) different attempts, so this table is always small.
+    endings = points.groupBy("last_no").agg(
         F.expr("count_if(settles) AS settled"), F.expr("count_if(NOT settles) AS given_up")
     )
     spans = endings.selectExpr(
         "*",
-        "sum(settled + given_up) OVER (ORDER BY last_round DESC) AS asked",
-        "lead(last_round, 1, 0) OVER (ORDER BY last_round DESC) + 1 AS first_round",
-    )
-    pieces = spans.withColumn(
-        "start", F.expr(f"explode(sequence(first_round, last_round, {_ROUNDS_PER_PIECE}))")
-    ).repartition("start")
-    rounds = pieces.withColumn(
-        "round_no", F.expr(f"explode(sequence(start, least(start + {_ROUNDS_PER_PIECE - 1}, last_round)))")
+        "sum(settled + given_up) OVER (ORDER BY last_no DESC) AS asked",
+        "lead(last_no, 1, 0) OVER (ORDER BY last_no DESC) + 1 AS first_no",
     )
-    return rounds.selectExpr(
-        "CAST(round_no AS INT) AS round_no",
+
+    # One point may have had most of the replies, so a span is cut up before it is written out.
+    starts = F.sequence("first_no", "last_no", F.lit(_ATTEMPTS_PER_TASK))
+    numbers = F.sequence("start", F.least(F.col("start") + (_ATTEMPTS_PER_TASK - 1), "last_no"))
+    pieces = spans.withColumn("start", F.explode(starts)).repartition("start")
+    return pieces.withColumn("no", F.explode(numbers)).selectExpr(
+        "CAST(no AS INT) AS round_no",
         "asked",
-        "IF(round_no = last_round, settled, 0) AS settled",
-        "IF(round_no = last_round, given_up, 0) AS given_up",
-        "asked - IF(round_no = last_round, settled + given_up, 0) AS still_open",
+        "IF(no = last_no, settled, 0) AS settled",
+        "IF(no = last_no, given_up, 0) AS given_up",
+        "asked - IF(no = last_no, settled + given_up, 0) AS still_open",
     )

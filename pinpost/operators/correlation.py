@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.values import finite_or_null
@@ -12,16 +12,17 @@ from pinpost.operators.joins import lookup_join
 from pinpost.operators.ordering import running_totals
 from pinpost.sources.scratch import materialize
 
-_RESULT = "struct<column_a: string, column_b: string, pair_count: bigint, correlation: double>"
+_PAIR = "struct<column_a: string, column_b: string, pair_count: bigint, correlation: double>"
 
 
 def pearson_correlation(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The linear correlations, from one scan. A constant column gives null, not an error."""
 
-    def figures(first: int, second: int) -> tuple[str, str]:
-        a, b = f"IF(v{second} IS NULL, NULL, v{first})", f"IF(v{first} IS NULL, NULL, v{second})"
-        ratio = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-        return f"count({a})", f"IF(min({a}) < max({a}) AND min({b}) < max({b}), {ratio}, NULL)"
+    def figures(first: int, second: int) -> tuple[Column, Column]:
+        a, b = (F.when(_has_both(first, second), F.col(f"v{no}")) for no in (first, second))
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.count(a), F.when(both_vary, ratio)
 
     names = list(columns or columns_of_type(rows))
     return _row_per_pair(_finite_values(rows, names), names, figures)
@@ -41,50 +42,55 @@ def spearman_correlation(rows: DataFrame, columns: Sequence[str] | None = None)
     ranks = materialize(_centred_ranks(distinct, len(names)), "ranks")
 
     ranked = distinct
-    for own in range(len(names)):
-        per_partner = (f"rank{other} AS r{own}_{other}" for other in range(len(names)) if other != own)
-        own_ranks = ranks.where(F.col("place") == own).selectExpr(f"value AS v{own}", *per_partner)
-        ranked = lookup_join(ranked, own_ranks, [f"v{own}"], spread_by=values.columns, weigh_on=distinct)
-
-    def figures(first: int, second: int) -> tuple[str, str]:
-        a, b = f"r{first}_{second}", f"r{second}_{first}"
-
-        def total(term: str) -> str:
-            return f"sum({term}) FILTER (WHERE v{first} IS NOT NULL AND v{second} IS NOT NULL)"
-
-        spreads = f"sqrt({total(f'{a} * {a} * count')}) * sqrt({total(f'{b} * {b} * count')})"
-        return f"coalesce({total('count')}, 0)", f"try_divide({total(f'{a} * {b} * count')}, {spreads})"
+    for own, value in enumerate(values.columns):
+        partners = (no for no in range(len(names)) if no != own)
+        own_ranks = ranks.where(F.col("place") == own).selectExpr(
+            f"value AS {value}", *(f"rank{no} AS rank{own}_with{no}" for no in partners)
+        )
+        ranked = lookup_join(ranked, own_ranks, [value], "left", values.columns, weigh_on=distinct)
+
+    def figures(first: int, second: int) -> tuple[Column, Column]:
+        a, b = F.col(f"rank{first}_with{second}"), F.col(f"rank{second}_with{first}")
+        weight = F.when(_has_both(first, second), F.col("count")).otherwise(0)
+        spreads = F.sqrt(F.sum(a * a * weight)) * F.sqrt(F.sum(b * b * weight))
+        return F.coalesce(F.sum(weight), F.lit(0)), F.try_divide(F.sum(a * b * weight), spreads)
 
     return _row_per_pair(ranked, names, figures)
 
 
 def _finite_values(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The columns under the plain names ``v0``, ``v1`` and so on."""
     return rows.select(*(finite_or_null(name).alias(f"v{no}") for no, name in enumerate(names)))
 
 
+def _has_both(first: int, second: int) -> Column:
+    return F.expr(f"v{first} IS NOT NULL AND v{second} IS NOT NULL")
+
+
 def _centred_ranks(distinct: DataFrame, width: int) -> DataFrame:
     """For each column's values and each partner column: the mean rank less the middle rank."""
-    cells = ", ".join(f"{place}, v{place}" for place in range(width))
-    weights = [f"with{other}" for other in range(width)]
+    places = range(width)
+    cells = ", ".join(f"{no}, v{no}" for no in places)
     counts = (
         distinct.selectExpr("*", f"stack({width}, {cells}) AS (place, value)")
         .where("value IS NOT NULL")
         .groupBy("place", "value")
-        .agg(*(F.expr(f"sum(IF(v{no} IS NULL, 0, count)) AS {w}") for no, w in enumerate(weights)))
+        .agg(*(F.expr(f"sum(IF(v{no} IS NULL, 0, count)) AS with{no}") for no in places))
     )
-    ranks = (f"{w}_before + ({w} - {w}_total) / 2 AS rank{no}" for no, w in enumerate(weights))
-    return running_totals(counts, ["place"], "value", weights).selectExpr("place", "value", *ranks)
+    totals = running_totals(counts, ["place"], "value", [f"with{no}" for no in places])
+    ranks = (f"with{no}_before + (with{no} - with{no}_total) / 2 AS rank{no}" for no in places)
+    return totals.selectExpr("place", "value", *ranks)
 
 
 def _row_per_pair(
-    rows: DataFrame, names: list[str], figures: Callable[[int, int], tuple[str, str]]
+    rows: DataFrame, names: list[str], figures: Callable[[int, int], tuple[Column, Column]]
 ) -> DataFrame:
-    """Aggregate once for all pairs; ``figures`` gives a pair's count and coefficient as SQL."""
+    """Aggregate once for all pairs; ``figures`` gives a pair's count and coefficient."""
     pairs = [
-        F.struct(F.lit(names[a]), F.lit(names[b]), *map(F.expr, figures(a, b))).cast(_RESULT)
+        F.struct(F.lit(names[a]), F.lit(names[b]), *figures(a, b)).cast(_PAIR)
         for a, b in combinations(range(len(names)), 2)
     ]
-    all_pairs = F.array(*pairs).cast(f"array<{_RESULT}>").alias("pairs")
+    summary = rows.agg(F.count("*"), F.array(*pairs).cast(f"array<{_PAIR}>").alias("pairs"))
     # Rounding can carry a perfect correlation just past 1.
     clamped = F.expr("IF(abs(correlation) BETWEEN 1 AND 2, sign(correlation), correlation)")
-    return rows.agg(F.count("*"), all_pairs).select(F.inline("pairs")).withColumn("correlation", clamped)
+    return summary.select(F.inline("pairs")).withColumn("correlation", clamped)

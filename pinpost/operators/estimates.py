@@ -3,13 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.geo import UNITED_KINGDOM, Box
-from pinpost.functions.values import finite_or_null, values_of
+from pinpost.functions.values import finite_or_null, grand_total, values_of
 from pinpost.operators.cleaning import distinct_points, repeatable_sample
-from pinpost.operators.nearest import RADIUS_M, nearest_join
+from pinpost.operators.nearest import PostcodeIndex
 from pinpost.operators.quality import REPORTED_COLUMNS
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -42,7 +41,7 @@ def approx_quantiles(
     percentiles: Sequence[int] = PERCENTILES,
     rank_error: float = 0.0001,
 ) -> DataFrame:
-    """For each percentile, a finite value of the column whose rank is off by ``rank_error`` at most."""
+    """For each percentile, a finite value of the column whose rank is within ``rank_error``."""
     fractions = [percentile / 100 for percentile in percentiles]
     figures = []
     for name in columns:
@@ -72,26 +71,17 @@ def frequent_postcodes(results: DataFrame, least_share: float = 0.002) -> DataFr
     tracked = math.ceil(16 / least_share)
     sketch = F.expr(f"approx_top_k(postcode, {math.ceil(2 / least_share)}, {tracked}) AS items")
     summary = results.where("postcode IS NOT NULL").agg(sketch, F.count("*").alias("total_rows"))
-    return (
-        summary.select(F.inline_outer("items").alias("postcode", "frecuencia"), "total_rows")
-        .where(F.col("frecuencia") >= F.col("total_rows") * (0.75 * least_share))
-    )
+    counts = summary.select(F.inline_outer("items").alias("postcode", "frecuencia"), "total_rows")
+    return counts.where(F.col("frecuencia") >= F.col("total_rows") * (0.75 * least_share))
 
 
-def estimate_regions(
-    rows: DataFrame,
-    gazetteer: DataFrame,
-    fraction: float = 0.1,
-    radius_m: float = RADIUS_M,
-    box: Box = UNITED_KINGDOM,
-) -> DataFrame:
+def estimate_regions(rows: DataFrame, index: PostcodeIndex, fraction: float = 0.1) -> DataFrame:
     """Each region's share of the distinct points, and that of the misses, from a sample of them.
 
     The draw depends on the point alone, so it happens before repeats are removed.
     """
-    points = distinct_points(repeatable_sample(rows, fraction, ["lat", "lon"]), box)
-    sites = gazetteer.select("postcode", "region", "result_lat", "result_lon")
-    matches = nearest_join(points, sites, radius_m, box)
+    points = distinct_points(repeatable_sample(rows, fraction, ["lat", "lon"]), index.box)
+    matches = index.with_nearest(points)
     counts = matches.groupBy(F.expr("postcode IS NOT NULL AS matched"), "region").count()
-    sized = counts.withColumn("sample_size", F.sum("count").over(Window.partitionBy()))
+    sized = counts.withColumn("sample_size", grand_total(counts, "count"))
     return sized.selectExpr("matched", "region", "sample_size", "count / sample_size AS share")

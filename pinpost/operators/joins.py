@@ -2,35 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.values import column
-from pinpost.sources.scratch import materialize
+from pinpost.functions.values import column, grand_total
+from pinpost.sources.sizes import fits_broadcast
+
+SALT = "_salt"
 
 _SLOTS_PER_PARTITION = 64
 _PIECES_PER_PARTITION = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a DataFrame's size, which for a table is the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size is within the session's limit for broadcasts."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def measured(rows: DataFrame, label: str) -> DataFrame:
-    """The same rows, written out if that is the only way to learn that they are few.
-
-    Spark takes a filtered or grouped table to be as large as its input.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows, label)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -41,33 +24,48 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, to ``lookup``, which has few rows per key.
 
-    A lookup within the broadcast limit is broadcast. Otherwise the keys are hashed into a fixed
-    number of slots, and the rows of each overfull slot are salted over as many tasks as its load
-    calls for. Only those slots of the lookup are repeated.
-
-    ``spread_by`` names columns that tell the rows of one key apart (default: all). The salt is
-    their hash, so a task that is run again sends every row where it went before. ``weigh_on`` may
-    give a cheaper table with the same keys as ``rows``, on which to measure the loads.
+    A lookup within the broadcast limit is broadcast; a larger one goes through ``salt_sides``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join can't be of type {how!r}")
-    on = list(on)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    left, right = salt_sides(rows, lookup, on, spread_by, weigh_on)
+    return left.join(right, [*on, SALT], how).drop(SALT)
 
+
+def salt_sides(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str] | None = None,
+    weigh_on: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, ``SALT``, that splits the crowded keys of ``rows``.
+
+    The keys are hashed into a fixed number of slots, and the rows of each overfull slot are spread
+    over as many salts as its load calls for. Only those slots of ``lookup`` are repeated.
+
+    ``spread_by`` names columns that tell the rows of one key apart (default: all). The salt is
+    their hash, so a task that is run again sends every row where it went before. ``weigh_on`` may
+    give a cheaper table with the same keys as ``rows``, on which to measure the loads.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*on), partitions * _SLOTS_PER_PARTITION)
     loads = (rows if weigh_on is None else weigh_on).groupBy(slot.alias("_slot")).count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    salt_count = F.ceil(share * (partitions * _PIECES_PER_PARTITION))
-    overfull = loads.select("_slot", salt_count.alias("_salts")).where("_salts > 1")
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_slot", slot).join(F.broadcast(overfull), "_slot", "left")
+    share = F.col("count") / grand_total(loads, "count")
+    needed = F.ceil(share * (partitions * _PIECES_PER_PARTITION))
+    # Fewer slots than there are pieces can be overfull, whatever the size of the data.
+    overfull = F.broadcast(loads.select("_slot", needed.alias("_salts")).where("_salts > 1"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*map(column, spread_by or rows.columns))
-    left = with_salt_count(rows).withColumn("_salt", F.pmod(row_hash, salts))
-    right = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    left, right = (side.drop("_slot", "_salts") for side in (left, right))
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    own_salt = F.pmod(F.xxhash64(*map(column, spread_by or rows.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    left, right = (
+        side.withColumn("_slot", slot)
+        .join(overfull, "_slot", "left")
+        .withColumn(SALT, salt)
+        .drop("_slot", "_salts")
+        for side, salt in ((rows, own_salt), (lookup, every_salt))
+    )
+    return left, right

@@ -1,37 +1,38 @@
 """The nearest postcodes of points, found by a join against a postcode directory (a gazetteer).
 
 Distances are haversine. A radius is inclusive, ties go to the smallest postcode, and directory
-rows without a valid position never match.
+rows without a valid position never match. A gazetteer needs a unique ``postcode``, ``result_lat``
+and ``result_lon``; its other columns are carried along.
 """
 
 import math
-from functools import cached_property
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.functions.geo import EARTH_RADIUS_M, UNITED_KINGDOM, Box, distance_sql
-from pinpost.functions.values import double_literal
-from pinpost.operators.joins import lookup_join
-from pinpost.operators.site_tree import SiteTree
+from pinpost.functions.geo import EARTH_RADIUS_M, UNITED_KINGDOM, Box
+from pinpost.operators.joins import SALT, lookup_join, salt_sides
+from pinpost.operators.site_tree import SiteTree, as_sites, candidate, nearest_anywhere
 from pinpost.sources.scratch import materialize
+from pinpost.sources.sizes import fits_broadcast
 
 RADIUS_M = 100.0
 
-# A cell with more postcodes in reach than this is searched through the tree instead.
-CELL_CAPACITY = 200
+# The postcodes of a cell that holds more than this are searched through a tree instead.
+CELL_CAPACITY = 64
 
+_POINT = ("lat", "lon")
+_CELLS_PER_SITE = 4
 
-class PostcodeIndex:
-    """A gazetteer arranged for searches from within a box.
 
-    The box is cut into cells twice as wide as the radius, and each cell lists the postcodes that
-    its points can reach. A search is then one equi-join on the cell, with one row out for each row
-    in. The few cells too crowded to list go to a ``SiteTree``, so that neither a dense city nor a
-    position shared by many postcodes makes the work grow with points times postcodes.
+class PostcodeIndex:
+    """A gazetteer arranged for finding up to ``count`` postcodes near points in a box.
 
-    The gazetteer needs a unique ``postcode``, ``result_lat`` and ``result_lon``. Its other columns
-    are carried along. ``count`` is how many candidates a point gets at most.
+    The box is cut into cells twice as wide as the radius, and each postcode is listed under the
+    cells from which it can be reached, so a search is one equi-join on the cell. The postcodes of
+    overfull cells go to a ``SiteTree`` instead. Thus neither a dense city nor a position shared by
+    many postcodes makes the work grow with points times postcodes, and the answer stays exact.
     """
 
     def __init__(
@@ -44,70 +45,65 @@ class PostcodeIndex:
     ):
         if radius_m < 0 or count < 1:
             raise ValueError("The radius must not be negative, and the count must be positive")
-        self.columns = ["postcode", *(name for name in gazetteer.columns if name != "postcode")]
-        self.gazetteer = gazetteer.select(*self.columns)
-        self.radius_m, self.count, self.box = radius_m, count, box
+        self.gazetteer, self.radius_m, self.count, self.box = gazetteer, radius_m, count, box
         self._grid = _Grid(box, radius_m)
-        self._cells = materialize(self._list_cells(cell_capacity), "postcode-cells")
-        if not self._cells.where("_crowded").isEmpty():
-            self._crowded_tree = self.tree
-        else:
-            self._crowded_tree = None
-
-    @cached_property
-    def tree(self) -> SiteTree:
-        """The same gazetteer, arranged for searches without a radius."""
-        return SiteTree(self.gazetteer, self.count)
-
-    def _list_cells(self, capacity: int) -> DataFrame:
-        sites = self._grid.cells_in_reach(self.gazetteer)
-        # Spark applies this limit before the shuffle too, so a crowded cell never fills a task.
-        place = F.row_number().over(Window.partitionBy("_cell").orderBy("postcode"))
-        listed = sites.withColumn("_place", place).where(F.col("_place") <= capacity + 1)
-        cells = listed.groupBy("_cell").agg(F.collect_list(F.struct(*self.columns)).alias("_sites"))
-        return cells.selectExpr(
-            "_cell",
-            f"size(_sites) > {capacity} AS _crowded",
-            f"IF(size(_sites) > {capacity}, NULL, _sites) AS _sites",
+        self._sites = as_sites(gazetteer, self._grid.surroundings)
+        self._tree = None
+
+        housed = self._sites.withColumn("_cell", self._grid.cell_of("site.result_"))
+        overfull = housed.groupBy("_cell").count().where(F.col("count") > cell_capacity)
+        if not overfull.isEmpty():
+            marked = lookup_join(housed, materialize(overfull, "overfull-cells"), ["_cell"])
+            dense = materialize(marked.where("count IS NOT NULL").select("site"), "dense-sites")
+            self._sites = materialize(marked.where("count IS NULL").select("site"), "sites")
+            self._tree = SiteTree(dense, count)
+            tree_cells = self._grid.cells_in_reach(dense).select("_cell").distinct()
+            self._tree_cells = materialize(tree_cells, "tree-cells")
+
+    def with_nearest(self, rows: DataFrame, key: Sequence[str] = _POINT) -> DataFrame:
+        """Add the gazetteer's columns and ``distance_m`` to every row; they are null for a miss.
+
+        ``key`` names columns that no two rows share. A row outside the box is a miss.
+        """
+        pairs, group = self._pairs(rows, key)
+        row = F.first(F.struct(*rows.columns)).alias("_row")
+        nearest = pairs.groupBy(*group).agg(row, F.min("_found").alias("_found"))
+        return nearest.select("_row.*", "_found.site.*", "_found.distance_m")
+
+    def with_candidates(self, rows: DataFrame, key: Sequence[str] = _POINT) -> DataFrame:
+        """Each row once per near postcode, with ``candidate_no`` from 1; a miss gives no row."""
+        pairs, group = self._pairs(rows, key)
+        by_distance = Window.partitionBy(*group).orderBy("_found")
+        return (
+            pairs.where("_found IS NOT NULL")
+            .withColumn("candidate_no", F.row_number().over(by_distance))
+            .where(F.col("candidate_no") <= self.count)
+            .select(*rows.columns, "candidate_no", "_found.site.*", "_found.distance_m")
         )
 
-    def with_candidates(self, rows: DataFrame) -> DataFrame:
-        """Add ``candidates``, an array of ``distance_m`` and ``site``, nearest first.
+    def _pairs(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """Each row with its candidates in ``_found``, and the columns to group them by."""
+        located = rows.withColumn("_cell", F.when(self.box.contains(), self._grid.cell_of()))
+        points, sites = located, self._grid.cells_in_reach(self._sites)
+        if fits_broadcast(self._sites, _CELLS_PER_SITE):
+            sites, on = F.broadcast(sites), ["_cell"]
+        else:
+            points, sites = salt_sides(points, sites, ["_cell"], spread_by=key)
+            on = ["_cell", SALT]
 
-        It is null or empty for a row without any, and for a row that isn't in the box.
-        """
-        located = rows.withColumn("_cell", self._grid.cell_of_point())
-        joined = lookup_join(located, self._cells, ["_cell"], spread_by=rows.columns)
-        distance = distance_sql("lat", "lon", "site.result_lat", "site.result_lon")
-        measured = f"transform(_sites, site -> struct({distance} AS distance_m, site AS site))"
-        in_reach = f"filter({measured}, c -> c.distance_m <= {double_literal(self.radius_m)})"
-        candidates = F.expr(f"slice(sort_array({in_reach}), 1, {self.count})").alias("candidates")
-        if self._crowded_tree is None:
-            return joined.select(*rows.columns, candidates)
-
-        ordinary = joined.where("_crowded IS NOT TRUE").select(*rows.columns, candidates)
-        crowded = materialize(joined.where("_crowded").select(*rows.columns), "crowded-rows")
-        found = self._crowded_tree.search(crowded.select("lat", "lon").distinct(), self.radius_m)
-        found = materialize(found, "crowded-candidates")
-        return ordinary.unionByName(lookup_join(crowded, found, ["lat", "lon"]))
-
-    def with_nearest(self, rows: DataFrame) -> DataFrame:
-        """Add the gazetteer's columns and ``distance_m`` to every row; they are null for a miss."""
-        return self._first_candidate(self.with_candidates(rows), rows.columns)
-
-    def with_nearest_beyond_radius(self, points: DataFrame) -> DataFrame:
-        """The distinct points that miss within the radius, with the nearest postcode of all."""
-        misses = self.with_nearest(points.select("lat", "lon")).where("postcode IS NULL")
-        return self.with_nearest_anywhere(materialize(misses.select("lat", "lon"), "misses"))
-
-    def with_nearest_anywhere(self, points: DataFrame) -> DataFrame:
-        """Like ``with_nearest`` for distinct valid positions, but without any radius."""
-        found = points.join(self.tree.search(points), ["lat", "lon"], "left")
-        return self._first_candidate(found, points.columns)
-
-    def _first_candidate(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        first = rows.withColumn("_first", F.get("candidates", 0))
-        return first.select(*columns, "_first.site.*", "_first.distance_m")
+        sites = sites.withColumnsRenamed({name: f"{name}_of_site" for name in on})
+        same_cell = [F.col(name) == F.col(f"{name}_of_site") for name in on]
+        joined = points.join(sites, [*same_cell, self._grid.is_close()], "left")
+        pairs = joined.withColumn("_found", candidate(self.radius_m))
+        if self._tree is None:
+            # With the join's keys among its own, the grouping needs no shuffle.
+            return pairs, [*on, *key]
+
+        crowded = lookup_join(located, self._tree_cells, ["_cell"], "left_semi", spread_by=key)
+        crowded = materialize(crowded.drop("_cell"), "crowded-rows")
+        found = self._tree.search(crowded.select(*_POINT).distinct(), self.radius_m)
+        more = lookup_join(crowded, materialize(found, "found"), _POINT, "inner", spread_by=key)
+        return pairs.select(*rows.columns, "_found").unionByName(more), list(key)
 
 
 class _Grid:
@@ -115,70 +111,49 @@ class _Grid:
 
     def __init__(self, box: Box, radius_m: float):
         # The extra metre covers rounding, and gives the cells a size when the radius is zero.
-        self.reach = (radius_m + 1) / EARTH_RADIUS_M
-        self.north = math.degrees(self.reach)
-        polemost = max(abs(box.lat_min), abs(box.lat_max)) + self.north
-        if polemost + self.north >= 90:
+        angle = (radius_m + 1) / EARTH_RADIUS_M
+        north = math.degrees(angle)
+        polemost = max(abs(box.lat_min), abs(box.lat_max)) + north
+        if polemost + north >= 90:
             raise ValueError(f"A search of {radius_m} m from {box} comes too close to a pole")
-        east = math.degrees(math.asin(math.sin(self.reach) / math.cos(math.radians(polemost))))
+        east = math.degrees(math.asin(math.sin(angle) / math.cos(math.radians(polemost))))
         if max(abs(box.lon_min), abs(box.lon_max)) + east >= 180:
             raise ValueError(f"A search of {radius_m} m from {box} crosses longitude 180")
-        self.box = box
+        self.reach = {"lat": north, "lon": east}
         self.surroundings = Box(
-            box.lat_min - self.north, box.lat_max + self.north, box.lon_min - east, box.lon_max + east
+            box.lat_min - north, box.lat_max + north, box.lon_min - east, box.lon_max + east
         )
-        self.height, self.width = double_literal(2 * self.north), double_literal(2 * east)
-
-    @staticmethod
-    def _cell(row: str, column: str) -> Column:
-        return F.expr(f"shiftleft({row}, 32) + {column}")
 
-    def cell_of_point(self) -> Column:
-        cell = self._cell(f"floor(lat / {self.height})", f"floor(lon / {self.width})")
-        return F.when(self.box.contains(), cell)
+    def cell_of(self, prefix: str = "") -> Column:
+        """The cell of the position in the columns ``<prefix>lat`` and ``<prefix>lon``."""
+        return _cell(*(self._index(axis, F.col(prefix + axis)) for axis in _POINT))
 
     def cells_in_reach(self, sites: DataFrame) -> DataFrame:
         """One row per site and cell that holds any position within the radius of it."""
-        north = double_literal(self.north)
-        east = f"degrees(asin({double_literal(math.sin(self.reach))} / cos(radians(result_lat))))"
+        for axis, reach in self.reach.items():
+            centre = F.col(f"site.result_{axis}")
+            span = F.sequence(self._index(axis, centre - reach), self._index(axis, centre + reach))
+            sites = sites.withColumn(axis, F.explode(span))
+        return sites.select("site", _cell(F.col("lat"), F.col("lon")).alias("_cell"))
 
-        def span(centre: str, reach: str, size: str) -> Column:
-            ends = (f"floor(({centre} {sign} {reach}) / {size})" for sign in "-+")
-            return F.expr(f"explode(sequence({', '.join(ends)}))")
+    def is_close(self) -> Column:
+        """A test without trigonometry that every point and site within the radius pass."""
+        north, east = (F.abs(F.col(axis) - F.col(f"site.result_{axis}")) for axis in _POINT)
+        return (north <= self.reach["lat"]) & (east <= self.reach["lon"])
 
-        return (
-            sites.where(self.surroundings.contains("result_lat", "result_lon"))
-            .withColumn("_row", span("result_lat", north, self.height))
-            .withColumn("_column", span("result_lon", east, self.width))
-            .select(*sites.columns, self._cell("_row", "_column").alias("_cell"))
-        )
+    def _index(self, axis: str, degrees: Column) -> Column:
+        return F.floor(degrees / (2 * self.reach[axis]))
 
 
-def nearest_join(
-    rows: DataFrame, gazetteer: DataFrame, radius_m: float = RADIUS_M, box: Box = UNITED_KINGDOM
-) -> DataFrame:
-    """Every row with its nearest postcode and ``distance_m``; misses and repeats all stay."""
-    return PostcodeIndex(gazetteer, radius_m, box=box).with_nearest(rows)
+def _cell(row: Column, column: Column) -> Column:
+    return F.shiftleft(row, 32) + column
 
 
-def nearest_candidates(
+def widen_search(
     points: DataFrame,
     gazetteer: DataFrame,
-    count: int = 10,
-    radius_m: float = RADIUS_M,
+    radius_m: int = int(RADIUS_M),
     box: Box = UNITED_KINGDOM,
-) -> DataFrame:
-    """One row per point and each of its ``count`` nearest postcodes, numbered from 1."""
-    found = PostcodeIndex(gazetteer, radius_m, count, box).with_candidates(points)
-    # An inner explode would make Spark compute the candidates again to test for an empty array.
-    listed = found.select(*points.columns, F.posexplode_outer("candidates").alias("_no", "_found"))
-    return listed.where("_no IS NOT NULL").select(
-        *points.columns, F.expr("_no + 1 AS candidate_no"), "_found.site.*", "_found.distance_m"
-    )
-
-
-def widen_search(
-    points: DataFrame, gazetteer: DataFrame, radius_m: int = int(RADIUS_M), box: Box = UNITED_KINGDOM
 ) -> DataFrame:
     """For the distinct points that miss, the nearest postcode however far away it is.
 
@@ -187,8 +162,10 @@ def widen_search(
     """
     if radius_m < 1:
         raise ValueError("Only a positive radius can be doubled")
-    found = PostcodeIndex(gazetteer, radius_m, box=box).with_nearest_beyond_radius(points)
-    steps = math.ceil(math.log2(math.pi * EARTH_RADIUS_M / radius_m))
-    radii = (radius_m * 2**step for step in range(1, steps + 2))
-    branches = " ".join(f"WHEN distance_m <= {radius} THEN {radius}L" for radius in radii)
-    return found.withColumn("radius_m", F.expr(f"CASE {branches} END"))
+    nearby = PostcodeIndex(gazetteer, radius_m, box=box).with_nearest(points.select(*_POINT))
+    misses = materialize(nearby.where("postcode IS NULL").select(*_POINT), "misses")
+
+    doublings = math.ceil(math.log2(math.pi * EARTH_RADIUS_M / radius_m)) + 1
+    radii = [radius_m * 2**step for step in range(1, doublings + 1)]
+    first_fit = " ".join(f"WHEN distance_m <= {radius} THEN {radius}L" for radius in radii)
+    return nearest_anywhere(misses, gazetteer).selectExpr("*", f"CASE {first_fit} END AS radius_m")

@@ -1,19 +1,16 @@
-"""Row numbers, ranks and exact percentiles without gathering a group in one task.
+"""Row numbers, running totals and exact percentiles without gathering a group in one task.
 
 The rows are cut into ranges of their sort order, which splits a large group like any other
 stretch of rows. Each range then only needs to know how much lies in the ranges before it.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import accumulate
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.functions.values import double_literal
 from pinpost.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -28,14 +25,19 @@ class Numbered(NamedTuple):
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
-    """Number the rows from 0, without gaps, by columns that together are unique."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()), "numbered")
-    range_no = f"CAST(shiftright({name}, {_ROW_BITS}) AS INT)"
-    sizes = dict(placed.groupBy(F.expr(range_no)).count().collect())
+    """Number the rows from 0, without gaps, by columns that together are unique.
+
+    With an empty ``order`` the rows are numbered as they come, which spares sorting them. The
+    numbers are saved with the rows, so they stay the same however often the result is read.
+    """
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(no, 0) for no in range(max(sizes, default=0) + 1))]
-    start = f"array({', '.join(f'{start}L' for start in starts)})[{range_no}]"
-    number = F.expr(f"{start} + ({name} & {2**_ROW_BITS - 1})")
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
+    number = start + F.col(name).bitwiseAND(2**_ROW_BITS - 1)
     return Numbered(placed.withColumn(name, number), starts[-1])
 
 
@@ -60,13 +62,14 @@ def running_totals(
         *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
     )
 
-    same_range = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys))
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     before = {
-        f"{weight}_before": F.sum(weight).over(so_far)
-        + F.expr(f"coalesce({weight}_before, 0) - {weight}")
+        f"{weight}_before": F.coalesce(f"{weight}_before", F.lit(0))
+        + F.sum(weight).over(so_far)
+        - F.col(weight)
         for weight in weights
     }
+    same_range = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
     joined = ranges.join(offsets, same_range).withColumns(before)
     return joined.drop("_range", *(f"_of_{key}" for key in keys))
 
@@ -84,7 +87,9 @@ def percentile(fraction: float) -> Column:
     """The exact percentile of ``ranked_values``, interpolated between the two nearest values."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"A percentile's fraction lies between 0 and 1, not at {fraction}")
-    position = f"{double_literal(fraction)} * (copies_total - 1)"
-    low = f"max(IF(copies_before <= floor({position}), value, NULL))"
-    high = f"max(IF(copies_before <= ceil({position}), value, NULL))"
-    return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position}))")
+    position = float(fraction) * (F.col("copies_total") - 1)
+    low, high = (
+        F.max(F.when(F.col("copies_before") <= place, F.col("value")))
+        for place in (F.floor(position), F.ceil(position))
+    )
+    return low + (high - low) * F.max(position - F.floor(position))

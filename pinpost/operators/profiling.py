@@ -4,12 +4,13 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.values import double_literal, is_finite, quoted
+from pinpost.functions.values import is_finite, quoted
 from pinpost.operators.cleaning import columns_of_type
 from pinpost.operators.ordering import percentile, ranked_values
+from pinpost.operators.quality import column_statistics
 from pinpost.sources.scratch import materialize
 
 DENSITY_POINTS = 200
@@ -19,20 +20,21 @@ DENSITY_POINTS = 200
 _LEAST_DENSITY = 1e-12
 _NEGLIGIBLE_DENSITY = 1e-28
 
-_ROOT_OF_TWO_PI = double_literal(math.sqrt(2 * math.pi))
-
 
 class FloatProfile:
     """The float columns of a table (default: all 64-bit ones) and the views of their distribution.
 
-    The views share one scan for the columns' counts, moments and ranges.
+    The views share one scan for the columns' counts, moments and ranges. What they broadcast has
+    one row per column, or per column and bin.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str] | None = None):
-        self.rows = rows
         self.columns = list(columns or columns_of_type(rows))
         if not self.columns:
             raise ValueError(f"There is no float column among {rows.columns}")
+        self._floats = rows.selectExpr(
+            *(f"CAST({quoted(name)} AS DOUBLE) AS v{no}" for no, name in enumerate(self.columns))
+        )
 
     @cached_property
     def moments(self) -> DataFrame:
@@ -41,32 +43,34 @@ class FloatProfile:
         The skewness is adjusted for the bias of a sample, and rounded to two decimals.
         """
         figures = [
-            F.struct(F.lit(place).alias("place"), F.lit(name).alias("column_name"), _moments(name).alias("m"))
-            for place, name in enumerate(self.columns)
+            F.struct(F.lit(no).alias("place"), F.lit(name).alias("column_name"), _moments(f"v{no}"))
+            for no, name in enumerate(self.columns)
         ]
-        summed = self.rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+        summed = self._floats.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
         skewness = F.expr(
             """CASE WHEN n < 3 THEN NULL
                     WHEN min_value = max_value THEN 0D
                     ELSE round(skewness * sqrt(n * (n - 1D)) / (n - 2), 2) + 0D END"""
         )
-        flat = summed.select("place", "column_name", "m.*").withColumn("skewness", skewness)
+        flat = summed.select("place", "column_name", "moments.*").withColumn("skewness", skewness)
         return materialize(flat, "moments")
 
     def _values(self) -> DataFrame:
-        cells = (f"{place}, CAST({quoted(name)} AS DOUBLE)" for place, name in enumerate(self.columns))
-        stacked = self.rows.selectExpr(f"stack({len(self.columns)}, {', '.join(cells)}) AS (place, value)")
+        count = len(self.columns)
+        cells = ", ".join(f"{no}, v{no}" for no in range(count))
+        stacked = self._floats.selectExpr(f"stack({count}, {cells}) AS (place, value)")
         return stacked.where(is_finite(F.col("value")))
 
     def summary(self) -> DataFrame:
         """The moments with the exact number of distinct values and the exact quartiles."""
-        ranked = ranked_values(self._values(), ["place"]).groupBy("place").agg(
+        ranked = ranked_values(self._values(), ["place"]).groupBy("place")
+        quartiles = ranked.agg(
             F.count("*").alias("distinct_finite"),
             percentile(0.25).alias("q1"),
             percentile(0.5).alias("median"),
             percentile(0.75).alias("q3"),
         )
-        return self.moments.join(F.broadcast(ranked), "place", "left").selectExpr(
+        return self.moments.join(F.broadcast(quartiles), "place", "left").selectExpr(
             "column_name",
             "row_count",
             "null_count",
@@ -89,28 +93,31 @@ class FloatProfile:
         """
         if bins is not None and bins < 1:
             raise ValueError("A histogram needs at least one bin")
-        wanted = bins or "length(bin(n - 1)) + 1"
-        ranges = self.moments.where("n > 0").selectExpr(
-            "*", f"IF(min_value = max_value, 1, {wanted}) AS bins"
-        )
+        low, high, value = F.col("min_value"), F.col("max_value"), F.col("value")
+        # The binary digits of n - 1 number ceil(log2(n)), without a logarithm's rounding.
+        wanted = F.lit(bins) if bins else F.length(F.bin(F.col("n") - 1)) + 1
+        ranges = self.moments.where("n > 0")
+        ranges = ranges.withColumn("bins", F.when(low == high, 1).otherwise(wanted))
 
-        def edge(no: str) -> str:
-            return f"IF({no} >= bins, max_value, min_value + ({no}) * ((max_value - min_value) / bins))"
+        def edge(no: Column) -> Column:
+            inner = low + no * ((high - low) / F.col("bins"))
+            return F.when(no < F.col("bins"), inner).otherwise(high)
 
         # Rounding can put the first guess one bin off, so the reported edges have the last word.
-        guess = "floor(coalesce(try_divide(value - min_value, max_value - min_value), 0) * bins)"
-        placed = self._values().join(F.broadcast(ranges), "place").withColumn("guess", F.expr(guess))
-        corrected = f"guess - IF(value < {edge('guess')}, 1, 0) + IF(value >= {edge('guess + 1')}, 1, 0)"
-        bin_no = F.expr(f"CAST(least({corrected} + 1, bins) AS INT) AS bin_no")
-        counts = placed.groupBy("place", bin_no).count()
-
-        every_bin = ranges.withColumn("bin_no", F.expr("explode(sequence(1, bins))"))
-        return every_bin.join(F.broadcast(counts), ["place", "bin_no"], "left").selectExpr(
+        guess = F.floor(F.coalesce(F.try_divide(value - low, high - low), F.lit(0)) * F.col("bins"))
+        too_high = (value < edge(F.col("guess"))).cast("int")
+        too_low = (value >= edge(F.col("guess") + 1)).cast("int")
+        bin_no = F.least(F.col("guess") - too_high + too_low + 1, "bins").cast("int")
+        placed = self._values().join(F.broadcast(ranges), "place").withColumn("guess", guess)
+        counts = placed.groupBy("place", bin_no.alias("bin_no")).count()
+
+        every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), "bins")))
+        return every_bin.join(F.broadcast(counts), ["place", "bin_no"], "left").select(
             "column_name",
             "bin_no",
-            f"{edge('bin_no - 1')} AS bin_low",
-            f"{edge('bin_no')} AS bin_high",
-            "coalesce(count, 0) AS value_count",
+            edge(F.col("bin_no") - 1).alias("bin_low"),
+            edge(F.col("bin_no")).alias("bin_high"),
+            F.coalesce("count", F.lit(0)).alias("value_count"),
         )
 
     def density(self, points: int = DENSITY_POINTS) -> DataFrame:
@@ -122,47 +129,58 @@ class FloatProfile:
         if points < 2:
             raise ValueError("A density curve needs at least two points")
         last = points - 1
-        peak = f"1 / (h * {_ROOT_OF_TWO_PI})"
-        reach = f"h * sqrt(2 * ln(greatest({peak} / {double_literal(_NEGLIGIBLE_DENSITY)}, 1D)))"
+        low, value, bandwidth = F.col("min_value"), F.col("value"), F.col("bandwidth")
+        width = F.col("max_value") - low
+        peak = 1 / (bandwidth * math.sqrt(2 * math.pi))
+        reach = bandwidth * F.sqrt(2 * F.log(F.greatest(peak / _NEGLIGIBLE_DENSITY, F.lit(1.0))))
         curves = (
             self.moments.where("min_value < max_value AND stddev > 0")
-            .selectExpr("*", "stddev * pow(n, -0.2D) AS h", "max_value - min_value AS width")
-            .withColumn("reach", F.expr(reach))
+            .withColumn("bandwidth", F.col("stddev") * F.col("n") ** -0.2)
+            .withColumn("reach", reach)
         )
-        x = f"min_value + point_no * width / {last}"
-        first_no = f"greatest(floor((value - reach - min_value) / width * {last}), 0)"
-        last_no = f"least(ceil((value + reach - min_value) / width * {last}), {last})"
+
+        x = low + F.col("point_no") * width / last
+        first_no = F.greatest(F.floor((value - F.col("reach") - low) / width * last), F.lit(0))
+        last_no = F.least(F.ceil((value + F.col("reach") - low) / width * last), F.lit(last))
+        in_reach = F.sequence(first_no.cast("int"), last_no.cast("int"))
         sums = (
             self._values()
             .join(F.broadcast(curves), "place")
-            .withColumn("point_no", F.expr(f"explode(sequence(int({first_no}), int({last_no})))"))
+            .withColumn("point_no", F.explode(in_reach))
             .groupBy("place", "point_no")
-            .agg(F.expr(f"sum(exp(-pow((value - ({x})) / h, 2) / 2)) AS kernel_sum"))
+            .agg(F.sum(F.exp(-(((value - x) / bandwidth) ** 2) / 2)).alias("kernel_sum"))
         )
-        every_point = curves.withColumn("point_no", F.expr(f"explode(sequence(0, {last}))"))
-        density = f"kernel_sum / n * {peak}"
-        return every_point.join(F.broadcast(sums), ["place", "point_no"], "left").selectExpr(
+
+        every_point = curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(last))))
+        density = F.col("kernel_sum") / F.col("n") * peak
+        return every_point.join(F.broadcast(sums), ["place", "point_no"], "left").select(
             "column_name",
             "point_no",
-            f"{x} AS x",
-            f"IF({density} >= {double_literal(_LEAST_DENSITY)}, {density}, 0D) AS density",
+            x.alias("x"),
+            F.when(density >= _LEAST_DENSITY, density).otherwise(0.0).alias("density"),
         )
 
 
-def _moments(name: str):
-    value = f"CAST({quoted(name)} AS DOUBLE)"
+def table_profile(rows: DataFrame) -> DataFrame:
+    """Every column with its quality figures and, if it is a 64-bit float, its distribution."""
+    figures = column_statistics(rows).drop("column_count", "non_null_count")
+    shapes = FloatProfile(rows).summary().drop("row_count", "null_count", "distinct_count")
+    return figures.join(shapes, "column_name", "left")
+
+
+def _moments(value: str) -> Column:
     finite = f"IF(abs({value}) < double('inf'), {value}, NULL)"
-    infinities = (f"IF(bool_or({value} = double('{sign}inf')), 1, 0)" for sign in "+-")
     return F.expr(
         f"""struct(
             count(*) AS row_count,
             count_if(nanvl({value}, NULL) IS NULL) AS null_count,
             count({finite}) AS n,
-            {" + ".join(infinities)} AS distinct_infinite,
+            IF(bool_or({value} = double('inf')), 1, 0)
+                + IF(bool_or({value} = double('-inf')), 1, 0) AS distinct_infinite,
             avg({finite}) AS mean,
             stddev_samp({finite}) AS stddev,
             min({finite}) AS min_value,
             max({finite}) AS max_value,
             skewness({finite}) AS skewness
-        )"""
+        ) AS moments"""
     )

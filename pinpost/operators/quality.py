@@ -5,10 +5,18 @@ NaN counts as null and -0.0 as 0.0. Text compares exactly, and empty text is a v
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.values import FLOAT_TYPES, column, percent, quoted, six_decimals, values_of
+from pinpost.functions.values import (
+    FLOAT_TYPES,
+    column,
+    grand_total,
+    percent,
+    quoted,
+    six_decimals,
+    values_of,
+)
 
 # The columns of the results that the quality report covers.
 REPORTED_COLUMNS = (
@@ -46,7 +54,8 @@ def column_statistics(rows: DataFrame, columns: Sequence[str] | None = None) ->
     present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
     value = ", ".join(slots.values())
     length = f"length({slots['string']})" if "string" in slots else "CAST(NULL AS INT)"
-    summed = counts.unionByName(seeds, allowMissingColumns=True).groupBy("place").agg(
+    seeded = counts.unionByName(seeds, allowMissingColumns=True)
+    summed = seeded.groupBy("place").agg(
         F.expr("sum(count) AS row_count"),
         F.expr(f"sum(IF({present}, 0, count)) AS null_count"),
         F.expr(f"count_if({present}) AS distinct_count"),
@@ -111,7 +120,7 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Each column's missing values and their share. Unlike the full report, it shuffles no values."""
+    """Each column's missing values and their share. Unlike the report, it shuffles no values."""
     gaps = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -127,16 +136,14 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def value_frequency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null value of the text columns occurs, also as a share of all rows."""
     values = rows.unpivot([], [column(name) for name in columns], "column_name", "value")
-    counts = values.where("value IS NOT NULL").groupBy("column_name", "value").agg(
-        F.count("*").alias("frecuencia")
-    )
+    present = values.where("value IS NOT NULL")
+    counts = present.groupBy("column_name", "value").agg(F.count("*").alias("frecuencia"))
     return counts.withColumn("percent", percent("frecuencia", rows.agg(F.count("*")).scalar()))
 
 
 def missing_patterns(rows: DataFrame) -> DataFrame:
     """How many rows lack each combination of columns; complete rows have the empty pattern."""
     gaps = (F.when(values_of(rows, name).isNull(), name) for name in rows.columns)
-    counts = rows.groupBy(F.concat_ws(",", *gaps).alias("missing_columns")).agg(
-        F.count("*").alias("row_count")
-    )
-    return counts.withColumn("percent", percent("row_count", F.sum("row_count").over(Window.partitionBy())))
+    pattern = F.concat_ws(",", *gaps).alias("missing_columns")
+    counts = rows.groupBy(pattern).agg(F.count("*").alias("row_count"))
+    return counts.withColumn("percent", percent("row_count", grand_total(counts, "row_count")))

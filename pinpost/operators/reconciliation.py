@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pinpost.functions.outcomes import error_kind
 from pinpost.operators.cleaning import drop_incomplete
+from pinpost.operators.directory import as_listing, listing_change
 from pinpost.operators.joins import lookup_join
 from pinpost.operators.reports import matched_rows
 
@@ -18,7 +19,8 @@ def reconcile_files_and_store(file_rows: DataFrame, results: DataFrame) -> DataF
     """
 
     def tagged(rows: DataFrame, in_file: bool) -> DataFrame:
-        return rows.selectExpr("lat", "lon", "nullif(postcode, '') AS postcode", f"{in_file} AS in_file")
+        postcode = "nullif(postcode, '') AS postcode"
+        return rows.selectExpr("lat", "lon", postcode, f"{in_file} AS in_file")
 
     both = tagged(drop_incomplete(file_rows, ["lat", "lon"]), True).union(tagged(results, False))
     counts = both.groupBy("lat", "lon", "postcode").agg(
@@ -31,7 +33,8 @@ def reconcile_error_log(entries: DataFrame, results: DataFrame) -> DataFrame:
     """Points stored without a postcode but never logged, and points logged but never stored."""
     logged = entries.selectExpr("lat", "lon", "true AS is_entry", "false AS is_gap")
     stored = results.selectExpr("lat", "lon", "false AS is_entry", "postcode IS NULL AS is_gap")
-    points = logged.union(stored).groupBy("lat", "lon").agg(
+    both = logged.union(stored)
+    points = both.groupBy("lat", "lon").agg(
         F.expr("count_if(is_entry) AS entries"),
         F.expr("count_if(NOT is_entry) AS stored_rows"),
         F.expr("count_if(is_gap) AS gaps"),
@@ -45,7 +48,7 @@ def reconcile_error_log(entries: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def error_summary(entries: DataFrame) -> DataFrame:
-    """Per kind of error: its entries, its distinct points, and when it was first and last logged."""
+    """Per kind of error: its entries, its distinct points, and its first and last time."""
     points = entries.groupBy(error_kind().alias("error_kind"), "lat", "lon").agg(
         F.count("*").alias("entries"),
         F.min("logged_at").alias("first_at"),
@@ -65,15 +68,26 @@ def stale_matches(results: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Outer spaces and lower-case ASCII letters in a stored postcode are taken for hand edits.
     """
     tidy = F.translate(F.trim("postcode"), string.ascii_lowercase, string.ascii_uppercase)
-    listings = gazetteer.selectExpr("postcode AS listed_as", "struct(*) AS listed")
-    compared = lookup_join(
-        matched_rows(results).withColumn("listed_as", tidy), listings, ["listed_as"], spread_by=["id"]
+    listings = gazetteer.select(F.col("postcode").alias("listed_as"), as_listing("listed"))
+    matches = matched_rows(results).select(
+        "id", "postcode", tidy.alias("listed_as"), as_listing("stored")
     )
-    problem = """CASE
-        WHEN listed IS NULL THEN 'unlisted'
-        WHEN NOT (nanvl(result_lat, NULL) <=> nanvl(listed.result_lat, NULL)
-                  AND nanvl(result_lon, NULL) <=> nanvl(listed.result_lon, NULL)) THEN 'moved'
-        WHEN NOT (admin_district <=> listed.admin_district
-                  AND region <=> listed.region) THEN 'reassigned'
-    END"""
-    return compared.selectExpr("id", "postcode", f"{problem} AS problem").where("problem IS NOT NULL")
+    compared = lookup_join(matches, listings, ["listed_as"], spread_by=["id"])
+    problem = F.when(F.isnull("listed"), "unlisted").otherwise(listing_change("stored", "listed"))
+    return compared.select("id", "postcode", problem.alias("problem")).where("problem IS NOT NULL")
+
+
+def conflicting_results(results: DataFrame) -> DataFrame:
+    """The points that were stored with several different postcodes, and the first and last."""
+    answers = (
+        matched_rows(results)
+        .groupBy("lat", "lon", "postcode")
+        .agg(F.count("*").alias("rows"), F.min("id").alias("first"), F.max("id").alias("last"))
+    )
+    points = answers.groupBy("lat", "lon").agg(
+        F.count("*").alias("postcode_count"),
+        F.sum("rows").alias("row_count"),
+        F.min_by("postcode", "first").alias("first_postcode"),
+        F.max_by("postcode", "last").alias("last_postcode"),
+    )
+    return points.where("postcode_count > 1")

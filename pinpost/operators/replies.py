@@ -8,22 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.functions import outcomes
-from pinpost.functions.geo import UNITED_KINGDOM, Box
-from pinpost.functions.json_text import (
-    has_keys,
-    integer_at,
-    is_empty_at,
-    value_at,
-    with_document,
+from pinpost.functions.json_text import has_keys, integer_at, is_empty_at, value_at, with_document
+from pinpost.functions.outcomes import (
+    ATTEMPTS,
+    CONNECTION_ERROR,
+    HTTP_OK,
+    MATCH,
+    MISS,
+    TIMEOUT,
+    UNEXPECTED_ERROR,
 )
-from pinpost.functions.outcomes import CONNECTION_ERROR, MATCH, MISS, TIMEOUT, UNEXPECTED_ERROR
 from pinpost.functions.times import epoch_seconds
-from pinpost.functions.values import percent
-from pinpost.operators.cleaning import drop_copies, drop_incomplete, within_box
-from pinpost.operators.nearest import RADIUS_M, nearest_join
-from pinpost.schemas import GAZETTEER, RESULT
-
-ATTEMPTS = 3
+from pinpost.functions.values import with_costly_columns
+from pinpost.operators.cleaning import drop_copies, drop_incomplete
+from pinpost.schemas import ENRICHED, GAZETTEER, RESULT
 
 # The key of a candidate in the service's replies that each result column is taken from.
 CANDIDATE_KEYS = {
@@ -34,126 +32,44 @@ CANDIDATE_KEYS = {
     "result_lon": "longitude",
 }
 
-_OUTCOME_COLUMNS = (*RESULT, "error", "fetched_at", "retryable")
-
-
-def _with_body(replies: DataFrame) -> DataFrame:
-    """Add the body as ``doc`` with its ``status``; both are null if the request failed."""
-    readable = F.when(~outcomes.is_failed(), F.col("body"))
-    return with_document(replies, readable, "doc").withColumn("status", integer_at("doc", "$.status"))
+_ATTEMPT_COLUMNS = (*RESULT, "error", "fetched_at", "retryable")
 
 
-def _candidate_columns(candidate: str) -> dict[str, Column]:
+def candidate_columns(candidate: str) -> dict[str, Column]:
+    """The gazetteer's columns from a variant that holds one candidate; an absent key is null."""
     return {
-        name: value_at(candidate, f"$.{key}", GAZETTEER[name]) for name, key in CANDIDATE_KEYS.items()
+        name: value_at(candidate, f"$.{key}", GAZETTEER[name])
+        for name, key in CANDIDATE_KEYS.items()
     }
 
 
-def _label_failures() -> Column:
-    """The first two rules of every classification; callers chain their own onto them."""
-    timeout = F.when(F.col("failure") == outcomes.TIMED_OUT, TIMEOUT.label)
-    return timeout.when(F.col("unreadable"), CONNECTION_ERROR.label)
-
-
-def _with_outcome(replies: DataFrame, label: Column) -> DataFrame:
-    """Add the result columns and the log message, given a label and the first ``candidate``."""
-    labelled = replies.withColumn("descripcion_estado", label)
-    label = F.col("descripcion_estado")
-    cause = F.expr(
-        """CASE WHEN detail IS NOT NULL THEN detail
-                WHEN failure IS NOT NULL THEN concat('request failed (', failure, ')')
-                WHEN http_status >= 400 THEN concat('HTTP ', http_status)
-                WHEN unreadable THEN 'the reply is not valid JSON'
-                ELSE 'the reply lacks the expected fields' END"""
-    )
-    is_match = label == MATCH.label
-    return labelled.withColumns(
-        {
-            **{name: F.when(is_match, v) for name, v in _candidate_columns("candidate").items()},
-            "estado_api": outcomes.status_of(label, F.col("status")),
-            "error": outcomes.error_message(label, cause),
-            "retryable": outcomes.is_retryable(),
-        }
-    )
+def sound_replies(replies: DataFrame) -> DataFrame:
+    """The replies that report success in both their HTTP status and their body, parsed as ``doc``."""
+    return _with_body(replies.where(outcomes.is_delivered())).where(F.col("status") == HTTP_OK)
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
-    """One row per one-point reply: its result, its log message and whether a retry may help.
+    """One row per one-point reply, with its result columns.
 
     A match takes the first candidate, which the service lists as the nearest. A reply that is
     well-formed but has no candidate is a miss, and keeps the status that its body states.
     """
-    parsed = _with_body(replies).withColumns(
-        {"unreadable": F.col("doc").isNull(), "candidate": value_at("doc", "$.result[0]")}
-    )
-    answered = F.col("status") == outcomes.HTTP_OK
-    label = (
-        _label_failures()
-        .when(~answered | (answered & is_empty_at("doc", "$.result")), MISS.label)
-        .when(answered & has_keys("candidate", tuple(CANDIDATE_KEYS.values())), MATCH.label)
-        .otherwise(UNEXPECTED_ERROR.label)
-    )
-    classified = _with_outcome(parsed, label)
-    return drop_copies(classified.select("reply_id", "lat", "lon", *_OUTCOME_COLUMNS))
-
-
-def _with_answers(replies: DataFrame) -> DataFrame:
-    """Add ``answers``: a bulk reply's result elements, one for each leading point of its request."""
-    elements = F.when(F.col("status") == outcomes.HTTP_OK, value_at("doc", "$.result", "array<variant>"))
-    answers = F.slice(F.coalesce(elements, F.array()), 1, F.size("geolocations"))
-    return _with_body(replies).withColumns({"unreadable": F.col("doc").isNull(), "answers": answers})
-
-
-def _bulk_outcomes(replies: DataFrame) -> DataFrame:
-    request = ["reply_id", "http_status", "failure", "detail", "fetched_at", "status", "unreadable"]
-    pairs = F.posexplode_outer(F.arrays_zip("geolocations", "answers")).alias("point_no", "pair")
-    points = (
-        _with_answers(replies)
-        .select(*request, F.size("answers").alias("answer_count"), pairs)
-        .where("point_no IS NOT NULL")
-        .withColumns(
-            {
-                "lat": F.col("pair.geolocations.latitude"),
-                "lon": F.col("pair.geolocations.longitude"),
-                "candidate": value_at("pair.answers", "$.result[0]"),
-            }
-        )
-    )
-    label = (
-        _label_failures()
-        .when(F.col("point_no") >= F.col("answer_count"), UNEXPECTED_ERROR.label)
-        .when(F.coalesce(is_empty_at("pair.answers", "$.result"), F.lit(True)), MISS.label)
-        .otherwise(MATCH.label)
-    )
-    return _with_outcome(points, label).select("reply_id", "point_no", "lat", "lon", *_OUTCOME_COLUMNS)
+    return drop_copies(_single_outcomes(replies).select("reply_id", *ENRICHED))
 
 
 def flatten_bulk_replies(replies: DataFrame) -> DataFrame:
     """One row per bulk reply and point asked, so that a failed request loses none of its points."""
-    return drop_copies(_bulk_outcomes(replies))
+    return drop_copies(_bulk_outcomes(replies).select("reply_id", "point_no", *ENRICHED))
 
 
 def settle_single_replies(replies: DataFrame, attempts: int = ATTEMPTS) -> DataFrame:
     """Each point's final result from its one-point replies, and the ``attempts`` that it took."""
-    return _settle(classify_replies(replies), attempts)
+    return _settle(_single_outcomes(replies).withColumn("point_no", F.lit(0)), attempts)
 
 
 def settle_bulk_replies(replies: DataFrame, attempts: int = ATTEMPTS) -> DataFrame:
     """Each point's final result from the bulk replies that list it, at its first place in each."""
-    first = F.min_by(F.struct(*_OUTCOME_COLUMNS), "point_no").alias("first")
-    listed = _bulk_outcomes(replies).groupBy("reply_id", "lat", "lon").agg(first)
-    return _settle(listed.select("reply_id", "lat", "lon", "first.*"), attempts)
-
-
-def _settle(results: DataFrame, attempts: int) -> DataFrame:
-    """Follow each point's replies in order until one is final or the attempts are used up."""
-    point = Window.partitionBy("lat", "lon")
-    # Spark applies this limit before the shuffle too, so a much-asked point never fills a task.
-    taken = results.withColumn("attempts", F.row_number().over(point.orderBy("reply_id")))
-    taken = taken.where(F.col("attempts") <= attempts)
-    first_final = F.min(F.when(~F.col("retryable"), F.col("attempts"))).over(point)
-    last = taken.withColumn("last", F.coalesce(first_final, F.max("attempts").over(point)))
-    return last.where("attempts = last").drop("reply_id", "retryable", "last")
+    return _settle(_bulk_outcomes(replies), attempts)
 
 
 def with_settled_results(points: DataFrame, settled: DataFrame) -> DataFrame:
@@ -181,16 +97,14 @@ def error_entries(results: DataFrame) -> DataFrame:
 def reply_error_entries(replies: DataFrame) -> DataFrame:
     """The log entries for one-point replies. Throttling is only a request to wait, not an error."""
     unthrottled = replies.where(~F.col("http_status").eqNullSafe(outcomes.HTTP_THROTTLED))
-    return error_entries(classify_replies(unthrottled))
+    judged = _single_outcomes(unthrottled).select("reply_id", "lat", "lon", "error", "fetched_at")
+    return error_entries(drop_copies(judged))
 
 
 def unanswered_bulk_points(replies: DataFrame) -> DataFrame:
     """The points that bulk requests listed but no reply answered, to be asked again."""
     listed = _with_answers(replies).select(
-        "reply_id",
-        "fetched_at",
-        F.size("answers").alias("answer_count"),
-        F.posexplode("geolocations").alias("point_no", "point"),
+        "reply_id", "fetched_at", "answer_count", F.posexplode("geolocations").alias("no", "point")
     )
     points = listed.selectExpr("*", "point.latitude AS lat", "point.longitude AS lon")
     return (
@@ -199,49 +113,101 @@ def unanswered_bulk_points(replies: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("reply_id").alias("request_count"),
             F.max("fetched_at").alias("last_asked_at"),
-            F.expr("bool_or(point_no < answer_count) AS answered"),
+            F.expr("bool_or(no < answer_count) AS answered"),
         )
         .where("NOT answered")
         .drop("answered")
     )
 
 
-def _sound_replies(replies: DataFrame) -> DataFrame:
-    return _with_body(replies.where(outcomes.is_delivered())).where(F.col("status") == outcomes.HTTP_OK)
+def _with_body(replies: DataFrame) -> DataFrame:
+    """Add the body as ``doc`` with its ``status``; both are null if it is ``unreadable``."""
+    parsed = with_document(replies, F.when(~outcomes.is_failed(), F.col("body")), "doc")
+    facts = {"status": integer_at("doc", "$.status"), "unreadable": F.isnull("doc")}
+    return parsed.withColumns(facts)
 
 
-def harvest_gazetteer(replies: DataFrame) -> DataFrame:
-    """A directory of every postcode that one-point replies list, each as it was last seen."""
-    candidates = F.posexplode_outer(value_at("doc", "$.result", "array<variant>"))
-    listed = _sound_replies(replies).select("reply_id", candidates.alias("place", "candidate"))
-    sightings = listed.withColumns(_candidate_columns("candidate")).drop("candidate")
-    details = F.struct(*(name for name in GAZETTEER if name != "postcode"))
-    return (
-        drop_copies(sightings.where("postcode IS NOT NULL"))
-        .groupBy("postcode")
-        .agg(
-            F.max_by(details, F.struct("reply_id", -F.col("place"))).alias("latest"),
-            F.count("*").alias("sightings"),
-        )
-        .select("postcode", "latest.*", "sightings")
+def _with_answers(replies: DataFrame) -> DataFrame:
+    """Add ``answers``: a bulk reply's result elements, which answer its leading points."""
+    elements = F.when(F.col("status") == HTTP_OK, value_at("doc", "$.result", "array<variant>"))
+    answers = F.slice(F.coalesce(elements, F.array()), 1, F.size("geolocations"))
+    answered = _with_body(replies).withColumn("answers", answers)
+    return answered.withColumn("answer_count", F.size("answers"))
+
+
+def _single_outcomes(replies: DataFrame) -> DataFrame:
+    parsed = _with_body(replies).withColumn("candidate", value_at("doc", "$.result[0]"))
+    is_success = F.col("status") == HTTP_OK
+    label = (
+        _label_failures()
+        .when(~is_success | (is_success & is_empty_at("doc", "$.result")), MISS.label)
+        .when(is_success & has_keys("candidate", CANDIDATE_KEYS.values()), MATCH.label)
+        .otherwise(UNEXPECTED_ERROR.label)
     )
+    return _with_outcome(parsed, label)
 
 
-def provider_agreement(
-    replies: DataFrame, gazetteer: DataFrame, radius_m: float = RADIUS_M, box: Box = UNITED_KINGDOM
-) -> DataFrame:
-    """How often the service's latest answer for a point equals the directory's nearest postcode."""
-    answer = F.max_by(value_at("doc", "$.result[0].postcode", "string"), "reply_id")
-    answers = _sound_replies(within_box(replies, box)).groupBy("lat", "lon").agg(answer.alias("served"))
-    sites = gazetteer.select("postcode", "result_lat", "result_lon")
-    verdict = F.expr(
-        """CASE WHEN served = postcode THEN 'same'
-                WHEN served <> postcode THEN 'different'
-                WHEN served IS NOT NULL THEN 'service_only'
-                WHEN postcode IS NOT NULL THEN 'local_only'
-                ELSE 'neither' END AS verdict"""
+def _bulk_outcomes(replies: DataFrame) -> DataFrame:
+    request = ["reply_id", "http_status", "failure", "detail", "fetched_at", "status", "unreadable"]
+    # An inner explode would make Spark parse the answers again to test for an empty list.
+    pairs = F.posexplode_outer(F.arrays_zip("geolocations", "answers")).alias("point_no", "pair")
+    listed = _with_answers(replies).select(*request, "answer_count", pairs)
+    points = listed.where("point_no IS NOT NULL").withColumns(
+        {
+            "lat": F.col("pair.geolocations.latitude"),
+            "lon": F.col("pair.geolocations.longitude"),
+            "candidate": value_at("pair.answers", "$.result[0]"),
+        }
     )
-    counts = nearest_join(answers, sites, radius_m, box).groupBy(verdict).agg(
-        F.count("*").alias("point_count")
+    has_no_candidate = F.coalesce(is_empty_at("pair.answers", "$.result"), F.lit(True))
+    label = (
+        _label_failures()
+        .when(F.col("point_no") >= F.col("answer_count"), UNEXPECTED_ERROR.label)
+        .when(F.col("candidate").isNull() & has_no_candidate, MISS.label)
+        .otherwise(MATCH.label)
     )
-    return counts.withColumn("percent", percent("point_count", F.sum("point_count").over(Window.partitionBy())))
+    return _with_outcome(points, label)
+
+
+def _label_failures() -> Column:
+    """The first two rules of every classification; callers chain their own onto them."""
+    timeout = F.when(F.col("failure") == outcomes.TIMED_OUT, TIMEOUT.label)
+    return timeout.when(F.col("unreadable"), CONNECTION_ERROR.label)
+
+
+def _with_outcome(replies: DataFrame, label: Column) -> DataFrame:
+    """Add the result columns and the log message, given a label and the first ``candidate``."""
+    labelled = with_costly_columns(replies, {"descripcion_estado": label})
+    label = F.col("descripcion_estado")
+    cause = F.expr(
+        """CASE WHEN detail IS NOT NULL THEN detail
+                WHEN failure IS NOT NULL THEN concat('request failed (', failure, ')')
+                WHEN http_status >= 400 THEN concat('HTTP ', http_status)
+                WHEN unreadable THEN 'the reply is not valid JSON'
+                ELSE 'the reply lacks the expected fields' END"""
+    )
+    found = candidate_columns("candidate")
+    return labelled.withColumns(
+        {
+            **{name: F.when(label == MATCH.label, value) for name, value in found.items()},
+            "estado_api": outcomes.status_of(label, F.col("status")),
+            "error": outcomes.error_message(label, cause),
+            "retryable": outcomes.is_retryable(),
+        }
+    )
+
+
+def _settle(results: DataFrame, attempts: int) -> DataFrame:
+    """Follow each point's replies in order until one is final or the attempts are used up."""
+    listings = drop_copies(results.select("reply_id", "point_no", "lat", "lon", *_ATTEMPT_COLUMNS))
+    # A reply that lists a point twice is one attempt. Spark applies the limit on attempts before
+    # the shuffle too, so a much-asked point never fills a task.
+    point = Window.partitionBy("lat", "lon")
+    taken = listings.withColumn("attempts", F.dense_rank().over(point.orderBy("reply_id")))
+    taken = taken.where(F.col("attempts") <= attempts)
+
+    # The earliest final reply ends the asking; if there is none, the last one stands.
+    turn = F.when(F.col("retryable"), -F.col("attempts")).otherwise(F.col("attempts"))
+    place = F.row_number().over(point.orderBy("retryable", turn, "point_no"))
+    last = taken.withColumn("place", place).where("place = 1")
+    return last.drop("reply_id", "point_no", "retryable", "place")

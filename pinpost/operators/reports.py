@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pinpost.functions.geo import GLOBE, distance_m, grid_index
 from pinpost.functions.outcomes import HTTP_OK
 from pinpost.functions.times import utc_date
-from pinpost.functions.values import percent
+from pinpost.functions.values import grand_total, percent
 from pinpost.operators.ordering import percentile, ranked_values
+from pinpost.sources.scratch import materialize
 
 TOP_COUNT = 10
 
@@ -20,8 +21,8 @@ def _without_postcode() -> Column:
     return F.expr("count_if(postcode IS NULL) AS without_postcode")
 
 
-def _share_of_rows() -> Column:
-    return percent("row_count", F.sum("row_count").over(Window.partitionBy()))
+def _with_share_of_rows(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("percent", percent("row_count", grand_total(groups, "row_count")))
 
 
 def matched_rows(results: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def top_postcodes_per_district(results: DataFrame, count: int = 3) -> DataFrame:
 def status_breakdown(results: DataFrame) -> DataFrame:
     """The rows of each status code and label, and how many of them lack a postcode."""
     statuses = results.groupBy("estado_api", "descripcion_estado")
-    return statuses.agg(_row_count(), _without_postcode()).withColumn("percent", _share_of_rows())
+    return _with_share_of_rows(statuses.agg(_row_count(), _without_postcode()))
 
 
 def unmatched_points(results: DataFrame) -> DataFrame:
@@ -78,11 +79,16 @@ def unmatched_points(results: DataFrame) -> DataFrame:
 
 def region_ranking(results: DataFrame) -> DataFrame:
     """The regions ranked by their number of distinct postcodes; ties share a rank."""
-    regions = matched_rows(results).groupBy("region").agg(
-        F.count_distinct("postcode").alias("postcode_count"), _row_count()
-    )
-    rank = F.rank().over(Window.orderBy(F.desc("postcode_count")))
-    return regions.withColumns({"percent": _share_of_rows(), "region_rank": rank})
+    by_region = matched_rows(results).groupBy("region")
+    regions = by_region.agg(F.count_distinct("postcode").alias("postcode_count"), _row_count())
+    regions = materialize(regions, "regions")
+
+    # However many regions hand edits have made, n rows give fewer than sqrt(2n) different sizes.
+    sizes = regions.groupBy("postcode_count").count()
+    larger = F.sum("count").over(Window.orderBy(F.desc("postcode_count"))) - F.col("count")
+    ranks = sizes.select("postcode_count", (larger + 1).cast("int").alias("region_rank"))
+    ranked = _with_share_of_rows(regions).join(ranks, "postcode_count")
+    return ranked.select("region", "postcode_count", "row_count", "percent", "region_rank")
 
 
 def district_coverage(results: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -97,10 +103,11 @@ def district_coverage(results: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def match_distance_by_district(results: DataFrame) -> DataFrame:
-    """How far the matched postcodes lie from the points asked, with exact median and 95th percentile."""
-    measurable = matched_rows(results).where(GLOBE.contains() & GLOBE.contains("result_lat", "result_lon"))
-    distances = measurable.select("admin_district", distance_m().alias("value"))
-    return ranked_values(distances, ["admin_district"]).groupBy("admin_district").agg(
+    """How far the matched postcodes lie from the points asked; the percentiles are exact."""
+    is_measurable = GLOBE.contains() & GLOBE.contains("result_lat", "result_lon")
+    distances = matched_rows(results).where(is_measurable).withColumn("value", distance_m())
+    ranked = ranked_values(distances, ["admin_district"])
+    return ranked.groupBy("admin_district").agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("sum(IF(value > 100, copies, 0)) AS over_100m"),
         F.expr("sum(value * copies) / sum(copies) AS mean_m"),
@@ -128,7 +135,7 @@ def daily_load_quality(results: DataFrame) -> DataFrame:
 
 
 def coverage_grid(results: DataFrame, cell_microdegrees: int = 100_000) -> DataFrame:
-    """Rows, distinct postcodes and gaps per cell of a grid; by default a tenth of a degree wide."""
+    """Rows, distinct postcodes and gaps per grid cell, by default a tenth of a degree wide."""
     cells = results.where(GLOBE.contains()).groupBy(
         grid_index("lat", cell_microdegrees).alias("cell_y"),
         grid_index("lon", cell_microdegrees).alias("cell_x"),

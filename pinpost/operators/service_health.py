@@ -3,18 +3,18 @@
 A reply is *bad* if the request failed, was throttled or met an error of the server.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.functions import outcomes
-from pinpost.functions.times import DAY_US, MINUTE_US, floor_div
+from pinpost.functions.times import DAY_US, MINUTE_US, SECOND_US, floor_div, period_no
 from pinpost.functions.values import percent
 from pinpost.operators.cleaning import drop_copies
-from pinpost.operators.joins import lookup_join, measured
+from pinpost.operators.joins import lookup_join
 
 HEALTH_WINDOW_MINUTES = 5
-OUTAGE_GAP_US = 500_000
-OUTAGE_LEAST_REPLIES = 10
 RECOVERY_US = MINUTE_US
 
 
@@ -37,58 +37,64 @@ def health_windows(replies: DataFrame, minutes: int = HEALTH_WINDOW_MINUTES) ->
     return windows.withColumn("percent_failed", percent("failed_count", "request_count"))
 
 
-def daily_spells(replies: DataFrame, gap_us: int = OUTAGE_GAP_US) -> DataFrame:
-    """Each run's unbroken spells of bad replies, cut at UTC midnight.
+@dataclass(frozen=True)
+class OutageRule:
+    """An outage is a spell of ``least_replies`` bad replies of one run, at most ``gap_us`` apart.
 
-    The replies within one gap's length of time surely share a spell and are summed first, so a
-    run's day has a bounded number of rows however busy it was.
+    A spell may last for days, so spells are found within periods of ``period_us`` first, and only
+    those at the edges of a period are then joined across it.
     """
-    bad = replies.where(outcomes.is_retryable()).select("run_id", "reply_id", "fetched_at").distinct()
-    at = F.unix_micros("fetched_at")
-    moments = bad.groupBy("run_id", floor_div(at, DAY_US), floor_div(at, gap_us)).agg(
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("ended_at"),
-        F.count("*").alias("bad_count"),
-    )
-    return _join_spells(moments, floor_div(F.unix_micros("started_at"), DAY_US), gap_us)
-
-
-def may_matter(gap_us: int = OUTAGE_GAP_US, least: int = OUTAGE_LEAST_REPLIES) -> Column:
-    """Whether a daily spell is an outage or could be a part of one that spans midnight."""
-    return (F.col("bad_count") >= least) | _touches_midnight(gap_us)
-
-
-def outages(
-    spells: DataFrame, gap_us: int = OUTAGE_GAP_US, least: int = OUTAGE_LEAST_REPLIES
-) -> DataFrame:
-    """The ``daily_spells`` joined across midnight, where they hold at least ``least`` bad replies."""
-    # Spells at the edges of a run's days meet in one group; every other stays on its own.
-    group = F.when(~_touches_midnight(gap_us), F.unix_micros("started_at"))
-    joined = _join_spells(spells.where(may_matter(gap_us, least)), group, gap_us)
-    return joined.where(F.col("bad_count") >= least)
-
-
-def _touches_midnight(gap_us: int) -> Column:
-    first_day = floor_div(F.unix_micros("started_at") - gap_us, DAY_US)
-    return first_day != floor_div(F.unix_micros("ended_at") + gap_us, DAY_US)
-
-
-def _join_spells(spells: DataFrame, group: Column, gap_us: int) -> DataFrame:
-    """Unite a run's consecutive spells within each group, unless a longer gap parts them."""
-    in_order = Window.partitionBy("run_id", "group").orderBy("started_at")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-    return (
-        spells.withColumn("group", group)
-        .withColumn("is_first", pause > gap_us)
-        .withColumn("spell_no", F.count_if("is_first").over(in_order))
-        .groupBy("run_id", "group", "spell_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("bad_count").alias("bad_count"),
+
+    gap_us: int = SECOND_US // 2
+    least_replies: int = 10
+    period_us: int = DAY_US
+
+    def spells(self, replies: DataFrame) -> DataFrame:
+        """The spells within each period that are outages, or could be parts of one.
+
+        The replies within one gap's length of time surely share a spell and are summed first, so
+        a run's period has a bounded number of rows however busy it was.
+        """
+        bad = replies.where(outcomes.is_retryable()).select("run_id", "reply_id", "fetched_at")
+        period, moment = (period_no("fetched_at", us) for us in (self.period_us, self.gap_us))
+        moments = (
+            bad.distinct()
+            .groupBy("run_id", period, moment)
+            .agg(
+                F.min("fetched_at").alias("started_at"),
+                F.max("fetched_at").alias("ended_at"),
+                F.count("*").alias("bad_count"),
+            )
+        )
+        spells = self._united(moments, period_no("started_at", self.period_us))
+        return spells.where((F.col("bad_count") >= self.least_replies) | self._is_at_edge())
+
+    def outages(self, spells: DataFrame) -> DataFrame:
+        """The outages among the ``spells`` of all periods."""
+        # Spells at the edges of a run's periods meet in one group; every other stays on its own.
+        group = F.when(~self._is_at_edge(), F.unix_micros("started_at"))
+        return self._united(spells, group).where(F.col("bad_count") >= self.least_replies)
+
+    def _is_at_edge(self) -> Column:
+        first_period = floor_div(F.unix_micros("started_at") - self.gap_us, self.period_us)
+        return first_period != floor_div(F.unix_micros("ended_at") + self.gap_us, self.period_us)
+
+    def _united(self, spells: DataFrame, group: Column) -> DataFrame:
+        """Unite a run's consecutive spells within each group, unless a longer gap parts them."""
+        in_order = Window.partitionBy("run_id", "group").orderBy("started_at")
+        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+        return (
+            spells.withColumn("group", group)
+            .withColumn("is_first", pause > self.gap_us)
+            .withColumn("spell_no", F.count_if("is_first").over(in_order))
+            .groupBy("run_id", "group", "spell_no")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("bad_count").alias("bad_count"),
+            )
+            .drop("group", "spell_no")
         )
-        .drop("group", "spell_no")
-    )
 
 
 def unrecovered_failures(replies: DataFrame, within_us: int = RECOVERY_US) -> DataFrame:
@@ -100,14 +106,17 @@ def unrecovered_failures(replies: DataFrame, within_us: int = RECOVERY_US) -> Da
     at = F.unix_micros("fetched_at")
     period = floor_div(at, within_us).alias("period")
     keys = ["run_id", "lat", "lon", "period"]
-    good = replies.where(outcomes.is_delivered()).select("run_id", "lat", "lon", period, at.alias("at"))
     seen_from = "stack(2, period, at, NULL, period - 1, NULL, at) AS (period, own, following)"
-    recoveries = good.selectExpr("run_id", "lat", "lon", seen_from).groupBy(*keys).agg(
-        F.max("own").alias("last_own"), F.min("following").alias("first_following")
+    recoveries = (
+        replies.where(outcomes.is_delivered())
+        .select("run_id", "lat", "lon", period, at.alias("at"))
+        .selectExpr("run_id", "lat", "lon", seen_from)
+        .groupBy(*keys)
+        .agg(F.max("own").alias("last_own"), F.min("following").alias("first_following"))
     )
 
     columns = ["reply_id", "run_id", "lat", "lon", "fetched_at"]
     bad = drop_copies(replies.where(outcomes.is_retryable()).select(*columns)).select("*", period)
-    checked = lookup_join(bad, measured(recoveries, "recoveries"), keys, spread_by=["reply_id"])
+    checked = lookup_join(bad, recoveries, keys, spread_by=["reply_id"])
     recovered = (F.col("last_own") >= at) | (F.col("first_following") <= at + within_us)
     return checked.where(~F.coalesce(recovered, F.lit(False))).select(*columns)

@@ -8,116 +8,136 @@ which order positions as surface distances do and need no special case at poles
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.functions.geo import EARTH_RADIUS_M, GLOBE, distance_m, unit_vector, z_order
-from pinpost.functions.values import double_literal
-from pinpost.operators.joins import fits_broadcast, lookup_join, measured
+from pinpost.functions.geo import EARTH_RADIUS_M, GLOBE, Box, distance_m, unit_vector, z_order
+from pinpost.functions.times import floor_div
+from pinpost.operators.joins import lookup_join
 from pinpost.operators.ordering import number_rows
 from pinpost.sources.scratch import materialize
+from pinpost.sources.sizes import fits_broadcast, measured
 
 GROUP_SIZE = 32
 
 _AXES = ("x", "y", "z")
+_POSITION = ("site.result_lat", "site.result_lon")
 
 # Room for rounding in the bounds: some 60 micrometres on the unit sphere.
 _SLACK = 1e-11
 
 
+def as_sites(gazetteer: DataFrame, box: Box = GLOBE) -> DataFrame:
+    """The directory's rows with a position in the box, each as one ``site`` ordered by postcode."""
+    others = [name for name in gazetteer.columns if name != "postcode"]
+    placed = gazetteer.where(box.contains("result_lat", "result_lon"))
+    return placed.select(F.struct("postcode", *others).alias("site"))
+
+
+def candidate(radius_m: float) -> Column:
+    """A point's ``site`` if it is within the radius, in a form that sorts the best one first."""
+    distance = distance_m("lat", "lon", *_POSITION)
+    is_near = F.col("site").isNotNull() & (distance <= radius_m)
+    return F.when(is_near, F.struct(distance.alias("distance_m"), "site"))
+
+
+def nearest_anywhere(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Distinct valid positions with their nearest postcode, null only if none has a position."""
+    tree = SiteTree(as_sites(gazetteer))
+    found = tree.search(points)
+    if tree.is_empty:
+        found = points.select("lat", "lon", F.lit(None).cast(found.dtypes[-1][1]).alias("_found"))
+    return found.select("lat", "lon", "_found.site.*", "_found.distance_m")
+
+
 class SiteTree:
-    """A gazetteer packed for finding the ``count`` nearest postcodes of any valid position."""
+    """``as_sites`` packed for finding the ``count`` nearest postcodes of any valid position."""
 
-    def __init__(self, gazetteer: DataFrame, count: int = 1, group_size: int = GROUP_SIZE):
+    def __init__(self, sites: DataFrame, count: int = 1, group_size: int = GROUP_SIZE):
         self.count = count
         # Of the postcodes at one position, only the first few can ever be an answer.
-        position = Window.partitionBy("result_lat", "result_lon").orderBy("postcode")
-        columns = ["postcode", *(name for name in gazetteer.columns if name != "postcode")]
-        sites = (
-            gazetteer.where(GLOBE.contains("result_lat", "result_lon"))
-            .withColumn("place", F.row_number().over(position))
-            .where(F.col("place") <= count)
-            .select(
-                F.struct(*columns).alias("site"),
-                z_order("result_lat", "result_lon").alias("curve"),
-                "postcode",
-            )
-        )
-        numbered, total = number_rows(sites, ["curve", "postcode"], "site_no")
-        vector = unit_vector("site.result_lat", "site.result_lon")
-        placed = numbered.withColumns(dict(zip(_AXES, vector)))
-
-        self._sites = numbered.selectExpr(f"site_no div {group_size} AS node", "site")
+        place = F.row_number().over(Window.partitionBy(*_POSITION).orderBy("site.postcode"))
+        useful = sites.withColumn("place", place).where(F.col("place") <= count)
+        on_curve = useful.select("site", "site.postcode", z_order(*_POSITION).alias("curve"))
+        numbered, total = number_rows(on_curve, ["curve", "postcode"], "member")
+        self.is_empty = total == 0
+
+        parent = floor_div(F.col("member"), group_size).alias("node")
+        self._sites = numbered.select(parent, "site")
         self._levels: list[DataFrame] = []
-        span = group_size
-        while span < total:
-            self._levels.insert(0, measured(_groups(placed, span, group_size), "site-groups"))
-            span *= group_size
+        level = numbered.select("member", *_as_box(unit_vector(*_POSITION)))
+        while total > group_size:
+            level = measured(_packed(level, group_size), "site-groups")
+            self._levels.insert(0, level.select("*", parent))
+            total = math.ceil(total / group_size)
 
     def search(self, points: DataFrame, radius_m: float = math.inf) -> DataFrame:
-        """``lat``, ``lon`` and ``candidates`` for those of the distinct points that have any."""
+        """One row per distinct point and ``_found`` candidate, for those that have any."""
         chord = 2 * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
-        own_vector = [axis.alias(f"p{name}") for name, axis in zip(_AXES, unit_vector("lat", "lon"))]
+        vector = unit_vector("lat", "lon")
         frontier = points.repartition("lat", "lon").select(
             "lat",
             "lon",
-            *own_vector,
+            *(value.alias(f"own_{axis}") for axis, value in zip(_AXES, vector)),
             F.lit(chord).alias("bound"),
+            # Given as a constant, the root would make Spark drop the key of the first join.
             F.expr("explode(array(0L)) AS node"),
         )
         for groups in self._levels:
             frontier = self._narrow(_members(frontier, groups))
 
-        distance = distance_m("lat", "lon", "site.result_lat", "site.result_lon")
-        by_distance = Window.partitionBy("lat", "lon").orderBy("distance_m", "site.postcode")
+        pairs = _members(frontier, self._sites)
+        pairs = pairs.where(_chord_to(*unit_vector(*_POSITION)) <= F.col("bound") + _SLACK)
+        by_distance = Window.partitionBy("lat", "lon").orderBy("_found")
         return (
-            _members(frontier, self._sites)
-            .withColumn("distance_m", distance)
-            .where(F.col("distance_m") <= radius_m)
-            .where(f"distance_m <= {_surface_m('bound')}")
+            pairs.select("lat", "lon", candidate(radius_m).alias("_found"))
+            .where("_found IS NOT NULL")
             .withColumn("place", F.row_number().over(by_distance))
             .where(F.col("place") <= self.count)
-            .groupBy("lat", "lon")
-            .agg(F.expr("sort_array(collect_list(struct(distance_m, site))) AS candidates"))
+            .drop("place")
         )
 
     def _narrow(self, pairs: DataFrame) -> DataFrame:
         """Keep, for each point, the groups that are no farther than ``count`` known postcodes."""
-        to_box = (f"pow(greatest({a}_min - p{a}, p{a} - {a}_max, 0D), 2)" for a in _AXES)
-        to_member = (f"pow({a} - p{a}, 2)" for a in _AXES)
-        may_hold_answer = f"least_distance <= bound + {double_literal(_SLACK)}"
-        by_member = Window.partitionBy("lat", "lon").orderBy("member_distance")
-        whole = by_member.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        kept = ["lat", "lon", *(f"p{axis}" for axis in _AXES), "bound"]
+        nearest_in_box = (
+            F.greatest(f"{axis}_min", F.least(f"{axis}_max", f"own_{axis}")) for axis in _AXES
+        )
+        carried = ["lat", "lon", *(f"own_{axis}" for axis in _AXES), "bound"]
+        measured_pairs = pairs.select(
+            *carried,
+            F.col("member").alias("node"),
+            _chord_to(*nearest_in_box).alias("to_box"),
+            _chord_to(*map(F.col, _AXES)).alias("to_example"),
+        )
+        may_hold_answer = F.col("to_box") <= F.col("bound") + _SLACK
+        all_groups = Window.partitionBy("lat", "lon").orderBy("to_example")
+        all_groups = all_groups.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        known = F.nth_value("to_example", self.count).over(all_groups)
         return (
-            pairs.selectExpr(
-                *kept,
-                "child AS node",
-                f"sqrt({' + '.join(to_box)}) AS least_distance",
-                f"sqrt({' + '.join(to_member)}) AS member_distance",
-            )
-            .where(may_hold_answer)
-            .withColumn("known", F.nth_value("member_distance", self.count).over(whole))
-            .withColumn("bound", F.least("bound", "known"))
+            measured_pairs.where(may_hold_answer)
+            .withColumn("bound", F.least("bound", known))
             .where(may_hold_answer)
-            .select(*kept, "node")
+            .select(*carried, "node")
         )
 
 
-def _groups(sites: DataFrame, span: int, group_size: int) -> DataFrame:
-    """Each run of ``span`` sites with its bounding box, its middle member and its parent."""
-    off_centre = f"abs(4 * (site_no % {span}) - {2 * span - 1})"
-    summaries = [
-        F.expr(summary)
-        for axis in _AXES
-        for summary in (
-            f"min({axis}) AS {axis}_min",
-            f"max({axis}) AS {axis}_max",
-            f"min_by({axis}, {off_centre}) AS {axis}",
-        )
+def _as_box(vector: tuple[Column, ...]) -> list[Column]:
+    """A single position as a group: its own bounding box and its own example."""
+    return [
+        value.alias(name)
+        for axis, value in zip(_AXES, vector)
+        for name in (axis, f"{axis}_min", f"{axis}_max")
     ]
-    groups = sites.groupBy(F.expr(f"site_no div {span} AS child")).agg(*summaries)
-    return groups.withColumn("node", F.expr(f"child div {group_size}"))
+
+
+def _packed(members: DataFrame, group_size: int) -> DataFrame:
+    """Each run of members as one group, with its bounding box and its middle one as an example."""
+    off_centre = F.abs(F.col("member") % group_size - (group_size / 2 - 0.25))
+    return members.groupBy(floor_div(F.col("member"), group_size).alias("member")).agg(
+        *(F.min_by(axis, off_centre).alias(axis) for axis in _AXES),
+        *(F.min(f"{axis}_min").alias(f"{axis}_min") for axis in _AXES),
+        *(F.max(f"{axis}_max").alias(f"{axis}_max") for axis in _AXES),
+    )
 
 
 def _members(frontier: DataFrame, level: DataFrame) -> DataFrame:
@@ -127,7 +147,7 @@ def _members(frontier: DataFrame, level: DataFrame) -> DataFrame:
     return lookup_join(frontier, level, ["node"], "inner", spread_by=["lat", "lon"])
 
 
-def _surface_m(chord: str) -> str:
-    """A surface distance that is surely no less than that of the chord."""
-    half_chord = f"least(({chord} + {double_literal(_SLACK)}) / 2, 1D)"
-    return f"{double_literal(2 * EARTH_RADIUS_M)} * asin({half_chord})"
+def _chord_to(x: Column, y: Column, z: Column) -> Column:
+    """The straight-line distance from a point's own position, in radii of the earth."""
+    squares = [(value - F.col(f"own_{axis}")) ** 2 for axis, value in zip(_AXES, (x, y, z))]
+    return F.sqrt(squares[0] + squares[1] + squares[2])

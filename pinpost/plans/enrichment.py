@@ -2,6 +2,7 @@
 
 A job's folder holds everything that a restart needs::
 
+    input/      the validated input, and the lines that were set aside
     plan/       the numbered points, fixed by the first run
     lookups/    the answers, saved before any sink gets them, so that nothing is asked twice
     chunks/     chunk_<number>.csv
@@ -14,6 +15,7 @@ so a stop at any moment, even between a write and its commit, leaves no row stor
 """
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -29,23 +31,27 @@ from pinpost.operators.replies import error_entries
 from pinpost.plans.ingestion import ingest_coordinates
 from pinpost.plans.lookups import LOOKED_UP, Lookup
 from pinpost.plans.together import run_together
-from pinpost.schemas import CHUNK_COMMITS, ddl
+from pinpost.schemas import CHUNK_COMMITS
 from pinpost.sources.chunk_files import write_chunks
 from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.location import Location, unique_name
 from pinpost.sources.results import ResultsStore, ResultsTable
 from pinpost.sources.scratch import scratch_scope
-from pinpost.sources.table import Step, Table
+from pinpost.sources.table import Table, read_folders
+
+log = logging.getLogger(__name__)
 
 CSV_SINK = "csv"
 TABLE_SINK = "db"
+SINKS = (CSV_SINK, TABLE_SINK)
 
 # A chunk smaller than this isn't worth a file of its own.
 MIN_CHUNK_SIZE = 1_000
 
 _PLAN_FILE = "_plan.json"
 
-Owed = Mapping[str, Sequence[int]]
+# The numbers of some chunks, for each sink.
+ChunksBySink = Mapping[str, Sequence[int]]
 
 
 class JobFolder:
@@ -58,27 +64,35 @@ class JobFolder:
         self.errors = ErrorLog(spark, self.location / "errors")
         self.commits = Table(spark, self.location / "commits", CHUNK_COMMITS)
         self.results = results or ResultsTable(spark, self.location / "results")
+        self._lookups = self.location / "lookups"
 
-    def answers(self, wave: int | None = None) -> DataFrame:
-        """The saved answers of one wave or of all, with their log messages and attempts."""
-        if not (self.location / "lookups").names():
-            return Table(self.spark, self.location / "lookups", LOOKED_UP).read()
-        reader = self.spark.read.schema(ddl(LOOKED_UP)).option("recursiveFileLookup", True)
-        return reader.parquet(str(self.location / "lookups" if wave is None else self._answers_at(wave)))
+    def answers(self) -> DataFrame:
+        """All saved answers, with their log messages and attempts."""
+        waves = (self._lookups / name for name in self._lookups.names())
+        return read_folders(self.spark, waves, LOOKED_UP)
 
-    def save_answers(self, wave: int, points: DataFrame, chunk_size: int, lookup: Lookup) -> DataFrame:
+    def save_answers(
+        self, wave: int, points: DataFrame, chunk_size: int, lookup: Lookup
+    ) -> DataFrame:
         """A wave's answers: as saved by an earlier run, or else looked up and saved now."""
-        self._answers_at(wave).publish_once(
+        folder = self._lookups / f"wave-{wave}"
+        folder.publish_once(
             lambda draft: lookup.answer(points, chunk_size).select(*LOOKED_UP).write.parquet(draft)
         )
-        return self.answers(wave)
+        return read_folders(self.spark, [folder], LOOKED_UP)
 
     def log_errors(self, wave: int, answers: DataFrame) -> None:
         """Log a wave's misses and failures, once."""
         self.errors.append(error_entries(answers), f"wave-{wave}")
 
-    def _answers_at(self, wave: int) -> Location:
-        return self.location / f"lookups/wave-{wave}"
+
+@dataclass(frozen=True)
+class Chunking:
+    """How a job cuts its points: into about ``count`` chunks, by unique ``order`` columns."""
+
+    order: Sequence[str] = ("lat", "lon")
+    count: int = CHUNK_COUNT
+    min_size: int = MIN_CHUNK_SIZE
 
 
 @dataclass(frozen=True)
@@ -90,62 +104,76 @@ class _Plan:
     chunk_size: int
     chunks_per_wave: int
 
+    def chunks(self, spark: SparkSession) -> DataFrame:
+        chunk_count = -(-self.point_count // self.chunk_size)
+        return spark.range(0, chunk_count, numPartitions=1).toDF("chunk_id")
 
-def enrich_points(
-    points: DataFrame,
+
+def enrich_files(
+    source: str,
     lookup: Lookup,
     job: JobFolder,
-    order: Sequence[str] = ("lat", "lon"),
-    chunk_count: int = CHUNK_COUNT,
-    min_chunk_size: int = MIN_CHUNK_SIZE,
-) -> Owed:
+    box: Box = UNITED_KINGDOM,
+    chunking: Chunking | None = None,
+) -> ChunksBySink:
+    """``enrich_points`` for CSV files of coordinates. Bad lines go to ``input/quarantine``."""
+    ingested = ingest_coordinates(job.spark, source, f"{job.location}/input")
+    return enrich_points(distinct_points(ingested.accepted.read(), box), lookup, job, chunking)
+
+
+def enrich_points(
+    points: DataFrame, lookup: Lookup, job: JobFolder, chunking: Chunking | None = None
+) -> ChunksBySink:
     """Enrich distinct points, skipping what earlier runs finished; return each sink's new chunks.
 
-    ``order`` names unique columns that decide which points share a chunk. A restart with other
-    points than the first run's is refused, since the finished chunks would no longer fit.
+    A restart with other points than the first run's is refused, since the finished chunks would
+    no longer fit.
     """
-    spark, planned = job.spark, job.location / "plan"
-    columns = list(dict.fromkeys(["lat", "lon", *order]))
+    plan, numbered = _planned(points, lookup, job, chunking or Chunking())
+    waves = _owed_by_wave(job, plan)
+    log.info(
+        "%d points in chunks of %d; %d waves to go", plan.point_count, plan.chunk_size, len(waves)
+    )
+    written: dict[str, list[int]] = {sink: [] for sink in SINKS}
+    for wave, owed in waves.items():
+        with scratch_scope():
+            _run_wave(numbered, lookup, job, plan, wave, owed)
+        for sink, chunk_ids in owed.items():
+            written[sink] += chunk_ids
+            log.info("Wave %d: %d chunks written to %s", wave, len(chunk_ids), sink)
+    return written
+
+
+def per_sink(rows: DataFrame, chunks: ChunksBySink) -> DataFrame:
+    """Each row once for every ``sink`` whose chunks include its own."""
+    sinks = F.array(*(F.when(_in_chunks(chunk_ids), sink) for sink, chunk_ids in chunks.items()))
+    return rows.withColumn("sink", F.explode(sinks)).where("sink IS NOT NULL")
+
+
+def _planned(
+    points: DataFrame, lookup: Lookup, job: JobFolder, chunking: Chunking
+) -> tuple[_Plan, DataFrame]:
+    """The job's plan and its numbered points, which the first run makes and later ones check."""
+    columns = list(dict.fromkeys(["lat", "lon", *chunking.order]))
     points = points.select(*columns)
-    is_restart = planned.exists()
 
     def write_plan(draft: str) -> None:
         with scratch_scope():
-            chunked = assign_chunks(points, order, chunk_count, min_chunk_size)
+            chunked = assign_chunks(points, chunking.order, chunking.count, chunking.min_size)
             chunked.points.write.parquet(draft)
-        per_wave = max(1, lookup.points_per_step // chunked.chunk_size)
+        per_wave = max(1, lookup.points_per_wave // chunked.chunk_size)
         plan = _Plan(unique_name(), chunked.point_count, chunked.chunk_size, per_wave)
-        (Location(spark, draft) / _PLAN_FILE).create_text(json.dumps(asdict(plan)))
+        (Location(job.spark, draft) / _PLAN_FILE).write_text(json.dumps(asdict(plan)))
 
-    planned.publish_once(write_plan)
-    plan = _Plan(**json.loads((planned / _PLAN_FILE).read_text()))
+    folder = job.location / "plan"
+    is_restart = folder.exists()
+    folder.publish_once(write_plan)
     layout = {**dict(points.dtypes), "point_no": "bigint", "chunk_id": "bigint"}
-    numbered = spark.read.schema(ddl(layout)).parquet(str(planned))
+    numbered = read_folders(job.spark, [folder], layout)
     if is_restart and _fingerprint(numbered, columns) != _fingerprint(points, columns):
         raise ValueError(f"{job.location} belongs to a job over other points; use a new folder")
-
-    written: dict[str, list[int]] = {CSV_SINK: [], TABLE_SINK: []}
-    for wave, owed in sorted(_owed_by_wave(job, plan).items()):
-        with scratch_scope():
-            _run_wave(numbered.select("point_no", "chunk_id", "lat", "lon"), lookup, job, plan, wave, owed)
-        for sink, chunk_ids in owed.items():
-            written[sink] += chunk_ids
-    return written
-
-
-def enrich_files(
-    spark: SparkSession, source: str, lookup: Lookup, job: JobFolder, box: Box = UNITED_KINGDOM, **chunking
-) -> Owed:
-    """``enrich_points`` for CSV files of coordinates. Unreadable lines go to ``input/quarantine``."""
-    with scratch_scope():
-        ingested = ingest_coordinates(spark, source, f"{job.location}/input")
-    return enrich_points(distinct_points(ingested.accepted.read(), box), lookup, job, **chunking)
-
-
-def rows_written(job: JobFolder, written: Owed) -> DataFrame:
-    """The answers behind what ``enrich_points`` returned, once for each ``sink`` that got them."""
-    sinks = F.array(*(F.when(_in_chunks(chunk_ids), sink) for sink, chunk_ids in written.items()))
-    return job.answers().withColumn("sink", F.explode(sinks)).where("sink IS NOT NULL")
+    plan = _Plan(**json.loads((folder / _PLAN_FILE).read_text()))
+    return plan, numbered.select("point_no", "chunk_id", "lat", "lon")
 
 
 def _fingerprint(points: DataFrame, columns: Sequence[str]) -> tuple:
@@ -160,16 +188,18 @@ def _in_chunks(chunk_ids: Sequence[int]) -> Column:
     return F.expr(f"{span} AND chunk_id IN ({', '.join(map(str, chunk_ids))})")
 
 
-def _owed_by_wave(job: JobFolder, plan: _Plan) -> dict[int, dict[str, list[int]]]:
+def _owed_by_wave(job: JobFolder, plan: _Plan) -> dict[int, ChunksBySink]:
     """The chunks that each sink lacks. Their number depends on the settings and not on the data."""
-    chunks = job.spark.range(0, -(-plan.point_count // plan.chunk_size), numPartitions=1).toDF("chunk_id")
-    waves: dict[int, dict[str, list[int]]] = defaultdict(lambda: {CSV_SINK: [], TABLE_SINK: []})
-    for chunk_id, sink in sorted(owed_chunks(chunks, job.commits.read(), [CSV_SINK, TABLE_SINK]).collect()):
+    owed = owed_chunks(plan.chunks(job.spark), job.commits.read(), SINKS)
+    waves: dict[int, dict[str, list[int]]] = defaultdict(lambda: {sink: [] for sink in SINKS})
+    for chunk_id, sink in sorted(owed.collect()):
         waves[chunk_id // plan.chunks_per_wave][sink].append(chunk_id)
-    return waves
+    return dict(waves)
 
 
-def _run_wave(points: DataFrame, lookup: Lookup, job: JobFolder, plan: _Plan, wave: int, owed: Owed) -> None:
+def _run_wave(
+    points: DataFrame, lookup: Lookup, job: JobFolder, plan: _Plan, wave: int, owed: ChunksBySink
+) -> None:
     for_files, for_table = owed[CSV_SINK], owed[TABLE_SINK]
     wanted = points.where(_in_chunks(sorted({*for_files, *for_table})))
     answers = job.save_answers(wave, wanted, plan.chunk_size, lookup)
@@ -183,9 +213,8 @@ def _run_wave(points: DataFrame, lookup: Lookup, job: JobFolder, plan: _Plan, wa
     if for_table:
         serial = F.col("point_no") - for_table[0] * plan.chunk_size
         rows = answers.where(_in_chunks(for_table)).withColumn("serial", serial)
-        writes.append(partial(job.results.add, rows, Step(plan.job_id, wave)))
+        writes.append(partial(job.results.add, rows, f"{plan.job_id}-{wave}"))
     run_together(job.spark, *writes)
 
-    pairs = ", ".join(f"({chunk_id}, '{sink}')" for sink, chunk_ids in owed.items() for chunk_id in chunk_ids)
-    finished = job.spark.sql(f"SELECT *, current_timestamp() AS committed_at FROM VALUES {pairs} AS t(chunk_id, sink)")
-    job.commits.append(finished.coalesce(1))
+    finished = per_sink(plan.chunks(job.spark), owed)
+    job.commits.append(finished.withColumn("committed_at", F.current_timestamp()))

@@ -1,5 +1,7 @@
 """The profiling job: what a raw table looks like before any cleaning."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +13,25 @@ from pinpost.sources.csv_files import write_csv, write_report
 
 
 def profile_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Save five CSV reports on a table and return the last, its float columns' ``profile``.
+    """Save five CSV reports on a table and return one of them, its float columns' ``profile``.
 
     The others are ``columns`` (shape, names and types), ``histogram``, ``density`` and
     ``correlation``. The size of each depends only on the number of columns.
     """
     profile = FloatProfile(rows)
-    histogram, density = profile.histogram(), profile.density()
     names, types = map(list, zip(*rows.dtypes))
     listed = F.arrays_zip(F.lit(names).alias("column_name"), F.lit(types).alias("data_type"))
     columns = table_shape(rows).select("*", F.inline(listed))
 
-    def save(report: DataFrame, name: str, *order: str) -> None:
-        single = report.repartition(1)
-        write_csv(single.sortWithinPartitions(*order) if order else single, f"{folder}/{name}")
+    def save(name: str, report: DataFrame, *order: str) -> None:
+        write_csv(report.repartition(1).sortWithinPartitions(*order), f"{folder}/{name}")
 
-    return run_together(
+    summary, *_ = run_together(
         rows.sparkSession,
         lambda: write_report(profile.summary(), f"{folder}/profile", ["column_name"]),
-        lambda: write_csv(columns, f"{folder}/columns"),
-        lambda: save(histogram, "histogram", "column_name", "bin_no"),
-        lambda: save(density, "density", "column_name", "point_no"),
-        lambda: save(pearson_correlation(rows), "correlation", "column_a", "column_b"),
-    )[0]
+        partial(write_csv, columns, f"{folder}/columns"),
+        partial(save, "histogram", profile.histogram(), "column_name", "bin_no"),
+        partial(save, "density", profile.density(), "column_name", "point_no"),
+        partial(save, "correlation", pearson_correlation(rows), "column_a", "column_b"),
+    )
+    return summary

@@ -7,32 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.geo import UNITED_KINGDOM, Box
-from pinpost.functions.outcomes import MATCH, MISS
-from pinpost.operators.chunking import BATCH_SIZE, bulk_requests
+from pinpost.functions.outcomes import ATTEMPTS, MATCH, MISS
+from pinpost.operators.chunking import BATCH_SIZE, bulk_requests, requested_points
 from pinpost.operators.nearest import RADIUS_M, PostcodeIndex
 from pinpost.operators.replies import (
-    ATTEMPTS,
     settle_bulk_replies,
     settle_single_replies,
     with_settled_results,
 )
-from pinpost.schemas import GAZETTEER, RESULT, Schema
+from pinpost.schemas import ENRICHED, GAZETTEER, Schema
 from pinpost.sources.scratch import materialize
 from pinpost.sources.service import PostcodeService
 
 LOOKED_UP: Schema = {
     "point_no": "bigint",
     "chunk_id": "bigint",
-    "lat": "double",
-    "lon": "double",
-    **RESULT,
+    **ENRICHED,
     "error": "string",
     "fetched_at": "timestamp",
     "attempts": "int",
 }
 
 # How much work a stop may lose: one large join, or about ten minutes of requests.
-_POINTS_PER_JOIN = 2_000_000_000
+_POINTS_PER_JOIN = 20_000_000_000
 _SECONDS_OF_REQUESTS = 600
 
 
@@ -40,14 +37,16 @@ _SECONDS_OF_REQUESTS = 600
 class Lookup:
     """``answer(points, chunk_size)`` turns numbered, distinct points into rows of ``LOOKED_UP``.
 
-    A job saves its progress after about ``points_per_step`` of them.
+    A job saves its progress after about ``points_per_wave`` of them.
     """
 
     answer: Callable[[DataFrame, int], DataFrame]
-    points_per_step: int = _POINTS_PER_JOIN
+    points_per_wave: int = _POINTS_PER_JOIN
 
 
-def gazetteer_lookup(gazetteer: DataFrame, radius_m: float = RADIUS_M, box: Box = UNITED_KINGDOM) -> Lookup:
+def gazetteer_lookup(
+    gazetteer: DataFrame, radius_m: float = RADIUS_M, box: Box = UNITED_KINGDOM
+) -> Lookup:
     """The nearest postcode of a local directory. It can miss, but never fails."""
     index = PostcodeIndex(gazetteer.select(*GAZETTEER), radius_m, box=box)
 
@@ -73,7 +72,7 @@ def service_lookup(service: PostcodeService) -> Lookup:
         replies = service.ask(points)
         return with_settled_results(points, settle_single_replies(replies, service.policy.attempts))
 
-    return Lookup(answer, max(1, int(service.policy.requests_per_second * _SECONDS_OF_REQUESTS)))
+    return Lookup(answer, _requests_per_wave(service))
 
 
 def bulk_service_lookup(service: PostcodeService, batch_size: int = BATCH_SIZE) -> Lookup:
@@ -83,7 +82,7 @@ def bulk_service_lookup(service: PostcodeService, batch_size: int = BATCH_SIZE)
         replies = service.ask_in_bulk(bulk_requests(points, chunk_size, batch_size))
         return with_settled_results(points, settle_bulk_replies(replies, service.policy.attempts))
 
-    return Lookup(answer, service_lookup(service).points_per_step * batch_size)
+    return Lookup(answer, _requests_per_wave(service) * batch_size)
 
 
 def recorded_lookup(replies: DataFrame, attempts: int = ATTEMPTS) -> Lookup:
@@ -92,7 +91,9 @@ def recorded_lookup(replies: DataFrame, attempts: int = ATTEMPTS) -> Lookup:
     return Lookup(lambda points, chunk_size: with_settled_results(points, settled))
 
 
-def recorded_bulk_lookup(replies: DataFrame, attempts: int = ATTEMPTS, batch_size: int = BATCH_SIZE) -> Lookup:
+def recorded_bulk_lookup(
+    replies: DataFrame, attempts: int = ATTEMPTS, batch_size: int = BATCH_SIZE
+) -> Lookup:
     """A rehearsal of a bulk run: the same requests are built, and answered from a recording.
 
     The recorded requests were cut differently, so each point gets the replies that list it.
@@ -101,9 +102,10 @@ def recorded_bulk_lookup(replies: DataFrame, attempts: int = ATTEMPTS, batch_siz
 
     def answer(points: DataFrame, chunk_size: int) -> DataFrame:
         requests = bulk_requests(points, chunk_size, batch_size)
-        asked = requests.selectExpr("chunk_id", "first_point_no", "posexplode(geolocations)").selectExpr(
-            "first_point_no + pos AS point_no", "chunk_id", "col.latitude AS lat", "col.longitude AS lon"
-        )
-        return with_settled_results(asked, settled)
+        return with_settled_results(requested_points(requests), settled)
 
     return Lookup(answer)
+
+
+def _requests_per_wave(service: PostcodeService) -> int:
+    return max(1, int(service.policy.requests_per_second * _SECONDS_OF_REQUESTS))

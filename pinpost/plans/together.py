@@ -10,9 +10,11 @@ from pyspark.util import inheritable_thread_target
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The actions' results in order. A failure is raised once all of them have ended."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
 
     def in_session(action: Callable[[], object]) -> object:
-        getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
+        # A new thread has no active session, and would work with default settings.
+        sessions.setActiveSession(spark._jsparkSession)
         return action()
 
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

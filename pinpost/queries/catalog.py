@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinpost.queries import jobs, matching, preparation, profiles, reports, service, storage, streams
+from pinpost.queries import (
+    jobs,
+    matching,
+    preparation,
+    profiles,
+    reports,
+    service,
+    storage,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,6 +24,6 @@ def all_queries() -> dict[str, Query]:
     return {
         name: function
         for module in (jobs, storage, preparation, matching, service, reports, profiles, streams)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -2,34 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinpost.operators import areas, estimates, learning, merging, nearest
+from pinpost.operators import areas, clustering, districts, estimates, merging, nearest, repairs
 from pinpost.operators.cleaning import distinct_points, first_seen_points
-from pinpost.queries.tables import table
+from pinpost.operators.nearest import PostcodeIndex
+from pinpost.queries.tables import postcode_positions, table
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_points(table(spark, data_dir, "coords_raw"))
 
 
-def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "gazetteer").select("postcode", "result_lat", "result_lon")
-
-
 def nearest_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its nearest postcode within 100 m, if it has one."""
-    return nearest.nearest_join(table(spark, data_dir, "coords_raw"), table(spark, data_dir, "gazetteer"))
+    index = PostcodeIndex(table(spark, data_dir, "gazetteer"))
+    return index.with_nearest(table(spark, data_dir, "coords_raw"), key=["row_id"])
 
 
 def nearest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten postcodes within 100 m of each point, nearest first, to judge doubtful matches."""
-    candidates = nearest.nearest_candidates(_points(spark, data_dir), _positions(spark, data_dir))
-    return candidates.select("lat", "lon", "candidate_no", "postcode", "distance_m")
+    index = PostcodeIndex(postcode_positions(spark, data_dir), count=10)
+    return index.with_candidates(_points(spark, data_dir)).drop("result_lat", "result_lon")
 
 
 def widen_search_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each point without a postcode within 100 m, the nearest one and the radius it takes."""
-    found = nearest.widen_search(_points(spark, data_dir), _positions(spark, data_dir))
-    return found.select("lat", "lon", "postcode", "distance_m", "radius_m")
+    found = nearest.widen_search(_points(spark, data_dir), postcode_positions(spark, data_dir))
+    return found.drop("result_lat", "result_lon")
+
+
+def repair_outside_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows outside the box that are next to a postcode once a swap or a sign is undone."""
+    index = PostcodeIndex(postcode_positions(spark, data_dir))
+    return repairs.repair_outside_points(table(spark, data_dir, "coords_raw"), index)
 
 
 def pending_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +44,15 @@ def pending_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_with_store_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input points with their stored postcode, or else the directory's nearest."""
-    index = nearest.PostcodeIndex(table(spark, data_dir, "gazetteer"))
-    return merging.enrich_with_cache(_points(spark, data_dir), table(spark, data_dir, "stored_postcodes"), index)
+    index = PostcodeIndex(table(spark, data_dir, "gazetteer"))
+    results = table(spark, data_dir, "stored_postcodes")
+    return merging.enrich_with_cache(_points(spark, data_dir), results, index)
 
 
 def estimate_regions_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's share of the points, from enriching a tenth of them."""
-    return estimates.estimate_regions(table(spark, data_dir, "coords_raw"), table(spark, data_dir, "gazetteer"))
+    index = PostcodeIndex(table(spark, data_dir, "gazetteer").drop("admin_district"))
+    return estimates.estimate_regions(table(spark, data_dir, "coords_raw"), index)
 
 
 def unmatched_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +62,10 @@ def unmatched_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty centres that sum up where the input points concentrate."""
-    return learning.cluster_points(_points(spark, data_dir))
+    return clustering.cluster_points(_points(spark, data_dir))
 
 
 def predict_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """A district for every stored point in the box, so that misses can enter district reports."""
     points = distinct_points(table(spark, data_dir, "stored_postcodes"))
-    return learning.predict_district(points, table(spark, data_dir, "gazetteer"))
+    return districts.predict_district(points, table(spark, data_dir, "gazetteer"))

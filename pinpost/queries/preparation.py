@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinpost.operators import chunking, cleaning
+from pinpost.plans.enrichment import SINKS
 from pinpost.queries.tables import table, table_as_found
 from pinpost.schemas import ENRICHED
 
 # What another consumer of the new results expects: first these types, then these names.
-CONSUMER_TYPES = {"lat": "decimal(9,6)", "lon": "decimal(9,6)", "estado_api": "string", "fetched_at": "date"}
+CONSUMER_TYPES = {
+    "lat": "decimal(9,6)",
+    "lon": "decimal(9,6)",
+    "estado_api": "string",
+    "fetched_at": "date",
+}
 CONSUMER_NAMES = {
     "result_lat": "lat",
     "result_lon": "lon",
@@ -63,7 +69,8 @@ def cast_and_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results without the copies that reruns appended."""
-    return cleaning.distinct_rows(table(spark, data_dir, "stored_postcodes"), "id", ignore=["created_at"])
+    results = table(spark, data_dir, "stored_postcodes")
+    return cleaning.distinct_rows(results, "id", ignore=["created_at"])
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,9 @@ def repeated_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the new results in one table."""
-    both = cleaning.stack_by_name(table(spark, data_dir, "stored_postcodes"), table(spark, data_dir, "enriched_rows"))
+    both = cleaning.stack_by_name(
+        table(spark, data_dir, "stored_postcodes"), table(spark, data_dir, "enriched_rows")
+    )
     return both.select("id", "row_id", *ENRICHED, "created_at", "fetched_at")
 
 
@@ -110,7 +119,7 @@ def chunk_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def unfinished_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks that a stopped run still owes each sink: what a restart would do."""
     chunks = _chunked(spark, data_dir).points.select("chunk_id").distinct()
-    return chunking.owed_chunks(chunks, table(spark, data_dir, "chunk_commits"), ["csv", "db"])
+    return chunking.owed_chunks(chunks, table(spark, data_dir, "chunk_commits"), SINKS)
 
 
 def bulk_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinpost.operators import correlation, estimates, quality
+from pinpost.operators import correlation, estimates, profiling, quality
 from pinpost.operators.cleaning import columns_of_type
 from pinpost.operators.profiling import FloatProfile
 from pinpost.queries.tables import table_as_found
@@ -36,16 +36,13 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position, type, gaps, distinct values and text lengths of every column of the results table."""
+    """Position, type, gaps, distinct values and text lengths of each stored column."""
     return quality.column_summary(_stored(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the new results with its quality figures and, if a float, its distribution."""
-    rows = _new(spark, data_dir)
-    figures = quality.column_statistics(rows).drop("column_count", "non_null_count")
-    shapes = FloatProfile(rows).summary().drop("row_count", "null_count", "distinct_count")
-    return figures.join(shapes, "column_name", "left")
+    """Each column of the new results with its quality figures and any distribution."""
+    return profiling.table_profile(_new(spark, data_dir))
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,14 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ten most common postcodes as CSV, and return them."""
-    return reporting.write_top_postcodes(_results(spark, data_dir), f"{new_folder(spark, 'reports')}/top_postcodes")
+    path = f"{new_folder(spark, 'reports')}/top_postcodes"
+    return reporting.write_top_postcodes(_results(spark, data_dir), path)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the quality figures of the looked-up columns as CSV, and return them."""
-    return reporting.write_quality_report(_results(spark, data_dir), f"{new_folder(spark, 'reports')}/quality")
+    path = f"{new_folder(spark, 'reports')}/quality"
+    return reporting.write_quality_report(_results(spark, data_dir), path)
 
 
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def approx_frequent_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each postcode, district and region occurs."""
-    return quality.value_frequency(_results(spark, data_dir), ["postcode", "admin_district", "region"])
+    columns = ["postcode", "admin_district", "region"]
+    return quality.value_frequency(_results(spark, data_dir), columns)
 
 
 def matched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,18 +94,24 @@ def coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matches that the present directory no longer supports."""
-    return reconciliation.stale_matches(_results(spark, data_dir), table(spark, data_dir, "gazetteer"))
+    gazetteer = table(spark, data_dir, "gazetteer")
+    return reconciliation.stale_matches(_results(spark, data_dir), gazetteer)
+
+
+def conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored points to which reruns or hand edits gave more than one postcode."""
+    return reconciliation.conflicting_results(_results(spark, data_dir))
 
 
 def reconcile_files_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the chunk files and the results table disagree after crashes and reruns."""
     records = chunk_records(only_chunk_files(table(spark, data_dir, "chunk_lines")))
-    file_rows = typed_records(records.where("well_formed"))
+    file_rows = typed_records(records.where("well_formed").select("lat", "lon", "postcode"))
     return reconciliation.reconcile_files_and_store(file_rows, _results(spark, data_dir))
 
 
 def reconcile_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that are in only one of the error log and the results table, but should be in both."""
+    """The points that should be in both the error log and the results table, but aren't."""
     entries = log_entries(table(spark, data_dir, "error_lines"))
     return reconciliation.reconcile_error_log(entries, _results(spark, data_dir))
 

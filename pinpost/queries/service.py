@@ -2,22 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinpost.operators import audits, replies
-from pinpost.queries.tables import table
-from pinpost.schemas import ENRICHED, GAZETTEER
+from pinpost.operators import audits, directory, replies
+from pinpost.operators.nearest import PostcodeIndex
+from pinpost.queries.tables import postcode_positions, table
+from pinpost.schemas import GAZETTEER
 from pinpost.sources.scratch import new_folder
 from pinpost.sources.table import Table
 
 
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "lookup_replies")
+
+
 def classify_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every one-point reply as a result row with its status code and label."""
-    return replies.classify_replies(table(spark, data_dir, "lookup_replies")).select("reply_id", *ENRICHED)
+    return replies.classify_replies(_replies(spark, data_dir))
 
 
 def flatten_bulk_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every bulk request as a result row, also where the request failed."""
-    flat = replies.flatten_bulk_replies(table(spark, data_dir, "bulk_replies"))
-    return flat.select("reply_id", "point_no", *ENRICHED)
+    return replies.flatten_bulk_replies(table(spark, data_dir, "bulk_replies"))
 
 
 def requeue_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,25 +31,32 @@ def requeue_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a postcode directory built from all the candidates in the replies, and return it."""
-    directory = Table(spark, new_folder(spark, "gazetteer"), {**GAZETTEER, "sightings": "bigint"})
-    return directory.append(replies.harvest_gazetteer(table(spark, data_dir, "lookup_replies")))
+    harvest = Table(spark, new_folder(spark, "gazetteer"), {**GAZETTEER, "sightings": "bigint"})
+    return harvest.append(directory.harvest_gazetteer(_replies(spark, data_dir)))
+
+
+def directory_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postcodes that the service lists and the local directory lacks or lists otherwise."""
+    served = directory.harvest_gazetteer(_replies(spark, data_dir))
+    return directory.directory_differences(served, table(spark, data_dir, "gazetteer"))
 
 
 def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the service and the local directory choose the same postcode."""
-    return replies.provider_agreement(table(spark, data_dir, "lookup_replies"), table(spark, data_dir, "gazetteer"))
+    index = PostcodeIndex(postcode_positions(spark, data_dir))
+    return directory.provider_agreement(_replies(spark, data_dir), index)
 
 
 def request_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client run's load against the quota of 15 requests a second."""
-    return audits.request_rate_audit(table(spark, data_dir, "lookup_replies"))
+    return audits.request_rate_audit(_replies(spark, data_dir))
 
 
 def retry_wait_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each throttled request waited as long as it was told to."""
-    return audits.retry_wait_audit(table(spark, data_dir, "lookup_replies"))
+    return audits.retry_wait_audit(_replies(spark, data_dir))
 
 
 def retry_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many points each further attempt settles, until none is left to ask."""
-    return audits.retry_rounds(table(spark, data_dir, "lookup_replies"))
+    return audits.retry_gains(_replies(spark, data_dir))

@@ -1,7 +1,5 @@
 """The streaming jobs, each run until it has taken in all that its table holds."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pinpost.plans.enrichment import JobFolder
@@ -9,9 +7,9 @@ from pinpost.plans.lookups import gazetteer_lookup
 from pinpost.queries.tables import table, table_path, table_stream
 from pinpost.schemas import ENRICHED
 from pinpost.sources.scratch import new_folder
-from pinpost.streaming import monitors
-from pinpost.streaming.coordinates import FileIntake, start_enrichment
+from pinpost.streaming.coordinates import FileIntake, StreamingEnrichment
 from pinpost.streaming.errors import ErrorCounts
+from pinpost.streaming.monitors import HealthMonitor, Monitor, OutageMonitor, RecoveryMonitor
 from pinpost.streaming.pieces import stream_lines
 from pinpost.streaming.results import BestResults, TopPostcodes
 
@@ -19,8 +17,8 @@ from pinpost.streaming.results import BestResults, TopPostcodes
 def incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the raw coordinates piece by piece; return the results table."""
     job = JobFolder(spark, new_folder(spark, "enrichment"))
-    lookup = gazetteer_lookup(table(spark, data_dir, "gazetteer"))
-    start_enrichment(table_stream(spark, data_dir, "coords_raw"), lookup, job).awaitTermination()
+    enrichment = StreamingEnrichment(gazetteer_lookup(table(spark, data_dir, "gazetteer")), job)
+    enrichment.start(table_stream(spark, data_dir, "coords_raw")).awaitTermination()
     return job.results.read().select(*ENRICHED)
 
 
@@ -52,25 +50,21 @@ def stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.counts.read()
 
 
-def _findings(
-    spark: SparkSession, data_dir: str, make_monitor: Callable[[SparkSession, str], monitors.Monitor]
-) -> DataFrame:
-    folder = new_folder(spark, "monitor")
-    monitor = make_monitor(spark, f"{folder}/findings")
-    monitors.start_monitors(table_stream(spark, data_dir, "lookup_replies"), folder, [monitor]).awaitTermination()
-    return monitor.table.read()
+def _findings(monitor: Monitor, data_dir: str) -> DataFrame:
+    monitor.start(table_stream(monitor.spark, data_dir, "lookup_replies")).awaitTermination()
+    return monitor.findings.read()
 
 
 def stream_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the replies; return the failure rate of every five-minute window."""
-    return _findings(spark, data_dir, monitors.health_monitor)
+    return _findings(HealthMonitor(spark, new_folder(spark, "health")), data_dir)
 
 
 def stream_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the replies; return each run's spells of ten or more bad ones."""
-    return _findings(spark, data_dir, monitors.OutageMonitor)
+    return _findings(OutageMonitor(spark, new_folder(spark, "outages")), data_dir)
 
 
 def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the replies; return the bad ones that no retry made good within a minute."""
-    return _findings(spark, data_dir, monitors.recovery_monitor)
+    return _findings(RecoveryMonitor(spark, new_folder(spark, "alerts")), data_dir)

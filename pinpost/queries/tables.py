@@ -41,8 +41,12 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name), TABLES[name])
 
 
+def postcode_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory without its names of places, for searches that don't report them."""
+    return table(spark, data_dir, "gazetteer").select("postcode", "result_lat", "result_lon")
+
+
 def results_copy(spark: SparkSession, data_dir: str) -> ResultsTable:
     """A copy of the stored results that may be changed. It shares the files until it is."""
-    copy = ResultsTable(spark, new_folder(spark, "results"))
-    copy.adopt(table_path(data_dir, "stored_postcodes"))
-    return copy
+    stored = table_path(data_dir, "stored_postcodes")
+    return ResultsTable(spark, new_folder(spark, "results"), base=stored)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpost.functions.json_text import number_at, string_at, with_document
+from pinpost.functions.json_text import number_at, string_at, value_at, with_document
 from pinpost.functions.times import SECOND_US
-from pinpost.schemas import ERROR_LOG, LINES, ddl
+from pinpost.functions.values import with_costly_columns
+from pinpost.schemas import ERROR_LOG, ddl
 from pinpost.sources.location import Location, unique_name
 
 
@@ -17,33 +18,34 @@ class ErrorLog:
         self.location = Location(spark, path)
 
     def append(self, entries: DataFrame, name: str | None = None) -> None:
-        """Add entries. A second append under the same ``name`` is taken for a replay and skipped."""
+        """Add entries. A second append under the same ``name`` is a replay, and is skipped."""
         writer = entries.select(*ERROR_LOG).write.option("ignoreNullFields", False)
         (self.location / (name or unique_name())).publish_once(writer.json)
 
     def read(self) -> DataFrame:
         """All entries. For logs that may be damaged, use ``judge_log_lines``."""
-        reader = self.spark.read.schema(ddl(ERROR_LOG))
-        return reader.json(str(self.location.must_exist()), recursiveFileLookup=True, mode="FAILFAST")
+        reader = self.spark.read.schema(ddl(ERROR_LOG)).option("mode", "FAILFAST")
+        return reader.json(str(self.location.must_exist()), recursiveFileLookup=True)
 
 
 def judge_log_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its four values, ``logged_at``, and whether it ``is_entry``.
+    """Every ``line`` with its four values, ``logged_at``, and whether it ``is_entry``.
 
     An entry is one valid JSON object whose ``error`` is a string and whose other three keys are
     numbers. It also works on a stream.
     """
     # Read as a decimal, the time is rounded from the digits in the log and not from a double.
-    microseconds = number_at("doc", "$.timestamp", "decimal(18, 6)") * SECOND_US
-    values = with_document(lines, F.col("line"), "doc").select(
-        *(name for name in LINES if name in lines.columns),
-        number_at("doc", "$.lat").alias("lat"),
-        number_at("doc", "$.lon").alias("lon"),
-        string_at("doc", "$.error").alias("error"),
-        number_at("doc", "$.timestamp").alias("timestamp"),
-        F.timestamp_micros(microseconds.cast("bigint")).alias("logged_at"),
-    )
-    return values.withColumn("is_entry", F.expr(" AND ".join(f"{key} IS NOT NULL" for key in ERROR_LOG)))
+    microseconds = value_at("doc", "$.timestamp", "decimal(18, 6)") * SECOND_US
+    values = {
+        "lat": number_at("doc", "$.lat"),
+        "lon": number_at("doc", "$.lon"),
+        "error": string_at("doc", "$.error"),
+        "timestamp": number_at("doc", "$.timestamp"),
+        "logged_at": F.timestamp_micros(microseconds.cast("bigint")),
+    }
+    parsed = with_costly_columns(with_document(lines, F.col("line"), "doc"), values).drop("doc")
+    is_entry = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in ERROR_LOG))
+    return parsed.withColumn("is_entry", is_entry)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:

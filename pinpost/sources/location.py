@@ -1,9 +1,15 @@
-"""Paths on any file system that Spark can reach, and all-or-nothing publishing of folders."""
+"""Paths on any file system that Spark can reach, and all-or-nothing publishing of folders.
+
+Output is written to a hidden draft folder and then renamed, so a job that stops midway leaves
+nothing that a reader could take for a result. This needs a file system that renames atomically.
+"""
 
 from __future__ import annotations
 
+import copy
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -21,27 +27,34 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str | Location):
         self.spark = spark
-        self._path = self._java("org.apache.hadoop.fs.Path")(str(path))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(self._path)
-        self._text = self._path.toString()
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = self._files.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self._text}/{name}")
+        return self._at(f"{self._text}/{name}")
+
+    def _at(self, text: str) -> Location:
+        other = copy.copy(self)
+        other._text = text
+        vars(other).pop("_path", None)
+        return other
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    @cached_property
+    def _path(self):
+        return self._hadoop_path(self._text)
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._text.rpartition("/")[2]
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self._path.getParent().toString())
+        return self._at(self._path.getParent().toString())
 
     @property
     def plain_path(self) -> str:
@@ -64,7 +77,12 @@ class Location:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Joining the names in the JVM takes a few calls, where a loop would take three per entry.
+        java = self.spark._jvm
+        entries = self._files.listStatus(self._path)
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -74,37 +92,32 @@ class Location:
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
-            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file, which appears whole or not at all. An existing one is an error."""
-        draft = self.parent / f".{unique_name()}"
-        stream = self._files.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        """Create a small file. An existing one is an error."""
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+
+    def make_folder(self) -> Location:
+        """This folder, created with its parents if need be."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+        return self
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is an error."""
         if target.exists():
             raise FileExistsError(f"Another writer has already made {target}")
-        folder = target._path.getParent()
-        if not self._files.exists(folder):
-            self._files.mkdirs(folder)
+        target.parent.make_folder()
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def move_entries(self, new_names: Mapping[str, str], target: Location) -> None:
-        """Move entries of this folder into another that exists, under names that are free there."""
-        path = self._java("org.apache.hadoop.fs.Path")
-        for name, new_name in new_names.items():
-            if not self._files.rename(path(self._path, name), path(target._path, new_name)):
-                raise OSError(f"Could not move {self}/{name} to {target}/{new_name}")
-
     def new_draft(self) -> Location:
         """An unused, hidden place in this folder, for output that is not yet complete."""
         return self / f"{DRAFTS}/{unique_name()}"
@@ -122,7 +135,7 @@ class Location:
         Earlier output stays in place until the new one is complete, and is then kept in a hidden
         folder beside it. A path that holds anything but Spark's part files is refused.
         """
-        if not all(name.startswith("part-") for name in self.names()):
+        if self.is_file() or not all(name.startswith("part-") for name in self.names()):
             raise FileExistsError(f"{self} holds something other than an earlier export")
         draft = self.parent.new_draft()
         write(str(draft))

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from pinpost.schemas import STORED
 from pinpost.sources.location import Location
-from pinpost.sources.table import Step, Table
+from pinpost.sources.table import Table
 
 
 class ResultsStore(Protocol):
     """Where jobs put their results: a ``ResultsTable`` or a ``DatabaseTable``."""
 
-    def add(self, rows: DataFrame, step: Step | None = None) -> object:
-        """Append rows, numbered from 0 in ``serial``, unless the step was already written."""
+    def add(self, rows: DataFrame, load: str | None = None) -> object:
+        """Append rows, numbered from 0 in ``serial``, unless the load was already written."""
 
-    def has(self, step: Step | None) -> bool:
-        """Whether the step has already been written."""
+    def has(self, load: str | None) -> bool:
+        """Whether a load of this name has been written."""
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -26,10 +26,11 @@ class ResultsStore(Protocol):
 class ResultsTable(Table):
     """Enriched points, each with a serial ``id`` and the time of its load."""
 
-    def __init__(self, spark: SparkSession, path: str | Location):
-        super().__init__(spark, path, STORED)
+    def __init__(self, spark: SparkSession, path: str | Location, base: str | None = None):
+        super().__init__(spark, path, STORED, base)
 
-    def add(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
+    def add(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Append rows under the ids that follow the stored ones; return them as read back."""
-        stamps = {"id": F.col("serial") + (self.last_serial("id") + 1), "created_at": F.current_timestamp()}
-        return self.append(rows.withColumns(stamps), step)
+        first_id = self.last_serial("id") + 1
+        stamps = {"id": F.col("serial") + first_id, "created_at": F.current_timestamp()}
+        return self.append(rows.withColumns(stamps), load)

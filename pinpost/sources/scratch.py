@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinpost.sources.location import Location, unique_name
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without."""
@@ -33,30 +31,45 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/pinpost/{label}-{unique_name()}"
 
 
+class _ScratchTable(Location):
+    """A folder under a fresh name of this run's own: the only kind that is ever deleted."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, new_folder(spark, label))
+
+    def delete(self) -> None:
+        self._files.delete(self._path, True)
+
+    def delete_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+_made_in_scope: ContextVar[list[_ScratchTable] | None] = ContextVar("made_in_scope", default=None)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return them as a table whose size Spark knows.
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
-    spark = rows.sparkSession
-    folder = Location(spark, new_folder(spark, label))
-    rows.write.mode("errorifexists").parquet(str(folder))
+    table = _ScratchTable(rows.sparkSession, label)
+    rows.write.mode("errorifexists").parquet(str(table))
     scope = _made_in_scope.get()
     if scope is None:
-        folder._files.deleteOnExit(folder._path)
+        table.delete_on_exit()
     else:
-        scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+        scope.append(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(table))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes in the block, so long jobs don't pile them up."""
-    made: list[Location] = []
+    """Remove the tables that ``materialize`` makes in the block, so that none pile up."""
+    made: list[_ScratchTable] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            folder._files.delete(folder._path, True)
+        for table in made:
+            table.delete()

@@ -5,21 +5,17 @@ A search consults that list and opens only the files that can hold an answer; in
 Parquet's own statistics skip further.
 """
 
-import math
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpost.functions.geo import GLOBE, Box, z_order
-from pinpost.operators.joins import estimated_bytes
 from pinpost.schemas import STORED, ddl
 from pinpost.sources.location import Location
+from pinpost.sources.sizes import writer_count
+from pinpost.sources.table import read_folders
 
-_FILE_BYTES = 256 * 2**20
-_LEAST_FILES = 8
 _RANGES = "_ranges/files"
 
 
@@ -36,8 +32,11 @@ def arrange_by_position(results: DataFrame, path: str) -> None:
 def find_postcodes(spark: SparkSession, path: str, postcodes: Iterable[str]) -> DataFrame:
     """The rows whose postcode is exactly one of the given ones."""
     postcodes = list(postcodes)
-    tests = (F.lit(postcode).between(F.col("postcode_min"), F.col("postcode_max")) for postcode in postcodes)
-    return _files_where(spark, path, reduce(or_, tests, F.lit(False))).where(F.col("postcode").isin(postcodes))
+    overlaps = F.exists(
+        F.lit(postcodes).cast("array<string>"),
+        lambda postcode: postcode.between(F.col("postcode_min"), F.col("postcode_max")),
+    )
+    return _files_where(spark, path, overlaps).where(F.col("postcode").isin(postcodes))
 
 
 def find_in_box(spark: SparkSession, path: str, box: Box) -> DataFrame:
@@ -52,24 +51,23 @@ def find_in_box(spark: SparkSession, path: str, box: Box) -> DataFrame:
 
 
 def _arrange(results: DataFrame, path: str, key: Column, searched: Sequence[str]) -> None:
-    spark = results.sparkSession
-    files = max(_LEAST_FILES, math.ceil(estimated_bytes(results) / _FILE_BYTES))
     # With ``id`` in the order, a very frequent key is spread over as many files as it fills.
     keyed = results.select(*STORED, key.alias("key"))
-    arranged = keyed.repartitionByRange(files, "key", "id").sortWithinPartitions("key", "id").drop("key")
-    ends = [F.expr(f"{end}({name}) AS {name}_{end}") for name in searched for end in ("min", "max")]
+    ranges = keyed.repartitionByRange(writer_count(results), "key", "id")
+    arranged = ranges.sortWithinPartitions("key", "id").drop("key")
 
     def write(folder: str) -> None:
         arranged.write.parquet(folder)
-        written = spark.read.schema(ddl(STORED)).parquet(folder)
-        ranges = written.groupBy(F.col("_metadata.file_name").alias("file")).agg(*ends)
-        ranges.write.parquet(f"{folder}/{_RANGES}")
+        written = results.sparkSession.read.schema(ddl(STORED)).parquet(folder)
+        written.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+            *(F.min(name).alias(f"{name}_min") for name in searched),
+            *(F.max(name).alias(f"{name}_max") for name in searched),
+        ).write.parquet(f"{folder}/{_RANGES}")
 
-    Location(spark, path).publish_anew(write)
+    Location(results.sparkSession, path).publish_anew(write)
 
 
 def _files_where(spark: SparkSession, path: str, may_match: Column) -> DataFrame:
     copy = Location(spark, path).must_exist()
     files = spark.read.parquet(f"{copy}/{_RANGES}").where(may_match).select("file").collect()
-    reader = spark.read.schema(ddl(STORED))
-    return reader.parquet(*(f"{copy}/{row.file}" for row in files)) if files else reader.parquet(str(copy)).limit(0)
+    return read_folders(spark, (copy / row.file for row in files), STORED)

@@ -18,7 +18,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpost.functions.outcomes import HTTP_THROTTLED, NO_CONNECTION, TIMED_OUT
+from pinpost.functions.outcomes import (
+    ATTEMPTS,
+    DEFAULT_RETRY_AFTER_S,
+    HTTP_THROTTLED,
+    NO_CONNECTION,
+    QUOTA,
+    TIMED_OUT,
+)
 from pinpost.schemas import BULK_REPLIES, REPLY, SINGLE_REPLIES, ddl
 from pinpost.sources.location import Location
 from pinpost.sources.table import Table
@@ -27,19 +34,22 @@ from pinpost.sources.table import Table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ARROW_TYPES = {"int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
-_REPLIES_PER_BATCH = 200
+_REQUESTS_PER_BATCH = 200
 
 
 @dataclass(frozen=True)
 class RequestPolicy:
     """The service's quota over all workers, and how patient each request is."""
 
-    requests_per_second: float = 15
+    requests_per_second: float = QUOTA
     workers: int = 15
     timeout_s: float = 5
-    attempts: int = 3
+    attempts: int = ATTEMPTS
     pause_s: float = 0.3
-    default_retry_after_s: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.requests_per_second, self.workers, self.timeout_s, self.attempts) <= 0:
+            raise ValueError(f"The rate, workers, timeout and attempts must be positive: {self}")
 
     @property
     def lanes(self) -> int:
@@ -82,7 +92,9 @@ def send_http(url: str, payload: str | None, timeout_s: float) -> HttpReply:
             seconds = int(wait) if wait.isdecimal() and len(wait) < 10 else None
             return HttpReply(response.status, seconds, response.read().decode(errors="replace"))
     except urllib.error.URLError as error:
-        raise error.reason if isinstance(error.reason, TimeoutError) else error from None
+        if isinstance(error.reason, TimeoutError):
+            raise error.reason from None
+        raise
     except http.client.HTTPException as error:
         raise ConnectionError(repr(error)) from error
 
@@ -97,36 +109,44 @@ class Clock:
         time.sleep(max(0.0, moment - time.time()))
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Lane:
-    """One task's stream of requests."""
+    """One task's stream of requests. Each task works on a copy of its own."""
 
     policy: RequestPolicy
     transport: Transport
     clock: Clock
+    free_at: float = 0.0
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Waiting before the first request keeps the pace when a task takes over from a lost one.
-        free_at = self.clock.now() + self.policy.interval_s
+        self.free_at = self.clock.now() + self.policy.interval_s
         for batch in batches:
-            for start in range(0, batch.num_rows, _REPLIES_PER_BATCH):
-                requests = batch.slice(start, _REPLIES_PER_BATCH)
-                places, replies = [], []
-                for place, request in enumerate(requests.select(["url", "payload"]).to_pylist()):
-                    for _ in range(self.policy.attempts):
-                        self.clock.wait_until(free_at)
-                        sent_at = self.clock.now()
-                        reply, delay = self._send(**request)
-                        free_at = max(sent_at + self.policy.interval_s, self.clock.now() + (delay or 0))
-                        places.append(place)
-                        replies.append({**reply, "fetched_at": round(sent_at * 1e6)})
-                        if delay is None:
-                            break
-                recorded = requests.drop_columns(["url", "payload"]).take(places)
-                for name, kind in REPLY.items():
-                    values = pa.array([reply.get(name) for reply in replies], _ARROW_TYPES[kind])
-                    recorded = recorded.append_column(name, values)
-                yield recorded
+            for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
+                yield self._record(batch.slice(start, _REQUESTS_PER_BATCH))
+
+    def _record(self, requests: pa.RecordBatch) -> pa.RecordBatch:
+        """Each request's own columns once per attempt, beside what came back."""
+        places, replies = [], []
+        for place, request in enumerate(requests.select(["url", "payload"]).to_pylist()):
+            for reply in self._attempts(**request):
+                places.append(place)
+                replies.append(reply)
+        recorded = requests.drop_columns(["url", "payload"]).take(places)
+        for name, kind in REPLY.items():
+            values = pa.array([reply.get(name) for reply in replies], _ARROW_TYPES[kind])
+            recorded = recorded.append_column(name, values)
+        return recorded
+
+    def _attempts(self, url: str, payload: str | None) -> Iterator[dict]:
+        for _ in range(self.policy.attempts):
+            self.clock.wait_until(self.free_at)
+            sent_at = self.clock.now()
+            reply, delay = self._send(url, payload)
+            self.free_at = max(sent_at + self.policy.interval_s, self.clock.now() + (delay or 0))
+            yield {**reply, "fetched_at": round(sent_at * 1e6)}
+            if delay is None:
+                return
 
     def _send(self, url: str, payload: str | None) -> tuple[dict, float | None]:
         """What to record, and how long to wait before a retry; None if the reply is final."""
@@ -137,7 +157,7 @@ class _Lane:
             return {"failure": failure, "detail": str(error) or repr(error)}, self.policy.pause_s
         reply = {"http_status": status, "retry_after": retry_after, "body": body}
         if status == HTTP_THROTTLED:
-            return reply, self.policy.default_retry_after_s if retry_after is None else retry_after
+            return reply, DEFAULT_RETRY_AFTER_S if retry_after is None else retry_after
         return reply, self.policy.pause_s if 500 <= status <= 599 else None
 
 
@@ -153,35 +173,43 @@ class PostcodeService:
         spark: SparkSession,
         base_url: str,
         folder: str | Location,
-        policy: RequestPolicy = RequestPolicy(),
+        policy: RequestPolicy | None = None,
         transport: Transport = send_http,
-        clock: Clock = Clock(),
+        clock: Clock | None = None,
     ):
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise ValueError("Turn spark.speculation off: twin tasks would exceed the quota")
         self.endpoint = f"{base_url.rstrip('/')}/postcodes"
-        self.policy = policy
+        self.policy = policy or RequestPolicy()
         self.single_replies = Table(spark, f"{folder}/single", SINGLE_REPLIES)
         self.bulk_replies = Table(spark, f"{folder}/bulk", BULK_REPLIES)
-        self._lane = _Lane(policy, transport, clock)
+        self._lane = _Lane(self.policy, transport, clock or Clock())
 
     def ask(self, points: DataFrame) -> DataFrame:
         """Send one request per point, and return a row for every attempt."""
         first_id = self.single_replies.last_serial("reply_id") + 1
-        url = F.concat(F.lit(f"{self.endpoint}?lat="), "lat", F.lit("&lon="), "lon")
         requests = points.select(
-            F.lit(first_id).alias("run_id"), "lat", "lon", url.alias("url"), F.expr("string(NULL) AS payload")
+            F.lit(first_id).alias("run_id"),
+            "lat",
+            "lon",
+            F.concat(F.lit(f"{self.endpoint}?lat="), "lat", F.lit("&lon="), "lon").alias("url"),
+            F.lit(None).cast("string").alias("payload"),
         )
         return self.single_replies.append(self._send_all(requests, first_id))
 
     def ask_in_bulk(self, requests: DataFrame) -> DataFrame:
         """Send the rows of ``bulk_requests``, and return a row for every attempt."""
         first_id = self.bulk_replies.last_serial("reply_id") + 1
-        batch_id = (F.col("first_point_no") + first_id).alias("batch_id")
-        posts = requests.select(batch_id, "geolocations", F.lit(self.endpoint).alias("url"), "payload")
+        posts = requests.select(
+            (F.col("first_point_no") + first_id).alias("batch_id"),
+            "geolocations",
+            F.lit(self.endpoint).alias("url"),
+            "payload",
+        )
         return self.bulk_replies.append(self._send_all(posts, first_id))
 
     def _send_all(self, requests: DataFrame, first_id: int) -> DataFrame:
         asked = {name: kind for name, kind in requests.dtypes if name not in ("url", "payload")}
-        replies = requests.repartition(self.policy.lanes).mapInArrow(self._lane, ddl({**asked, **REPLY}))
+        lanes = requests.repartition(self.policy.lanes)
+        replies = lanes.mapInArrow(self._lane, ddl({**asked, **REPLY}))
         return replies.withColumn("reply_id", F.monotonically_increasing_id() + first_id)

@@ -1,15 +1,17 @@
-"""Parquet tables whose changes take effect all at once.
+"""Parquet tables whose changes take effect all at once, and at most once.
 
-Every write goes to a new folder, and a small numbered file then lists the folders that make up
-the table. A job that stops before that file exists has changed nothing. No data is ever deleted.
-"""
+A table is plain folders, each of which appears by a rename once it is fully written::
+
+    version=00000001/
+        load=00000001-<name>/     every append adds a load
+        load=00000002-<name>/
+    version=00000002/             a rewrite starts the next version, and the highest is current
 
-from __future__ import annotations
+So any Parquet reader can use the current version. Older ones are left for their owner to remove.
+"""
 
-import json
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+import re
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,184 +20,151 @@ from pinpost.schemas import Schema, ddl
 from pinpost.sources.location import Location, unique_name
 
 
-class Step(NamedTuple):
-    """One of a writer's rising series of writes. A table takes each step only once."""
+def read_folders(
+    spark: SparkSession, folders: Iterable[str | Location], schema: Schema
+) -> DataFrame:
+    """The Parquet files below the folders; no folders give no rows."""
+    if paths := [str(folder) for folder in folders]:
+        return spark.read.schema(ddl(schema)).parquet(*paths, recursiveFileLookup=True)
+    blanks = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return spark.range(0).selectExpr(*blanks)
 
-    writer: str
-    number: int
 
+def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The rows with just the schema's columns, in its order and types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in schema.items()))
 
-@dataclass
-class _Version:
-    """A table's folders with the slice each holds, those just added, and each writer's last step."""
 
-    number: int = 0
-    folders: dict[str, int | None] = field(default_factory=dict)
-    added: list[str] = field(default_factory=list)
-    steps: dict[str, int] = field(default_factory=dict)
-
-    def has(self, step: Step | None) -> bool:
-        return step is not None and step.number <= self.steps.get(step.writer, -1)
+class Table:
+    """A table with a declared schema, for one writer at a time.
 
+    A write may be given the name of its ``load``. A name is taken only once, so a job that is
+    started again can repeat its writes without storing anything twice.
 
-class Table:
-    """A table with a declared schema. Of two concurrent writers, the later one fails."""
+    ``base`` may name existing Parquet data that counts as the table's first rows until the first
+    rewrite. It is only ever read, which makes a working copy of a large table free.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | Location, schema: Schema):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | Location,
+        schema: Schema,
+        base: str | Location | None = None,
+    ):
+        self.spark, self.schema = spark, schema
         self.location = Location(spark, path)
-        self.schema = schema
+        self.base = Location(spark, base).must_exist() if base else None
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes don't affect the returned DataFrame."""
-        return self._read(self._current().folders)
+        return self._read(self.loads())
 
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest write added."""
-        return self._read(self._current().added)
+    def loads(self) -> list[Location]:
+        """The folders of the current rows, oldest first."""
+        number = self._version()
+        version = self._folder_of(number)
+        first = [self.base] if self.base and number == 0 else []
+        return first + [version / name for name in version.names()]
 
-    def parts(self) -> list[Location]:
-        """The table's folders, oldest first."""
-        return [self._resolve(folder) for folder in self._current().folders]
+    def has(self, load: str | None) -> bool:
+        """Whether a load of this name has ever been written."""
+        return load is not None and self._find(load) is not None
 
-    def has(self, step: Step | None) -> bool:
-        """Whether the step has already been written."""
-        return self._current().has(step)
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that a named load wrote; none if there was no such load."""
+        return self._read(filter(None, [self._find(load)]))
 
     def last_serial(self, name: str) -> int:
-        """The largest value of a column that rises with every write, or 0 without rows.
-
-        Only the newest folder that has rows is read.
-        """
-        for folder in reversed(self._current().folders):
-            largest = self._read([folder]).agg(F.max(name)).collect()[0][0]
+        """The largest value of a column that rises with every load, or 0 without rows."""
+        for load in reversed(self.loads()):
+            (largest,) = self._read([load]).agg(F.max(name)).collect()[0]
             if largest is not None:
                 return largest
         return 0
 
-    def adopt(self, path: str) -> None:
-        """Add existing Parquet data to the table without copying or ever changing it."""
-        version = self._current()
-        source = Location(self.spark, path).must_exist()
-        self._commit(version, {**version.folders, str(source): None}, None)
-
-    def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
-        """Add rows and return them as read back; no rows if the step was already written."""
-        version = self._current()
-        if version.has(step):
+    def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Add rows and return them as read back; no rows if the load was already written."""
+        if self.has(load):
             return self._read([])
-        added = self._write(rows)
-        self._commit(version, {**version.folders, **added}, step)
-        return self._read(added)
+        before = self.loads()
+        return self._read([self._publish(self._draft(rows), before, load, replace=False)])
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], step: Step | None = None) -> None:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
         """Replace the rows with what ``change`` makes of them."""
-        version = self._current()
-        if not version.has(step):
-            self._commit(version, self._write(change(self._read(version.folders))), step)
-
-    def _take(self, written: Location, step: Step | None, replace: bool) -> None:
-        version = self._current()
-        if version.has(step):
-            return
-        folders = {} if replace else dict(version.folders)
-        if written.exists():
-            folder = f"data/{unique_name()}"
-            written.move_to(self.location / folder)
-            folders[folder] = None
-        self._commit(version, folders, step)
-
-    def _conformed(self) -> list[str]:
-        return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
-        folder = f"data/{unique_name()}"
-        rows.selectExpr(*self._conformed()).write.parquet(f"{self.location}/{folder}")
-        return {folder: None}
-
-    def _resolve(self, folder: str) -> Location:
-        return Location(self.spark, self._path_of(folder))
-
-    def _path_of(self, folder: str) -> str:
-        return f"{self.location}/{folder}" if folder.startswith("data/") else folder
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.schema)).option("recursiveFileLookup", True)
-        if not folders:
-            blank = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
-            return self.spark.range(0).selectExpr(*blank)
-        return reader.parquet(*map(self._path_of, folders))
-
-    def _current(self) -> _Version:
-        versions = self.location / "versions"
-        names = versions.names()
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else _Version()
-
-    def _commit(self, base: _Version, folders: dict[str, int | None], step: Step | None) -> None:
-        steps = {**base.steps, step.writer: step.number} if step else base.steps
-        added = [name for name in folders if name not in base.folders]
-        version = _Version(base.number + 1, folders, added, steps)
-        listing = self.location / f"versions/{version.number:012d}.json"
-        listing.create_text(json.dumps(asdict(version)))
-
-
-class SlicedTable(Table):
-    """A table stored in numbered slices, such as days, that are read and replaced on their own."""
-
-    def __init__(self, spark: SparkSession, path: str | Location, schema: Schema, slice_no: Column):
-        super().__init__(spark, path, schema)
-        self.slice_no = slice_no
-
-    def read_slices(self, slices: Collection[int]) -> DataFrame:
-        """The rows of the given slices."""
-        return self._read([name for name, no in self._current().folders.items() if no in slices])
-
-    def last_slices(self) -> set[int]:
-        """The slices that the latest write added to."""
-        version = self._current()
-        return {version.folders[name] for name in version.added}
-
-    def replace_slices(self, slices: Collection[int], rows: DataFrame, step: Step | None) -> None:
-        """Make the given slices hold just their share of ``rows``; other rows are ignored."""
-        version = self._current()
-        if version.has(step) or not slices:
-            return
-        kept = {name: no for name, no in version.folders.items() if no not in slices}
-        added = self._write(rows.where(self.slice_no.isin(*slices)))
-        self._commit(version, {**kept, **added}, step)
-
-    def _write(self, rows: DataFrame) -> dict[str, int | None]:
-        folder = f"data/{unique_name()}"
-        target = self.location / folder
-        sliced = rows.selectExpr(*self._conformed()).withColumn("slice", self.slice_no)
-        # Rebalancing gathers a small slice in one file and splits a large one over many tasks.
-        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(str(target))
-        return {f"{folder}/{name}": int(name.removeprefix("slice=")) for name in target.names()}
+        if not self.has(load):
+            before = self.loads()
+            self._publish(self._draft(change(self._read(before))), before, load, replace=True)
+
+    def take(self, draft: Location, load: str | None = None, replace: bool = False) -> None:
+        """Move finished Parquet files into the table, as an addition or as its new content."""
+        if not self.has(load):
+            self._publish(draft.make_folder(), self.loads(), load, replace)
+
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
+        return read_folders(self.spark, folders, self.schema)
+
+    def _versions(self) -> list[int]:
+        found = (re.fullmatch(r"version=(\d+)", name) for name in self.location.names())
+        return [int(match[1]) for match in found if match]
+
+    def _version(self) -> int:
+        return max(self._versions(), default=0)
+
+    def _folder_of(self, version: int) -> Location:
+        return self.location / f"version={version:08d}"
+
+    def _find(self, load: str) -> Location | None:
+        if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
+            raise ValueError(f"A load's name takes letters, digits, '_', '.' and '-': {load!r}")
+        for version in map(self._folder_of, reversed(self._versions())):
+            for name in version.names():
+                if name.partition("-")[2] == load:
+                    return version / name
+        return None
+
+    def _draft(self, rows: DataFrame) -> Location:
+        draft = self.location.new_draft()
+        conformed(rows, self.schema).write.parquet(str(draft))
+        return draft
+
+    def _publish(
+        self, draft: Location, before: Sequence[Location], load: str | None, replace: bool
+    ) -> Location:
+        if list(map(str, self.loads())) != list(map(str, before)):
+            raise RuntimeError(f"Another writer changed {self.location} during this write")
+        name = f"load={1 if replace else len(before) + 1:08d}-{load or unique_name()}"
+        version = self._folder_of(self._version() + 1 if replace else self._version())
+        if replace:
+            # The new version must appear together with its rows.
+            holder = self.location.new_draft()
+            draft.move_to(holder / name)
+            holder.move_to(version)
+        else:
+            draft.move_to(version / name)
+        return version / name
 
 
 def write_apart(
-    rows: DataFrame,
-    is_sound: Column,
-    sound: Table,
-    quarantine: Table,
-    step: Step | None = None,
-    replace: bool = False,
+    rows: DataFrame, is_sound: Column, sound: Table, quarantine: Table, load: str | None = None
 ) -> None:
     """Send each row to one of two tables, in a single pass over the rows.
 
-    A column that only one table declares is left empty in the files of the other.
+    A named ``load`` is added to the tables; without one, the rows replace their content. A column
+    that only one table declares is left empty in the files of the other.
     """
-    if sound.has(step) and quarantine.has(step):
+    if sound.has(load) and quarantine.has(load):
         return
     flag = F.col("_sound")
-    only_sound = {name: F.when(flag, F.col(name)) for name in sound.schema}
-    only_quarantine = {name: F.when(~flag, F.col(name)) for name in quarantine.schema}
-    columns = [
-        (F.col(name) if name in only_sound and name in only_quarantine else value).alias(name)
-        for name, value in {**only_sound, **only_quarantine}.items()
-    ]
+
+    def kept(name: str) -> Column:
+        if name in sound.schema and name in quarantine.schema:
+            return F.col(name)
+        return F.when(flag if name in sound.schema else ~flag, F.col(name)).alias(name)
+
     draft = sound.location.new_draft()
     flagged = rows.withColumn("_sound", F.coalesce(is_sound, F.lit(False)))
+    columns = map(kept, {**sound.schema, **quarantine.schema})
     flagged.select(*columns, flag.alias("sound")).write.partitionBy("sound").parquet(str(draft))
-    quarantine._take(draft / "sound=false", step, replace)
-    sound._take(draft / "sound=true", step, replace)
+    quarantine.take(draft / "sound=false", load, replace=load is None)
+    sound.take(draft / "sound=true", load, replace=load is None)

@@ -1,14 +1,15 @@
 """Streams of arriving coordinates: validating their files, and enriching their points."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.functions.geo import UNITED_KINGDOM, Box
-from pinpost.operators.chunking import assign_chunks
 from pinpost.operators.cleaning import distinct_points, within_box
 from pinpost.operators.csv_lines import tally_files
-from pinpost.operators.joins import fits_broadcast
+from pinpost.operators.ordering import number_rows
 from pinpost.plans.enrichment import JobFolder
 from pinpost.plans.ingestion import coordinate_tables, sort_coordinate_lines
 from pinpost.plans.lookups import Lookup
@@ -16,9 +17,9 @@ from pinpost.plans.together import run_together
 from pinpost.schemas import Schema
 from pinpost.sources.chunk_files import write_chunks
 from pinpost.sources.lines import number_lines
-from pinpost.sources.scratch import materialize
-from pinpost.sources.table import Step, Table
-from pinpost.streaming.pieces import follow
+from pinpost.sources.sizes import fits_broadcast, measured
+from pinpost.sources.table import Table
+from pinpost.streaming.pieces import Piece, follow
 
 TALLY: Schema = {
     "file_name": "string",
@@ -39,45 +40,62 @@ class FileIntake:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream from ``stream_lines``."""
-        return follow(lines, self.folder, self._take_in, every)
+        return follow(lines, self.folder, self.take_in, every)
 
-    def _take_in(self, piece: DataFrame, step: Step) -> None:
-        if self.tally.has(step):
-            return
-        lines = materialize(piece, "piece") if "line_no" in piece.columns else number_lines(piece)
-        sort_coordinate_lines(lines, self.lines, step)
-        self.tally.append(tally_files(lines, self.lines.accepted.read_last_write(), self.box), step)
+    def take_in(self, piece: Piece) -> DataFrame:
+        """Store a piece unless that was done before, and return its accepted points."""
+        if not self.tally.has(piece.load):
+            lines = piece.rows if "line_no" in piece.rows.columns else number_lines(piece.rows)
+            sort_coordinate_lines(lines, self.lines, piece.load)
+            accepted = self.lines.accepted.read_load(piece.load)
+            self.tally.append(tally_files(lines, accepted, self.box), piece.load)
+        return self.lines.accepted.read_load(piece.load)
 
 
-def start_enrichment(
-    coordinates: DataFrame, lookup: Lookup, job: JobFolder, box: Box = UNITED_KINGDOM, every: str | None = None
-) -> StreamingQuery:
-    """Enrich the points of each piece that the results table lacks, as one chunk per piece.
+class StreamingEnrichment:
+    """Enriches the points of each piece that the results table lacks, as one chunk per piece.
 
     The table is written last, so it tells both which points are known and which pieces are done.
+    Looking there, and not in Spark's state, lets repeats be dropped before the shuffle.
     """
 
-    def enrich(piece: DataFrame, step: Step) -> None:
-        if job.results.has(step):
+    def __init__(self, lookup: Lookup, job: JobFolder, box: Box = UNITED_KINGDOM):
+        self.lookup, self.job, self.box = lookup, job, box
+
+    def start(self, coordinates: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of rows with ``lat`` and ``lon``."""
+        points = within_box(coordinates, self.box).select("lat", "lon")
+        return follow(points, self.job.location, self._enrich, every)
+
+    def start_from_files(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow CSV files from ``stream_lines``, validating them into the job's ``input``."""
+        intake = FileIntake(self.job.spark, f"{self.job.location}/input", self.box)
+
+        def handle(piece: Piece) -> None:
+            self._enrich(piece._replace(rows=intake.take_in(piece)))
+
+        return follow(lines, self.job.location, handle, every)
+
+    def _enrich(self, piece: Piece) -> None:
+        job = self.job
+        if job.results.has(piece.load):
             return
-        new_points = _not_yet_stored(distinct_points(piece, box), job.results.read(), box)
-        chunked = assign_chunks(new_points, ["lat", "lon"], chunk_count=1)
-        if not chunked.point_count:
+        points, count = number_rows(self._new_points(piece.rows), [], "point_no")
+        if not count:
             return
-        points = chunked.points.withColumn("chunk_id", F.lit(step.number).cast("bigint"))
-        answers = job.save_answers(step.number, points, chunked.chunk_size, lookup)
+        points = points.withColumn("chunk_id", F.lit(piece.number).cast("bigint"))
+        answers = job.save_answers(piece.number, points, count, self.lookup)
         run_together(
-            job.spark, lambda: job.log_errors(step.number, answers), lambda: write_chunks(answers, job.chunks)
+            job.spark,
+            partial(job.log_errors, piece.number, answers),
+            partial(write_chunks, answers, job.chunks),
         )
-        job.results.add(answers.withColumn("serial", F.col("point_no")), step)
-
-    return follow(within_box(coordinates, box).select("lat", "lon"), job.location, enrich, every)
-
+        job.results.add(answers.withColumn("serial", F.col("point_no")), piece.load)
 
-def _not_yet_stored(points: DataFrame, results: DataFrame, box: Box) -> DataFrame:
-    points = materialize(points, "piece")
-    stored = within_box(results, box).select("lat", "lon")
-    if fits_broadcast(points):
-        # A small piece is sent to the table's files, which spares shuffling the whole history.
-        stored = stored.join(F.broadcast(points), ["lat", "lon"], "left_semi")
-    return points.join(stored.distinct(), ["lat", "lon"], "left_anti")
+    def _new_points(self, rows: DataFrame) -> DataFrame:
+        points = measured(distinct_points(rows, self.box), "piece")
+        stored = within_box(self.job.results.read(), self.box).select("lat", "lon")
+        if fits_broadcast(points):
+            # A small piece is sent to the table's files, which spares shuffling the whole history.
+            stored = stored.join(F.broadcast(points), ["lat", "lon"], "left_semi")
+        return points.join(stored.distinct(), ["lat", "lon"], "left_anti")

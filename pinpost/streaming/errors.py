@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.functions.outcomes import error_kind
-from pinpost.functions.times import DAY_US, period_no
 from pinpost.schemas import Schema
 from pinpost.sources.error_log import log_entries
+from pinpost.sources.periods import PeriodTable
 from pinpost.sources.scratch import materialize
-from pinpost.sources.table import SlicedTable, Step
-from pinpost.streaming.pieces import follow
+from pinpost.streaming.pieces import Piece, follow
 
 HOURLY_ERRORS: Schema = {"hour_start": "timestamp", "error_kind": "string", "entry_count": "bigint"}
 
+_KEY = ["hour_start", "error_kind"]
+
 
 class ErrorCounts:
     """Keeps ``counts``, the log's entries per UTC hour and kind of error.
@@ -23,17 +24,19 @@ class ErrorCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.counts = SlicedTable(spark, f"{folder}/counts", HOURLY_ERRORS, period_no("hour_start", DAY_US))
+        self.counts = PeriodTable(spark, f"{folder}/counts", HOURLY_ERRORS, "hour_start")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream from ``stream_lines``. Entries whose time is no date can't be counted."""
-        hour_start = F.expr("timestamp_seconds(floor(timestamp / 3600) * 3600) AS hour_start")
         entries = log_entries(lines.select("line")).where("logged_at IS NOT NULL")
-        counts = entries.groupBy(hour_start, error_kind().alias("error_kind")).agg(F.count("*").alias("entry_count"))
+        counts = entries.groupBy(
+            F.expr("timestamp_seconds(floor(timestamp / 3600) * 3600) AS hour_start"),
+            error_kind().alias("error_kind"),
+        ).agg(F.count("*").alias("entry_count"))
         return follow(counts, self.folder, self._update, every, "update")
 
-    def _update(self, changed: DataFrame, step: Step) -> None:
-        changed = materialize(changed, "changed-counts")
-        days = {day for (day,) in changed.select(self.counts.slice_no).distinct().collect()}
-        unchanged = self.counts.read_slices(days).join(changed, ["hour_start", "error_kind"], "left_anti")
-        self.counts.replace_slices(days, unchanged.unionByName(changed), step)
+    def _update(self, piece: Piece) -> None:
+        changed = materialize(piece.rows, "changed-counts")
+        days = {day for (day,) in changed.select(self.counts.period).distinct().collect()}
+        unchanged = self.counts.read(days).join(changed, _KEY, "left_anti")
+        self.counts.replace(days, unchanged.unionByName(changed))

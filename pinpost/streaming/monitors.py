@@ -2,28 +2,24 @@
 
 A reply counts once however late it or its copies come, and may overturn an earlier finding: it can
 unite two outages or clear an alert. Holding every reply in Spark's state for that would grow
-without end. Instead each piece is added, without its bodies, to a journal that is stored by day,
-and the monitors work out again just the days that the piece can affect.
+without end. Instead the few columns that a monitor needs are added to a journal that is stored by
+period, and the monitor works out again just the periods that a piece can affect. A piece that is
+replayed only adds copies, and so changes nothing.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import Protocol
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pinpost.functions.times import DAY_US, period_no
-from pinpost.operators import service_health
-from pinpost.plans.together import run_together
+from pinpost.functions.outcomes import is_delivered, is_retryable
+from pinpost.functions.times import HOUR_US
+from pinpost.operators.service_health import OutageRule, health_windows, unrecovered_failures
 from pinpost.schemas import SINGLE_REPLIES, Schema
-from pinpost.sources.table import SlicedTable, Step, Table
-from pinpost.streaming.pieces import follow
+from pinpost.sources.periods import Journal, PeriodTable
+from pinpost.sources.table import Table
+from pinpost.streaming.pieces import Piece, follow
 
-JOURNAL: Schema = {
-    name: SINGLE_REPLIES[name]
-    for name in ("reply_id", "run_id", "lat", "lon", "http_status", "failure", "fetched_at")
-}
 HEALTH_WINDOWS: Schema = {
     "window_start": "timestamp",
     "request_count": "bigint",
@@ -32,68 +28,99 @@ HEALTH_WINDOWS: Schema = {
     "failed_count": "bigint",
     "percent_failed": "double",
 }
-SPELLS: Schema = {"run_id": "bigint", "started_at": "timestamp", "ended_at": "timestamp", "bad_count": "bigint"}
-ALERTS: Schema = {name: JOURNAL[name] for name in ("reply_id", "run_id", "lat", "lon", "fetched_at")}
+
+SPELLS: Schema = {
+    "run_id": "bigint",
+    "started_at": "timestamp",
+    "ended_at": "timestamp",
+    "bad_count": "bigint",
+}
+
+ALERTS: Schema = {
+    name: SINGLE_REPLIES[name] for name in ("reply_id", "run_id", "lat", "lon", "fetched_at")
+}
 
 
-class Monitor(Protocol):
-    """Keeps its findings in ``table``."""
+class Monitor(ABC):
+    """Keeps its ``findings`` current. A busy service is better followed in shorter periods.
 
-    table: Table
+    ``period_hours`` must stay the same for the life of a folder.
+    """
 
-    def refresh(self, journal: SlicedTable, days: set[int], step: Step) -> None:
-        """Bring the findings up to date after the journal has grown on the given days."""
+    findings: PeriodTable | Table
 
+    def __init__(self, spark: SparkSession, folder: str, period_hours: int, *needed: str):
+        if period_hours < 1:
+            raise ValueError("A period lasts an hour at least")
+        self.spark, self.folder, self.period_us = spark, folder, period_hours * HOUR_US
+        columns = ("reply_id", "fetched_at", "http_status", "failure", *needed)
+        schema = {name: SINGLE_REPLIES[name] for name in columns}
+        self._journal = Journal(spark, f"{folder}/journal", schema, "fetched_at", self.period_us)
 
-class _LookingAhead:
-    """A monitor whose findings for a moment depend on the replies of less than a day after it."""
+    def start(self, replies: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of replies."""
+        needed = self._relevant(replies).select(*self._journal.schema)
+        return follow(needed, self.folder, self._take_in, every)
 
-    def __init__(self, table: SlicedTable, find: Callable[[DataFrame], DataFrame]):
-        self.table, self._find = table, find
+    def _take_in(self, piece: Piece) -> None:
+        if periods := self._journal.append(piece.rows):
+            self._refresh(periods)
 
-    def refresh(self, journal: SlicedTable, days: set[int], step: Step) -> None:
-        affected = days | {day - 1 for day in days}
-        replies = journal.read_slices(affected | {day + 1 for day in affected})
-        self.table.replace_slices(affected, self._find(replies), step)
+    def _relevant(self, replies: DataFrame) -> DataFrame:
+        return replies
 
+    @abstractmethod
+    def _refresh(self, periods: set[int]) -> None:
+        """Bring the findings up to date after the journal has grown in the given periods."""
 
-def health_monitor(spark: SparkSession, path: str) -> Monitor:
+    def _by_period(self, name: str, schema: Schema, time: str) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.folder}/{name}", schema, time, self.period_us)
+
+    def _looking_ahead(self, periods: set[int]) -> tuple[set[int], DataFrame]:
+        """The periods to redo if a finding depends on the minutes after it, and their replies."""
+        affected = periods | {period - 1 for period in periods}
+        return affected, self._journal.read(affected | {period + 1 for period in periods})
+
+
+class HealthMonitor(Monitor):
     """The share of failed requests in sliding five-minute windows."""
-    return _LookingAhead(_by_day(spark, path, HEALTH_WINDOWS, "window_start"), service_health.health_windows)
 
+    def __init__(self, spark: SparkSession, folder: str, period_hours: int = 24):
+        super().__init__(spark, folder, period_hours)
+        self.findings = self._by_period("windows", HEALTH_WINDOWS, "window_start")
 
-def recovery_monitor(spark: SparkSession, path: str) -> Monitor:
-    """An alert for each bad reply that no retry has made good within a minute."""
-    return _LookingAhead(_by_day(spark, path, ALERTS, "fetched_at"), service_health.unrecovered_failures)
+    def _refresh(self, periods: set[int]) -> None:
+        affected, replies = self._looking_ahead(periods)
+        self.findings.replace(affected, health_windows(replies))
 
 
-class OutageMonitor:
-    """Unbroken spells of bad replies. One may last for days, so they are kept by day and then joined."""
+class RecoveryMonitor(Monitor):
+    """An alert for each bad reply that no retry has made good within a minute."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spells = _by_day(spark, f"{path}/daily_spells", SPELLS, "started_at")
-        self.table = Table(spark, f"{path}/outages", SPELLS)
+    def __init__(self, spark: SparkSession, folder: str, period_hours: int = 24):
+        super().__init__(spark, folder, period_hours, "run_id", "lat", "lon")
+        self.findings = self._by_period("alerts", ALERTS, "fetched_at")
 
-    def refresh(self, journal: SlicedTable, days: set[int], step: Step) -> None:
-        spells = service_health.daily_spells(journal.read_slices(days))
-        self._spells.replace_slices(days, spells.where(service_health.may_matter()), step)
-        self.table.rewrite(lambda _: service_health.outages(self._spells.read()), step)
+    def _relevant(self, replies: DataFrame) -> DataFrame:
+        return replies.where(is_retryable() | is_delivered())
 
+    def _refresh(self, periods: set[int]) -> None:
+        affected, replies = self._looking_ahead(periods)
+        self.findings.replace(affected, unrecovered_failures(replies))
 
-def start_monitors(
-    replies: DataFrame, folder: str, monitors: Sequence[Monitor], every: str | None = None
-) -> StreamingQuery:
-    """Follow a stream of replies, and refresh all the monitors after each piece."""
-    spark = replies.sparkSession
-    journal = _by_day(spark, f"{folder}/journal", JOURNAL, "fetched_at")
 
-    def take_in(piece: DataFrame, step: Step) -> None:
-        journal.append(piece, step)
-        if days := journal.last_slices():
-            run_together(spark, *(partial(monitor.refresh, journal, days, step) for monitor in monitors))
+class OutageMonitor(Monitor):
+    """Unbroken spells of bad replies within a client run."""
 
-    return follow(replies.select(*JOURNAL), folder, take_in, every)
+    def __init__(self, spark: SparkSession, folder: str, period_hours: int = 24):
+        super().__init__(spark, folder, period_hours, "run_id")
+        self.findings = Table(spark, f"{folder}/outages", SPELLS)
+        self._spells = self._by_period("spells", SPELLS, "started_at")
+        self._rule = OutageRule(period_us=self.period_us)
 
+    def _relevant(self, replies: DataFrame) -> DataFrame:
+        return replies.where(is_retryable())
 
-def _by_day(spark: SparkSession, path: str, schema: Schema, time: str) -> SlicedTable:
-    return SlicedTable(spark, path, schema, period_no(time, DAY_US))
+    def _refresh(self, periods: set[int]) -> None:
+        self._spells.replace(periods, self._rule.spells(self._journal.read(periods)))
+        self.findings.rewrite(lambda _: self._rule.outages(self._spells.read()))

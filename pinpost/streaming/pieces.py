@@ -1,23 +1,29 @@
-"""Reading arriving files as a stream, and handling each piece of it exactly once."""
+"""Reading arriving files as a stream, and handling it piece by piece."""
 
+import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pinpost.schemas import Schema, ddl
+from pinpost.schemas import LINES, Schema, ddl
 from pinpost.sources.lines import is_archive, with_origin
 from pinpost.sources.location import Location
 from pinpost.sources.scratch import scratch_scope
-from pinpost.sources.table import Step
+
+log = logging.getLogger(__name__)
 
 # Keeps a backlog from arriving as one piece, all of which a stop would lose.
 PIECE_BYTES = 256 * 2**30
 
 
-def _as_pattern(source: Location) -> str:
-    """Spark streams from folders and patterns only, so one file becomes a pattern of one."""
-    return f"{source.parent}/{{{source.name}}}" if source.is_file() else str(source)
+class Piece(NamedTuple):
+    """One micro-batch. A replay has the same number, and the same name for its loads."""
+
+    rows: DataFrame
+    number: int
+    load: str
 
 
 def stream_table(
@@ -33,12 +39,12 @@ def stream_table(
 def stream_lines(spark: SparkSession, path: str, pattern: str = "*", **options) -> DataFrame:
     """The lines of arriving text files, or of an archive; a file is never split between pieces.
 
-    Lines of text files come without numbers, which ``number_lines`` can add to each piece.
+    Lines of text files come without numbers, which ``number_lines`` can add to each piece. A file
+    may be spread over an archive's parts, so all the parts that have arrived form one piece.
     """
     source = Location(spark, path).must_exist()
     if is_archive(source):
-        reader = spark.readStream.schema("file_name string, line_no bigint, line string")
-        return reader.options(**options).parquet(_as_pattern(source))
+        return spark.readStream.schema(ddl(LINES)).options(**options).parquet(_as_pattern(source))
     options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **options}
     text = stream_table(spark, path, {"value": "string"}, "text", **options)
     return with_origin(text, source.parent if source.is_file() else source)
@@ -47,21 +53,28 @@ def stream_lines(spark: SparkSession, path: str, pattern: str = "*", **options)
 def follow(
     stream: DataFrame,
     folder: str | Location,
-    handle: Callable[[DataFrame, Step], None],
+    handle: Callable[[Piece], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each piece and its step, which is the same on a replay.
+    """Start calling ``handle`` with each piece. The last one before a stop may come again.
 
     The query ends once it has taken in what is there now. Given an interval such as
     ``"1 minute"`` in ``every``, it keeps watching instead.
     """
     context = stream.sparkSession.sparkContext
 
-    def handle_piece(piece: DataFrame, piece_no: int) -> None:
+    def handle_piece(rows: DataFrame, number: int) -> None:
+        stream_id = context.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(piece, Step(context.getLocalProperty("sql.streaming.queryId"), piece_no))
+            handle(Piece(rows, number, f"{stream_id}-{number}"))
+        log.info("Piece %d is done in %s", number, folder)
 
     writer = stream.writeStream.foreachBatch(handle_piece).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def _as_pattern(source: Location) -> str:
+    """Spark streams from folders and patterns only, so one file becomes a pattern of one."""
+    return f"{source.parent}/{{{source.name}}}" if source.is_file() else str(source)

@@ -6,45 +6,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.operators.merging import best_per_point
 from pinpost.operators.reports import TOP_COUNT, most_frequent, postcode_counts
-from pinpost.schemas import NEW_RESULTS
-from pinpost.sources.scratch import materialize
-from pinpost.sources.table import Step, Table
-from pinpost.streaming.pieces import follow
+from pinpost.schemas import NEW_RESULTS, Schema
+from pinpost.sources.table import Table, read_folders
+from pinpost.streaming.pieces import Piece, follow
 
-_MOST_PARTS = 100
+TOP_POSTCODES: Schema = {"postcode": "string", "frecuencia": "bigint"}
+
+_MOST_LOADS = 100
 
 
 class TopPostcodes:
     """Keeps ``report``, the most common postcodes, current while results are appended.
 
     Spark's state holds the counts. As they only grow, the new leaders are among the old ones and
-    the postcodes of the latest piece, so a refresh never looks at the rest.
+    the postcodes of the latest piece, so a refresh never looks at the rest, and a replay of it
+    changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, count: int = TOP_COUNT):
         self.folder, self.count = folder, count
-        self.report = Table(spark, f"{folder}/report", {"postcode": "string", "frecuencia": "bigint"})
+        self.report = Table(spark, f"{folder}/report", TOP_POSTCODES)
 
     def start(self, results: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of rows with a ``postcode``."""
         return follow(postcode_counts(results), self.folder, self._refresh, every, "update")
 
-    def _refresh(self, changed: DataFrame, step: Step) -> None:
-        # Spark saves its state only as the piece is read, so even a replayed one must be.
-        risers = materialize(most_frequent(changed, self.count), "risers")
-
+    def _refresh(self, piece: Piece) -> None:
         def with_risers(leaders: DataFrame) -> DataFrame:
-            counts = leaders.union(risers).groupBy("postcode").agg(F.max("frecuencia").alias("frecuencia"))
+            both = leaders.union(most_frequent(piece.rows, self.count))
+            counts = both.groupBy("postcode").agg(F.max("frecuencia").alias("frecuencia"))
             return most_frequent(counts, self.count)
 
-        self.report.rewrite(with_risers, step)
+        self.report.rewrite(with_risers)
 
 
 class BestResults:
     """The best row of each point, while lookups arrive late and repeated.
 
     A postcode beats none, then the later ``fetched_at`` wins, then the larger ``row_id``. Each
-    piece's winners are appended, and ``read`` settles the contest between the table's parts. They
+    piece's winners are appended, and ``read`` settles the contest between the table's loads. They
     are merged into one whenever the additions have grown as large as the rest, so the work for a
     piece follows the size of the piece and not that of the table.
     """
@@ -55,20 +55,21 @@ class BestResults:
 
     def start(self, results: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of new results."""
-        return follow(results, self.folder, self.merge, every)
+        return follow(results, self.folder, lambda piece: self.merge(piece.rows), every)
 
-    def merge(self, rows: DataFrame, step: Step | None = None) -> None:
+    def merge(self, rows: DataFrame) -> None:
         """Take in rows. Taking the same rows in again changes nothing."""
-        self._table.append(_best(rows), step)
-        base, *additions = (part.size() for part in self._table.parts())
-        if additions and (sum(additions) >= base or len(additions) >= _MOST_PARTS):
+        self._table.append(_best(rows))
+        first, *additions = (load.size() for load in self._table.loads())
+        if additions and (sum(additions) >= first or len(additions) >= _MOST_LOADS):
             self._table.rewrite(_best)
 
     def read(self) -> DataFrame:
         """One row per point."""
-        rows = self._table.read()
-        return _best(rows) if len(self._table.parts()) > 1 else rows
+        loads = self._table.loads()
+        rows = read_folders(self._table.spark, loads, NEW_RESULTS)
+        return _best(rows) if len(loads) > 1 else rows
 
 
 def _best(rows: DataFrame) -> DataFrame:
-    return best_per_point(rows.select(*NEW_RESULTS), ["fetched_at", "row_id"]).select(*NEW_RESULTS)
+    return best_per_point(rows.select(*NEW_RESULTS), ["fetched_at", "row_id"])

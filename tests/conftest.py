@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
+from pinpost.queries.tables import TABLES
+from tests.awkward_tables import awkward_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # An awkward zone, so that anything that should be in UTC but isn't gets noticed.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()
@@ -34,6 +38,28 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_data(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    """Tables without rows, but for one chunk file that has only its header."""
+    tables = {name: [] for name in TABLES} | {"chunk_lines": [("chunk_0.csv", 1, "lat,lon")]}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plans as for big data: nothing is small enough to broadcast, and no partitions are merged."""
@@ -43,3 +69,10 @@ def as_if_large(spark):
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Runs a test twice: with the plans for small data, and with those for large."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

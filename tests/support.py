@@ -1,5 +1,8 @@
 """Building small tables, and comparing results."""
 
+import csv
+import itertools
+import json
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -8,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +42,40 @@ def frame(spark: SparkSession, schema: Schema | str, rows: Iterable) -> DataFram
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
+    """Make a data folder for the queries."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(TABLES[name], rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def _visible_parts(folder: Path) -> list[Path]:
+    parts = sorted(folder.rglob("part-*"))
+    return [p for p in parts if not any(n.startswith("_") for n in p.relative_to(folder).parts)]
+
+
+def csv_records(folder: Path) -> list[dict]:
+    """The records of the CSV part files below a folder, read without Spark."""
+    records = []
+    for part in _visible_parts(folder):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def json_records(folder: Path) -> list[dict]:
+    """The entries of the JSON Lines part files below a folder, read without Spark."""
+    lines = (line for part in _visible_parts(folder) for line in part.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -98,6 +136,24 @@ def haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1, north**2 + across * east**2)))
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+def stop_at(monkeypatch, owner: object, name: str, call_no: int = 1, after: bool = False) -> None:
+    """Make one call of a function stop the job, either before its work or right after it."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call_no:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinpost import schemas
 from pinpost.functions.geo import UNITED_KINGDOM, Box
+from pinpost.functions.outcomes import QUOTA
 from pinpost.operators.chunking import CHUNK_COUNT
 from pinpost.operators.nearest import RADIUS_M
 from pinpost.operators.reports import run_sql
@@ -139,6 +140,9 @@ def _lookup(spark: SparkSession, args: Arguments) -> lookups.Lookup:
     if args.gazetteer:
         gazetteer = _read(spark, args.gazetteer, schemas.GAZETTEER)
         return lookups.gazetteer_lookup(gazetteer, args.radius, Box(*args.box))
+    if args.replies:
+        replies = spark.read.parquet(str(Location(spark, args.replies).must_exist()))
+        return (lookups.recorded_bulk_lookup if args.bulk else lookups.recorded_lookup)(replies)
     policy = RequestPolicy(requests_per_second=args.rate)
     service = PostcodeService(spark, args.service_url, f"{args.output}/replies", policy)
     return lookups.bulk_service_lookup(service) if args.bulk else lookups.service_lookup(service)
@@ -193,8 +197,9 @@ def _add_enrichment(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--gazetteer", help="a postcode directory, as CSV or *.parquet")
     source.add_argument("--service-url", help="the base URL of the postcode service")
+    source.add_argument("--replies", help="the service's recorded replies, as Parquet")
     parser.add_argument("--bulk", action="store_true", help="ask about 100 points at a time")
-    parser.add_argument("--rate", type=float, default=RequestPolicy().requests_per_second)
+    parser.add_argument("--rate", type=float, default=QUOTA, help="requests a second (default: 15)")
     _add_area(parser)
     _add_store(parser, required=False)
 

@@ -3,9 +3,9 @@
 Unlike ``from_json``, a variant tells an absent key from a null one and a number from a string.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
+from __future__ import annotations
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,50 +16,59 @@ from pinpost.functions.values import with_costly_columns
 _END_MARK = 7_204_519_863_310_457
 
 
-def with_document(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the text as a variant, null unless it is exactly one valid JSON value.
+@dataclass(frozen=True)
+class Json:
+    """A place in a variant column, such as ``Json("body")["result"][0]``.
 
-    Spark's parser stops after the first value and would accept two entries that ran together.
-    So the text is parsed as the first of two array elements, and the second must be intact.
+    Taking a part out of a variant copies it, so values are best read by their whole path.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
-    is_whole = value_at("_pair", "$[1]", "bigint") == _END_MARK
-    document = F.when(is_whole, value_at("_pair", "$[0]"))
-    return with_costly_columns(rows.withColumn("_pair", pair), {name: document}).drop("_pair")
 
+    column: str
+    path: str = "$"
 
-def value_at(document: str, path: str, data_type: str = "variant") -> Column:
-    """The value at a path, null if it is absent or doesn't convert."""
-    return F.try_variant_get(document, path, data_type)
+    def __getitem__(self, step: str | int) -> Json:
+        return Json(self.column, self.path + (f"[{step}]" if isinstance(step, int) else f".{step}"))
 
+    def to(self, data_type: str) -> Column:
+        """The value as a Spark SQL type, null if it is absent or doesn't convert."""
+        return F.expr(f"try_variant_get({self.column}, '{self.path}', '{data_type}')")
 
-def _typed_at(document: str, path: str, json_types: list[str], data_type: str) -> Column:
-    json_type = F.substring_index(F.schema_of_variant(value_at(document, path)), "(", 1)
-    return F.when(json_type.isin(json_types), value_at(document, path, data_type))
+    def is_present(self) -> Column:
+        """Whether there is a value; a JSON null is one."""
+        return self.to("variant").isNotNull()
 
+    def is_empty(self) -> Column:
+        """Whether the value is null or has no content; unknown (null) if it is absent."""
+        return F.to_json(self.to("variant")).isin("null", "[]", "{}", '""')
 
-def integer_at(document: str, path: str) -> Column:
-    """The value at a path if it is a JSON integer."""
-    return _typed_at(document, path, ["BIGINT"], "bigint")
+    def integer(self) -> Column:
+        """The value if it is a JSON integer."""
+        return self._if_of_type(["BIGINT"], "bigint")
 
+    def number(self) -> Column:
+        """The value if it is a JSON number."""
+        return self._if_of_type(["DECIMAL", "BIGINT", "DOUBLE"], "double")
 
-def number_at(document: str, path: str) -> Column:
-    """The value at a path if it is a JSON number."""
-    return _typed_at(document, path, ["DECIMAL", "BIGINT", "DOUBLE"], "double")
+    def string(self) -> Column:
+        """The value if it is a JSON string."""
+        return self._if_of_type(["STRING"], "string")
 
+    def _if_of_type(self, json_types: list[str], data_type: str) -> Column:
+        json_type = F.substring_index(F.schema_of_variant(self.to("variant")), "(", 1)
+        return F.when(json_type.isin(json_types), self.to(data_type))
 
-def string_at(document: str, path: str) -> Column:
-    """The value at a path if it is a JSON string."""
-    return _typed_at(document, path, ["STRING"], "string")
 
+# Where ``with_document`` puts the value that it has parsed.
+DOCUMENT = Json("_document")[0]
 
-def has_keys(document: str, keys: Iterable[str]) -> Column:
-    """Whether an object has all the keys. A key whose value is null is present."""
-    return reduce(and_, (value_at(document, f"$.{key}").isNotNull() for key in keys))
 
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Parse text into ``DOCUMENT``, whose column is null unless it is exactly one JSON value.
 
-def is_empty_at(document: str, path: str) -> Column:
-    """Whether the value at a path is null or empty; unknown (null) if the path is absent."""
-    # The first test spares lists with content from being written out as text.
-    has_no_element = value_at(document, f"{path}[0]").isNull()
-    return has_no_element & F.to_json(value_at(document, path)).isin("null", "[]", "{}", '""')
+    Spark's parser stops after the first value and would accept two entries that ran together.
+    So the text is parsed as the first of two array elements, and the second must be intact.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+    whole = F.when(Json("_pair")[1].to("bigint") == _END_MARK, F.col("_pair"))
+    parsed = with_costly_columns(rows.withColumn("_pair", pair), {DOCUMENT.column: whole})
+    return parsed.drop("_pair")

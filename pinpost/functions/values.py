@@ -50,12 +50,9 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.rint(F.try_divide(part * 10_000, whole)) / 100
 
 
-def grand_total(groups: DataFrame, name: str) -> Column:
-    """The sum of a column over a whole table, for use in that table's own rows.
-
-    A window over everything would send all the rows to one task; this sends one number back.
-    """
-    return groups.agg(F.sum(name)).scalar()
+def row_total(table: DataFrame) -> Column:
+    """The number of a table's rows, for use in another's. Parquet knows it without a scan."""
+    return table.agg(F.count("*")).scalar()
 
 
 def six_decimals(value: Column) -> Column:

@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.json_text import value_at
-from pinpost.functions.values import grand_total, nan_to_null, percent
+from pinpost.functions.json_text import DOCUMENT
+from pinpost.functions.values import nan_to_null, percent, row_total
 from pinpost.operators.cleaning import drop_copies, within_box
 from pinpost.operators.nearest import PostcodeIndex
-from pinpost.operators.replies import candidate_columns, sound_replies
+from pinpost.operators.replies import CANDIDATE_KEYS, sound_replies
 from pinpost.schemas import GAZETTEER
 from pinpost.sources.scratch import materialize
 
 
 def harvest_gazetteer(replies: DataFrame) -> DataFrame:
     """A directory of every postcode that one-point replies list, each as it was last seen."""
-    candidates = F.posexplode_outer(value_at("doc", "$.result", "array<variant>"))
+    fields = ", ".join(f"{key}: {GAZETTEER[name]}" for name, key in CANDIDATE_KEYS.items())
+    candidates = F.posexplode_outer(DOCUMENT["result"].to(f"array<struct<{fields}>>"))
     listed = sound_replies(replies).select("reply_id", candidates.alias("place", "candidate"))
-    sightings = listed.withColumns(candidate_columns("candidate")).drop("candidate")
+    columns = (f"candidate.{key} AS {name}" for name, key in CANDIDATE_KEYS.items())
+    sightings = listed.selectExpr("reply_id", "place", *columns)
     details = F.struct(*(name for name in GAZETTEER if name != "postcode"))
     return (
         drop_copies(sightings.where("postcode IS NOT NULL"))
@@ -60,8 +62,9 @@ def directory_differences(served: DataFrame, local: DataFrame) -> DataFrame:
 
 def provider_agreement(replies: DataFrame, index: PostcodeIndex) -> DataFrame:
     """How often the service's latest answer for a point equals the directory's nearest postcode."""
-    answer = F.max_by(value_at("doc", "$.result[0].postcode", "string"), "reply_id")
+    answer = F.max_by(DOCUMENT["result"][0]["postcode"].to("string"), "reply_id")
     points = sound_replies(within_box(replies, index.box)).groupBy("lat", "lon")
+    answers = materialize(points.agg(answer.alias("served")), "answers")
     verdict = F.expr(
         """CASE WHEN served = postcode THEN 'same'
                 WHEN served <> postcode THEN 'different'
@@ -69,6 +72,5 @@ def provider_agreement(replies: DataFrame, index: PostcodeIndex) -> DataFrame:
                 WHEN postcode IS NOT NULL THEN 'local_only'
                 ELSE 'neither' END AS verdict"""
     )
-    compared = index.with_nearest(materialize(points.agg(answer.alias("served")), "answers"))
-    counts = compared.groupBy(verdict).agg(F.count("*").alias("point_count"))
-    return counts.withColumn("percent", percent("point_count", grand_total(counts, "point_count")))
+    counts = index.with_nearest(answers).groupBy(verdict).agg(F.count("*").alias("point_count"))
+    return counts.withColumn("percent", percent("point_count", row_total(answers)))

@@ -3,19 +3,23 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.functions.values import finite_or_null, grand_total, values_of
+from pinpost.functions.values import finite_or_null, row_total, values_of
 from pinpost.operators.cleaning import distinct_points, repeatable_sample
 from pinpost.operators.nearest import PostcodeIndex
 from pinpost.operators.quality import REPORTED_COLUMNS
+from pinpost.operators.reports import matched_rows
+from pinpost.sources.scratch import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # A HyperLogLog sketch of 2**15 registers has a standard error of 0.6%.
 _REGISTER_BITS = 15
 
+_LEAST_SKETCHES = 256
+
 
 def approx_quality_report(rows: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS) -> DataFrame:
     """Exact row and null counts with estimated distinct counts; no value is shuffled."""
@@ -32,7 +36,7 @@ def approx_quality_report(rows: DataFrame, columns: Sequence[str] = REPORTED_COL
                 F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("valores_unicos"),
             )
         )
-    return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    return _summed_up(rows, F.array(*figures).alias("columns")).select(F.inline("columns"))
 
 
 def approx_quantiles(
@@ -54,7 +58,7 @@ def approx_quantiles(
             )
         )
     return (
-        rows.agg(F.array(*figures).alias("columns"))
+        _summed_up(rows, F.array(*figures).alias("columns"))
         .select(F.inline("columns"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
         .selectExpr("column_name", "percentile", "value_count", "get(estimates, place) AS estimate")
@@ -70,7 +74,7 @@ def frequent_postcodes(results: DataFrame, least_share: float = 0.002) -> DataFr
     """
     tracked = math.ceil(16 / least_share)
     sketch = F.expr(f"approx_top_k(postcode, {math.ceil(2 / least_share)}, {tracked}) AS items")
-    summary = results.where("postcode IS NOT NULL").agg(sketch, F.count("*").alias("total_rows"))
+    summary = _summed_up(matched_rows(results), sketch, F.count("*").alias("total_rows"))
     counts = summary.select(F.inline_outer("items").alias("postcode", "frecuencia"), "total_rows")
     return counts.where(F.col("frecuencia") >= F.col("total_rows") * (0.75 * least_share))
 
@@ -81,7 +85,14 @@ def estimate_regions(rows: DataFrame, index: PostcodeIndex, fraction: float = 0.
     The draw depends on the point alone, so it happens before repeats are removed.
     """
     points = distinct_points(repeatable_sample(rows, fraction, ["lat", "lon"]), index.box)
+    points = materialize(points, "sample")
     matches = index.with_nearest(points)
     counts = matches.groupBy(F.expr("postcode IS NOT NULL AS matched"), "region").count()
-    sized = counts.withColumn("sample_size", grand_total(counts, "count"))
+    sized = counts.withColumn("sample_size", row_total(points))
     return sized.selectExpr("matched", "region", "sample_size", "count / sample_size AS share")
+
+
+def _summed_up(rows: DataFrame, *sketches: Column) -> DataFrame:
+    """One task merges the sketches of all others, so there is one per core and not per file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, _LEAST_SKETCHES)).agg(*sketches)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.functions.values import column, grand_total
+from pinpost.functions.values import column
 from pinpost.sources.sizes import fits_broadcast
 
 SALT = "_salt"
@@ -53,9 +53,9 @@ def salt_sides(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*on), partitions * _SLOTS_PER_PARTITION)
     loads = (rows if weigh_on is None else weigh_on).groupBy(slot.alias("_slot")).count()
-    share = F.col("count") / grand_total(loads, "count")
+    # The settings fix the number of slots, so these tables don't grow with the data.
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
     needed = F.ceil(share * (partitions * _PIECES_PER_PARTITION))
-    # Fewer slots than there are pieces can be overfull, whatever the size of the data.
     overfull = F.broadcast(loads.select("_slot", needed.alias("_salts")).where("_salts > 1"))
 
     salts = F.coalesce("_salts", F.lit(1))

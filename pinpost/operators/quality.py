@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pinpost.functions.values import (
     FLOAT_TYPES,
     column,
-    grand_total,
     percent,
     quoted,
+    row_total,
     six_decimals,
     values_of,
 )
@@ -138,7 +138,7 @@ def value_frequency(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.unpivot([], [column(name) for name in columns], "column_name", "value")
     present = values.where("value IS NOT NULL")
     counts = present.groupBy("column_name", "value").agg(F.count("*").alias("frecuencia"))
-    return counts.withColumn("percent", percent("frecuencia", rows.agg(F.count("*")).scalar()))
+    return counts.withColumn("percent", percent("frecuencia", row_total(rows)))
 
 
 def missing_patterns(rows: DataFrame) -> DataFrame:
@@ -146,4 +146,4 @@ def missing_patterns(rows: DataFrame) -> DataFrame:
     gaps = (F.when(values_of(rows, name).isNull(), name) for name in rows.columns)
     pattern = F.concat_ws(",", *gaps).alias("missing_columns")
     counts = rows.groupBy(pattern).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("percent", percent("row_count", grand_total(counts, "row_count")))
+    return counts.withColumn("percent", percent("row_count", row_total(rows)))

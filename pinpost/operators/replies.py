@@ -4,11 +4,14 @@ A reply may have been recorded more than once; its copies share a ``reply_id`` a
 Bodies are parsed where they are read, so only the few fields taken from them are shuffled.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.functions import outcomes
-from pinpost.functions.json_text import has_keys, integer_at, is_empty_at, value_at, with_document
+from pinpost.functions.json_text import DOCUMENT, Json, with_document
 from pinpost.functions.outcomes import (
     ATTEMPTS,
     CONNECTION_ERROR,
@@ -35,16 +38,8 @@ CANDIDATE_KEYS = {
 _ATTEMPT_COLUMNS = (*RESULT, "error", "fetched_at", "retryable")
 
 
-def candidate_columns(candidate: str) -> dict[str, Column]:
-    """The gazetteer's columns from a variant that holds one candidate; an absent key is null."""
-    return {
-        name: value_at(candidate, f"$.{key}", GAZETTEER[name])
-        for name, key in CANDIDATE_KEYS.items()
-    }
-
-
 def sound_replies(replies: DataFrame) -> DataFrame:
-    """The replies that report success in both their HTTP status and their body, parsed as ``doc``."""
+    """The replies that report success in their HTTP status and in their body, the ``DOCUMENT``."""
     return _with_body(replies.where(outcomes.is_delivered())).where(F.col("status") == HTTP_OK)
 
 
@@ -121,27 +116,35 @@ def unanswered_bulk_points(replies: DataFrame) -> DataFrame:
 
 
 def _with_body(replies: DataFrame) -> DataFrame:
-    """Add the body as ``doc`` with its ``status``; both are null if it is ``unreadable``."""
-    parsed = with_document(replies, F.when(~outcomes.is_failed(), F.col("body")), "doc")
-    facts = {"status": integer_at("doc", "$.status"), "unreadable": F.isnull("doc")}
+    """Parse the body as the ``DOCUMENT``; add its ``status`` and whether it is ``unreadable``."""
+    parsed = with_document(replies, F.when(~outcomes.is_failed(), F.col("body")))
+    facts = {"status": DOCUMENT["status"].integer(), "unreadable": F.isnull(DOCUMENT.column)}
     return parsed.withColumns(facts)
 
 
 def _with_answers(replies: DataFrame) -> DataFrame:
     """Add ``answers``: a bulk reply's result elements, which answer its leading points."""
-    elements = F.when(F.col("status") == HTTP_OK, value_at("doc", "$.result", "array<variant>"))
+    elements = F.when(F.col("status") == HTTP_OK, DOCUMENT["result"].to("array<variant>"))
     answers = F.slice(F.coalesce(elements, F.array()), 1, F.size("geolocations"))
     answered = _with_body(replies).withColumn("answers", answers)
     return answered.withColumn("answer_count", F.size("answers"))
 
 
+def _first_candidate(candidates: Json) -> dict[str, Column]:
+    return {name: candidates[0][key].to(GAZETTEER[name]) for name, key in CANDIDATE_KEYS.items()}
+
+
 def _single_outcomes(replies: DataFrame) -> DataFrame:
-    parsed = _with_body(replies).withColumn("candidate", value_at("doc", "$.result[0]"))
+    candidates = DOCUMENT["result"]
+    parsed = _with_body(replies).withColumns(_first_candidate(candidates))
+    has_keys = (
+        F.isnotnull(name) | candidates[0][key].is_present() for name, key in CANDIDATE_KEYS.items()
+    )
     is_success = F.col("status") == HTTP_OK
     label = (
         _label_failures()
-        .when(~is_success | (is_success & is_empty_at("doc", "$.result")), MISS.label)
-        .when(is_success & has_keys("candidate", CANDIDATE_KEYS.values()), MATCH.label)
+        .when(reduce(and_, has_keys, is_success), MATCH.label)
+        .when(~is_success | (is_success & candidates.is_empty()), MISS.label)
         .otherwise(UNEXPECTED_ERROR.label)
     )
     return _with_outcome(parsed, label)
@@ -152,18 +155,19 @@ def _bulk_outcomes(replies: DataFrame) -> DataFrame:
     # An inner explode would make Spark parse the answers again to test for an empty list.
     pairs = F.posexplode_outer(F.arrays_zip("geolocations", "answers")).alias("point_no", "pair")
     listed = _with_answers(replies).select(*request, "answer_count", pairs)
+    candidates = Json("pair.answers")["result"]
     points = listed.where("point_no IS NOT NULL").withColumns(
         {
             "lat": F.col("pair.geolocations.latitude"),
             "lon": F.col("pair.geolocations.longitude"),
-            "candidate": value_at("pair.answers", "$.result[0]"),
+            **_first_candidate(candidates),
         }
     )
-    has_no_candidate = F.coalesce(is_empty_at("pair.answers", "$.result"), F.lit(True))
+    has_no_candidate = F.isnull("postcode") & F.coalesce(candidates.is_empty(), F.lit(True))
     label = (
         _label_failures()
         .when(F.col("point_no") >= F.col("answer_count"), UNEXPECTED_ERROR.label)
-        .when(F.col("candidate").isNull() & has_no_candidate, MISS.label)
+        .when(has_no_candidate, MISS.label)
         .otherwise(MATCH.label)
     )
     return _with_outcome(points, label)
@@ -176,7 +180,7 @@ def _label_failures() -> Column:
 
 
 def _with_outcome(replies: DataFrame, label: Column) -> DataFrame:
-    """Add the result columns and the log message, given a label and the first ``candidate``."""
+    """Add the status and the log message for a label; only a match keeps its candidate."""
     labelled = with_costly_columns(replies, {"descripcion_estado": label})
     label = F.col("descripcion_estado")
     cause = F.expr(
@@ -186,10 +190,9 @@ def _with_outcome(replies: DataFrame, label: Column) -> DataFrame:
                 WHEN unreadable THEN 'the reply is not valid JSON'
                 ELSE 'the reply lacks the expected fields' END"""
     )
-    found = candidate_columns("candidate")
     return labelled.withColumns(
         {
-            **{name: F.when(label == MATCH.label, value) for name, value in found.items()},
+            **{name: F.when(label == MATCH.label, F.col(name)) for name in GAZETTEER},
             "estado_api": outcomes.status_of(label, F.col("status")),
             "error": outcomes.error_message(label, cause),
             "retryable": outcomes.is_retryable(),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pinpost.functions.geo import GLOBE, distance_m, grid_index
 from pinpost.functions.outcomes import HTTP_OK
 from pinpost.functions.times import utc_date
-from pinpost.functions.values import grand_total, percent
+from pinpost.functions.values import percent, row_total
 from pinpost.operators.ordering import percentile, ranked_values
 from pinpost.sources.scratch import materialize
 
@@ -21,10 +21,6 @@ def _without_postcode() -> Column:
     return F.expr("count_if(postcode IS NULL) AS without_postcode")
 
 
-def _with_share_of_rows(groups: DataFrame) -> DataFrame:
-    return groups.withColumn("percent", percent("row_count", grand_total(groups, "row_count")))
-
-
 def matched_rows(results: DataFrame) -> DataFrame:
     """The rows that have a postcode. A null region or status doesn't make a miss."""
     return results.where("postcode IS NOT NULL")
@@ -63,7 +59,8 @@ def top_postcodes_per_district(results: DataFrame, count: int = 3) -> DataFrame:
 def status_breakdown(results: DataFrame) -> DataFrame:
     """The rows of each status code and label, and how many of them lack a postcode."""
     statuses = results.groupBy("estado_api", "descripcion_estado")
-    return _with_share_of_rows(statuses.agg(_row_count(), _without_postcode()))
+    counts = statuses.agg(_row_count(), _without_postcode())
+    return counts.withColumn("percent", percent("row_count", row_total(results)))
 
 
 def unmatched_points(results: DataFrame) -> DataFrame:
@@ -84,11 +81,17 @@ def region_ranking(results: DataFrame) -> DataFrame:
     regions = materialize(regions, "regions")
 
     # However many regions hand edits have made, n rows give fewer than sqrt(2n) different sizes.
-    sizes = regions.groupBy("postcode_count").count()
-    larger = F.sum("count").over(Window.orderBy(F.desc("postcode_count"))) - F.col("count")
-    ranks = sizes.select("postcode_count", (larger + 1).cast("int").alias("region_rank"))
-    ranked = _with_share_of_rows(regions).join(ranks, "postcode_count")
-    return ranked.select("region", "postcode_count", "row_count", "percent", "region_rank")
+    sizes = regions.groupBy("postcode_count").agg(
+        F.count("*").alias("regions"), F.sum("row_count").alias("rows")
+    )
+    ranks = sizes.selectExpr(
+        "postcode_count",
+        "int(sum(regions) OVER (ORDER BY postcode_count DESC) - regions + 1) AS region_rank",
+        "sum(rows) OVER () AS all_rows",
+    )
+    share = percent("row_count", "all_rows").alias("percent")
+    ranked = regions.join(ranks, "postcode_count")
+    return ranked.select("region", "postcode_count", "row_count", share, "region_rank")
 
 
 def district_coverage(results: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pinpost.sources import csv_files, search_copy
 from pinpost.sources.database import DatabaseTable
 from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.location import unique_name
-from pinpost.sources.scratch import new_folder
+from pinpost.sources.scratch import is_local, new_folder
 
 # The session setting that names the database. The fallback lives inside the job's own process,
 # where only a local session's tasks can see it.
@@ -54,6 +54,8 @@ def export_store_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the new results to a new table of a SQL database, and return that table."""
     url = spark.conf.get(DATABASE_URL_SETTING, IN_PROCESS_DATABASE)
+    if url == IN_PROCESS_DATABASE and not is_local(spark):
+        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that executors can reach.")
     target = DatabaseTable(spark, url, f"results_{unique_name()}", NEW_RESULTS)
     target.add(table(spark, data_dir, "enriched_rows"))
     return target.read(split_by="row_id")

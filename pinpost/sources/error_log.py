@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpost.functions.json_text import number_at, string_at, value_at, with_document
+from pinpost.functions.json_text import DOCUMENT, with_document
 from pinpost.functions.times import SECOND_US
 from pinpost.functions.values import with_costly_columns
 from pinpost.schemas import ERROR_LOG, ddl
@@ -35,17 +35,17 @@ def judge_log_lines(lines: DataFrame) -> DataFrame:
     numbers. It also works on a stream.
     """
     # Read as a decimal, the time is rounded from the digits in the log and not from a double.
-    microseconds = value_at("doc", "$.timestamp", "decimal(18, 6)") * SECOND_US
+    microseconds = DOCUMENT["timestamp"].to("decimal(18, 6)") * SECOND_US
     values = {
-        "lat": number_at("doc", "$.lat"),
-        "lon": number_at("doc", "$.lon"),
-        "error": string_at("doc", "$.error"),
-        "timestamp": number_at("doc", "$.timestamp"),
+        "lat": DOCUMENT["lat"].number(),
+        "lon": DOCUMENT["lon"].number(),
+        "error": DOCUMENT["error"].string(),
+        "timestamp": DOCUMENT["timestamp"].number(),
         "logged_at": F.timestamp_micros(microseconds.cast("bigint")),
     }
-    parsed = with_costly_columns(with_document(lines, F.col("line"), "doc"), values).drop("doc")
+    parsed = with_costly_columns(with_document(lines, F.col("line")), values)
     is_entry = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in ERROR_LOG))
-    return parsed.withColumn("is_entry", is_entry)
+    return parsed.drop(DOCUMENT.column).withColumn("is_entry", is_entry)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:

@@ -89,8 +89,8 @@ def test_decimals_go_away_from_zero_and_dates_are_in_utc(spark):
 
 
 def test_renames_happen_at_once(spark):
-    renamed = cleaning.rename_columns(frame(spark, "a int, b int", []), {"a": "b", "b": "a", "z": "y"})
-    assert renamed.columns == ["b", "a"]
+    rows = frame(spark, "a int, b int", [])
+    assert cleaning.rename_columns(rows, {"a": "b", "b": "a", "z": "y"}).columns == ["b", "a"]
 
 
 def test_tables_stack_by_name(spark):

@@ -30,8 +30,8 @@ def test_from_files_to_reports_and_on_to_upkeep(pinpost, tmp_path, capsys):
     assert "|A1      |2         |" in capsys.readouterr().out
     assert stored() == [("51.5", "A1"), ("51.5001", "A1"), ("52.0", "")]
 
-    pinpost("report --results-table @results --chunks @job/chunks --output @reports")
-    assert csv_records(tmp_path / "reports/quality") == csv_records(tmp_path / "job/reports/quality")
+    pinpost("report --results-table @results --chunks @job/chunks --output @again")
+    assert csv_records(tmp_path / "again/quality") == csv_records(tmp_path / "job/reports/quality")
 
     for _ in range(2):
         pinpost("load --input @new.csv --results-table @results --rejected @rejected")
@@ -48,6 +48,12 @@ def test_results_may_go_to_a_database(pinpost, capsys):
     assert "|3  |" in capsys.readouterr().out
 
 
+def test_recorded_replies_can_stand_in_for_the_service(pinpost, awkward_data, tmp_path):
+    pinpost("enrich --input @in --output @job --replies", f"{awkward_data}/lookup_replies.parquet")
+    never_asked = csv_records(tmp_path / "job/chunks")[-1]
+    assert (never_asked["lat"], never_asked["estado_api"]) == ("52.0", "-2")
+
+
 def test_watching_takes_in_only_what_is_new(pinpost, tmp_path):
     command = "watch --input @in --gazetteer @directory.csv --output @job --box 50 60 -1 1"
     pinpost(command)

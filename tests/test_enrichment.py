@@ -28,10 +28,8 @@ from tests.support import (
 # Eight points: the even ones lie at a postcode, and the odd ones far east of any.
 POINTS = [(50.0 + no, 1.0 if no % 2 else -1.0) for no in range(8)]
 SITES = [(f"P{lat}", "Ash", None, lat, lon) for lat, lon in POINTS[::2]]
-RESULTS = [
-    (lat, lon, f"P{lat}", "Ash", None, lat, lon, 200, "ok") if lon < 0 else (lat, lon, *[None] * 5, 200, "OK")
-    for lat, lon in POINTS
-]
+MATCHES = [(*point, *site, 200, "ok") for point, site in zip(POINTS[::2], SITES)]
+RESULTS = sorted(MATCHES + [(*point, *[None] * 5, 200, "OK") for point in POINTS[1::2]])
 FOUR_CHUNKS = Chunking(count=4, min_size=1)
 
 
@@ -50,9 +48,8 @@ def delivery(tmp_path):
 def assert_complete(job, folder):
     assert_rows(job.results.read().select(*ENRICHED), RESULTS)
     chunks = [csv_records(folder / f"chunks/chunk_{no}.csv") for no in range(4)]
-    assert [[float(record["lat"]) for record in chunk] for chunk in chunks] == [
-        [50.0, 51.0], [52.0, 53.0], [54.0, 55.0], [56.0, 57.0]
-    ]
+    latitudes = [[float(record["lat"]) for record in chunk] for chunk in chunks]
+    assert latitudes == [[50.0, 51.0], [52.0, 53.0], [54.0, 55.0], [56.0, 57.0]]
     logged = sorted((entry["lat"], entry["error"]) for entry in json_records(folder / "errors"))
     assert logged == [(lat, "No se encontro ningun resultado") for lat, _ in POINTS[1::2]]
 
@@ -116,7 +113,8 @@ def test_each_sink_gets_only_the_chunks_that_it_lacks(spark, tmp_path, lookup):
     written = enrich_points(frame(spark, POINT, POINTS), lookup, job, FOUR_CHUNKS)
 
     assert written == {"csv": [1, 3], "db": [1, 2]}
-    assert [record["lat"] for record in csv_records(tmp_path / "chunks")] == ["52.0", "53.0", "56.0", "57.0"]
+    in_new_files = [float(record["lat"]) for record in csv_records(tmp_path / "chunks")]
+    assert in_new_files == [52.0, 53.0, 56.0, 57.0]
     assert_rows(job.results.read().select(*ENRICHED), RESULTS[2:6])
     assert (tmp_path / "chunks/chunk_2.csv").read_text() == "finished"
 
@@ -184,7 +182,7 @@ def test_the_reports_are_replaced_by_a_rerun_and_agree_between_files_and_table(
         {"postcode": site[0], "frecuencia": "1"} for site in SITES
     ]
     first, *_ = quality = csv_records(reports / "quality")
-    assert list(first.values()) == ["8", "postcode", "4", "50.0", "4", "50.0", "3", "P50.0", "P50.0"]
+    assert ",".join(first.values()) == "8,postcode,4,50.0,4,50.0,3,P50.0,P50.0"
     assert [record["columna"] for record in quality][3:5] == ["latitude", "longitude"]
 
     chunks = str(job.chunks)

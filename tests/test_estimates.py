@@ -76,4 +76,5 @@ def test_a_tenth_of_the_points_shows_the_shares_of_the_regions(spark, medium_dat
     assert sum(shares.values()) == pytest.approx(1)
     for group, count in true_counts.items():
         share = count / total
-        assert abs(shares.get(group, 0) - share) <= 5 * math.sqrt(share * (1 - share) / size) + 2 / size
+        standard_error = math.sqrt(share * (1 - share) / size)
+        assert abs(shares.get(group, 0) - share) <= 5 * standard_error + 2 / size

@@ -73,7 +73,11 @@ def test_held_out_postcodes_get_their_district(spark, medium_data):
 
 
 def test_only_named_districts_in_the_box_are_learnt(spark):
-    sites = [("A", None, None, 50.0, 0.0), ("B", "Sea", None, 49.8, 0.0), ("C", "Far", None, 60.0, 0.0)]
+    sites = [
+        ("A", None, None, 50.0, 0.0),
+        ("B", "Sea", None, 49.8, 0.0),
+        ("C", "Far", None, 60.0, 0.0),
+    ]
     points = frame(spark, POINT, [(50.0, 0.0)])
     assert_rows(predict_district(points, frame(spark, GAZETTEER, sites)), [(50.0, 0.0, "Far")])
     assert_rows(predict_district(points, frame(spark, GAZETTEER, sites[:2])), [(50.0, 0.0, None)])

@@ -86,7 +86,7 @@ def test_repeated_and_unusable_rows_all_stay_unchanged(spark, cell_capacity):
 
 
 def test_the_radius_is_inclusive(spark):
-    points = frame(spark, POINT, [(55.0, -3.0), (55 + 99.999 * METRE, -3.0), (55 + 100.001 * METRE, -3.0)])
+    points = frame(spark, POINT, [(55 + metres * METRE, -3.0) for metres in (0, 99.999, 100.001)])
     sites = frame(spark, SITES, [("A", 55.0, -3.0)])
     for radius_m, matches in [(100, 2), (0, 1)]:
         found = PostcodeIndex(sites, radius_m).with_nearest(points)

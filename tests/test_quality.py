@@ -20,7 +20,11 @@ ROWS = st.lists(
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(rows=ROWS)
 def test_the_report_agrees_with_pandas(spark, rows):
-    columns = {"text": ("object", str), "x": ("float64", lambda v: f"{v + 0:.6f}"), "n": ("Int64", str)}
+    columns = {
+        "text": ("object", str),
+        "x": ("float64", lambda value: f"{value + 0:.6f}"),
+        "n": ("Int64", str),
+    }
     expected = []
     for (name, (kind, show)), values in zip(columns.items(), zip(*rows)):
         series = pd.Series(values, dtype=kind)

@@ -36,5 +36,5 @@ def test_on_empty_tables(spark, empty_data, name):
 def test_queries_without_a_statement_keep_their_columns_on_any_input(
     spark, awkward_data, empty_data, name
 ):
-    filled, empty = (QUERIES[name](spark, folder).toArrow() for folder in (awkward_data, empty_data))
+    filled, empty = (QUERIES[name](spark, data).toArrow() for data in (awkward_data, empty_data))
     assert filled.schema.equals(empty.schema)

@@ -7,7 +7,13 @@ from pinpost.operators.service_health import OutageRule, health_windows, unrecov
 from pinpost.schemas import BULK_REPLIES, POINT, SINGLE_REPLIES
 from tests.support import assert_rows, at, frame, rows_of
 
-CANDIDATE = {"postcode": "A1", "admin_district": "é", "region": None, "latitude": 51, "longitude": -0.5}
+CANDIDATE = {
+    "postcode": "A1",
+    "admin_district": "é",
+    "region": None,
+    "latitude": 51,
+    "longitude": -0.5,
+}
 FOUND = ("A1", "é", None, 51.0, -0.5)
 NOTHING = (None,) * 5
 
@@ -27,7 +33,8 @@ BAD = {"http_status": 503}
 
 
 def recorded(spark, exchanges, schema=SINGLE_REPLIES):
-    usual = {"run_id": 1, "batch_id": 1, "lat": 51.0, "lon": 0.0, "http_status": 200, "fetched_at": at(0)}
+    """The exchanges as replies in that order, the first two of them recorded twice."""
+    usual = {"run_id": 1, "lat": 51.0, "lon": 0.0, "http_status": 200, "fetched_at": at(0)}
     rows = [{**usual, "reply_id": no, **exchange} for no, exchange in enumerate(exchanges)]
     return frame(spark, schema, rows + rows[:2])
 
@@ -117,9 +124,8 @@ def test_no_point_of_a_bulk_request_is_lost(spark):
     ]
     bulk = recorded(spark, exchanges, BULK_REPLIES)
     partial_match = ("B2", None, None, None, None, 200, "ok")
-    assert [row[4:] for row in rows_of(replies.flatten_bulk_replies(bulk))] == [
-        *(MATCH, MISS, MISS, partial_match, UNEXPECTED, TIMEOUT, TIMEOUT, MATCH, UNEXPECTED)
-    ]
+    outcomes = [MATCH, MISS, MISS, partial_match, UNEXPECTED, TIMEOUT, TIMEOUT, MATCH, UNEXPECTED]
+    assert [row[4:] for row in rows_of(replies.flatten_bulk_replies(bulk))] == outcomes
     assert_rows(
         replies.settle_bulk_replies(bulk).select("lat", "descripcion_estado", "attempts"),
         [

@@ -59,8 +59,15 @@ def test_a_merge_keeps_the_best_row_of_each_point(spark, tmp_path):
         return (serial, lat, 0.0, postcode, *[None] * 6, seconds and at(seconds))
 
     stored = [row(1, 1.0, "kept", 1), row(2, 2.0, "old", 1), row(3, 3.0, "tied", 5)]
-    new_rows = [row(1, 1.0, None, 9), row(2, 2.0, "newer", 2), row(3, 2.0, "undated", None)]
-    new_rows += [row(0, 3.0, "new", 5), row(5, 4.0, "first", 1), row(6, 4.0, "", 1), row(7, NAN, "", 1)]
+    new_rows = [
+        row(0, 3.0, "new", 5),
+        row(1, 1.0, None, 9),
+        row(2, 2.0, "newer", 2),
+        row(3, 2.0, "undated", None),
+        row(5, 4.0, "first", 1),
+        row(6, 4.0, "", 1),
+        row(7, NAN, "", 1),
+    ]
     results = stored_table(spark, tmp_path, stored)
     upsert_results(frame(spark, NEW_RESULTS, new_rows), results)
     merged = rows_of(results.read().select("lat", "postcode", "id"))
@@ -69,7 +76,8 @@ def test_a_merge_keeps_the_best_row_of_each_point(spark, tmp_path):
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark, awkward_data):
-    results, new_rows = results_copy(spark, awkward_data), table(spark, awkward_data, "enriched_rows")
+    results = results_copy(spark, awkward_data)
+    new_rows = table(spark, awkward_data, "enriched_rows")
     upsert_results(new_rows, results)
     once = results.read()
     upsert_results(new_rows, results)
@@ -78,7 +86,7 @@ def test_merging_the_same_rows_again_changes_nothing(spark, awkward_data):
 
 
 def test_a_backfill_repairs_once(spark, tmp_path):
-    gazetteer = frame(spark, GAZETTEER, [("A", "Ash", None, 51.0, 0.0), ("B", None, None, None, None)])
+    gazetteer = frame(spark, GAZETTEER, [("A", "Ash", None, 51.0, 0.0), ("B",)])
     rows = [(1, 51.0, 0.0, None), (2, 51.0, 0.0, "a"), (3, 51.0, 0.0, "B"), (4, 55.0, 0.0, "gone")]
     results = stored_table(spark, tmp_path, rows)
     assert_rows(
@@ -97,7 +105,8 @@ def test_a_search_by_postcode_opens_few_files(spark, medium_data, tmp_path):
         found = search_copy.find_postcodes(spark, copy, sought)
         assert_rows(found, results.where(results.postcode.isin(sought)))
         assert len(found.inputFiles()) <= 3
-    assert "EqualTo(postcode,JQ1 1AA)" in plan_of(search_copy.find_postcodes(spark, copy, ["JQ1 1AA"]))
+    found = search_copy.find_postcodes(spark, copy, ["JQ1 1AA"])
+    assert "EqualTo(postcode,JQ1 1AA)" in plan_of(found)
 
 
 def test_a_search_by_position_opens_few_files(spark, medium_data, tmp_path):

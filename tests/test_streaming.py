@@ -129,6 +129,7 @@ def test_error_counts(spark, awkward_data, tmp_path, monkeypatch):
 def test_monitors(spark, awkward_data, tmp_path, monkeypatch, kind, statement):
     monitor = kind(spark, str(tmp_path / "job"), period_hours=1)
     stop_at(monkeypatch, Journal, "append", 2, after=True)
-    run_with_a_stop(monitor.start, in_pieces(spark, awkward_data, "lookup_replies", tmp_path / "in"))
+    deliveries = in_pieces(spark, awkward_data, "lookup_replies", tmp_path / "in")
+    run_with_a_stop(monitor.start, deliveries)
     assert not monitor.findings.read().isEmpty()
     assert_as_stated(monitor.findings.read(), statement, awkward_data)

@@ -108,7 +108,8 @@ def test_rows_written_apart_end_in_exactly_one_table(spark, tmp_path, monkeypatc
 
 def test_a_journal_reads_only_the_periods_asked_for(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), EVENTS, "at")
-    assert journal.append(frame(spark, EVENTS, [(at(-1), "a"), (at(0), "b")])) == {FIRST_DAY - 1, FIRST_DAY}
+    around_midnight = frame(spark, EVENTS, [(at(-1), "a"), (at(0), "b")])
+    assert journal.append(around_midnight) == {FIRST_DAY - 1, FIRST_DAY}
     assert journal.append(frame(spark, EVENTS, [(at(1), "c")])) == {FIRST_DAY}
     assert journal.append(frame(spark, EVENTS, [])) == set()
     chosen = journal.read({FIRST_DAY, FIRST_DAY + 1})

@@ -17,7 +17,7 @@ so a stop at any moment, even between a write and its commit, leaves no row stor
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -31,9 +31,10 @@ from pinpost.operators.replies import error_entries
 from pinpost.plans.ingestion import ingest_coordinates
 from pinpost.plans.lookups import LOOKED_UP, Lookup
 from pinpost.plans.together import run_together
-from pinpost.schemas import CHUNK_COMMITS
+from pinpost.schemas import CHUNK_COMMITS, POINT, Schema
 from pinpost.sources.chunk_files import write_chunks
 from pinpost.sources.error_log import ErrorLog
+from pinpost.sources.lines import listing_digest
 from pinpost.sources.location import Location, unique_name
 from pinpost.sources.results import ResultsStore, ResultsTable
 from pinpost.sources.scratch import scratch_scope
@@ -49,6 +50,7 @@ SINKS = (CSV_SINK, TABLE_SINK)
 MIN_CHUNK_SIZE = 1_000
 
 _PLAN_FILE = "_plan.json"
+_PLANNED: Schema = {"point_no": "bigint", "chunk_id": "bigint", **POINT}
 
 # The numbers of some chunks, for each sink.
 ChunksBySink = Mapping[str, Sequence[int]]
@@ -60,6 +62,7 @@ class JobFolder:
     def __init__(self, spark: SparkSession, path: str, results: ResultsStore | None = None):
         self.spark = spark
         self.location = Location(spark, path)
+        self.plan = self.location / "plan"
         self.chunks = self.location / "chunks"
         self.errors = ErrorLog(spark, self.location / "errors")
         self.commits = Table(spark, self.location / "commits", CHUNK_COMMITS)
@@ -100,6 +103,7 @@ class _Plan:
     """How the first run cut the points. Restarts keep to it whatever their settings."""
 
     job_id: str
+    origin: str | None
     point_count: int
     chunk_size: int
     chunks_per_wave: int
@@ -116,9 +120,17 @@ def enrich_files(
     box: Box = UNITED_KINGDOM,
     chunking: Chunking | None = None,
 ) -> ChunksBySink:
-    """``enrich_points`` for CSV files of coordinates. Bad lines go to ``input/quarantine``."""
-    ingested = ingest_coordinates(job.spark, source, f"{job.location}/input")
-    return enrich_points(distinct_points(ingested.accepted.read(), box), lookup, job, chunking)
+    """``enrich_points`` for CSV files of coordinates. Bad lines go to ``input/quarantine``.
+
+    A restart reads the files again only if they have been touched since the first run.
+    """
+
+    def points() -> DataFrame:
+        ingested = ingest_coordinates(job.spark, source, f"{job.location}/input")
+        return distinct_points(ingested.accepted.read(), box)
+
+    origin = f"{listing_digest(job.spark, source)} in {box}"
+    return _work_off(_planned(points, origin, lookup, job, chunking or Chunking()), lookup, job)
 
 
 def enrich_points(
@@ -129,19 +141,8 @@ def enrich_points(
     A restart with other points than the first run's is refused, since the finished chunks would
     no longer fit.
     """
-    plan, numbered = _planned(points, lookup, job, chunking or Chunking())
-    waves = _owed_by_wave(job, plan)
-    log.info(
-        "%d points in chunks of %d; %d waves to go", plan.point_count, plan.chunk_size, len(waves)
-    )
-    written: dict[str, list[int]] = {sink: [] for sink in SINKS}
-    for wave, owed in waves.items():
-        with scratch_scope():
-            _run_wave(numbered, lookup, job, plan, wave, owed)
-        for sink, chunk_ids in owed.items():
-            written[sink] += chunk_ids
-            log.info("Wave %d: %d chunks written to %s", wave, len(chunk_ids), sink)
-    return written
+    plan = _planned(lambda: points, None, lookup, job, chunking or Chunking())
+    return _work_off(plan, lookup, job)
 
 
 def per_sink(rows: DataFrame, chunks: ChunksBySink) -> DataFrame:
@@ -151,33 +152,50 @@ def per_sink(rows: DataFrame, chunks: ChunksBySink) -> DataFrame:
 
 
 def _planned(
-    points: DataFrame, lookup: Lookup, job: JobFolder, chunking: Chunking
-) -> tuple[_Plan, DataFrame]:
-    """The job's plan and its numbered points, which the first run makes and later ones check."""
-    columns = list(dict.fromkeys(["lat", "lon", *chunking.order]))
-    points = points.select(*columns)
+    points: Callable[[], DataFrame],
+    origin: str | None,
+    lookup: Lookup,
+    job: JobFolder,
+    chunking: Chunking,
+) -> _Plan:
+    """The first run makes the plan. A later one checks it, unless the ``origin`` is the same."""
 
+    @scratch_scope()
     def write_plan(draft: str) -> None:
-        with scratch_scope():
-            chunked = assign_chunks(points, chunking.order, chunking.count, chunking.min_size)
-            chunked.points.write.parquet(draft)
+        chunked = assign_chunks(points(), chunking.order, chunking.count, chunking.min_size)
+        chunked.points.select(*_PLANNED).write.parquet(draft)
         per_wave = max(1, lookup.points_per_wave // chunked.chunk_size)
-        plan = _Plan(unique_name(), chunked.point_count, chunked.chunk_size, per_wave)
+        plan = _Plan(unique_name(), origin, chunked.point_count, chunked.chunk_size, per_wave)
         (Location(job.spark, draft) / _PLAN_FILE).write_text(json.dumps(asdict(plan)))
 
-    folder = job.location / "plan"
-    is_restart = folder.exists()
-    folder.publish_once(write_plan)
-    layout = {**dict(points.dtypes), "point_no": "bigint", "chunk_id": "bigint"}
-    numbered = read_folders(job.spark, [folder], layout)
-    if is_restart and _fingerprint(numbered, columns) != _fingerprint(points, columns):
+    is_restart = job.plan.exists()
+    job.plan.publish_once(write_plan)
+    plan = _Plan(**json.loads((job.plan / _PLAN_FILE).read_text()))
+    needs_check = is_restart and (origin is None or origin != plan.origin)
+    if needs_check and _fingerprint(points()) != _fingerprint(_planned_points(job)):
         raise ValueError(f"{job.location} belongs to a job over other points; use a new folder")
-    plan = _Plan(**json.loads((folder / _PLAN_FILE).read_text()))
-    return plan, numbered.select("point_no", "chunk_id", "lat", "lon")
+    return plan
+
+
+def _planned_points(job: JobFolder) -> DataFrame:
+    return read_folders(job.spark, [job.plan], _PLANNED)
 
 
-def _fingerprint(points: DataFrame, columns: Sequence[str]) -> tuple:
-    return tuple(points.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns))).first())
+def _fingerprint(points: DataFrame) -> tuple:
+    return tuple(points.agg(F.count("*"), F.bit_xor(F.xxhash64("lat", "lon"))).first())
+
+
+def _work_off(plan: _Plan, lookup: Lookup, job: JobFolder) -> ChunksBySink:
+    waves = _owed_by_wave(job, plan)
+    log.info("%d points in all; waves to go: %d", plan.point_count, len(waves))
+    points = _planned_points(job)
+    written: dict[str, list[int]] = {sink: [] for sink in SINKS}
+    for wave, owed in waves.items():
+        _run_wave(points, lookup, job, plan, wave, owed)
+        for sink, chunk_ids in owed.items():
+            written[sink] += chunk_ids
+            log.info("Wave %d: %d chunks written to %s", wave, len(chunk_ids), sink)
+    return written
 
 
 def _in_chunks(chunk_ids: Sequence[int]) -> Column:
@@ -197,6 +215,7 @@ def _owed_by_wave(job: JobFolder, plan: _Plan) -> dict[int, ChunksBySink]:
     return dict(waves)
 
 
+@scratch_scope()
 def _run_wave(
     points: DataFrame, lookup: Lookup, job: JobFolder, plan: _Plan, wave: int, owed: ChunksBySink
 ) -> None:

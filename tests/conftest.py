@@ -49,12 +49,12 @@ def medium_data(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_data(tmp_path_factory) -> str:
+def awkward_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(scope="session")
-def empty_data(tmp_path_factory) -> str:
+def empty_data(spark, tmp_path_factory) -> str:
     """Tables without rows, but for one chunk file that has only its header."""
     tables = {name: [] for name in TABLES} | {"chunk_lines": [("chunk_0.csv", 1, "lat,lon")]}
     return write_tables(tmp_path_factory.mktemp("empty"), tables)

@@ -126,6 +126,23 @@ def test_a_restart_over_other_points_is_refused(spark, tmp_path, lookup):
         enrich_points(frame(spark, POINT, POINTS[1:3]), lookup, job)
 
 
+def test_a_restart_reads_the_files_again_only_if_they_were_touched(
+    spark, tmp_path, delivery, lookup
+):
+    job = JobFolder(spark, str(tmp_path / "job"))
+
+    def readings():
+        enrich_files(delivery, lookup, job)
+        return len(list(tmp_path.glob("job/input/accepted/version=*")))
+
+    assert [readings(), readings()] == [1, 1]
+    write_files(tmp_path / "in", {"repeat.csv": "lat,lon\n50,-1\n"})
+    assert readings() == 2
+    write_files(tmp_path / "in", {"new.csv": "lat,lon\n59,-1\n"})
+    with pytest.raises(ValueError, match="other points"):
+        readings()
+
+
 def test_a_database_as_the_table_gets_no_row_twice(spark, tmp_path, monkeypatch, lookup):
     results = DatabaseTable(spark, f"jdbc:derby:memory:test{unique_name()};create=true")
     job, points = JobFolder(spark, str(tmp_path), results), frame(spark, POINT, POINTS)

@@ -4,11 +4,13 @@ The rows are cut into ranges of their sort order, which splits a large group lik
 stretch of rows. Each range then only needs to know how much lies in the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pinpost.sources.scratch import materialize
@@ -42,31 +44,38 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: str, weights: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    weights: Sequence[str],
+    only_ranges: Column | None = None,
 ) -> DataFrame:
     """For each weight add ``<weight>_before`` and ``<weight>_total``, per group of ``by``.
 
     The first is its sum over the group's rows that come earlier in ``order``, which must be
     unique within a group; the second is its sum over the whole group.
+
+    ``only_ranges`` may leave out rows that aren't needed, before they are sorted. It sees each
+    range of a group as if it were one row, with the weights summed.
     """
     ranges = rows.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges, "ranges")
     keys = ["_range", *by]
 
     group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges_so_far = group.orderBy("_range")
     sums = ranges.groupBy(*keys).agg(*(F.sum(weight).alias(weight) for weight in weights))
-    offsets = sums.select(
-        *(F.col(key).alias(f"_of_{key}") for key in keys),
-        *(F.sum(weight).over(earlier_ranges).alias(f"{weight}_before") for weight in weights),
-        *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
+    offsets = sums.withColumns(
+        {f"{weight}_before": _sum_before(weight, ranges_so_far) for weight in weights}
+        | {f"{weight}_total": F.sum(weight).over(group) for weight in weights}
     )
+    if only_ranges is not None:
+        offsets = offsets.where(only_ranges)
+    offsets = offsets.drop(*weights).withColumnsRenamed({key: f"_of_{key}" for key in keys})
 
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    rows_so_far = Window.partitionBy(*keys).orderBy(order)
     before = {
-        f"{weight}_before": F.coalesce(f"{weight}_before", F.lit(0))
-        + F.sum(weight).over(so_far)
-        - F.col(weight)
+        f"{weight}_before": F.col(f"{weight}_before") + _sum_before(weight, rows_so_far)
         for weight in weights
     }
     same_range = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
@@ -74,22 +83,43 @@ def running_totals(
     return joined.drop("_range", *(f"_of_{key}" for key in keys))
 
 
-def ranked_values(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct non-null ``value``, with its ``copies`` and their place.
+def exact_percentiles(
+    rows: DataFrame,
+    by: Sequence[str],
+    fractions: Mapping[str, float],
+    sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Named percentiles of each group's non-null ``value``, interpolated linearly.
 
-    Aggregate the result by the same groups with ``percentile``.
+    The same pass gives each group's ``value_count``, its ``distinct_count`` and the named ``sums``
+    of expressions. Only the few ranges that hold a wanted rank are sorted.
     """
-    counts = rows.where("value IS NOT NULL").groupBy(*by, "value").agg(F.count("*").alias("copies"))
-    return running_totals(counts, by, "value", ["copies"])
-
-
-def percentile(fraction: float) -> Column:
-    """The exact percentile of ``ranked_values``, interpolated between the two nearest values."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"A percentile's fraction lies between 0 and 1, not at {fraction}")
-    position = float(fraction) * (F.col("copies_total") - 1)
-    low, high = (
-        F.max(F.when(F.col("copies_before") <= place, F.col("value")))
-        for place in (F.floor(position), F.ceil(position))
+    if not all(0 <= fraction <= 1 for fraction in fractions.values()):
+        raise ValueError(f"A percentile's fraction lies between 0 and 1: {fractions}")
+    weights = {"value_count": F.count("*"), "distinct_count": F.lit(1)}
+    weights |= {name: F.sum(term) for name, term in (sums or {}).items()}
+    distinct = rows.where("value IS NOT NULL").groupBy(*by, "value")
+    weighed = distinct.agg(*(weight.alias(name) for name, weight in weights.items()))
+
+    before, last = F.col("value_count_before"), F.col("value_count_total") - 1
+    ranks = {name: float(fraction) * last for name, fraction in fractions.items()}
+    holds_a_rank = (
+        (before <= F.ceil(rank)) & (F.floor(rank) < before + F.col("value_count"))
+        for rank in ranks.values()
     )
-    return low + (high - low) * F.max(position - F.floor(position))
+    ranked = running_totals(weighed, by, "value", list(weights), reduce(or_, holds_a_rank))
+
+    def value_at(rank: Column) -> Column:
+        ends = (F.floor(rank), F.ceil(rank))
+        low, high = (F.max(F.when(before <= end, F.col("value"))) for end in ends)
+        return low + (high - low) * F.max(rank - F.floor(rank))
+
+    return ranked.groupBy(*by).agg(
+        *(F.max(f"{name}_total").alias(name) for name in weights),
+        *(value_at(rank).alias(name) for name, rank in ranks.items()),
+    )
+
+
+def _sum_before(weight: str, in_order: WindowSpec) -> Column:
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(weight).over(so_far) - F.col(weight)

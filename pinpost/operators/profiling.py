@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from pinpost.functions.values import is_finite, quoted
 from pinpost.operators.cleaning import columns_of_type
-from pinpost.operators.ordering import percentile, ranked_values
+from pinpost.operators.ordering import exact_percentiles
 from pinpost.operators.quality import column_statistics
 from pinpost.sources.scratch import materialize
 
 DENSITY_POINTS = 200
 
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
 # Densities below the first value are reported as zero. A value adds to a point of the curve
 # unless it would add less than the second, which is beyond a double's precision at the first.
 _LEAST_DENSITY = 1e-12
@@ -63,19 +65,13 @@ class FloatProfile:
 
     def summary(self) -> DataFrame:
         """The moments with the exact number of distinct values and the exact quartiles."""
-        ranked = ranked_values(self._values(), ["place"]).groupBy("place")
-        quartiles = ranked.agg(
-            F.count("*").alias("distinct_finite"),
-            percentile(0.25).alias("q1"),
-            percentile(0.5).alias("median"),
-            percentile(0.75).alias("q3"),
-        )
+        quartiles = exact_percentiles(self._values(), ["place"], _QUARTILES)
         return self.moments.join(F.broadcast(quartiles), "place", "left").selectExpr(
             "column_name",
             "row_count",
             "null_count",
             "row_count - null_count - n AS infinite_count",
-            "coalesce(distinct_finite, 0) + distinct_infinite AS distinct_count",
+            "coalesce(distinct_count, 0) + distinct_infinite AS distinct_count",
             "mean",
             "stddev",
             "min_value",

@@ -92,8 +92,8 @@ def error_entries(results: DataFrame) -> DataFrame:
 def reply_error_entries(replies: DataFrame) -> DataFrame:
     """The log entries for one-point replies. Throttling is only a request to wait, not an error."""
     unthrottled = replies.where(~F.col("http_status").eqNullSafe(outcomes.HTTP_THROTTLED))
-    judged = _single_outcomes(unthrottled).select("reply_id", "lat", "lon", "error", "fetched_at")
-    return error_entries(drop_copies(judged))
+    checked = _single_outcomes(unthrottled).select("reply_id", "lat", "lon", "error", "fetched_at")
+    return error_entries(drop_copies(checked))
 
 
 def unanswered_bulk_points(replies: DataFrame) -> DataFrame:

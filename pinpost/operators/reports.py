@@ -7,7 +7,7 @@ from pinpost.functions.geo import GLOBE, distance_m, grid_index
 from pinpost.functions.outcomes import HTTP_OK
 from pinpost.functions.times import utc_date
 from pinpost.functions.values import percent, row_total
-from pinpost.operators.ordering import percentile, ranked_values
+from pinpost.operators.ordering import exact_percentiles
 from pinpost.sources.scratch import materialize
 
 TOP_COUNT = 10
@@ -109,14 +109,14 @@ def match_distance_by_district(results: DataFrame) -> DataFrame:
     """How far the matched postcodes lie from the points asked; the percentiles are exact."""
     is_measurable = GLOBE.contains() & GLOBE.contains("result_lat", "result_lon")
     distances = matched_rows(results).where(is_measurable).withColumn("value", distance_m())
-    ranked = ranked_values(distances, ["admin_district"])
-    return ranked.groupBy("admin_district").agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(IF(value > 100, copies, 0)) AS over_100m"),
-        F.expr("sum(value * copies) / sum(copies) AS mean_m"),
-        percentile(0.5).alias("median_m"),
-        percentile(0.95).alias("p95_m"),
-        F.max("value").alias("max_m"),
+    fractions = {"median_m": 0.5, "p95_m": 0.95, "max_m": 1}
+    sums = {"over_100m": (F.col("value") > 100).cast("int"), "sum_m": F.col("value")}
+    return exact_percentiles(distances, ["admin_district"], fractions, sums).selectExpr(
+        "admin_district",
+        "value_count AS row_count",
+        "over_100m",
+        "sum_m / value_count AS mean_m",
+        *fractions,
     )
 
 

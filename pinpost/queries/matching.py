@@ -19,7 +19,7 @@ def nearest_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten postcodes within 100 m of each point, nearest first, to judge doubtful matches."""
+    """Up to ten postcodes within 100 m of each point, nearest first, to check doubtful matches."""
     index = PostcodeIndex(postcode_positions(spark, data_dir), count=10)
     return index.with_candidates(_points(spark, data_dir)).drop("result_lat", "result_lon")
 

@@ -5,7 +5,7 @@ texts AS (
            coalesce(trim(fields[list_position(names, 'lon')], ' '), '') AS x
     FROM records
 ),
-judged AS (
+checked AS (
     SELECT file_name, line_no,
            CASE WHEN NOT fits
                   OR NOT (y IN {{missing_spellings}} OR regexp_full_match(y, {{decimal_number}}))

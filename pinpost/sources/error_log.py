@@ -23,12 +23,12 @@ class ErrorLog:
         (self.location / (name or unique_name())).publish_once(writer.json)
 
     def read(self) -> DataFrame:
-        """All entries. For logs that may be damaged, use ``judge_log_lines``."""
+        """All entries. For logs that may be damaged, use ``validate_log_lines``."""
         reader = self.spark.read.schema(ddl(ERROR_LOG)).option("mode", "FAILFAST")
         return reader.json(str(self.location.must_exist()), recursiveFileLookup=True)
 
 
-def judge_log_lines(lines: DataFrame) -> DataFrame:
+def validate_log_lines(lines: DataFrame) -> DataFrame:
     """Every ``line`` with its four values, ``logged_at``, and whether it ``is_entry``.
 
     An entry is one valid JSON object whose ``error`` is a string and whose other three keys are
@@ -50,4 +50,4 @@ def judge_log_lines(lines: DataFrame) -> DataFrame:
 
 def log_entries(lines: DataFrame) -> DataFrame:
     """The lines that are entries, typed."""
-    return judge_log_lines(lines).where("is_entry").drop("line", "is_entry")
+    return validate_log_lines(lines).where("is_entry").drop("line", "is_entry")

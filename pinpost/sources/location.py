@@ -7,6 +7,7 @@ nothing that a reader could take for a result. This needs a file system that ren
 from __future__ import annotations
 
 import copy
+import re
 import uuid
 from collections.abc import Callable
 from functools import cached_property
@@ -56,6 +57,11 @@ class Location:
     def parent(self) -> Location:
         return self._at(self._path.getParent().toString())
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take some characters for wildcards."""
+        return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self._text)
+
     @property
     def plain_path(self) -> str:
         """The path without scheme and host."""

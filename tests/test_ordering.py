@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pinpost.operators.ordering import number_rows, percentile, ranked_values, running_totals
+from pinpost.operators.ordering import exact_percentiles, number_rows, running_totals
 from tests.support import assert_rows, frame, plan_of, rows_of
 
 
@@ -40,20 +40,30 @@ def test_percentiles_are_interpolated_as_numpy_does(spark, either_size):
         "single": [4.0],
         None: [1.0, 2.0, 3.0, 4.0],
     }
-    fractions = [0, 0.25, 0.5, 0.95, 1]
+    fractions = {"least": 0, "q1": 0.25, "median": 0.5, "p95": 0.95, "most": 1}
     rows = frame(spark, "g string, value double", [(g, v) for g in groups for v in groups[g]])
-    found = ranked_values(rows, ["g"]).groupBy("g").agg(
-        *(percentile(fraction).alias(f"p{no}") for no, fraction in enumerate(fractions))
+    assert_rows(
+        exact_percentiles(rows, ["g"], fractions, {"sum": F.col("value")}),
+        [
+            (g, len(v), len(set(v)), sum(v), *np.quantile(v, list(fractions.values())).tolist())
+            for g, v in groups.items()
+        ],
     )
-    assert_rows(found, [(g, *np.quantile(v, fractions).tolist()) for g, v in groups.items()])
+
+
+def test_a_percentile_may_lie_between_two_ranges(spark, as_if_large):
+    rows = spark.range(8).selectExpr("'all' AS g", "id * 10D AS value")
+    found = exact_percentiles(rows, ["g"], {"median": 0.5, "p10": 0.1})
+    assert_rows(found, [("all", 8, 8, 35.0, 7.0)])
 
 
 def test_a_large_group_is_not_kept_in_one_task(spark, as_if_large):
-    rows = spark.range(20_000).selectExpr("'all' AS g", "CAST(id AS DOUBLE) AS value")
-    tasks = ranked_values(rows, ["g"]).groupBy(F.spark_partition_id()).count()
-    assert tasks.agg(F.max("count")).first()[0] < 20_000 / 2
+    rows = spark.range(20_000).selectExpr("'all' AS g", "id", "1 AS w")
+    totals = running_totals(rows, ["g"], "id", ["w"]).where("w_before = id")
+    sizes = [size for _, size in rows_of(totals.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 2
 
 
 def test_a_percentile_is_a_fraction(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
-        percentile(50)
+        exact_percentiles(spark.range(1).toDF("value"), [], {"median": 50})

@@ -33,29 +33,17 @@ REPORTED_COLUMNS = (
 def column_statistics(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column (default: all), even of an empty table, from a single scan.
 
-    The table is unpivoted, with one value slot per data type so that ties between numbers are
-    broken by value and not by their text. Values are counted first and columns summed up after.
+    Values are counted first and columns summed up after, so a frequent value is one row early on.
     """
     names = list(columns or rows.columns)
     types = [rows.schema[name].dataType.simpleString() for name in names]
     slots = {data_type: f"slot_{no}" for no, data_type in enumerate(dict.fromkeys(types))}
 
-    def cells(place: int) -> str:
-        name = quoted(names[place])
-        value = f"nanvl({name}, NULL)" if types[place] in FLOAT_TYPES else name
-        return ", ".join([str(place), *(value if t == types[place] else "NULL" for t in slots)])
-
-    keys = ["place", *slots.values()]
-    stacked = f"stack({len(names)}, {', '.join(map(cells, range(len(names))))})"
-    counts = rows.selectExpr(f"{stacked} AS ({', '.join(keys)})").groupBy(*keys).count()
-    every_column = rows.sparkSession.range(0, len(names), numPartitions=1)
-    seeds = every_column.selectExpr("CAST(id AS INT) AS place", "0L AS count")
-
     present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
     value = ", ".join(slots.values())
     length = f"length({slots['string']})" if "string" in slots else "CAST(NULL AS INT)"
-    seeded = counts.unionByName(seeds, allowMissingColumns=True)
-    summed = seeded.groupBy("place").agg(
+    counts = _value_counts(rows, names, types, slots)
+    summed = counts.groupBy("place").agg(
         F.expr("sum(count) AS row_count"),
         F.expr(f"sum(IF({present}, 0, count)) AS null_count"),
         F.expr(f"count_if({present}) AS distinct_count"),
@@ -86,6 +74,27 @@ def column_statistics(rows: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
+def _value_counts(
+    rows: DataFrame, names: list[str], types: list[str], slots: dict[str, str]
+) -> DataFrame:
+    """The ``count`` of every value of every column, which is given by its ``place``.
+
+    A value sits in the slot of its data type, and the other slots are null. So ties between
+    numbers can be broken by value and not by their text.
+    """
+    cells = []
+    for place, (name, own_type) in enumerate(zip(names, types)):
+        value = f"nanvl({quoted(name)}, NULL)" if own_type in FLOAT_TYPES else quoted(name)
+        cells += [str(place), *(value if kind == own_type else "NULL" for kind in slots)]
+    keys = ["place", *slots.values()]
+    stacked = rows.selectExpr(f"stack({len(names)}, {', '.join(cells)}) AS ({', '.join(keys)})")
+
+    # A count of zero for each column keeps it in the result when the table is empty.
+    places = rows.sparkSession.range(0, len(names), numPartitions=1)
+    zeros = places.selectExpr("CAST(id AS INT) AS place", "0L AS count")
+    return stacked.groupBy(*keys).count().unionByName(zeros, allowMissingColumns=True)
+
+
 def _as_text(value: Column, data_type: str) -> Column:
     return six_decimals(value) if data_type in FLOAT_TYPES else value.cast("string")
 

@@ -16,7 +16,6 @@ from pinpost.operators.replies import (
     with_settled_results,
 )
 from pinpost.schemas import ENRICHED, GAZETTEER, Schema
-from pinpost.sources.scratch import materialize
 from pinpost.sources.service import PostcodeService
 
 LOOKED_UP: Schema = {
@@ -87,7 +86,7 @@ def bulk_service_lookup(service: PostcodeService, batch_size: int = BATCH_SIZE)
 
 def recorded_lookup(replies: DataFrame, attempts: int = ATTEMPTS) -> Lookup:
     """What the service said before: each point gets its recorded one-point replies, in order."""
-    settled = materialize(settle_single_replies(replies, attempts), "settled-replies")
+    settled = settle_single_replies(replies, attempts)
     return Lookup(lambda points, chunk_size: with_settled_results(points, settled))
 
 
@@ -98,7 +97,7 @@ def recorded_bulk_lookup(
 
     The recorded requests were cut differently, so each point gets the replies that list it.
     """
-    settled = materialize(settle_bulk_replies(replies, attempts), "settled-replies")
+    settled = settle_bulk_replies(replies, attempts)
 
     def answer(points: DataFrame, chunk_size: int) -> DataFrame:
         requests = bulk_requests(points, chunk_size, batch_size)

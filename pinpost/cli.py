@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,13 +25,27 @@ from pinpost.sources.location import Location
 from pinpost.sources.results import ResultsStore, ResultsTable
 from pinpost.sources.service import PostcodeService, RequestPolicy
 from pinpost.sources.table import Table
-from pinpost.streaming.coordinates import StreamingEnrichment
-from pinpost.streaming.pieces import stream_lines
+from pinpost.streaming.coordinates import FileIntake, StreamingEnrichment
+from pinpost.streaming.errors import ErrorCounts
+from pinpost.streaming.monitors import HealthMonitor, OutageMonitor, RecoveryMonitor
+from pinpost.streaming.pieces import stream_lines, stream_table
+from pinpost.streaming.results import BestResults, TopPostcodes
 
 PASSWORD_VARIABLE = "PINPOST_DATABASE_PASSWORD"
 
 Arguments = argparse.Namespace
 
+# What ``follow`` can run: each streaming job, and how its input is read.
+STREAMS = {
+    "deliveries": (FileIntake, partial(stream_lines, pattern=CSV_FILES)),
+    "top-postcodes": (TopPostcodes, partial(stream_table, schema=schemas.STORED)),
+    "best-results": (BestResults, partial(stream_table, schema=schemas.NEW_RESULTS)),
+    "error-counts": (ErrorCounts, stream_lines),
+    "health": (HealthMonitor, partial(stream_table, schema=schemas.SINGLE_REPLIES)),
+    "outages": (OutageMonitor, partial(stream_table, schema=schemas.SINGLE_REPLIES)),
+    "alerts": (RecoveryMonitor, partial(stream_table, schema=schemas.SINGLE_REPLIES)),
+}
+
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Enrich CSV files of coordinates and write the reports. After a stop, run it again."""
@@ -53,6 +68,12 @@ def watch(spark: SparkSession, args: Arguments) -> None:
     enrichment.start_from_files(lines, args.every).awaitTermination()
 
 
+def follow(spark: SparkSession, args: Arguments) -> None:
+    """Bring a running report or a monitor up to date with the files that have arrived."""
+    job, read = STREAMS[args.stream]
+    job(spark, args.output).start(read(spark, args.input), args.every).awaitTermination()
+
+
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write the consolidated rows, the quality report and the ten most common postcodes."""
     results = _stored_results(spark, args)
@@ -224,9 +245,13 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--chunks", type=int, default=CHUNK_COUNT, help="how many to aim for")
         own.add_argument("--min-chunk-size", type=int, default=MIN_CHUNK_SIZE)
 
-    own = add(watch)
-    _add_enrichment(own)
-    own.add_argument("--every", help='keep watching at an interval such as "1 minute"')
+    watching, following = add(watch), add(follow)
+    _add_enrichment(watching)
+    following.add_argument("stream", choices=STREAMS)
+    following.add_argument("--input", required=True, help="the folder in which files arrive")
+    following.add_argument("--output", required=True, help="the job's folder")
+    for own in (watching, following):
+        own.add_argument("--every", help='keep going at an interval such as "1 minute"')
 
     own = add(report)
     _add_store(own, required=True)

@@ -79,8 +79,10 @@ def running_totals(
         for weight in weights
     }
     same_range = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
-    joined = ranges.join(offsets, same_range).withColumns(before)
-    return joined.drop("_range", *(f"_of_{key}" for key in keys))
+    # Each range is a file. Hashing them to tasks would give some several and others none.
+    range_count = max(1, len(ranges.inputFiles()))
+    joined = ranges.join(offsets, same_range).repartitionById(range_count, "_range")
+    return joined.withColumns(before).drop("_range", *(f"_of_{key}" for key in keys))
 
 
 def exact_percentiles(

@@ -29,7 +29,8 @@ class Piece(NamedTuple):
 def stream_table(
     spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet", **options
 ) -> DataFrame:
-    """The files that arrive at a path, read with a declared schema. ``options`` are Spark's."""
+    """The files that arrive below a path, read with a declared schema. ``options`` are Spark's."""
+    options = {"recursiveFileLookup": True, **options}
     if "maxFilesPerTrigger" not in options:
         options = {"maxBytesPerTrigger": PIECE_BYTES, **options}
     reader = spark.readStream.format(file_format).schema(ddl(schema)).options(**options)
@@ -45,8 +46,7 @@ def stream_lines(spark: SparkSession, path: str, pattern: str = "*", **options)
     source = Location(spark, path).must_exist()
     if is_archive(source):
         return spark.readStream.schema(ddl(LINES)).options(**options).parquet(_as_pattern(source))
-    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, **options}
-    text = stream_table(spark, path, {"value": "string"}, "text", **options)
+    text = stream_table(spark, path, {"value": "string"}, "text", pathGlobFilter=pattern, **options)
     return with_origin(text, source.parent if source.is_file() else source)
 
 

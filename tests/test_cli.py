@@ -2,7 +2,9 @@ import pytest
 
 from pinpost.cli import main
 from pinpost.sources.location import unique_name
-from tests.support import csv_records, write_files
+from pinpost.streaming.errors import ErrorCounts
+from pinpost.streaming.results import TopPostcodes
+from tests.support import assert_rows, csv_records, write_files
 
 GAZETTEER = "postcode,admin_district,region,result_lat,result_lon\nA1,Ash,,51.5,0\n"
 NEW_RESULTS = (
@@ -62,6 +64,15 @@ def test_watching_takes_in_only_what_is_new(pinpost, tmp_path):
     assert [row["lat"] for row in csv_records(tmp_path / "job/chunks/chunk_1.csv")] == ["54.0"]
 
 
+def test_running_reports_follow_a_jobs_own_outputs(pinpost, spark, tmp_path):
+    pinpost("enrich --input @in --gazetteer @directory.csv --output @job")
+    pinpost("follow top-postcodes --input @job/results --output @top")
+    pinpost("follow error-counts --input @job/errors --output @counts")
+    assert_rows(TopPostcodes(spark, str(tmp_path / "top")).report.read(), [("A1", 2)])
+    counts = ErrorCounts(spark, str(tmp_path / "counts")).counts.read()
+    assert_rows(counts.drop("hour_start"), [("No se encontro ningun resultado", 1)])
+
+
 def test_a_csv_file_can_be_profiled(pinpost, tmp_path):
     pinpost("profile --input @in/a.csv --output @profile")
     assert csv_records(tmp_path / "profile/profile")[0]["max_value"] == "52.0"

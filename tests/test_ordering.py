@@ -61,7 +61,7 @@ def test_a_large_group_is_not_kept_in_one_task(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("'all' AS g", "id", "1 AS w")
     totals = running_totals(rows, ["g"], "id", ["w"]).where("w_before = id")
     sizes = [size for _, size in rows_of(totals.groupBy(F.spark_partition_id()).count())]
-    assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 2
+    assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 6
 
 
 def test_a_percentile_is_a_fraction(spark):

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinpost.operators.joins import lookup_join
 from pinpost.sources.sizes import estimated_bytes
 
 BROADCAST_FILE_BYTES = 8 * 2**20
@@ -21,6 +22,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_FILE_BYTES else table
 
 
+def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key to a stored table: broadcast if small, else salted."""
+    if estimated_bytes(table) <= BROADCAST_FILE_BYTES:
+        return rows.join(F.broadcast(table), on, how)
+    return lookup_join(rows, table, [on], how)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

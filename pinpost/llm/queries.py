@@ -8,12 +8,25 @@ long texts and ids, so that two runs are easy to compare.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpost.llm import decontamination, packing, sharding, token_shards
+from pinpost.llm import (
+    decontamination,
+    html_text,
+    language,
+    likelihood,
+    near_duplicates,
+    neighbours,
+    packing,
+    sharding,
+    token_shards,
+    warc,
+)
 from pinpost.llm.tokens import TextEncoder
 from pinpost.queries.tables import table_as_found
 from pinpost.sources.scratch import new_folder
 
 SHARDS = 24
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +37,14 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(digests, packing.lanes_for(documents))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one, and the index's measured recall."""
+    vectors = table_as_found(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors, NEIGHBOURS)
+    found = neighbours.search(index, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    return found.withColumn("index_recall", F.lit(index.recall))
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shuffled shards of equal bytes; equal texts lie side by side."""
     text = F.coalesce("text", F.lit(""))
@@ -60,6 +81,42 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the ``held_out`` quarter of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = table_as_found(spark, data_dir, "documents")
+    found = language.identify(documents, language.train(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies and near copies, and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(table_as_found(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and list their verified records. Damage is an error."""
+    folder = new_folder(spark, "archives")
+    warc.write_warc(table_as_found(spark, data_dir, "pages"), folder)
+    problem = F.raise_error(F.concat_ws(" ", "file", F.col("offset").cast("string"), "problem"))
+    record_type = F.when(F.col("problem").isNotNull(), problem).otherwise(F.col("record_type"))
+    return warc.read_warc(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", record_type.alias("record_type"), "refers_to"
+    )
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a model of the whole corpus."""
+    documents = table_as_found(spark, data_dir, "documents")
+    return likelihood.score(documents, likelihood.train(documents))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article as plain text."""
+    pages = table_as_found(spark, data_dir, "pages")
+    return html_text.extract_text(pages, html_text.train(pages))
+
+
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to compressed shards, and list what those hold."""
     folder = new_folder(spark, "tokens")

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pinpost.llm.batches import bounds_of, run_bounds
+from pinpost.llm.batches import bounds_of, mix, run_bounds
 from pinpost.llm.tokens import ID
 
 # A rule is stored as two symbols and a length, so it must be used this often to pay.
@@ -83,7 +83,9 @@ def _frequent_pairs(keys: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
     counts = np.diff(bounds)
     least = max(_LEAST_USES, int(counts.max() * _ROUND_SHARE))
     frequent = np.flatnonzero(counts >= least)
-    frequent = frequent[np.argsort(counts[frequent], kind="stable")][-room:]
+    # Ties are scrambled. Rising ranks along a passage would let only its last pair win.
+    scrambled = mix(ordered[bounds[frequent]].astype(np.uint64))
+    frequent = frequent[np.lexsort((scrambled, counts[frequent]))][-room:]
     return ordered[bounds[frequent]], least > _LEAST_USES
 
 

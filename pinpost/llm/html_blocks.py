@@ -65,7 +65,9 @@ def parse_blocks(html: str | None) -> list[dict]:
     """
     parser = _BlockParser()
     parser.feed(html or "")
-    parser.close()
+    # A tag or comment that the end of the page cuts off is not text.
+    if not re.match("<[a-zA-Z/!?]", parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 

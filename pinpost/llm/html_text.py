@@ -24,14 +24,14 @@ SAMPLE_PAGES = 2_000
 SAMPLE_BLOCKS = 50_000
 
 # For the features of ``_shape``: prose is long, has few links and ends like a sentence.
-PRIOR_WEIGHTS = (-5.0, 1.2, -5.0, 1.0)
+PRIOR_WEIGHTS = (-3.0, 1.0, -5.0, 1.0)
 
 _PRIOR_STRENGTH = 0.05
 _NEWTON_STEPS = 12
-_SHAPE_LIMIT = 4.0
-_ZONE_ODDS = {html_blocks.FURNITURE: -12.0, html_blocks.NAMED_CONTENT: 2.0, html_blocks.CONTENT: 12.0}
+_SHAPE_LIMIT = 6.0
+_ZONE_ODDS = {html_blocks.FURNITURE: -16.0, html_blocks.NAMED_CONTENT: 2.0, html_blocks.CONTENT: 16.0}
 # On a page that marks its article, whatever lies outside is unlikely to belong to it.
-_OUTSIDE_ODDS = {html_blocks.NAMED_CONTENT: -3.0, html_blocks.CONTENT: -8.0}
+_OUTSIDE_ODDS = {html_blocks.NAMED_CONTENT: -3.0, html_blocks.CONTENT: -10.0}
 _NEIGHBOUR_TIE = 4.0
 _SIBLING_TIE = 1.0
 _UNITS = 100

@@ -147,7 +147,7 @@ def train(
     log_shares = np.append(np.log(head_counts / masses[classes]), 0.0)
     vocabulary = Vocabulary(head["word"].to_numpy(), np.append(classes, _TAIL), log_shares)
     masses[_TAIL] = tail_total
-    weights = _first_weights(masses + _SMOOTHING)
+    weights = _first_weights(masses)
 
     shared = Shared(documents.sparkSession, vocabulary)
     for no in range(rounds * epochs):
@@ -194,7 +194,8 @@ def _first_weights(masses: np.ndarray) -> np.ndarray:
     """Small random weights, with an output bias that already predicts the classes' frequencies."""
     size = sum(np.prod(shape) for shape in _SHAPES)
     weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
-    _layers(weights)[-1][:] = np.log(masses / masses.sum())
+    # A class without words starts so low that it never takes a share.
+    _layers(weights)[-1][:] = np.log(masses / masses.sum() + 1e-30)
     return weights
 
 

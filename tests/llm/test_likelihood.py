@@ -39,7 +39,7 @@ def test_held_out_text_beats_its_own_words_shuffled(spark, model):
     own = sentence(-1, 2_000)
     texts = [own, random.Random(0).sample(own, len(own)), words(1, 2_000)]
     natural, shuffled, foreign = (row.perplexity for row in scores(spark, model, map(" ".join, texts)))
-    assert natural < 10 and 60 < shuffled < foreign
+    assert natural < 2 and min(shuffled, foreign) > len(WORDS)
 
 
 def test_a_score_is_the_sum_over_words_of_probabilities_that_add_up_to_one(spark, model):

@@ -21,8 +21,10 @@ _OTHER, _SPACE, _LETTER, _STOP = range(4)
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[list(string.whitespace.encode())] = _SPACE
 _KINDS[list(string.ascii_letters.encode())] = _LETTER
-_KINDS[list(b".,")] = _STOP
-_PROBE = " It's a  test,\n\tÉté 12. Of\r\nword... ends.\x0b\x0c(x), y. "
+_KINDS[list(b".,!?:;#$%&*")] = _STOP
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = f"^[{_PLAIN_LETTERS}]+$"
+_PROBE = " It's a  test,\n\tÉté 12. Of\r\nword... ends.\x0b\x0c(x), y! a?b:c;d#e$f%g&h* "
 
 
 class TextEncoder:
@@ -40,6 +42,7 @@ class TextEncoder:
         self._end = np.array([end_id], ID)
         self._tokenizer = None
         self._by_word = False
+        self._spelling: dict[int, str] = {}
         self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +57,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = _plain_spelling(self._tokenizer)
         probe = pa.array([_PROBE])
         self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
@@ -77,13 +81,16 @@ class TextEncoder:
         places = np.full(len(words), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-
-        unknown = words.take(new)
-        starts = range(0, len(unknown), _WORDS_PER_CALL)
-        learned = [self._ask(unknown.slice(start, _WORDS_PER_CALL)) for start in starts]
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
+        for chosen, ask in ((new[is_plain], self._ask_model), (new[~is_plain], self._ask)):
+            places[chosen] = len(self._words) + np.arange(len(chosen))
+            unknown = words.take(chosen)
+            listed = unknown.cast(pa.string()).to_pylist()
+            starts = range(0, len(listed), _WORDS_PER_CALL)
+            learned = [ask(listed[start : start + _WORDS_PER_CALL]) for start in starts]
+            self._words = pa.concat_arrays([self._words, unknown])
+            self._ids = pa.concat_arrays([self._ids, *learned])
         ids = self._ids.take(places)
         if len(self._words) > _REMEMBERED_WORDS:
             # Frequent words turn up early, so the older half is the one worth keeping.
@@ -91,15 +98,38 @@ class TextEncoder:
             self._ids = self._ids.slice(0, _REMEMBERED_WORDS // 2)
         return ids
 
-    def _ask(self, words: pa.Array) -> pa.Array:
-        listed = words.cast(pa.string()).to_pylist()
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(listed))
+    def _ask(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return binary_array(np.array(encoding.ids, ID), bounds_of(counts))
 
+    def _ask_model(self, words: list[str]) -> pa.Array:
+        """The same for plain words, without the library's costly tracking of character offsets."""
+        tokenize = self._tokenizer.model.tokenize
+        ids, bounds = [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            bounds.append(len(ids))
+        return binary_array(np.array(ids, ID), np.array(bounds))
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin-1 letter reaches the model, if a word of them reaches it letter for letter."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(t.content.isalpha() for t in added):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _PLAIN_LETTERS}
+    word = _PLAIN_LETTERS + _PLAIN_LETTERS[::-1]
+    return spelling if pieces(word) == [word.translate(spelling)] else {}
+
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut at white space, and before a full stop or comma that follows a letter."""
+    """Cut at white space, and before common punctuation that follows a letter."""
     data, bounds = flat_bytes(texts)
     kinds = _KINDS[data]
     solid = kinds != _SPACE

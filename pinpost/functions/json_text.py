@@ -67,7 +67,11 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
 
     Spark's parser stops after the first value and would accept two entries that ran together.
     So the text is parsed as the first of two array elements, and the second must be intact.
+
+    Of a repeated key the last value counts. Only a session setting lets Spark's parser accept one,
+    so this turns that setting on in the rows' session, from which a stream inherits it.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
     whole = F.when(Json("_pair")[1].to("bigint") == _END_MARK, F.col("_pair"))
     parsed = with_costly_columns(rows.withColumn("_pair", pair), {DOCUMENT.column: whole})

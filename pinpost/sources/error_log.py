@@ -32,16 +32,16 @@ def validate_log_lines(lines: DataFrame) -> DataFrame:
     """Every ``line`` with its four values, ``logged_at``, and whether it ``is_entry``.
 
     An entry is one valid JSON object whose ``error`` is a string and whose other three keys are
-    numbers. It also works on a stream.
+    numbers. ``logged_at`` is null only beyond Spark's 292,000 years. It also works on a stream.
     """
     # Read as a decimal, the time is rounded from the digits in the log and not from a double.
-    microseconds = DOCUMENT["timestamp"].to("decimal(18, 6)") * SECOND_US
+    microseconds = DOCUMENT["timestamp"].to("decimal(24, 6)") * SECOND_US
     values = {
         "lat": DOCUMENT["lat"].number(),
         "lon": DOCUMENT["lon"].number(),
         "error": DOCUMENT["error"].string(),
         "timestamp": DOCUMENT["timestamp"].number(),
-        "logged_at": F.timestamp_micros(microseconds.cast("bigint")),
+        "logged_at": F.timestamp_micros(microseconds.try_cast("bigint")),
     }
     parsed = with_costly_columns(with_document(lines, F.col("line")), values)
     is_entry = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in ERROR_LOG))

@@ -1,59 +1,115 @@
-"""Parquet tables that are stored by period of time, so that a stream only touches what changes.
+"""Parquet tables stored by period of time or by map cell, so that a stream only touches what changes.
 
-Each write to a period is a folder of its own, ``period=<number>/load=<number>``, which appears by
-a rename. Periods are counted from 1970 in UTC.
+Each write to a part is a folder of its own, such as ``period=<number>/load=<number>``, which
+appears by a rename. Periods are counted from 1970 in UTC.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinpost.functions.times import DAY_US, period_no
-from pinpost.schemas import Schema
+from pinpost.schemas import POINT, Schema
 from pinpost.sources.location import Location
 from pinpost.sources.table import conformed, read_folders
 
+# The period of rows that have no time.
+_UNDATED = -(2**62)
 
-class _ByPeriod:
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, time: str, period_us: int = DAY_US
-    ):
+
+class Span(NamedTuple):
+    """The times from ``first`` to ``last``, both included, in microseconds."""
+
+    first: int
+    last: int
+
+    def widened(self, before: int, after: int) -> "Span":
+        return Span(self.first - before, self.last + after)
+
+
+def within(time: str, spans: Iterable[Span]) -> Column:
+    """Whether a time lies in any of the spans, in a form that Parquet can skip rows by."""
+    merged: list[Span] = []
+    for span in sorted(spans):
+        if merged and span.first <= merged[-1].last:
+            span = Span(merged[-1].first, max(merged.pop().last, span.last))
+        merged.append(span)
+    tests = (F.col(time).between(*(F.timestamp_micros(F.lit(us)) for us in span)) for span in merged)
+    return reduce(or_, tests, F.lit(False))
+
+
+class _InParts:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, name: str, number: Column):
         self.spark, self.schema = spark, schema
         self.location = Location(spark, path)
-        self.period = period_no(time, period_us)
+        self._name, self._number = name, number
 
-    def _folders(self, periods: Collection[int] | None) -> list[Location]:
-        stored = _periods_in(self.location)
-        wanted = stored if periods is None else stored.intersection(periods)
-        return [self.location / f"period={period}" for period in sorted(wanted)]
+    def _parts_in(self, folder: Location) -> set[int]:
+        return {int(name.partition("=")[2]) for name in folder.names()}
+
+    def _folders(self, parts: Collection[int] | None) -> list[Location]:
+        stored = self._parts_in(self.location)
+        wanted = stored if parts is None else stored.intersection(parts)
+        return [self.location / f"{self._name}={part}" for part in sorted(wanted)]
 
     def _draft(self, rows: DataFrame) -> Location:
         draft = self.location.new_draft()
-        dated = conformed(rows, self.schema).withColumn("period", self.period)
-        # Rebalancing gathers a small period in one file and splits a large one over many tasks.
-        dated.hint("rebalance", "period").write.partitionBy("period").parquet(str(draft))
+        parted = conformed(rows, self.schema).withColumn(self._name, self._number)
+        # Rebalancing gathers a small part in one file and splits a large one over many tasks.
+        parted.hint("rebalance", self._name).write.partitionBy(self._name).parquet(str(draft))
         return draft
 
-    def _publish(self, draft: Location, periods: Collection[int]) -> None:
-        for name in (f"period={period}" for period in periods):
+    def _publish(self, draft: Location, suffixes: Mapping[int, str]) -> None:
+        for part, suffix in suffixes.items():
+            name = f"{self._name}={part}"
             folder = self.location / name
-            last = max((int(load.removeprefix("load=")) for load in folder.names()), default=0)
-            (draft / name).make_folder().move_to(folder / f"load={last + 1:08d}")
+            last = max((int(load[5:].partition("_")[0]) for load in folder.names()), default=0)
+            (draft / name).make_folder().move_to(folder / f"load={last + 1:08d}{suffix}")
+
+
+class _ByPeriod(_InParts):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, time: str, period_us: int = DAY_US
+    ):
+        self.time, self.period_us = time, period_us
+        self.period = F.coalesce(period_no(time, period_us), F.lit(_UNDATED))
+        super().__init__(spark, path, schema, "period", self.period)
+
+    def periods_of(self, spans: Iterable[Span]) -> set[int]:
+        """The periods that the spans reach into."""
+        size = self.period_us
+        return {no for first, last in spans for no in range(first // size, last // size + 1)}
 
 
 class Journal(_ByPeriod):
-    """Only grows. A stop midway may leave some of an append's rows, which a replay repeats."""
+    """Only grows. A stop midway may leave some of an append's rows, which a replay repeats.
 
-    def append(self, rows: DataFrame) -> set[int]:
-        """Add rows, and return the periods that they fall in."""
-        draft = self._draft(rows)
-        periods = _periods_in(draft)
-        self._publish(draft, periods)
-        return periods
+    A load's name ends with its first and last time, so a reader opens only the loads that it needs.
+    """
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """The rows of the given periods (default: all)."""
-        return read_folders(self.spark, self._folders(periods), self.schema)
+    def append(self, rows: DataFrame) -> list[Span]:
+        """Add the rows that have a time, and return the span that they cover in each period."""
+        draft = self._draft(rows.where(F.isnotnull(self.time)))
+        time = F.unix_micros(self.time)
+        ends = read_folders(self.spark, [draft], self.schema).groupBy(self.period)
+        spans = {no: Span(*span) for no, *span in ends.agg(F.min(time), F.max(time)).collect()}
+        self._publish(draft, {no: f"_{first}_{last}" for no, (first, last) in spans.items()})
+        return list(spans.values())
+
+    def read(self, spans: Collection[Span]) -> DataFrame:
+        """The rows within the spans."""
+
+        def is_needed(load: str) -> bool:
+            first, last = map(int, load.split("_")[1:])
+            return any(first <= span.last and span.first <= last for span in spans)
+
+        folders = self._folders(self.periods_of(spans))
+        loads = (folder / load for folder in folders for load in folder.names() if is_needed(load))
+        return read_folders(self.spark, loads, self.schema).where(within(self.time, spans))
 
 
 class PeriodTable(_ByPeriod):
@@ -63,8 +119,13 @@ class PeriodTable(_ByPeriod):
         """Make the given periods hold just their share of ``rows``; other rows are ignored."""
         if periods:
             draft = self._draft(rows.where(self.period.isin(*periods)))
-            known = _periods_in(draft) | _periods_in(self.location)
-            self._publish(draft, known.intersection(periods))
+            known = self._parts_in(draft) | self._parts_in(self.location)
+            self._publish(draft, dict.fromkeys(known.intersection(periods), ""))
+
+    def replace_spans(self, spans: Collection[Span], rows: DataFrame) -> None:
+        """Make the spans hold just their share of ``rows``; the rest of their periods stays."""
+        periods, is_redone = self.periods_of(spans), within(self.time, spans)
+        self.replace(periods, self.read(periods).where(~is_redone).unionByName(rows.where(is_redone)))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of the given periods (default: all)."""
@@ -74,5 +135,18 @@ class PeriodTable(_ByPeriod):
         return read_folders(self.spark, latest, self.schema)
 
 
-def _periods_in(folder: Location) -> set[int]:
-    return {int(name.removeprefix("period=")) for name in folder.names()}
+class PointSet(_InParts):
+    """Points on the globe, stored by square cells of the map. A point may be added twice."""
+
+    def __init__(self, spark: SparkSession, path: str, cell_degrees: float = 1.0):
+        row, column = (F.floor((F.col(name) + 180) / cell_degrees) for name in POINT)
+        super().__init__(spark, path, POINT, "cell", row * (int(360 / cell_degrees) + 1) + column)
+
+    def add(self, points: DataFrame) -> None:
+        draft = self._draft(points)
+        self._publish(draft, dict.fromkeys(self._parts_in(draft), ""))
+
+    def near(self, points: DataFrame) -> DataFrame:
+        """The stored points in the cells of the given ones. No other cell's files are opened."""
+        cells = [cell for (cell,) in points.select(self._number).distinct().collect()]
+        return read_folders(self.spark, self._folders(cells), POINT)

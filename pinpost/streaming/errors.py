@@ -27,16 +27,17 @@ class ErrorCounts:
         self.counts = PeriodTable(spark, f"{folder}/counts", HOURLY_ERRORS, "hour_start")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream from ``stream_lines``. Entries whose time is no date can't be counted."""
-        entries = log_entries(lines.select("line")).where("logged_at IS NOT NULL")
-        counts = entries.groupBy(
-            F.expr("timestamp_seconds(floor(timestamp / 3600) * 3600) AS hour_start"),
-            error_kind().alias("error_kind"),
+        """Follow a stream from ``stream_lines``. Entries whose time is no date get a null hour."""
+        microseconds = F.expr("try_cast(try_multiply(floor(timestamp / 3600), 3600000000) AS bigint)")
+        hour_start = F.when(F.isnotnull("logged_at"), F.timestamp_micros(microseconds))
+        counts = log_entries(lines.select("line")).groupBy(
+            hour_start.alias("hour_start"), error_kind().alias("error_kind")
         ).agg(F.count("*").alias("entry_count"))
         return follow(counts, self.folder, self._update, every, "update")
 
     def _update(self, piece: Piece) -> None:
         changed = materialize(piece.rows, "changed-counts")
         days = {day for (day,) in changed.select(self.counts.period).distinct().collect()}
-        unchanged = self.counts.read(days).join(changed, _KEY, "left_anti")
+        stored = self.counts.read(days)
+        unchanged = stored.join(changed, [stored[k].eqNullSafe(changed[k]) for k in _KEY], "left_anti")
         self.counts.replace(days, unchanged.unionByName(changed))

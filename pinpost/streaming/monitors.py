@@ -3,20 +3,28 @@
 A reply counts once however late it or its copies come, and may overturn an earlier finding: it can
 unite two outages or clear an alert. Holding every reply in Spark's state for that would grow
 without end. Instead the few columns that a monitor needs are added to a journal that is stored by
-period, and the monitor works out again just the periods that a piece can affect. A piece that is
-replayed only adds copies, and so changes nothing.
+period, and the monitor works out again just the minutes or runs that a piece can affect. A piece
+that is replayed only adds copies, and so changes nothing.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.functions.outcomes import is_delivered, is_retryable
-from pinpost.functions.times import HOUR_US
-from pinpost.operators.service_health import OutageRule, health_windows, unrecovered_failures
+from pinpost.functions.times import HOUR_US, MINUTE_US
+from pinpost.operators.service_health import (
+    HEALTH_WINDOW_MINUTES,
+    RECOVERY_US,
+    OutageRule,
+    health_windows,
+    unrecovered_failures,
+)
 from pinpost.schemas import SINGLE_REPLIES, Schema
-from pinpost.sources.periods import Journal, PeriodTable
+from pinpost.sources.periods import Journal, PeriodTable, Span
+from pinpost.sources.scratch import materialize
 from pinpost.sources.table import Table
 from pinpost.streaming.pieces import Piece, follow
 
@@ -63,23 +71,23 @@ class Monitor(ABC):
         return follow(needed, self.folder, self._take_in, every)
 
     def _take_in(self, piece: Piece) -> None:
-        if periods := self._journal.append(piece.rows):
-            self._refresh(periods)
+        if spans := self._journal.append(piece.rows):
+            self._refresh(piece, spans)
 
     def _relevant(self, replies: DataFrame) -> DataFrame:
         return replies
 
     @abstractmethod
-    def _refresh(self, periods: set[int]) -> None:
-        """Bring the findings up to date after the journal has grown in the given periods."""
+    def _refresh(self, piece: Piece, spans: list[Span]) -> None:
+        """Bring the findings up to date after a piece has added replies in the given spans."""
 
     def _by_period(self, name: str, schema: Schema, time: str) -> PeriodTable:
         return PeriodTable(self.spark, f"{self.folder}/{name}", schema, time, self.period_us)
 
-    def _looking_ahead(self, periods: set[int]) -> tuple[set[int], DataFrame]:
-        """The periods to redo if a finding depends on the minutes after it, and their replies."""
-        affected = periods | {period - 1 for period in periods}
-        return affected, self._journal.read(affected | {period + 1 for period in periods})
+    def _looking_ahead(self, spans: list[Span], reach_us: int) -> tuple[list[Span], DataFrame]:
+        """The spans to redo if a finding depends on the time after it, and their replies."""
+        replies = self._journal.read([span.widened(reach_us, reach_us) for span in spans])
+        return [span.widened(reach_us, 0) for span in spans], replies
 
 
 class HealthMonitor(Monitor):
@@ -89,9 +97,9 @@ class HealthMonitor(Monitor):
         super().__init__(spark, folder, period_hours)
         self.findings = self._by_period("windows", HEALTH_WINDOWS, "window_start")
 
-    def _refresh(self, periods: set[int]) -> None:
-        affected, replies = self._looking_ahead(periods)
-        self.findings.replace(affected, health_windows(replies))
+    def _refresh(self, piece: Piece, spans: list[Span]) -> None:
+        affected, replies = self._looking_ahead(spans, HEALTH_WINDOW_MINUTES * MINUTE_US)
+        self.findings.replace_spans(affected, health_windows(replies))
 
 
 class RecoveryMonitor(Monitor):
@@ -104,9 +112,9 @@ class RecoveryMonitor(Monitor):
     def _relevant(self, replies: DataFrame) -> DataFrame:
         return replies.where(is_retryable() | is_delivered())
 
-    def _refresh(self, periods: set[int]) -> None:
-        affected, replies = self._looking_ahead(periods)
-        self.findings.replace(affected, unrecovered_failures(replies))
+    def _refresh(self, piece: Piece, spans: list[Span]) -> None:
+        affected, replies = self._looking_ahead(spans, RECOVERY_US)
+        self.findings.replace_spans(affected, unrecovered_failures(replies))
 
 
 class OutageMonitor(Monitor):
@@ -121,6 +129,16 @@ class OutageMonitor(Monitor):
     def _relevant(self, replies: DataFrame) -> DataFrame:
         return replies.where(is_retryable())
 
-    def _refresh(self, periods: set[int]) -> None:
-        self._spells.replace(periods, self._rule.spells(self._journal.read(periods)))
-        self.findings.rewrite(lambda _: self._rule.outages(self._spells.read()))
+    def _refresh(self, piece: Piece, spans: list[Span]) -> None:
+        runs = materialize(piece.rows.select(F.col("run_id").alias("touched")).distinct(), "runs")
+
+        def of_runs(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.join(runs, F.col("run_id").eqNullSafe(F.col("touched")), how)
+
+        # A spell may reach any distance, so the touched runs are redone for whole periods.
+        periods, size = self._journal.periods_of(spans), self.period_us
+        replies = self._journal.read([Span(no * size, (no + 1) * size - 1) for no in periods])
+        others = of_runs(self._spells.read(periods), "left_anti")
+        self._spells.replace(periods, others.unionByName(self._rule.spells(of_runs(replies))))
+        outages = self._rule.outages(of_runs(self._spells.read()))
+        self.findings.rewrite(lambda found: of_runs(found, "left_anti").unionByName(outages))

@@ -1,5 +1,7 @@
 """Reports on the results table. Repeated rows all count, and empty text is not null."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from pinpost.sources.scratch import materialize
 
 TOP_COUNT = 10
 
+_INSPECTIONS = ("DESC", "DESCRIBE", "EXPLAIN", "SHOW")
+# Enough of SQL's words to find where a statement starts and ends, among comments and quoted text.
+_SQL_TOKEN = re.compile(
+    r"""(?P<blank>\s+|--[^\n]*|/\*.*?\*/)|(['"])(?:\\.|(?!\2).)*\2|`[^`]*`|\w+|.""", re.DOTALL
+)
+
 
 def _row_count() -> Column:
     return F.count("*").alias("row_count")
@@ -149,12 +157,24 @@ def coverage_grid(results: DataFrame, cell_microdegrees: int = 100_000) -> DataF
     return counts.withColumn("percent_without", percent("without_postcode", "row_count"))
 
 
-def run_sql(results: DataFrame, query: str, table_name: str = "postcodes") -> DataFrame:
-    """Answer a SQL query that reads the results under the given table name.
+def run_sql(results: DataFrame, text: str, table_name: str = "postcodes") -> DataFrame:
+    """Answer one read-only statement, which may read the results under the given table name.
 
-    The text becomes a subquery, so anything that would change data or settings fails to parse,
-    and the name leaves no trace in the session.
+    DESCRIBE, EXPLAIN and SHOW only ever read. Any other text is put in brackets, where nothing but
+    a query parses. The name leaves no trace in the session, and must not be taken there.
     """
-    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    statement = f"WITH `{table_name}` AS (SELECT * FROM {{results}}) (\n{body}\n)"
-    return results.sparkSession.sql(statement, results=results)
+    tokens = [token for token in _SQL_TOKEN.finditer(text) if not token["blank"]]
+    while tokens and tokens[-1][0] == ";":
+        tokens.pop()
+    if not tokens:
+        raise ValueError("There is no statement in the SQL text")
+    statement = text[tokens[0].start() : tokens[-1].end()]
+    if tokens[0][0].upper() not in _INSPECTIONS:
+        statement = f"({statement}\n)"
+
+    spark = results.sparkSession
+    results.createTempView(table_name)
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.dropTempView(table_name)

@@ -11,7 +11,7 @@ from pinpost.sources.table import Table
 
 
 class ResultsStore(Protocol):
-    """Where jobs put their results: a ``ResultsTable`` or a ``DatabaseTable``."""
+    """Where jobs put their results: a ``ResultsTable`` or a ``DatabaseResults``."""
 
     def add(self, rows: DataFrame, load: str | None = None) -> object:
         """Append rows, numbered from 0 in ``serial``, unless the load was already written."""
@@ -22,6 +22,9 @@ class ResultsStore(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def last_id(self) -> int:
+        """The largest ``id``, or 0 without rows."""
+
 
 class ResultsTable(Table):
     """Enriched points, each with a serial ``id`` and the time of its load."""
@@ -29,8 +32,12 @@ class ResultsTable(Table):
     def __init__(self, spark: SparkSession, path: str | Location, base: str | None = None):
         super().__init__(spark, path, STORED, base)
 
+    def last_id(self) -> int:
+        """The largest ``id``, or 0 without rows. It reads only the latest load."""
+        return self.last_serial("id")
+
     def add(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Append rows under the ids that follow the stored ones; return them as read back."""
-        first_id = self.last_serial("id") + 1
+        first_id = self.last_id() + 1
         stamps = {"id": F.col("serial") + first_id, "created_at": F.current_timestamp()}
         return self.append(rows.withColumns(stamps), load)

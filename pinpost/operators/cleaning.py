@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import NumericType, TimestampType
 
 from pinpost.functions.geo import UNITED_KINGDOM, Box
 from pinpost.functions.times import utc_date
@@ -88,6 +88,11 @@ def columns_of_type(rows: DataFrame, data_type: str = "double") -> list[str]:
     return [name for name, own_type in rows.dtypes if own_type == data_type]
 
 
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold numbers of any type."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+
+
 def stack_by_name(*tables: DataFrame) -> DataFrame:
     """All rows of all the tables, aligned by name; a column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

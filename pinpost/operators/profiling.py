@@ -24,7 +24,7 @@ _NEGLIGIBLE_DENSITY = 1e-28
 
 
 class FloatProfile:
-    """The float columns of a table (default: all 64-bit ones) and the views of their distribution.
+    """Numeric columns of a table (default: its 64-bit floats) and the views of their distribution.
 
     The views share one scan for the columns' counts, moments and ranges. What they broadcast has
     one row per column, or per column and bin.
@@ -139,12 +139,15 @@ class FloatProfile:
         first_no = F.greatest(F.floor((value - F.col("reach") - low) / width * last), F.lit(0))
         last_no = F.least(F.ceil((value + F.col("reach") - low) / width * last), F.lit(last))
         in_reach = F.sequence(first_no.cast("int"), last_no.cast("int"))
+        kernel = F.exp(-(((value - x) / bandwidth) ** 2) / 2)
         sums = (
             self._values()
+            .groupBy("place", "value")
+            .count()
             .join(F.broadcast(curves), "place")
             .withColumn("point_no", F.explode(in_reach))
             .groupBy("place", "point_no")
-            .agg(F.sum(F.exp(-(((value - x) / bandwidth) ** 2) / 2)).alias("kernel_sum"))
+            .agg(F.sum(F.col("count") * kernel).alias("kernel_sum"))
         )
 
         every_point = curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(last))))

@@ -1,5 +1,6 @@
 """The profiling job: what a raw table looks like before any cleaning."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,13 @@ from pinpost.plans.together import run_together
 from pinpost.sources.csv_files import write_csv, write_report
 
 
-def profile_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Save five CSV reports on a table and return one of them, its float columns' ``profile``.
+def profile_table(rows: DataFrame, folder: str, numeric: Sequence[str] | None = None) -> DataFrame:
+    """Save five CSV reports and return one: the ``profile`` of the float or ``numeric`` columns.
 
     The others are ``columns`` (shape, names and types), ``histogram``, ``density`` and
     ``correlation``. The size of each depends only on the number of columns.
     """
-    profile = FloatProfile(rows)
+    profile = FloatProfile(rows, numeric)
     names, types = map(list, zip(*rows.dtypes))
     listed = F.arrays_zip(F.lit(names).alias("column_name"), F.lit(types).alias("data_type"))
     columns = table_shape(rows).select("*", F.inline(listed))

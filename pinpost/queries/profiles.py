@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinpost.operators import correlation, estimates, profiling, quality
-from pinpost.operators.cleaning import columns_of_type
+from pinpost.operators.cleaning import columns_of_type, numeric_columns
 from pinpost.operators.profiling import FloatProfile
 from pinpost.queries.tables import table_as_found
 
@@ -46,8 +46,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation, quartiles, range and skewness of each float column of the results table."""
-    return FloatProfile(_stored(spark, data_dir)).summary()
+    """Mean, deviation, quartiles, range and skewness of each numeric column of the results."""
+    rows = _stored(spark, data_dir)
+    return FloatProfile(rows, numeric_columns(rows)).summary()
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pinpost import schemas
+from pinpost.functions.csv_text import COMMAS, ENCODINGS, Dialect
 from pinpost.functions.geo import UNITED_KINGDOM, Box
 from pinpost.functions.outcomes import QUOTA
 from pinpost.operators.chunking import CHUNK_COUNT
+from pinpost.operators.cleaning import numeric_columns
 from pinpost.operators.nearest import RADIUS_M
 from pinpost.operators.reports import run_sql
 from pinpost.plans import exploration, lookups, maintenance, reporting
-from pinpost.plans.enrichment import MIN_CHUNK_SIZE, Chunking, JobFolder, enrich_files
+from pinpost.plans.enrichment import WAVES, Chunking, JobFolder, enrich_files
 from pinpost.queries.catalog import all_queries
 from pinpost.sources.csv_files import read_csv, write_csv
-from pinpost.sources.database import DatabaseTable
+from pinpost.sources.database import DatabaseResults
 from pinpost.sources.lines import CSV_FILES
 from pinpost.sources.location import Location
 from pinpost.sources.results import ResultsStore, ResultsTable
@@ -49,8 +51,9 @@ STREAMS = {
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Enrich CSV files of coordinates and write the reports. After a stop, run it again."""
+    lookup, job = _lookup(spark, args), _job(spark, args)
     reports = reporting.enrich_and_report(
-        args.input, _lookup(spark, args), _job(spark, args), Box(*args.box), _chunking(args)
+        args.input, lookup, job, Box(*args.box), _chunking(args), _dialect(args)
     )
     reports.top_postcodes.show(truncate=False)
 
@@ -58,14 +61,14 @@ def run(spark: SparkSession, args: Arguments) -> None:
 def enrich(spark: SparkSession, args: Arguments) -> None:
     """Like run, but without the reports."""
     lookup, job = _lookup(spark, args), _job(spark, args)
-    enrich_files(args.input, lookup, job, Box(*args.box), _chunking(args))
+    enrich_files(args.input, lookup, job, Box(*args.box), _chunking(args), _dialect(args))
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Enrich the CSV files that have arrived in a folder since the last time."""
     enrichment = StreamingEnrichment(_lookup(spark, args), _job(spark, args), Box(*args.box))
     lines = stream_lines(spark, args.input, CSV_FILES)
-    enrichment.start_from_files(lines, args.every).awaitTermination()
+    enrichment.start_from_files(lines, args.every, _dialect(args)).awaitTermination()
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
@@ -76,7 +79,7 @@ def follow(spark: SparkSession, args: Arguments) -> None:
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write the consolidated rows, the quality report and the ten most common postcodes."""
-    results = _stored_results(spark, args)
+    results = reporting.reportable(_existing_store(spark, args))
     if args.chunks:
         reports = reporting.report_on_chunks(spark, args.chunks, results, args.output)
     else:
@@ -85,20 +88,21 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 
 def profile(spark: SparkSession, args: Arguments) -> None:
-    """Profile the float columns of a raw table before any cleaning."""
-    exploration.profile_table(_read(spark, args.input), args.output).show(truncate=False)
+    """Profile the numeric columns of a raw table before any cleaning."""
+    rows = _read(spark, args.input, dialect=_dialect(args))
+    exploration.profile_table(rows, args.output, numeric_columns(rows)).show(truncate=False)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Append new results to the results table, and set aside those that break its constraints."""
     quarantine = Table(spark, args.rejected, maintenance.REJECTED)
-    rows = _read(spark, args.input, schemas.NEW_RESULTS)
+    rows = _read(spark, args.input, schemas.NEW_RESULTS, _dialect(args))
     maintenance.load_results(rows, ResultsTable(spark, args.results_table), quarantine, args.name)
 
 
 def upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge new results into the results table, leaving the best row of each point."""
-    rows = _read(spark, args.input, schemas.NEW_RESULTS)
+    rows = _read(spark, args.input, schemas.NEW_RESULTS, _dialect(args))
     maintenance.upsert_results(rows, ResultsTable(spark, args.results_table))
 
 
@@ -111,7 +115,11 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a read-only SQL query, in which the results table is called postcodes."""
-    _deliver(run_sql(_stored_results(spark, args), args.text), args.output)
+    if args.in_database and not args.database_url:
+        raise ValueError("--in-database needs --database-url")
+    store = _existing_store(spark, args)
+    answer = store.query(args.text) if args.in_database else run_sql(store.read(), args.text)
+    _deliver(answer, args.output)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -142,10 +150,12 @@ def _session() -> SparkSession:
     return builder.getOrCreate()
 
 
-def _read(spark: SparkSession, path: str, schema: schemas.Schema | None = None) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, schema: schemas.Schema | None = None, dialect: Dialect = COMMAS
+) -> DataFrame:
     """A table from Parquet if the path ends in ``.parquet``, and from headed CSV otherwise."""
     if not path.rstrip("/").endswith(".parquet"):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, sep=dialect.separator, encoding=dialect.encoding)
     rows = spark.read.parquet(str(Location(spark, path).must_exist()))
     return rows.select(*schema) if schema else rows
 
@@ -173,14 +183,14 @@ def _store(spark: SparkSession, args: Arguments) -> ResultsStore | None:
     if args.database_url:
         login = {"user": args.database_user, "password": os.environ.get(PASSWORD_VARIABLE)}
         options = {name: value for name, value in login.items() if value}
-        return DatabaseTable(spark, args.database_url, args.database_table, options=options)
+        return DatabaseResults(spark, args.database_url, args.database_table, options=options)
     return ResultsTable(spark, args.results_table) if args.results_table else None
 
 
-def _stored_results(spark: SparkSession, args: Arguments) -> DataFrame:
+def _existing_store(spark: SparkSession, args: Arguments) -> ResultsStore:
     if args.results_table:
         Location(spark, args.results_table).must_exist()
-    return _store(spark, args).read()
+    return _store(spark, args)
 
 
 def _job(spark: SparkSession, args: Arguments) -> JobFolder:
@@ -188,7 +198,17 @@ def _job(spark: SparkSession, args: Arguments) -> JobFolder:
 
 
 def _chunking(args: Arguments) -> Chunking:
-    return Chunking(count=args.chunks, min_size=args.min_chunk_size)
+    return Chunking(args.chunks, args.min_chunk_size, args.waves)
+
+
+def _dialect(args: Arguments) -> Dialect:
+    return Dialect(args.separator, args.encoding)
+
+
+def _add_input(parser: argparse.ArgumentParser, what: str) -> None:
+    parser.add_argument("--input", required=True, help=what)
+    parser.add_argument("--separator", default=COMMAS.separator, help="between the input's fields")
+    parser.add_argument("--encoding", default=COMMAS.encoding, choices=ENCODINGS)
 
 
 def _add_area(parser: argparse.ArgumentParser) -> None:
@@ -213,7 +233,7 @@ def _add_store(parser: argparse.ArgumentParser, required: bool) -> None:
 
 
 def _add_enrichment(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, help="a CSV file, or a folder of them")
+    _add_input(parser, "a CSV file, or a folder of them")
     parser.add_argument("--output", required=True, help="the job's folder")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--gazetteer", help="a postcode directory, as CSV or *.parquet")
@@ -243,7 +263,8 @@ def _parser() -> argparse.ArgumentParser:
     for own in (add(run), add(enrich)):
         _add_enrichment(own)
         own.add_argument("--chunks", type=int, default=CHUNK_COUNT, help="how many to aim for")
-        own.add_argument("--min-chunk-size", type=int, default=MIN_CHUNK_SIZE)
+        own.add_argument("--min-chunk-size", type=int, default=1)
+        own.add_argument("--waves", type=int, default=WAVES, help="how often to commit")
 
     watching, following = add(watch), add(follow)
     _add_enrichment(watching)
@@ -259,14 +280,14 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--output", required=True)
 
     own = add(profile)
-    own.add_argument("--input", required=True, help="headed CSV or *.parquet")
+    _add_input(own, "headed CSV or *.parquet")
     own.add_argument("--output", required=True)
 
     loading = add(load)
     loading.add_argument("--rejected", required=True, help="the table for rejected rows")
     loading.add_argument("--name", help="a load that has a name happens only once")
     for own in (loading, add(upsert)):
-        own.add_argument("--input", required=True, help="headed CSV or *.parquet")
+        _add_input(own, "headed CSV or *.parquet")
         own.add_argument("--results-table", required=True)
 
     own = add(backfill)
@@ -276,6 +297,7 @@ def _parser() -> argparse.ArgumentParser:
 
     asking = add(sql)
     asking.add_argument("text")
+    asking.add_argument("--in-database", action="store_true", help="let the database run the query")
     _add_store(asking, required=True)
 
     listing = add(query, epilog=_query_list(), formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -70,17 +70,6 @@ def bulk_requests(points: DataFrame, chunk_size: int, batch_size: int = BATCH_SI
     return requests.withColumn("payload", F.to_json(F.struct("geolocations")))
 
 
-def requested_points(requests: DataFrame) -> DataFrame:
-    """The points of ``bulk_requests`` as rows again, each with its number and its chunk."""
-    listed = requests.select("chunk_id", "first_point_no", F.posexplode("geolocations"))
-    return listed.selectExpr(
-        "first_point_no + pos AS point_no",
-        "chunk_id",
-        "col.latitude AS lat",
-        "col.longitude AS lon",
-    )
-
-
 def owed_chunks(chunks: DataFrame, commits: DataFrame, sinks: Sequence[str]) -> DataFrame:
     """The ``chunk_id`` and ``sink`` pairs that no commit covers, gaps among them included."""
     pairs = chunks.select("chunk_id", F.explode(F.lit(list(sinks))).alias("sink"))

@@ -10,12 +10,14 @@ A job's folder holds everything that a restart needs::
     commits/    which sink has which chunk
     results/    the results table, unless another is given
 
-Chunks are worked off in waves, each one Spark job wide. Every write is atomic and knows its wave,
-so a stop at any moment, even between a write and its commit, leaves no row stored twice.
+Points are cut into chunks in the order of the input, and the chunks are worked off in a fixed number
+of waves. Every write is atomic and knows its wave, so a stop at any moment, even between a write
+and its commit, leaves no row stored twice.
 """
 
 import json
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -24,12 +26,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinpost.functions.csv_text import COMMAS, Dialect
 from pinpost.functions.geo import UNITED_KINGDOM, Box
 from pinpost.operators.chunking import CHUNK_COUNT, assign_chunks, owed_chunks
-from pinpost.operators.cleaning import distinct_points
+from pinpost.operators.cleaning import within_box
 from pinpost.operators.replies import error_entries
 from pinpost.plans.ingestion import ingest_coordinates
-from pinpost.plans.lookups import LOOKED_UP, Lookup
+from pinpost.plans.lookups import LOOKED_UP, Lookup, Wave
 from pinpost.plans.together import run_together
 from pinpost.schemas import CHUNK_COMMITS, POINT, Schema
 from pinpost.sources.chunk_files import write_chunks
@@ -37,7 +40,7 @@ from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.lines import listing_digest
 from pinpost.sources.location import Location, unique_name
 from pinpost.sources.results import ResultsStore, ResultsTable
-from pinpost.sources.scratch import scratch_scope
+from pinpost.sources.scratch import materialize, scratch_scope
 from pinpost.sources.table import Table, read_folders
 
 log = logging.getLogger(__name__)
@@ -46,8 +49,8 @@ CSV_SINK = "csv"
 TABLE_SINK = "db"
 SINKS = (CSV_SINK, TABLE_SINK)
 
-# A chunk smaller than this isn't worth a file of its own.
-MIN_CHUNK_SIZE = 1_000
+# How often a job commits, whatever its size. A stop loses at most one wave.
+WAVES = 4
 
 _PLAN_FILE = "_plan.json"
 _PLANNED: Schema = {"point_no": "bigint", "chunk_id": "bigint", **POINT}
@@ -74,14 +77,15 @@ class JobFolder:
         waves = (self._lookups / name for name in self._lookups.names())
         return read_folders(self.spark, waves, LOOKED_UP)
 
-    def save_answers(
-        self, wave: int, points: DataFrame, chunk_size: int, lookup: Lookup
-    ) -> DataFrame:
+    def save_answers(self, wave: int, look_up: Callable[[], DataFrame]) -> DataFrame:
         """A wave's answers: as saved by an earlier run, or else looked up and saved now."""
+
+        def write(draft: str) -> None:
+            answers = look_up()
+            answers.select(*(name for name in LOOKED_UP if name in answers.columns)).write.parquet(draft)
+
         folder = self._lookups / f"wave-{wave}"
-        folder.publish_once(
-            lambda draft: lookup.answer(points, chunk_size).select(*LOOKED_UP).write.parquet(draft)
-        )
+        folder.publish_once(write)
         return read_folders(self.spark, [folder], LOOKED_UP)
 
     def log_errors(self, wave: int, answers: DataFrame) -> None:
@@ -91,11 +95,15 @@ class JobFolder:
 
 @dataclass(frozen=True)
 class Chunking:
-    """How a job cuts its points: into about ``count`` chunks, by unique ``order`` columns."""
+    """How a job cuts its points: into about ``count`` chunks, which it commits in ``waves``."""
 
-    order: Sequence[str] = ("lat", "lon")
     count: int = CHUNK_COUNT
-    min_size: int = MIN_CHUNK_SIZE
+    min_size: int = 1
+    waves: int = WAVES
+
+    def __post_init__(self) -> None:
+        if min(self.count, self.min_size, self.waves) < 1:
+            raise ValueError(f"The chunks, their least size and the waves must be positive: {self}")
 
 
 @dataclass(frozen=True)
@@ -119,6 +127,7 @@ def enrich_files(
     job: JobFolder,
     box: Box = UNITED_KINGDOM,
     chunking: Chunking | None = None,
+    dialect: Dialect = COMMAS,
 ) -> ChunksBySink:
     """``enrich_points`` for CSV files of coordinates. Bad lines go to ``input/quarantine``.
 
@@ -126,11 +135,13 @@ def enrich_files(
     """
 
     def points() -> DataFrame:
-        ingested = ingest_coordinates(job.spark, source, f"{job.location}/input")
-        return distinct_points(ingested.accepted.read(), box)
+        ingested = ingest_coordinates(job.spark, source, f"{job.location}/input", dialect)
+        first_seen = F.min(F.struct("file_name", "line_no")).alias("first_seen")
+        found = within_box(ingested.accepted.read(), box).groupBy(*POINT).agg(first_seen)
+        return found.select("first_seen", *POINT)
 
-    origin = f"{listing_digest(job.spark, source)} in {box}"
-    return _work_off(_planned(points, origin, lookup, job, chunking or Chunking()), lookup, job)
+    origin = f"{listing_digest(job.spark, source)} in {box} as {dialect}"
+    return _work_off(_planned(points, origin, job, chunking or Chunking()), lookup, job)
 
 
 def enrich_points(
@@ -138,10 +149,10 @@ def enrich_points(
 ) -> ChunksBySink:
     """Enrich distinct points, skipping what earlier runs finished; return each sink's new chunks.
 
-    A restart with other points than the first run's is refused, since the finished chunks would
-    no longer fit.
+    Chunks follow the order of the points' columns, such as ``row_id``, ``lat``, ``lon``. A restart
+    with other points than the first run's is refused, since the finished chunks would not fit.
     """
-    plan = _planned(lambda: points, None, lookup, job, chunking or Chunking())
+    plan = _planned(lambda: points, None, job, chunking or Chunking())
     return _work_off(plan, lookup, job)
 
 
@@ -152,19 +163,16 @@ def per_sink(rows: DataFrame, chunks: ChunksBySink) -> DataFrame:
 
 
 def _planned(
-    points: Callable[[], DataFrame],
-    origin: str | None,
-    lookup: Lookup,
-    job: JobFolder,
-    chunking: Chunking,
+    points: Callable[[], DataFrame], origin: str | None, job: JobFolder, chunking: Chunking
 ) -> _Plan:
     """The first run makes the plan. A later one checks it, unless the ``origin`` is the same."""
 
     @scratch_scope()
     def write_plan(draft: str) -> None:
-        chunked = assign_chunks(points(), chunking.order, chunking.count, chunking.min_size)
+        rows = points()
+        chunked = assign_chunks(rows, rows.columns, chunking.count, chunking.min_size)
         chunked.points.select(*_PLANNED).write.parquet(draft)
-        per_wave = max(1, lookup.points_per_wave // chunked.chunk_size)
+        per_wave = max(1, math.ceil(math.ceil(chunked.point_count / chunked.chunk_size) / chunking.waves))
         plan = _Plan(unique_name(), origin, chunked.point_count, chunked.chunk_size, per_wave)
         (Location(job.spark, draft) / _PLAN_FILE).write_text(json.dumps(asdict(plan)))
 
@@ -185,10 +193,16 @@ def _fingerprint(points: DataFrame) -> tuple:
     return tuple(points.agg(F.count("*"), F.bit_xor(F.xxhash64("lat", "lon"))).first())
 
 
+@scratch_scope()
 def _work_off(plan: _Plan, lookup: Lookup, job: JobFolder) -> ChunksBySink:
     waves = _owed_by_wave(job, plan)
     log.info("%d points in all; waves to go: %d", plan.point_count, len(waves))
     points = _planned_points(job)
+    if waves and lookup.prepare:
+        chunk_ids = sorted({no for owed in waves.values() for own in owed.values() for no in own})
+        points = lookup.prepare(points.where(_in_chunks(chunk_ids)))
+        # Each task writes its rows in order of their chunks, so a wave skips the others' pages.
+        points = materialize(points.sortWithinPartitions("chunk_id"), "prepared")
     written: dict[str, list[int]] = {sink: [] for sink in SINKS}
     for wave, owed in waves.items():
         _run_wave(points, lookup, job, plan, wave, owed)
@@ -221,7 +235,8 @@ def _run_wave(
 ) -> None:
     for_files, for_table = owed[CSV_SINK], owed[TABLE_SINK]
     wanted = points.where(_in_chunks(sorted({*for_files, *for_table})))
-    answers = job.save_answers(wave, wanted, plan.chunk_size, lookup)
+    name = f"{plan.job_id}-{wave}"
+    answers = job.save_answers(wave, partial(lookup.answer, wanted, Wave(name, plan.chunk_size)))
 
     writes = []
     # Errors are logged before any commit, so a chunk that either sink has is in the log already.
@@ -232,7 +247,7 @@ def _run_wave(
     if for_table:
         serial = F.col("point_no") - for_table[0] * plan.chunk_size
         rows = answers.where(_in_chunks(for_table)).withColumn("serial", serial)
-        writes.append(partial(job.results.add, rows, f"{plan.job_id}-{wave}"))
+        writes.append(partial(job.results.add, rows, name))
     run_together(job.spark, *writes)
 
     finished = per_sink(plan.chunks(job.spark), owed)

@@ -1,14 +1,16 @@
 """The ways in which a job can find postcodes. They all give one result row per point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.functions.geo import UNITED_KINGDOM, Box
 from pinpost.functions.outcomes import ATTEMPTS, MATCH, MISS
-from pinpost.operators.chunking import BATCH_SIZE, bulk_requests, requested_points
+from pinpost.operators.chunking import BATCH_SIZE, assign_batches, bulk_requests
 from pinpost.operators.nearest import RADIUS_M, PostcodeIndex
 from pinpost.operators.replies import (
     settle_bulk_replies,
@@ -21,26 +23,34 @@ from pinpost.sources.service import PostcodeService
 LOOKED_UP: Schema = {
     "point_no": "bigint",
     "chunk_id": "bigint",
+    "batch_no": "bigint",
     **ENRICHED,
     "error": "string",
     "fetched_at": "timestamp",
     "attempts": "int",
 }
 
-# How much work a stop may lose: one large join, or about ten minutes of requests.
-_POINTS_PER_JOIN = 20_000_000_000
-_SECONDS_OF_REQUESTS = 600
+# The most that a stop may lose of a live lookup.
+PORTION_SECONDS = 600
+
+
+class Wave(NamedTuple):
+    """Points that are saved together, under a ``name`` that is the same after a restart."""
+
+    name: str
+    chunk_size: int
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """``answer(points, chunk_size)`` turns numbered, distinct points into rows of ``LOOKED_UP``.
+    """``answer(points, wave)`` turns numbered, distinct points into rows of ``LOOKED_UP``.
 
-    A job saves its progress after about ``points_per_wave`` of them.
+    ``prepare`` is for work that costs as much for a few points as for all. A job applies it once to
+    all the points that it owes, stores the result, and gives ``answer`` each wave's rows of that.
     """
 
-    answer: Callable[[DataFrame, int], DataFrame]
-    points_per_wave: int = _POINTS_PER_JOIN
+    answer: Callable[[DataFrame, Wave], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
 def gazetteer_lookup(
@@ -49,7 +59,7 @@ def gazetteer_lookup(
     """The nearest postcode of a local directory. It can miss, but never fails."""
     index = PostcodeIndex(gazetteer.select(*GAZETTEER), radius_m, box=box)
 
-    def answer(points: DataFrame, chunk_size: int) -> DataFrame:
+    def answer(points: DataFrame, wave: Wave) -> DataFrame:
         is_miss = F.col("postcode").isNull()
         return index.with_nearest(points).withColumns(
             {
@@ -64,47 +74,61 @@ def gazetteer_lookup(
     return Lookup(answer)
 
 
-def service_lookup(service: PostcodeService) -> Lookup:
-    """One request to the live service per point."""
+def service_lookup(service: PostcodeService, portion_seconds: float = PORTION_SECONDS) -> Lookup:
+    """One request to the live service per point. Replies are saved portion by portion."""
 
-    def answer(points: DataFrame, chunk_size: int) -> DataFrame:
-        replies = service.ask(points)
+    def answer(points: DataFrame, wave: Wave) -> DataFrame:
+        portions = _portions(points, wave, 1, service.policy.requests_per_second * portion_seconds)
+        replies = reduce(DataFrame.union, [service.ask(own, load) for own, load in portions])
         return with_settled_results(points, settle_single_replies(replies, service.policy.attempts))
 
-    return Lookup(answer, _requests_per_wave(service))
+    return Lookup(answer)
 
 
-def bulk_service_lookup(service: PostcodeService, batch_size: int = BATCH_SIZE) -> Lookup:
-    """One request to the live service per batch of a chunk's points."""
+def bulk_service_lookup(
+    service: PostcodeService, batch_size: int = BATCH_SIZE, portion_seconds: float = PORTION_SECONDS
+) -> Lookup:
+    """One request to the live service per batch of a chunk's points, saved portion by portion."""
 
-    def answer(points: DataFrame, chunk_size: int) -> DataFrame:
-        replies = service.ask_in_bulk(bulk_requests(points, chunk_size, batch_size))
-        return with_settled_results(points, settle_bulk_replies(replies, service.policy.attempts))
+    def answer(points: DataFrame, wave: Wave) -> DataFrame:
+        requests = service.policy.requests_per_second * portion_seconds
+        recorded = [
+            service.ask_in_bulk(bulk_requests(own, wave.chunk_size, batch_size), load)
+            for own, load in _portions(points, wave, batch_size, requests)
+        ]
+        settled = settle_bulk_replies(reduce(DataFrame.union, recorded), service.policy.attempts)
+        return with_settled_results(assign_batches(points, wave.chunk_size, batch_size), settled)
 
-    return Lookup(answer, _requests_per_wave(service) * batch_size)
+    return Lookup(answer)
 
 
 def recorded_lookup(replies: DataFrame, attempts: int = ATTEMPTS) -> Lookup:
     """What the service said before: each point gets its recorded one-point replies, in order."""
     settled = settle_single_replies(replies, attempts)
-    return Lookup(lambda points, chunk_size: with_settled_results(points, settled))
+    return Lookup(lambda rows, wave: rows, lambda points: with_settled_results(points, settled))
 
 
 def recorded_bulk_lookup(
     replies: DataFrame, attempts: int = ATTEMPTS, batch_size: int = BATCH_SIZE
 ) -> Lookup:
-    """A rehearsal of a bulk run: the same requests are built, and answered from a recording.
+    """A rehearsal of a bulk run: each point gets its request's ``batch_no`` and a recorded answer.
 
     The recorded requests were cut differently, so each point gets the replies that list it.
     """
     settled = settle_bulk_replies(replies, attempts)
-
-    def answer(points: DataFrame, chunk_size: int) -> DataFrame:
-        requests = bulk_requests(points, chunk_size, batch_size)
-        return with_settled_results(requested_points(requests), settled)
-
-    return Lookup(answer)
-
-
-def _requests_per_wave(service: PostcodeService) -> int:
-    return max(1, int(service.policy.requests_per_second * _SECONDS_OF_REQUESTS))
+    return Lookup(
+        lambda rows, wave: assign_batches(rows, wave.chunk_size, batch_size),
+        lambda points: with_settled_results(points, settled),
+    )
+
+
+def _portions(
+    points: DataFrame, wave: Wave, batch_size: int, requests: float
+) -> Iterator[tuple[DataFrame, str]]:
+    """The points in stretches of so many whole requests, each with the name of its recording."""
+    size, per_chunk = wave.chunk_size, -(-wave.chunk_size // batch_size)
+    request_no = f"(point_no div {size}) * {per_chunk} + (point_no % {size}) div {batch_size}"
+    portion = F.expr(f"({request_no}) div {max(1, int(requests))}")
+    first, last = points.agg(F.min(portion), F.max(portion)).first()
+    for no in range(first or 0, (last or 0) + 1):
+        yield points.where(portion == no), f"{wave.name}-{no}"

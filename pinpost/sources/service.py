@@ -166,6 +166,7 @@ class PostcodeService:
 
     Asking writes the replies at once, so using them again sends nothing. A task that is lost is
     run again and repeats its own requests; only the replies of the attempt that finished are kept.
+    Requests that are given a ``load`` name are sent once: asking again returns the recording.
     """
 
     def __init__(
@@ -185,8 +186,10 @@ class PostcodeService:
         self.bulk_replies = Table(spark, f"{folder}/bulk", BULK_REPLIES)
         self._lane = _Lane(self.policy, transport, clock or Clock())
 
-    def ask(self, points: DataFrame) -> DataFrame:
+    def ask(self, points: DataFrame, load: str | None = None) -> DataFrame:
         """Send one request per point, and return a row for every attempt."""
+        if self.single_replies.has(load):
+            return self.single_replies.read_load(load)
         first_id = self.single_replies.last_serial("reply_id") + 1
         requests = points.select(
             F.lit(first_id).alias("run_id"),
@@ -195,10 +198,12 @@ class PostcodeService:
             F.concat(F.lit(f"{self.endpoint}?lat="), "lat", F.lit("&lon="), "lon").alias("url"),
             F.lit(None).cast("string").alias("payload"),
         )
-        return self.single_replies.append(self._send_all(requests, first_id))
+        return self.single_replies.append(self._send_all(requests, first_id), load)
 
-    def ask_in_bulk(self, requests: DataFrame) -> DataFrame:
+    def ask_in_bulk(self, requests: DataFrame, load: str | None = None) -> DataFrame:
         """Send the rows of ``bulk_requests``, and return a row for every attempt."""
+        if self.bulk_replies.has(load):
+            return self.bulk_replies.read_load(load)
         first_id = self.bulk_replies.last_serial("reply_id") + 1
         posts = requests.select(
             (F.col("first_point_no") + first_id).alias("batch_id"),
@@ -206,7 +211,7 @@ class PostcodeService:
             F.lit(self.endpoint).alias("url"),
             "payload",
         )
-        return self.bulk_replies.append(self._send_all(posts, first_id))
+        return self.bulk_replies.append(self._send_all(posts, first_id), load)
 
     def _send_all(self, requests: DataFrame, first_id: int) -> DataFrame:
         asked = {name: kind for name, kind in requests.dtypes if name not in ("url", "payload")}

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pinpost.functions.csv_text import COMMAS, Dialect
 from pinpost.functions.geo import UNITED_KINGDOM, Box
 from pinpost.operators.cleaning import distinct_points, within_box
 from pinpost.operators.csv_lines import tally_files
 from pinpost.operators.ordering import number_rows
 from pinpost.plans.enrichment import JobFolder
 from pinpost.plans.ingestion import coordinate_tables, sort_coordinate_lines
-from pinpost.plans.lookups import Lookup
+from pinpost.plans.lookups import Lookup, Wave
 from pinpost.plans.together import run_together
-from pinpost.schemas import Schema
+from pinpost.schemas import POINT, Schema
 from pinpost.sources.chunk_files import write_chunks
 from pinpost.sources.lines import number_lines
+from pinpost.sources.periods import PointSet
 from pinpost.sources.sizes import fits_broadcast, measured
 from pinpost.sources.table import Table
 from pinpost.streaming.pieces import Piece, follow
@@ -33,8 +35,10 @@ TALLY: Schema = {
 class FileIntake:
     """Takes in each arriving CSV file once: its points, its rejected lines and its ``tally``."""
 
-    def __init__(self, spark: SparkSession, folder: str, box: Box = UNITED_KINGDOM):
-        self.folder, self.box = folder, box
+    def __init__(
+        self, spark: SparkSession, folder: str, box: Box = UNITED_KINGDOM, dialect: Dialect = COMMAS
+    ):
+        self.folder, self.box, self.dialect = folder, box, dialect
         self.lines = coordinate_tables(spark, folder)
         self.tally = Table(spark, f"{folder}/tally", TALLY)
 
@@ -46,7 +50,7 @@ class FileIntake:
         """Store a piece unless that was done before, and return its accepted points."""
         if not self.tally.has(piece.load):
             lines = piece.rows if "line_no" in piece.rows.columns else number_lines(piece.rows)
-            sort_coordinate_lines(lines, self.lines, piece.load)
+            sort_coordinate_lines(lines, self.lines, piece.load, self.dialect)
             accepted = self.lines.accepted.read_load(piece.load)
             self.tally.append(tally_files(lines, accepted, self.box), piece.load)
         return self.lines.accepted.read_load(piece.load)
@@ -55,21 +59,26 @@ class FileIntake:
 class StreamingEnrichment:
     """Enriches the points of each piece that the results table lacks, as one chunk per piece.
 
-    The table is written last, so it tells both which points are known and which pieces are done.
-    Looking there, and not in Spark's state, lets repeats be dropped before the shuffle.
+    The table tells which pieces are done. Its points are kept again by map cell in ``known``, so a
+    piece reads only the cells that it touches. Looking there, and not in Spark's state, lets repeats
+    be dropped before the shuffle. Rows that others have added to the table are caught up by ``id``.
     """
 
     def __init__(self, lookup: Lookup, job: JobFolder, box: Box = UNITED_KINGDOM):
         self.lookup, self.job, self.box = lookup, job, box
+        self.known = PointSet(job.spark, f"{job.location}/known/points")
+        self._marks = job.location / "known/up_to_id"
 
     def start(self, coordinates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of rows with ``lat`` and ``lon``."""
         points = within_box(coordinates, self.box).select("lat", "lon")
         return follow(points, self.job.location, self._enrich, every)
 
-    def start_from_files(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start_from_files(
+        self, lines: DataFrame, every: str | None = None, dialect: Dialect = COMMAS
+    ) -> StreamingQuery:
         """Follow CSV files from ``stream_lines``, validating them into the job's ``input``."""
-        intake = FileIntake(self.job.spark, f"{self.job.location}/input", self.box)
+        intake = FileIntake(self.job.spark, f"{self.job.location}/input", self.box, dialect)
 
         def handle(piece: Piece) -> None:
             self._enrich(piece._replace(rows=intake.take_in(piece)))
@@ -80,22 +89,35 @@ class StreamingEnrichment:
         job = self.job
         if job.results.has(piece.load):
             return
-        points, count = number_rows(self._new_points(piece.rows), [], "point_no")
+        self._catch_up()
+        points, count = number_rows(self._new_points(piece.rows), list(POINT), "point_no")
         if not count:
             return
         points = points.withColumn("chunk_id", F.lit(piece.number).cast("bigint"))
-        answers = job.save_answers(piece.number, points, count, self.lookup)
+        points = self.lookup.prepare(points) if self.lookup.prepare else points
+        look_up = partial(self.lookup.answer, points, Wave(piece.load, count))
+        answers = job.save_answers(piece.number, look_up)
         run_together(
             job.spark,
             partial(job.log_errors, piece.number, answers),
             partial(write_chunks, answers, job.chunks),
         )
         job.results.add(answers.withColumn("serial", F.col("point_no")), piece.load)
+        self._remember(answers)
+
+    def _catch_up(self) -> None:
+        marked = max(map(int, self._marks.names()), default=0)
+        if self.job.results.last_id() > marked:
+            self._remember(self.job.results.read().where(F.col("id") > marked))
+
+    def _remember(self, results: DataFrame) -> None:
+        self.known.add(within_box(results, self.box))
+        (self._marks / str(self.job.results.last_id())).make_folder()
 
     def _new_points(self, rows: DataFrame) -> DataFrame:
         points = measured(distinct_points(rows, self.box), "piece")
-        stored = within_box(self.job.results.read(), self.box).select("lat", "lon")
+        stored = self.known.near(points)
         if fits_broadcast(points):
-            # A small piece is sent to the table's files, which spares shuffling the whole history.
+            # A small piece is sent to its cells' files, which spares shuffling them.
             stored = stored.join(F.broadcast(points), ["lat", "lon"], "left_semi")
         return points.join(stored.distinct(), ["lat", "lon"], "left_anti")

@@ -33,9 +33,6 @@ def test_requests_hold_every_point_once_in_order_and_to_the_last_bit(spark, eith
     wanted = [{"latitude": lat, "longitude": lon} for _, lat, lon in rows_of(source)]
     assert [p for batch in batches for p in json.loads(batch.payload)["geolocations"]] == wanted
     assert [p.asDict() for batch in batches for p in batch.geolocations] == wanted
-    assert_rows(
-        chunking.requested_points(requests), numbered.select("point_no", "chunk_id", "lat", "lon")
-    )
 
 
 def test_gaps_among_the_commits_are_owed(spark):

@@ -43,16 +43,20 @@ def test_from_files_to_reports_and_on_to_upkeep(pinpost, tmp_path, capsys):
     assert stored() == [("51.5", "A1"), ("51.5001", "A1"), ("52.0", "A1"), ("53.0", "")]
 
 
-def test_results_may_go_to_a_database(pinpost, capsys):
+def test_results_may_go_to_a_database(pinpost, tmp_path, capsys):
     database = f"--database-url jdbc:derby:memory:test{unique_name()};create=true"
     pinpost(f"enrich --input @in/a.csv --gazetteer @directory.csv --output @job {database}")
     pinpost(f"sql {database}", "SELECT count(*) AS n FROM postcodes")
     assert "|3  |" in capsys.readouterr().out
+    pinpost(f"sql --in-database {database}", 'SELECT MAX("id") AS n FROM postcodes')
+    assert "|3  |" in capsys.readouterr().out
+    pinpost(f"report --chunks @job/chunks --output @reports {database}")
+    assert csv_records(tmp_path / "reports/top_postcodes") == [{"postcode": "A1", "frecuencia": "2"}]
 
 
 def test_recorded_replies_can_stand_in_for_the_service(pinpost, awkward_data, tmp_path):
     pinpost("enrich --input @in --output @job --replies", f"{awkward_data}/lookup_replies.parquet")
-    never_asked = csv_records(tmp_path / "job/chunks")[-1]
+    (never_asked,) = csv_records(tmp_path / "job/chunks/chunk_2.csv")
     assert (never_asked["lat"], never_asked["estado_api"]) == ("52.0", "-2")
 
 
@@ -75,7 +79,7 @@ def test_running_reports_follow_a_jobs_own_outputs(pinpost, spark, tmp_path):
 
 def test_a_csv_file_can_be_profiled(pinpost, tmp_path):
     pinpost("profile --input @in/a.csv --output @profile")
-    assert csv_records(tmp_path / "profile/profile")[0]["max_value"] == "52.0"
+    assert [row["max_value"] for row in csv_records(tmp_path / "profile/profile")] == ["52.0", "0.0"]
 
 
 def test_a_ready_made_query_runs_by_name(pinpost, small_data, tmp_path):

@@ -1,13 +1,17 @@
 """The enrichment and reporting jobs: their outputs, and their restart after a stop."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from pinpost.operators.chunking import assign_chunks, chunk_manifest
+from pinpost.operators.cleaning import first_seen_points
 from pinpost.plans import enrichment, lookups, reporting
 from pinpost.plans.enrichment import Chunking, JobFolder, enrich_files, enrich_points
-from pinpost.schemas import CHUNK_COMMITS, ENRICHED, GAZETTEER, POINT
-from pinpost.sources.database import DatabaseTable
+from pinpost.schemas import CHUNK_COMMITS, COORDINATES, ENRICHED, GAZETTEER, POINT
+from pinpost.sources.database import DatabaseResults
 from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.location import Location, unique_name
 from pinpost.sources.results import ResultsTable
@@ -30,13 +34,12 @@ POINTS = [(50.0 + no, 1.0 if no % 2 else -1.0) for no in range(8)]
 SITES = [(f"P{lat}", "Ash", None, lat, lon) for lat, lon in POINTS[::2]]
 MATCHES = [(*point, *site, 200, "ok") for point, site in zip(POINTS[::2], SITES)]
 RESULTS = sorted(MATCHES + [(*point, *[None] * 5, 200, "OK") for point in POINTS[1::2]])
-FOUR_CHUNKS = Chunking(count=4, min_size=1)
+FOUR_CHUNKS = Chunking(count=4, waves=2)
 
 
 @pytest.fixture
 def lookup(spark):
-    """Works in two waves of two chunks."""
-    return replace(lookups.gazetteer_lookup(frame(spark, GAZETTEER, SITES)), points_per_wave=4)
+    return lookups.gazetteer_lookup(frame(spark, GAZETTEER, SITES))
 
 
 @pytest.fixture
@@ -86,9 +89,9 @@ def test_a_restart_ends_as_an_unbroken_run_and_asks_nothing_twice(
 ):
     asked = []
 
-    def answer(points, chunk_size):
+    def answer(points, wave):
         asked.extend(rows_of(points.select("lat", "lon")))
-        return lookup.answer(points, chunk_size)
+        return lookup.answer(points, wave)
 
     def run():
         job = JobFolder(spark, str(tmp_path))
@@ -105,6 +108,62 @@ def test_a_restart_ends_as_an_unbroken_run_and_asks_nothing_twice(
     assert job.commits.read().count() == 8
 
 
+def test_default_settings_cut_as_the_manifest_and_keep_what_was_committed(
+    spark, tmp_path, monkeypatch, lookup
+):
+    rows = [(no, 60 - no % 1_003 / 1_000, -1.0) for no in range(1_100)]
+    points, job = first_seen_points(frame(spark, COORDINATES, rows)), JobFolder(spark, str(tmp_path))
+    stop_at(monkeypatch, JobFolder, "save_answers", 3)
+    with pytest.raises(Stop):
+        enrich_points(points, lookup, job)
+    assert job.commits.read().count() == 2 * 252
+    assert enrich_points(points, lookup, job)["csv"] == list(range(252, 502))
+
+    answered = job.answers().join(points, ["lat", "lon"])
+    assert_rows(chunk_manifest(answered), chunk_manifest(assign_chunks(points).points))
+    assert len(list(tmp_path.glob("chunks/chunk_*.csv"))) == 502
+
+
+@pytest.mark.parametrize(
+    ("live", "replies", "requests"),
+    [
+        (lookups.service_lookup, "single_replies", 8),
+        (partial(lookups.bulk_service_lookup, batch_size=2), "bulk_replies", 4),
+    ],
+    ids=["single", "bulk"],
+)
+def test_a_stop_within_a_chunk_of_a_live_lookup_sends_nothing_twice(
+    spark, tmp_path, monkeypatch, live, replies, requests
+):
+    service = fake_service(spark, tmp_path / "replies", workers=1, requests_per_second=1)
+    lookup, recorded = live(service, portion_seconds=requests / 2), getattr(service, replies)
+    job, points = JobFolder(spark, str(tmp_path / "job")), frame(spark, POINT, POINTS)
+    stop_at(monkeypatch, Table, "append", after=True)
+    with pytest.raises(Stop):
+        enrich_points(points, lookup, job, Chunking(count=1))
+    assert recorded.read().count() == requests / 2
+    enrich_points(points, lookup, job, Chunking(count=1))
+    assert recorded.read().count() == requests
+    assert_rows(job.results.read().select(*ENRICHED), RESULTS)
+
+
+def test_recorded_replies_are_read_once_for_all_waves(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        reads.add(1)
+        return body
+
+    service = fake_service(spark, tmp_path / "replies", workers=1)
+    points = frame(spark, POINT, POINTS)
+    replies = service.ask(points).withColumn("body", counted.asNondeterministic()("body"))
+    job = JobFolder(spark, str(tmp_path / "job"))
+    enrich_points(points, lookups.recorded_lookup(replies), job, FOUR_CHUNKS)
+    assert_complete(job, tmp_path / "job")
+    assert reads.value == len(POINTS)
+
+
 def test_each_sink_gets_only_the_chunks_that_it_lacks(spark, tmp_path, lookup):
     write_files(tmp_path, {"chunks/chunk_0.csv": "finished", "chunks/chunk_2.csv": "finished"})
     job = JobFolder(spark, str(tmp_path))
@@ -144,7 +203,7 @@ def test_a_restart_reads_the_files_again_only_if_they_were_touched(
 
 
 def test_a_database_as_the_table_gets_no_row_twice(spark, tmp_path, monkeypatch, lookup):
-    results = DatabaseTable(spark, f"jdbc:derby:memory:test{unique_name()};create=true")
+    results = DatabaseResults(spark, f"jdbc:derby:memory:test{unique_name()};create=true")
     job, points = JobFolder(spark, str(tmp_path), results), frame(spark, POINT, POINTS)
     stop_at(monkeypatch, Table, "append")
     with pytest.raises(Stop):
@@ -178,7 +237,7 @@ def test_a_failed_bulk_request_becomes_a_row_and_a_log_line_per_point(spark, tmp
     service = fake_service(spark, tmp_path / "replies", {50.0: [TimeoutError()] * 3}, workers=2)
     points = frame(spark, POINT, [(50 + no / 1_000, -1.0) for no in range(250)])
     job = JobFolder(spark, str(tmp_path))
-    enrich_points(points, lookups.bulk_service_lookup(service), job)
+    enrich_points(points, lookups.bulk_service_lookup(service), job, Chunking(count=1))
     statuses = job.results.read().groupBy("descripcion_estado").count()
     assert_rows(statuses, [("timeout", 100), ("ok", 150)])
     assert [entry["error"] for entry in json_records(tmp_path / "errors")] == ["Timeout..."] * 100

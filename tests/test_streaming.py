@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pinpost.plans.enrichment import JobFolder
 from pinpost.plans.lookups import gazetteer_lookup
 from pinpost.queries.tables import TABLES, table
-from pinpost.schemas import ENRICHED
-from pinpost.sources.periods import Journal, PeriodTable
+from pinpost.schemas import ENRICHED, GAZETTEER, POINT, SINGLE_REPLIES
+from pinpost.sources.periods import Journal, PeriodTable, PointSet
 from pinpost.sources.results import ResultsTable
 from pinpost.sources.table import Table
 from pinpost.streaming.coordinates import FileIntake, StreamingEnrichment
@@ -20,8 +20,12 @@ from pinpost.streaming.monitors import HealthMonitor, OutageMonitor, RecoveryMon
 from pinpost.streaming.pieces import stream_lines, stream_table
 from pinpost.streaming.results import BestResults, TopPostcodes
 from tests.support import (
+    arrow_table,
     assert_as_stated,
+    assert_rows,
+    at,
     csv_records,
+    frame,
     json_records,
     rows_of,
     stop_at,
@@ -133,3 +137,48 @@ def test_monitors(spark, awkward_data, tmp_path, monkeypatch, kind, statement):
     run_with_a_stop(monitor.start, deliveries)
     assert not monitor.findings.read().isEmpty()
     assert_as_stated(monitor.findings.read(), statement, awkward_data)
+
+
+def files_read_by(monkeypatch, owner, name):
+    """The files behind each DataFrame that a method returns from now on."""
+    files, original = [], getattr(owner, name)
+
+    def watched(*arguments):
+        rows = original(*arguments)
+        files.append(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(owner, name, watched)
+    return files
+
+
+def deliver(spark, start, folder, schema, pieces):
+    folder.mkdir(exist_ok=True)
+    for rows in pieces:
+        pq.write_table(arrow_table(schema, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        start(stream_table(spark, str(folder), schema)).awaitTermination()
+
+
+def test_a_small_piece_opens_only_its_own_cell_and_knows_the_rows_of_other_jobs(
+    spark, tmp_path, monkeypatch
+):
+    job = JobFolder(spark, str(tmp_path / "job"))
+    job.results.add(frame(spark, {**ENRICHED, "serial": "bigint"}, [{"lat": 58.5, "lon": 0.0, "serial": 0}]))
+    stream = StreamingEnrichment(gazetteer_lookup(frame(spark, GAZETTEER, [])), job)
+    opened = files_read_by(monkeypatch, PointSet, "near")
+    spread = [(50.5 + no, 0.0) for no in range(9)]
+    deliver(spark, stream.start, tmp_path / "in", POINT, [spread, [(52.5, -0.0), (52.6, 0.0)]])
+    assert [len(files) for files in opened] == [1, 1]
+    assert_rows(job.results.read().select(*POINT), [*spread, (52.6, 0.0)])
+
+
+def test_a_late_reply_opens_only_its_own_minutes_and_clears_an_alert(spark, tmp_path, monkeypatch):
+    def reply(no, seconds, status):
+        return {"reply_id": no, "run_id": 1, "lat": 1, "lon": 2, "http_status": status, "fetched_at": at(seconds)}
+
+    monitor = RecoveryMonitor(spark, str(tmp_path / "job"))
+    opened = files_read_by(monkeypatch, Journal, "read")
+    pieces = [[reply(1, 100, 500)], [reply(2, 5_000, 500)], [reply(3, 160, 200)]]
+    deliver(spark, monitor.start, tmp_path / "in", SINGLE_REPLIES, pieces)
+    assert [len(files) for files in opened] == [1, 1, 2]
+    assert_rows(monitor.findings.read().select("reply_id"), [(2,)])

@@ -7,7 +7,6 @@ farther from it than that language's own texts of the same length do.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinpost.llm.batches import Shared, bounds_of, run_bounds, slices
-from pinpost.llm.frames import sum_vectors, uniform, vector_row
+from pinpost.llm.frames import attach, sum_vectors, uniform, vector_row
+from pinpost.sources.scratch import materialize
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1_000
@@ -83,10 +83,10 @@ def train(
     )
     idf = (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
 
-    sizes = labelled.groupBy("lang").count()
-    drawn = labelled.withColumn("draw", uniform("text"))
+    sizes = materialize(labelled.groupBy("lang").count(), "languages")
+    drawn = attach(labelled, sizes, "lang").withColumn("draw", uniform("text"))
     # The filter only spares sorting texts that have no chance to be among the first.
-    likely = drawn.join(sizes, "lang").where(F.col("draw") * F.col("count") < 2 * sample_per_language)
+    likely = drawn.where(F.col("draw") * F.col("count") < 2 * sample_per_language)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = likely.dropDuplicates(["lang", "draw"]).withColumn("turn", turn)
     fitted = (
@@ -206,10 +206,6 @@ def _fit_language(sample: pa.Table, idf: np.ndarray, most_centroids: int) -> pa.
 
     letters = np.array([vector.letters for vector in vectors])
     bands = np.array_split(np.argsort(letters, kind="stable"), min(_LENGTH_BANDS, len(vectors)))
-    medians = partial(_band_medians, bands)
-    row = (sample["lang"][0].as_py(), centroids.tobytes(), medians(letters), medians(cosines.max(1)))
+    medians = ([np.median(own[band]) for band in bands] for own in (letters, cosines.max(axis=1)))
+    row = (sample["lang"][0].as_py(), centroids.tobytes(), *medians)
     return pa.Table.from_pylist([dict(zip(layout, row))], pa.schema(layout))
-
-
-def _band_medians(bands: list[np.ndarray], values: np.ndarray) -> list[float]:
-    return [float(np.median(values[band])) for band in bands]

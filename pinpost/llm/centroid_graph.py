@@ -43,7 +43,7 @@ class CentroidGraph(NamedTuple):
             due[rows[:, None], self.edges[nodes]] = True
 
     def homes(self, vectors: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
-        """For each vector its nearest centroid, then up to ``replicas - 1`` more; -1 fills the rest.
+        """Each vector's nearest centroid, then up to ``replicas - 1`` more; -1 fills the rest.
 
         A vector on a boundary joins every centroid within ``ratio`` times its least distance,
         unless that centroid lies closer to one already chosen than to the vector.

@@ -16,7 +16,7 @@ EDGES_PER_TASK = 500_000
 def connected_components(
     edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, seed: int = 0
 ) -> DataFrame:
-    """For each ``node`` on an edge (a, b) between two numbers, a ``label``: a node of its component.
+    """For each ``node`` on an edge (a, b) of two numbers, a ``label``: a node of its component.
 
     Each round moves every node to the first of its neighbourhood in a random order, which shrinks
     the graph by a constant share. Once ``edges_per_task`` edges are left, one task finishes it.
@@ -47,7 +47,7 @@ def with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 def relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:
     """``labels`` after those of its labels that are nodes of ``merged`` have taken their label."""
     joined = attach(labels, merged.selectExpr("node AS label", "label AS merged"), "label", "left")
-    return materialize(joined.select("node", F.coalesce("merged", "label").alias("label")), "labels")
+    return materialize(joined.selectExpr("node", "coalesce(merged, label) AS label"), "labels")
 
 
 def _label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -137,7 +137,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """The verified hits, and for each document and length one row at place -1 that stands for it."""
+    """The verified hits, and per document and length one row at place -1 that stands for it."""
     rows = _with_words(documents, F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     places = rows.withColumn("place", F.explode_outer(F.sequence(F.lit(-1), F.size("words") - 1)))
     probes = places.withColumn("probe", F.explode_outer(F.array(*map(_window_hash, lengths))))

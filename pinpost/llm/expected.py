@@ -74,7 +74,8 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS size, sha256(coalesce(html, '')) AS digest
     FROM pages
 ), originals AS (
-    SELECT *, if(size >= 100, nullif(min(page_id) OVER (PARTITION BY digest), page_id), NULL) AS first
+    SELECT *, min(page_id) OVER (PARTITION BY digest) AS smallest,
+           if(size >= 100, nullif(smallest, page_id), NULL) AS first
     FROM payloads
 )
 SELECT

@@ -38,6 +38,11 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
 
 
+def constants(values: Iterable[float], kind: str) -> Column:
+    """An array of numbers as a single literal, which keeps a long one cheap to plan."""
+    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")
+
+
 def text_bytes(text: Column | str) -> Column:
     """The UTF-8 bytes in a text; null has none."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -11,7 +11,7 @@ BLOCKS = "array<struct<text: string, zone: int, link_share: double, parent: int,
 FURNITURE, UNMARKED, NAMED_CONTENT, CONTENT = -1, 0, 1, 2
 
 # Elements of HTML, by their part in a page.
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = {"title", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas"}
 _CONTROLS = {"button", "select", "textarea", "label", "audio", "video"}
 _FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from pinpost.llm import html_blocks
 from pinpost.llm.batches import slices
 from pinpost.llm.frames import uniform
+from pinpost.llm.html_blocks import BLOCKS, CONTENT, FURNITURE, NAMED_CONTENT, parse_blocks
 from pinpost.llm.min_cut import source_side
 
 SAMPLE_PAGES = 2_000
@@ -29,9 +29,9 @@ PRIOR_WEIGHTS = (-3.0, 1.0, -5.0, 1.0)
 _PRIOR_STRENGTH = 0.05
 _NEWTON_STEPS = 12
 _SHAPE_LIMIT = 6.0
-_ZONE_ODDS = {html_blocks.FURNITURE: -16.0, html_blocks.NAMED_CONTENT: 2.0, html_blocks.CONTENT: 16.0}
+_ZONE_ODDS = {FURNITURE: -16.0, NAMED_CONTENT: 2.0, CONTENT: 16.0}
 # On a page that marks its article, whatever lies outside is unlikely to belong to it.
-_OUTSIDE_ODDS = {html_blocks.NAMED_CONTENT: -3.0, html_blocks.CONTENT: -10.0}
+_OUTSIDE_ODDS = {NAMED_CONTENT: -3.0, CONTENT: -10.0}
 _NEIGHBOUR_TIE = 4.0
 _SIBLING_TIE = 1.0
 _UNITS = 100
@@ -48,7 +48,7 @@ def train(
     sample = pages.where(uniform("page_id", "url") * pages.count() <= sample_pages)
     blocks = page_blocks(sample).select(F.explode("blocks").alias("block"))
     block = F.col("block")
-    marked = blocks.where(block["zone"].isin(html_blocks.FURNITURE, html_blocks.CONTENT))
+    marked = blocks.where(block["zone"].isin(FURNITURE, CONTENT))
     examples = marked.select(
         F.array(*_shape(block), (block["zone"] > 0).cast("double")).alias("values"),
         F.xxhash64("block").alias("turn"),
@@ -76,16 +76,16 @@ def extract_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS) ->
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``url`` and ``blocks``, as ``html_blocks.parse_blocks`` finds them."""
-    layout = to_arrow_type(DataType.fromDDL(html_blocks.BLOCKS))
+    """Each page's ``page_id``, ``url`` and ``blocks``, as ``parse_blocks`` finds them."""
+    layout = to_arrow_type(DataType.fromDDL(BLOCKS))
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            blocks = pa.array(map(html_blocks.parse_blocks, batch["html"].to_pylist()), layout)
+            blocks = pa.array(map(parse_blocks, batch["html"].to_pylist()), layout)
             yield batch.drop_columns("html").append_column("blocks", blocks)
 
     own = pages.select(F.col("page_id").cast("long"), "url", "html")
-    return own.mapInArrow(parse, f"page_id long, url string, blocks {html_blocks.BLOCKS}")
+    return own.mapInArrow(parse, f"page_id long, url string, blocks {BLOCKS}")
 
 
 def _shape(block: Column) -> list[Column]:
@@ -125,7 +125,7 @@ def _ties(parents: list[int], distances: list[int]) -> Iterator[tuple[int, int,
 
 
 def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Damped Newton steps on the mean loss, with a pull to the prior that keeps one site from ruling."""
+    """Damped Newton steps on the mean loss. A pull to the prior keeps one site from ruling."""
     prior = np.array(PRIOR_WEIGHTS)
     weights = prior.copy()
     for _ in range(_NEWTON_STEPS if 0 < labels.sum() < len(labels) else 0):

@@ -48,7 +48,7 @@ _COUNTED_AT_ONCE = 4_000_000
 
 
 class Vocabulary(NamedTuple):
-    """The head words by falling count. The other arrays have one more entry, for all other words."""
+    """The head words by falling count. The other arrays have one more entry, for the rest."""
 
     words: np.ndarray
     classes: np.ndarray
@@ -106,7 +106,7 @@ class WindowNetwork:
         self.weights -= rate * self._gradient / np.sqrt(self._squares)
 
     def _forward(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the hidden layer, and the classes' probabilities with a column per example."""
+        """The inputs, the hidden layer, and the classes' probabilities, a column per example."""
         embeddings, first, first_bias, second, second_bias = self._layers
         inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
         hidden = np.maximum(inputs @ first + first_bias, 0)
@@ -118,7 +118,7 @@ class WindowNetwork:
 
 
 class MaskedModel(NamedTuple):
-    """A trained model. ``counts`` has every ``word`` of the corpus, as a hash, and its ``count``."""
+    """A trained model. ``counts`` has every hashed ``word`` of the corpus with its ``count``."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
@@ -173,7 +173,8 @@ def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
     scored = texts.mapInArrow(partial(_score_heads, shared), layout)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    words = attach(scored.select("row", F.explode("tail").alias("word")), model.counts, "word", "left")
+    words = scored.select("row", F.explode("tail").alias("word"))
+    words = attach(words, model.counts, "word", "left")
     share = (F.coalesce("count", F.lit(0)) + _SMOOTHING) / model.tail_total
     tails = words.groupBy("row").agg(F.sum(F.log(share)).alias("rest"))
     likelihood = F.col("head") + F.coalesce("rest", F.lit(0.0))

@@ -1,4 +1,4 @@
-"""The cheapest labelling of a graph's nodes in two classes, as a minimum cut (Greig et al., 1989)."""
+"""The cheapest labelling of nodes in two classes, as a minimum cut (Greig et al., 1989)."""
 
 from collections.abc import Iterable, Sequence
 

@@ -46,7 +46,8 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
         for batch in slices(batches, "text", _SLICE_BYTES):
             sets = _shingle_sets(batch["text"], shingle_words)
             shingles = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
-            same = [_fingerprint(own) == f for own, f in zip(sets, batch["fingerprint"].to_pylist())]
+            wanted = batch["fingerprint"].to_pylist()
+            same = [_fingerprint(own) == fingerprint for own, fingerprint in zip(sets, wanted)]
             yield pa.record_batch({"node": batch["node"], "shingles": shingles}).filter(same)
 
     return texts.mapInArrow(sets_of, "node long, shingles array<long>")
@@ -61,7 +62,8 @@ def forest_neighbours(nodes: DataFrame, similarity: float) -> DataFrame:
     """
     entries = nodes.select("node", "digest", F.posexplode("roots").alias("tree", "root"))
     # The digest's next word holds digits that are not part of the root.
-    path = F.get("digest", ((F.col("tree") * _DIGEST_WORDS / TREES).cast("int") + 1) % _DIGEST_WORDS)
+    own_word = (F.col("tree") * _DIGEST_WORDS / TREES).cast("int")
+    path = F.get("digest", (own_word + 1) % _DIGEST_WORDS)
     order = [F.col("tree"), F.col("root"), path, F.xxhash64("tree", "node")]
     in_order = entries.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -138,16 +140,17 @@ def _search_stretch(entries: pa.RecordBatch, least: float) -> Iterator[pa.Record
     """Pairs from consecutive entries. The regions at both ends may go on, and count as crowded."""
     nodes = entries["node"].to_numpy()
     digests = entries["digest"].flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
-    bounds = np.union1d(run_bounds(entries["tree"].to_numpy()), run_bounds(entries["root"].to_numpy()))
+    bounds = np.union1d(*(run_bounds(entries[name].to_numpy()) for name in ("tree", "root")))
     sizes = np.diff(bounds)
     regions = np.repeat(np.arange(len(sizes)), sizes)
     small = (sizes <= REGION_SIZE)[regions]
 
     pairs = []
     for step in range(1, REGION_SIZE):
-        together = np.flatnonzero((regions[step:] == regions[:-step]) & (small[step:] | (step == 1)))
+        in_reach = small[step:] | (step == 1)
+        together = np.flatnonzero((regions[step:] == regions[:-step]) & in_reach)
         pairs.append((together, together + step))
-    # Copies often resemble their original more than each other, so each also meets the most typical.
+    # Copies resemble their original more than each other, so each also meets the most typical.
     for region in np.flatnonzero(sizes > REGION_SIZE):
         members = np.arange(bounds[region], bounds[region + 1])
         pairs.append((members, np.full_like(members, members[_most_typical(digests[members])])))

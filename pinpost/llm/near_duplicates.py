@@ -53,8 +53,8 @@ def drop_near_duplicates(
     """
     found = _components(_texts(documents), shingle_words, percent).where("group IS NOT NULL")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    verdicts = found.groupBy("doc_id", "text_hash").agg(F.max(F.when(kept, F.col("group"))).alias("stays"))
-    verdicts = materialize(verdicts, "verdicts")
+    stays = F.max(F.when(kept, F.col("group"))).alias("stays")
+    verdicts = materialize(found.groupBy("doc_id", "text_hash").agg(stays), "verdicts")
     same = documents["doc_id"].eqNullSafe(verdicts["doc_id"])
     same &= F.xxhash64(documents["text"]) == verdicts["text_hash"]
 
@@ -69,7 +69,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's sketch and ``component_id``; ``group`` is null if it is linked with no other row."""
+    """Each row's sketch and ``component_id``; ``group`` may be null for a row on its own."""
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError(f"Can't link {shingle_words}-word shingles at {percent} percent")
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -83,7 +83,8 @@ def _components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     labels = _link(texts, nodes, shingle_words, percent)
 
-    classes = nodes.join(broadcast_if_small(labels), "node", "left").where("label IS NOT NULL OR copies > 1")
+    classes = nodes.join(broadcast_if_small(labels), "node", "left")
+    classes = classes.where("label IS NOT NULL OR copies > 1")
     group = F.coalesce("label", "node").alias("group")
     classes = materialize(classes.select("fingerprint", "first_id", group), "classes")
     firsts = classes.groupBy("group").agg(F.min("first_id").alias("component_id"))
@@ -103,7 +104,7 @@ def _link(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int)
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded)
     wanted = nodes.join(involved, "node", "left_semi").select("node", "first_id", "fingerprint")
     wanted = materialize(wanted, "wanted")
-    own_texts = texts.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("first_id")))
+    own_texts = texts.join(broadcast_if_small(wanted), F.expr("doc_id <=> first_id"))
     sets = minhash.shingle_sets(own_texts.select("node", "fingerprint", "text"), shingle_words)
     sets = materialize(sets.dropDuplicates(["node"]), "sets")
 
@@ -156,13 +157,14 @@ def _prefix_filter_pairs(sets: DataFrame, percent: int) -> DataFrame:
     spread = postings.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("label") != F.max("label")).alias("shared")
     )
-    shared = attach(postings, materialize(spread.where("shared").drop("shared"), "shared"), "shingle")
+    frequencies = materialize(spread.where("shared").drop("shared"), "shared")
+    shared = attach(postings, frequencies, "shingle")
     behind = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle"))
     room = F.floor(behind.cast("long") * (100 + percent) / percent) - F.col("size")
     prefixes = shared.withColumn("room", room).where(100 * F.col("room") >= percent * F.col("size"))
     prefixes = materialize(prefixes.drop("frequency"), "prefixes")
 
-    # The smaller set of a pair has room for its own size. Most such sets of a shingle have one label.
+    # A pair's smaller set has room for its own size. Most such sets of a shingle share a label.
     fits_itself = F.col("size") <= F.col("room")
     by_label = prefixes.where(fits_itself).groupBy("shingle", "label")
     by_label = by_label.agg(F.count("*").alias("sets"), F.min("size").alias("size"))
@@ -181,6 +183,7 @@ def _prefix_filter_pairs(sets: DataFrame, percent: int) -> DataFrame:
     met = side(usable.where(fits_itself), is_main, "x").join(
         side(usable, F.explode(lanes), "y"), ["shingle", "lane"]
     )
-    possible = met.where("x.label != y.label AND y.size BETWEEN x.size AND x.room AND x.size <= y.room")
+    have_room = "y.size BETWEEN x.size AND x.room AND x.size <= y.room"
+    possible = met.where(f"x.label != y.label AND {have_room}")
     pairs = possible.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     return pairs.agg(F.max(F.col("y.room") - F.col("x.size")).alias("score"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pinpost.llm.batches import Shared, bounds_of
 from pinpost.llm.centroid_graph import CentroidGraph, fit_graph
-from pinpost.llm.frames import uniform
+from pinpost.llm.frames import constants, uniform
 from pinpost.sources.scratch import materialize
 
 SAMPLE_VECTORS = 32_768
@@ -125,7 +125,7 @@ def _fitting(queries: DataFrame, index: VectorIndex) -> DataFrame:
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The vectors, each scaled by a power of two so that no square overflows; cosines stay exact."""
+    """The vectors, scaled by powers of two so that no square overflows; cosines stay exact."""
     values = pc.list_flatten(rows["embedding"]).to_numpy()
     matrix = values.astype(np.float64).reshape(rows.num_rows, -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -149,7 +149,8 @@ def _route(
                 part = batch.slice(start, _ROUTED_AT_ONCE)
                 chosen = choose(shared.value, _unit(_matrix(part))).astype(np.int32)
                 bounds = bounds_of((chosen >= 0).sum(axis=1))
-                yield part.append_column("lists", pa.ListArray.from_arrays(bounds, chosen[chosen >= 0]))
+                lists = pa.ListArray.from_arrays(bounds, chosen[chosen >= 0])
+                yield part.append_column("lists", lists)
 
     return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, lists array<int>")
 
@@ -172,8 +173,8 @@ def _calibrate(
 
 
 def _brute_force(postings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    one_list = F.array(F.lit(0))
-    return _nearest(postings.withColumn("lists", one_list), queries.withColumn("lists", one_list), k)
+    one_list = {"lists": F.array(F.lit(0))}
+    return _nearest(postings.withColumns(one_list), queries.withColumns(one_list), k)
 
 
 def _list_sizes(rows: DataFrame) -> dict[int, int]:
@@ -190,9 +191,7 @@ def _nearest(postings: DataFrame, probes: DataFrame, k: int) -> DataFrame:
     }
 
     def in_blocks(rows: DataFrame, own: str, other: str):
-        counts = {
-            name: F.from_json(F.lit(str(blocks[name])), "array<int>")[F.col("list")] for name in blocks
-        }
+        counts = {name: constants(blocks[name], "int")[F.col("list")] for name in blocks}
         listed = rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
         listed = listed.withColumn(own, F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int"))
         listed = listed.withColumn(other, F.explode(F.sequence(F.lit(0), counts[other] - 1)))

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from pinpost.functions.values import column
 from pinpost.llm.batches import Shared, binary_array, slices
@@ -30,7 +29,7 @@ _LANE_BITS = 32
 
 
 class OpenBins:
-    """At most ``limit`` open bins. Bit n of a bitset tells whether one has exactly n places free."""
+    """At most ``limit`` open bins. Bit n of a bitset tells whether one has n places free."""
 
     def __init__(self, capacity: int, limit: int):
         self._capacity = capacity
@@ -41,7 +40,7 @@ class OpenBins:
         self.open = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put an item into the fullest bin that has room; returns that bin and the item's offset."""
+        """Put an item into the fullest bin with room; returns that bin and the item's offset."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"A piece of {length} ids doesn't suit sequences of {self._capacity}")
         if self._spaces >> length:
@@ -133,15 +132,15 @@ def place_pieces(
     pieces = pieces.drop("sequence_id", "offset")
     turn = F.xxhash64(*map(column, pieces.columns))
     dealt = pieces.repartition(lanes, turn).sortWithinPartitions(turn, "length")
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
     return dealt.mapInArrow(partial(_pack_lane, capacity, open_bins), schema)
 
 
 def build_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``length``, ``ids``, and the ``pieces`` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
-    grouped = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
-    return grouped.select(
+    length = F.sum("length").alias("length")
+    return placed.groupBy("sequence_id").agg(length, parts.alias("parts")).select(
         "sequence_id",
         "length",
         F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part.ids)).alias("ids"),

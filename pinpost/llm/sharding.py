@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.llm.frames import shuffle_partitions, text_bytes, uniform
+from pinpost.llm.frames import constants, shuffle_partitions, text_bytes, uniform
 from pinpost.sources.location import Location
 from pinpost.sources.scratch import materialize
 
@@ -96,7 +96,8 @@ def _with_range(stored: DataFrame, splitters: Sequence[str]) -> DataFrame:
     keys = f"array<{stored.schema['key'].dataType.simpleString()}>"
     rows = stored.withColumn("range", F.lit(0))
     for depth in reversed(range(len(splitters).bit_length())):
-        level = F.from_json(F.lit(f"[{','.join(splitters[2**depth - 1 :: 2 ** (depth + 1)])}]"), keys)
+        middles = ",".join(splitters[2**depth - 1 :: 2 ** (depth + 1)])
+        level = F.from_json(F.lit(f"[{middles}]"), keys)
         above = F.when(F.get(level, F.col("range")) <= F.col("key"), 1).otherwise(0)
         rows = rows.withColumn("range", 2 * F.col("range") + above)
     return rows
@@ -104,7 +105,7 @@ def _with_range(stored: DataFrame, splitters: Sequence[str]) -> DataFrame:
 
 def _lookup(values: Sequence[float], kind: str) -> Column:
     """The value that belongs to a row's range."""
-    return F.from_json(F.lit(str(list(values))), f"array<{kind}>")[F.col("range")]
+    return constants(values, kind)[F.col("range")]
 
 
 def _weigh(stored: DataFrame, splitters: Sequence[str]) -> list[_Load]:
@@ -145,18 +146,14 @@ def _subdivide(
     drawn = _with_range(stored, splitters).withColumn("draw", uniform("key", F.lit(len(splitters))))
     sample = drawn.select("range", "key", (F.col("draw") < chance).alias("chosen"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("chosen"), F.col("key"))))
-    found = defaultdict(list, sample.groupBy("range").agg(F.transform(in_order, _as_json)).collect())
+    as_json = F.transform(in_order, lambda key: F.to_json(key))
+    found = defaultdict(list, sample.groupBy("range").agg(as_json).collect())
     merged = list(found[0])
     for no, splitter in enumerate(splitters, 1):
         merged += dict.fromkeys([splitter, *found[no]])
-    # The smallest key of all is a useless splitter, but a harmless one.
     return merged
 
 
-def _as_json(key: Column) -> Column:
-    return F.to_json(key)
-
-
 def _place_ranges(loads: Sequence[_Load], shards: int) -> Iterator[tuple[int, int]]:
     """For each range, the shard in which its middle lies, and the slot of its first record."""
     total = max(1, sum(load.size for load in loads))

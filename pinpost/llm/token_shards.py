@@ -99,7 +99,10 @@ def _write_part(
 
 
 def _shard(
-    start: int, doc_ids: Sequence[pa.Array], lengths: Sequence[np.ndarray], ids: Sequence[np.ndarray]
+    start: int,
+    doc_ids: Sequence[pa.Array],
+    lengths: Sequence[np.ndarray],
+    ids: Sequence[np.ndarray],
 ) -> pa.RecordBatch:
     doc_ids, lengths = pa.concat_arrays(doc_ids), np.concatenate(lengths)
     grammar = compress(np.concatenate(ids))

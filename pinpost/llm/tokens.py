@@ -115,8 +115,8 @@ class TextEncoder:
 
 def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     """How each Latin-1 letter reaches the model, if a word of them reaches it letter for letter."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(t.content.isalpha() for t in added):
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(map(str.isalpha, added)):
         return {}
 
     def pieces(text: str) -> list[str]:

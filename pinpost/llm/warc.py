@@ -117,7 +117,8 @@ def _write_file(
 ) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name and then rename, so that a repeated task leaves one whole file."""
     files, place = _file_system(folder)
-    draft, name = f"{place}/_{uuid.uuid4().hex}", f"part-{TaskContext.get().partitionId():06}.warc.gz"
+    draft = f"{place}/_{uuid.uuid4().hex}"
+    name = f"part-{TaskContext.get().partitionId():06}.warc.gz"
     with files.open_output_stream(draft, compression=None, buffer_size=_READ_BYTES) as stream:
         for batch in slices(batches, "payload"):
             for row in batch.to_pylist():
@@ -268,5 +269,6 @@ def _verify(fields: dict[str, str], name: str, data: bytes) -> None:
     if name in fields:
         algorithm, _, stated = fields[name].lower().partition(":")
         found = hashlib.new(algorithm.replace("-", ""), data).digest()
-        if stated != found.hex() and stated.rstrip("=") != base64.b32encode(found).decode().lower().rstrip("="):
+        in_base32 = base64.b32encode(found).decode().lower().rstrip("=")
+        if stated.rstrip("=") not in (found.hex(), in_base32):
             raise ValueError(f"{name} doesn't match")

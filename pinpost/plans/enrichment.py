@@ -10,7 +10,7 @@ A job's folder holds everything that a restart needs::
     commits/    which sink has which chunk
     results/    the results table, unless another is given
 
-Points are cut into chunks in the order of the input, and the chunks are worked off in a fixed number
+Points are cut into chunks in the order of the input, and those are worked off in a fixed number
 of waves. Every write is atomic and knows its wave, so a stop at any moment, even between a write
 and its commit, leaves no row stored twice.
 """
@@ -82,7 +82,8 @@ class JobFolder:
 
         def write(draft: str) -> None:
             answers = look_up()
-            answers.select(*(name for name in LOOKED_UP if name in answers.columns)).write.parquet(draft)
+            kept = [name for name in LOOKED_UP if name in answers.columns]
+            answers.select(kept).write.parquet(draft)
 
         folder = self._lookups / f"wave-{wave}"
         folder.publish_once(write)
@@ -172,7 +173,8 @@ def _planned(
         rows = points()
         chunked = assign_chunks(rows, rows.columns, chunking.count, chunking.min_size)
         chunked.points.select(*_PLANNED).write.parquet(draft)
-        per_wave = max(1, math.ceil(math.ceil(chunked.point_count / chunked.chunk_size) / chunking.waves))
+        chunk_count = math.ceil(chunked.point_count / chunked.chunk_size)
+        per_wave = max(1, math.ceil(chunk_count / chunking.waves))
         plan = _Plan(unique_name(), origin, chunked.point_count, chunked.chunk_size, per_wave)
         (Location(job.spark, draft) / _PLAN_FILE).write_text(json.dumps(asdict(plan)))
 

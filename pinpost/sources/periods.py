@@ -1,4 +1,4 @@
-"""Parquet tables stored by period of time or by map cell, so that a stream only touches what changes.
+"""Parquet tables stored by period or by map cell, so that a stream only touches what changes.
 
 Each write to a part is a folder of its own, such as ``period=<number>/load=<number>``, which
 appears by a rename. Periods are counted from 1970 in UTC.
@@ -38,8 +38,8 @@ def within(time: str, spans: Iterable[Span]) -> Column:
         if merged and span.first <= merged[-1].last:
             span = Span(merged[-1].first, max(merged.pop().last, span.last))
         merged.append(span)
-    tests = (F.col(time).between(*(F.timestamp_micros(F.lit(us)) for us in span)) for span in merged)
-    return reduce(or_, tests, F.lit(False))
+    ends = ([F.timestamp_micros(F.lit(us)) for us in span] for span in merged)
+    return reduce(or_, (F.col(time).between(*own) for own in ends), F.lit(False))
 
 
 class _InParts:
@@ -125,7 +125,8 @@ class PeriodTable(_ByPeriod):
     def replace_spans(self, spans: Collection[Span], rows: DataFrame) -> None:
         """Make the spans hold just their share of ``rows``; the rest of their periods stays."""
         periods, is_redone = self.periods_of(spans), within(self.time, spans)
-        self.replace(periods, self.read(periods).where(~is_redone).unionByName(rows.where(is_redone)))
+        kept = self.read(periods).where(~is_redone)
+        self.replace(periods, kept.unionByName(rows.where(is_redone)))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The rows of the given periods (default: all)."""

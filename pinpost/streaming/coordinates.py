@@ -60,8 +60,8 @@ class StreamingEnrichment:
     """Enriches the points of each piece that the results table lacks, as one chunk per piece.
 
     The table tells which pieces are done. Its points are kept again by map cell in ``known``, so a
-    piece reads only the cells that it touches. Looking there, and not in Spark's state, lets repeats
-    be dropped before the shuffle. Rows that others have added to the table are caught up by ``id``.
+    piece reads only the cells that it touches. Looking there, and not in Spark's state, lets
+    repeats be dropped before the shuffle. Rows that others add to the table are caught up by id.
     """
 
     def __init__(self, lookup: Lookup, job: JobFolder, box: Box = UNITED_KINGDOM):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.functions.outcomes import error_kind
+from pinpost.functions.times import HOUR_US
 from pinpost.schemas import Schema
 from pinpost.sources.error_log import log_entries
 from pinpost.sources.periods import PeriodTable
@@ -28,7 +29,7 @@ class ErrorCounts:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream from ``stream_lines``. Entries whose time is no date get a null hour."""
-        microseconds = F.expr("try_cast(try_multiply(floor(timestamp / 3600), 3600000000) AS bigint)")
+        microseconds = F.try_multiply(F.floor(F.col("timestamp") / 3600), F.lit(HOUR_US))
         hour_start = F.when(F.isnotnull("logged_at"), F.timestamp_micros(microseconds))
         counts = log_entries(lines.select("line")).groupBy(
             hour_start.alias("hour_start"), error_kind().alias("error_kind")
@@ -39,5 +40,6 @@ class ErrorCounts:
         changed = materialize(piece.rows, "changed-counts")
         days = {day for (day,) in changed.select(self.counts.period).distinct().collect()}
         stored = self.counts.read(days)
-        unchanged = stored.join(changed, [stored[k].eqNullSafe(changed[k]) for k in _KEY], "left_anti")
+        same_key = [stored[name].eqNullSafe(changed[name]) for name in _KEY]
+        unchanged = stored.join(changed, same_key, "left_anti")
         self.counts.replace(days, unchanged.unionByName(changed))

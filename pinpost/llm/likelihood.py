@@ -143,7 +143,7 @@ def train(
     tail_total = total - head_counts.sum() + _SMOOTHING * (distinct - len(head_counts) + 1)
 
     classes = _frequency_classes(head_counts)
-    masses = np.bincount(classes, head_counts, _CLASSES)
+    masses = np.bincount(classes, head_counts, _CLASSES).astype(np.float64)
     log_shares = np.append(np.log(head_counts / masses[classes]), 0.0)
     vocabulary = Vocabulary(head["word"].to_numpy(), np.append(classes, _TAIL), log_shares)
     masses[_TAIL] = tail_total

@@ -3,10 +3,11 @@
 Keys are sampled with a chance that grows with their record's size, and cut the key space into
 many more ranges than there are shards. The ranges are then weighed exactly. Those that are
 overfull, or that lie across a quantile of the total size, are sampled again and subdivided, until
-every shard is a run of whole ranges. Only samples and range totals reach the driver, and no task
+every shard is a run of whole ranges. Only samples and range totals are collected, and no task
 sorts more than a few ranges, however large a shard is. All of it runs in the JVM.
 """
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -69,8 +70,9 @@ def assign_shards(
 
     splitters: list[str] = []
     loads = _weigh(stored, splitters)
+    seeds = itertools.count()
     while samples := _samples_wanted(loads, shards, ranges, tolerance):
-        splitters = _subdivide(stored, splitters, loads, samples)
+        splitters = _subdivide(stored, splitters, loads, samples, next(seeds))
         loads = _weigh(stored, splitters)
 
     shard_of, first_slot = zip(*_place_ranges(loads, shards))
@@ -124,16 +126,18 @@ def _samples_wanted(
         if rows > 1:
             fullness = ranges * max(size / total, rows / all_rows)
             crosses = before * shards // total != (before + size - 1) * shards // total
-            if crosses and size * shards > tolerance * total:
+            if fullness > _OVERFULL or (crosses and size * shards > tolerance * total):
                 wanted[no] = max(_SAMPLES_PER_SPLIT, round(fullness))
-            elif fullness > _OVERFULL:
-                wanted[no] = round(2 * fullness)
         before += size
     return wanted
 
 
 def _subdivide(
-    stored: DataFrame, splitters: Sequence[str], loads: Sequence[_Load], samples: dict[int, int]
+    stored: DataFrame,
+    splitters: Sequence[str],
+    loads: Sequence[_Load],
+    samples: dict[int, int],
+    seed: int,
 ) -> list[str]:
     """The splitters, as JSON in key order, with new ones drawn from the given ranges.
 
@@ -143,7 +147,7 @@ def _subdivide(
     per_byte = [half / max(load.size, 1) for half, load in zip(halves, loads)]
     per_row = [half / max(load.rows, 1) for half, load in zip(halves, loads)]
     chance = F.col("size") * _lookup(per_byte, "double") + _lookup(per_row, "double")
-    drawn = _with_range(stored, splitters).withColumn("draw", uniform("key", F.lit(len(splitters))))
+    drawn = _with_range(stored, splitters).withColumn("draw", uniform("key", F.lit(seed)))
     sample = drawn.select("range", "key", (F.col("draw") < chance).alias("chosen"))
     in_order = F.sort_array(F.collect_list(F.when(F.col("chosen"), F.col("key"))))
     as_json = F.transform(in_order, lambda key: F.to_json(key))

@@ -54,7 +54,7 @@ def vector_row(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def sum_vectors(vectors: DataFrame, length: int) -> np.ndarray:
-    """Add up one ``vector_row`` per task in a tree, so that the driver gets only a few."""
+    """Add up one ``vector_row`` per task in a tree, so that only a few are collected."""
     tasks = vectors.rdd.getNumPartitions()
     while tasks > _LAST_TASKS:
         tasks = math.ceil(tasks / _VECTORS_PER_TASK)

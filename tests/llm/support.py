@@ -28,7 +28,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of (doc_id, text, lang), in several partitions and with clashing extra columns."""
-    return with_clashing_columns(frame(spark, "doc_id long, text string, lang string", rows)).repartition(3)
+    own = frame(spark, "doc_id long, text string, lang string", rows)
+    return with_clashing_columns(own).repartition(3)
 
 
 def words(seed: int, count: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> list[str]:

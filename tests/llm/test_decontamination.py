@@ -7,6 +7,7 @@ from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import frame
 
 TWELVE = "one two three four five six seven eight nine ten eleven twelve"
+RESPELLED = "So: TWO three-four five six seven_eight nine ten\neleven. Done"
 ITEMS = [
     (10, TWELVE),
     (9, "zero " + TWELVE),
@@ -19,7 +20,7 @@ ITEMS = [
 CASES = [
     (0, None, 0, [], []),
     (1, "", 0, [], []),
-    (2, "So: TWO three-four five six seven_eight nine ten\neleven. Done", 12, [*range(1, 11)], [9, 10]),
+    (2, RESPELLED, 12, [*range(1, 11)], [9, 10]),
     (3, "one two three four five six seven eight nine", 9, [], []),
     (4, f"{TWELVE} x Été Déjà", 15, [*range(12), 13, 14], [3, 9, 10]),
     (5, "été déjà", 2, [], []),
@@ -56,7 +57,8 @@ def test_dropping_leaves_the_clean_rows_as_they_are(spark, docs, benchmark):
 def test_cutting_spans_keeps_the_rest_of_each_text(docs, benchmark):
     cut = remove_spans(docs, benchmark)
     assert cut.columns == docs.columns
-    rest = [None, "", "So: Done", CASES[3][1], "x ", "été déjà", "a ", "", "", prose(0, 50_000) + " "]
+    rest = [None, "", "So: Done", CASES[3][1], "x ", "été déjà", "a ", "", ""]
+    rest.append(prose(0, 50_000) + " ")
     assert Counter(row.text for row in cut.collect()) == Counter(rest)
 
 

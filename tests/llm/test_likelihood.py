@@ -38,7 +38,8 @@ def scores(spark, model, texts):
 def test_held_out_text_beats_its_own_words_shuffled(spark, model):
     own = sentence(-1, 2_000)
     texts = [own, random.Random(0).sample(own, len(own)), words(1, 2_000)]
-    natural, shuffled, foreign = (row.perplexity for row in scores(spark, model, map(" ".join, texts)))
+    found = scores(spark, model, map(" ".join, texts))
+    natural, shuffled, foreign = (row.perplexity for row in found)
     assert natural < 2 and min(shuffled, foreign) > len(WORDS)
 
 

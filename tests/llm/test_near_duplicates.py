@@ -61,19 +61,21 @@ def test_the_prefix_filter_misses_no_link_between_labels_and_is_far_from_all_pai
     numbers = {shingle: no for no, shingle in enumerate(sorted(set().union(*sets)))}
     rows = [(no, no - no % 3, [numbers[s] for s in own]) for no, own in enumerate(sets)]
     table = frame(spark, "node long, label long, shingles array<long>", rows)
-    found = {tuple(sorted(row[:2])) for row in near_duplicates._prefix_filter_pairs(table, 75).collect()}
+    proposed = near_duplicates._prefix_filter_pairs(table, 75).collect()
+    found = {tuple(sorted(row[:2])) for row in proposed}
 
     pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if rows[a][1] != rows[b][1]]
     assert {(a, b) for a, b in pairs if is_link(sets[a], sets[b])} <= found <= set(pairs)
     assert len(found) < len(pairs) / 8
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_FILE_BYTES, 0], ids=["small", "large"])
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_FILE_BYTES, 0])
 def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_FILE_BYTES", broadcast_bytes)
     a, b, c, d = (" ".join(words(seed, 60)) for seed in range(4))
     staying = [(1, a), (5, b), (7, c), (None, d), (8, None), (8, None), (9, ""), (2, "own text")]
-    going = [(2, a), (3, a + " more"), (None, a), (5, b), (None, d), *((no, c) for no in range(10, 60))]
+    going = [(2, a), (3, a + " more"), (None, a), (5, b), (None, d)]
+    going += [(no, c) for no in range(10, 60)]
     kept = drop_near_duplicates(documents(spark, staying + going))
     assert Counter(kept.collect()) == Counter(documents(spark, staying).collect())
 

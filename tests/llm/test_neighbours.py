@@ -19,10 +19,11 @@ def unit(matrix):
 
 def clustered(count):
     chance = np.random.default_rng(0)
-    return chance.normal(size=(30, 16))[chance.integers(30, size=count)] + chance.normal(0, 0.6, (count, 16))
+    centres = chance.normal(size=(30, 16))[chance.integers(30, size=count)]
+    return centres + chance.normal(0, 0.6, (count, 16))
 
 
-def test_recall_is_high_with_a_third_of_the_rows_equal_and_lists_cut_into_blocks(spark, monkeypatch):
+def test_recall_is_high_with_a_third_of_the_rows_equal_and_lists_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_BLOCK_VECTORS", 400)
     monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 15)
     matrix = clustered(3_000)
@@ -55,10 +56,12 @@ def test_the_graph_finds_the_nearest_centroid_and_selects_few():
 
 
 def test_unusable_vectors_take_no_part_and_repeated_ids_count_once(spark):
-    sound = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [2.0, 2.0]), (2, [2.0, 2.0]), (3, [-1e-300, 0.0])]
+    sound = [(0, [1.0, 0.0]), (1, [1e300, 1e300]), (2, [2.0, 2.0]), (2, [2.0, 2.0])]
+    sound.append((3, [-1e-300, 0.0]))
     broken = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [1.0, 0.0, 0.0]]
     table = vectors(spark, [*sound, *enumerate(broken, 10), (None, [1.0, 0.0])])
-    found = neighbours.search(neighbours.build_index(table, 5), table.where("vec_id NOT IN (1, 2, 3)"), 5)
+    queries = table.where("vec_id NOT IN (1, 2, 3)")
+    found = neighbours.search(neighbours.build_index(table, 5), queries, 5)
     scores = {row.vec_id: row.score for row in found.where("query_id = 0").collect()}
     assert scores == pytest.approx({1: 0.5**0.5, 2: 0.5**0.5, 3: -1.0})
     assert found.count() == 3

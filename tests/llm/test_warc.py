@@ -35,7 +35,8 @@ def test_pages_come_back_and_large_repeats_are_revisits(spark, tmp_path):
         (11, NESTED, None),
         (12, prose(0, 400_000), None),
     ]
-    rows = [(no, None if no == 9 else f"http://a.example/{no}\r\nX: y", html) for no, html, _ in cases]
+    rows = [(no, f"http://a.example/{no}\r\nX: y", html) for no, html, _ in cases if no != 9]
+    rows.append((9, None, None))
     write_warc(pages(spark, rows).repartition(20), str(tmp_path / "a b"))
     found = read_warc(spark, str(tmp_path / "a b")).collect()
 
@@ -43,9 +44,11 @@ def test_pages_come_back_and_large_repeats_are_revisits(spark, tmp_path):
         payload = (html or "").encode()
         url = NO_URL if page_id == 9 else f"http://a.example/{page_id}%0D%0AX:%20y"
         kind, stored = ("response", payload) if original is None else ("revisit", None)
-        return kind, page_id, url, original, len(payload), hashlib.sha256(payload).hexdigest(), stored
+        digest = hashlib.sha256(payload).hexdigest()
+        return kind, page_id, url, original, len(payload), digest, stored
 
-    assert Counter((row.record_type, *row[4:10]) for row in found) == Counter(expected(*c) for c in cases)
+    records = Counter((row.record_type, *row[4:10]) for row in found)
+    assert records == Counter(expected(*case) for case in cases)
     for file in (tmp_path / "a b").iterdir():
         offsets = sorted(row.offset for row in found if row.file.endswith(file.name))
         data = file.read_bytes()

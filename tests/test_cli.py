@@ -51,7 +51,8 @@ def test_results_may_go_to_a_database(pinpost, tmp_path, capsys):
     pinpost(f"sql --in-database {database}", 'SELECT MAX("id") AS n FROM postcodes')
     assert "|3  |" in capsys.readouterr().out
     pinpost(f"report --chunks @job/chunks --output @reports {database}")
-    assert csv_records(tmp_path / "reports/top_postcodes") == [{"postcode": "A1", "frecuencia": "2"}]
+    top = csv_records(tmp_path / "reports/top_postcodes")
+    assert top == [{"postcode": "A1", "frecuencia": "2"}]
 
 
 def test_recorded_replies_can_stand_in_for_the_service(pinpost, awkward_data, tmp_path):
@@ -79,7 +80,8 @@ def test_running_reports_follow_a_jobs_own_outputs(pinpost, spark, tmp_path):
 
 def test_a_csv_file_can_be_profiled(pinpost, tmp_path):
     pinpost("profile --input @in/a.csv --output @profile")
-    assert [row["max_value"] for row in csv_records(tmp_path / "profile/profile")] == ["52.0", "0.0"]
+    profile = csv_records(tmp_path / "profile/profile")
+    assert [row["max_value"] for row in profile] == ["52.0", "0.0"]
 
 
 def test_a_ready_made_query_runs_by_name(pinpost, small_data, tmp_path):

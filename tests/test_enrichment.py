@@ -112,7 +112,8 @@ def test_default_settings_cut_as_the_manifest_and_keep_what_was_committed(
     spark, tmp_path, monkeypatch, lookup
 ):
     rows = [(no, 60 - no % 1_003 / 1_000, -1.0) for no in range(1_100)]
-    points, job = first_seen_points(frame(spark, COORDINATES, rows)), JobFolder(spark, str(tmp_path))
+    points = first_seen_points(frame(spark, COORDINATES, rows))
+    job = JobFolder(spark, str(tmp_path))
     stop_at(monkeypatch, JobFolder, "save_answers", 3)
     with pytest.raises(Stop):
         enrich_points(points, lookup, job)

@@ -129,7 +129,8 @@ def test_any_query_may_read_the_table(spark):
 def test_comments_and_inspections_are_accepted(spark):
     results = frame(spark, STORED, [(1, 0.0, 0.0, "; -- it's")])
     assert_rows(run_sql(results, "SELECT count(*) FROM postcodes; -- note"), [(1,)])
-    assert_rows(run_sql(results, "FROM postcodes SELECT id WHERE postcode = '; -- it\\'s';"), [(1,)])
+    quoting = "FROM postcodes SELECT id WHERE postcode = '; -- it\\'s';"
+    assert_rows(run_sql(results, quoting), [(1,)])
     described = run_sql(results, "/* layout */ describe postcodes;")
     assert [row.col_name for row in described.collect()] == list(STORED)
     assert "Physical Plan" in run_sql(results, "EXPLAIN SELECT * FROM postcodes").first().plan

@@ -163,7 +163,7 @@ def test_a_small_piece_opens_only_its_own_cell_and_knows_the_rows_of_other_jobs(
     spark, tmp_path, monkeypatch
 ):
     job = JobFolder(spark, str(tmp_path / "job"))
-    job.results.add(frame(spark, {**ENRICHED, "serial": "bigint"}, [{"lat": 58.5, "lon": 0.0, "serial": 0}]))
+    job.results.add(frame(spark, {"serial": "bigint", **ENRICHED}, [(0, 58.5, 0.0)]))
     stream = StreamingEnrichment(gazetteer_lookup(frame(spark, GAZETTEER, [])), job)
     opened = files_read_by(monkeypatch, PointSet, "near")
     spread = [(50.5 + no, 0.0) for no in range(9)]
@@ -174,7 +174,7 @@ def test_a_small_piece_opens_only_its_own_cell_and_knows_the_rows_of_other_jobs(
 
 def test_a_late_reply_opens_only_its_own_minutes_and_clears_an_alert(spark, tmp_path, monkeypatch):
     def reply(no, seconds, status):
-        return {"reply_id": no, "run_id": 1, "lat": 1, "lon": 2, "http_status": status, "fetched_at": at(seconds)}
+        return no, 1, 51.0, 0.0, status, None, None, None, None, at(seconds)
 
     monitor = RecoveryMonitor(spark, str(tmp_path / "job"))
     opened = files_read_by(monkeypatch, Journal, "read")

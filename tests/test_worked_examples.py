@@ -30,8 +30,9 @@ STORED = [
     (7, 53.0, 0.0, None, None, None, None, None, -1, "timeout", at(5)),
     (8, 53.0, 0.0, None, None, None, NAN, None, -1, "timeout", at(3 * DAY)),
 ]
-RAW = [(1, 51, 0.0), (2, 53, -0.0), (3, 53, 0.0), (4, 54, -0.05), (5, 56, 0.0), (6, NAN, 1), (7, None, 1)]
-CHUNK = ["lon,lat,postcode", "0,51,A1", "-0,51.0,A1", "0,51,A1", "-0.05,54,", "0,x,A2", "0,52", "0,53,"]
+RAW = [(1, 51, 0.0), (2, 53, -0.0), (3, 53, 0.0), (4, 54, -0.05), (5, 56, 0.0)]
+RAW += [(6, NAN, 1), (7, None, 1)]
+CHUNK = "lon,lat,postcode 0,51,A1 -0,51.0,A1 0,51,A1 -0.05,54, 0,x,A2 0,52 0,53,".split()
 LOG = [(55, "Timeout...", 9.5), (57, "Error: a: b", 2), (57, "Error", 1), (56, "Error:", 3)]
 
 
@@ -52,7 +53,11 @@ REPLIES = [
 ]
 
 ANSWERS = {
-    reports.region_ranking: [("South", 2, 2, 40.0, 1), ("North", 1, 2, 40.0, 2), (None, 1, 1, 20.0, 2)],
+    reports.region_ranking: [
+        ("South", 2, 2, 40.0, 1),
+        ("North", 1, 2, 40.0, 2),
+        (None, 1, 1, 20.0, 2),
+    ],
     reports.status_breakdown: [
         (200, "ok", 4, 0, 50.0),
         (None, "ok", 1, 0, 12.5),
@@ -107,7 +112,11 @@ ANSWERS = {
         ("region", "North", 2, 25.0),
         ("region", "South", 2, 25.0),
     ],
-    service.provider_agreement: [("same", 2, 40.0), ("local_only", 1, 20.0), ("service_only", 2, 40.0)],
+    service.provider_agreement: [
+        ("same", 2, 40.0),
+        ("local_only", 1, 20.0),
+        ("service_only", 2, 40.0),
+    ],
     service.directory_differences: [
         ("A2", "reassigned", 52.0, 0.0, "Elm", "North"),
         ("B1", "moved", 54.0, 0.0, "Ash", "North"),

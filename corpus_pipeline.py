@@ -5,6 +5,7 @@ and read again, so that the loss of an executor never repeats an earlier stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinpost.llm import decontamination, language, near_duplicates, packing
 from pinpost.llm.tokens import TextEncoder
@@ -28,8 +29,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of a document, with its token ids and its place in a sequence of 4,096."""
-    return packing.pack_documents(docs, TextEncoder())
+    """Each piece of a document: its token ids, their checksum and its place in a sequence."""
+    return packing.pack_documents(docs, TextEncoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pinpost.functions.times import DAY_US
 from pinpost.sources.location import Location
-from pinpost.sources.periods import Journal, PeriodTable
+from pinpost.sources.periods import Journal, PeriodTable, Span
 from pinpost.sources.scratch import materialize, scratch_scope, shared_folder
 from pinpost.sources.table import Table, write_apart
 from tests.support import Stop, assert_rows, at, frame, stop_at
@@ -106,15 +106,19 @@ def test_rows_written_apart_end_in_exactly_one_table(spark, tmp_path, monkeypatc
     assert (ids(sound), ids(aside)) == ([8], [])
 
 
-def test_a_journal_reads_only_the_periods_asked_for(spark, tmp_path):
+def test_a_journal_reads_only_the_times_asked_for(spark, tmp_path):
+    def span(first, last):
+        return Span(*((FIRST_DAY * DAY_S + seconds) * 1_000_000 for seconds in (first, last)))
+
     journal = Journal(spark, str(tmp_path), EVENTS, "at")
-    around_midnight = frame(spark, EVENTS, [(at(-1), "a"), (at(0), "b")])
-    assert journal.append(around_midnight) == {FIRST_DAY - 1, FIRST_DAY}
-    assert journal.append(frame(spark, EVENTS, [(at(1), "c")])) == {FIRST_DAY}
-    assert journal.append(frame(spark, EVENTS, [])) == set()
-    chosen = journal.read({FIRST_DAY, FIRST_DAY + 1})
+    around_midnight = frame(spark, EVENTS, [(at(-1), "a"), (at(0), "b"), (at(5), "later")])
+    assert sorted(journal.append(around_midnight)) == [span(-1, -1), span(0, 5)]
+    assert journal.append(frame(spark, EVENTS, [(at(1), "c")])) == [span(1, 1)]
+    assert journal.append(frame(spark, EVENTS, [(at(9), "d")])) == [span(9, 9)]
+    assert journal.append(frame(spark, EVENTS, [])) == []
+    chosen = journal.read([span(0, 2), span(1, 1), span(DAY_S, DAY_S + 1)])
     assert_rows(chosen.select("note"), [("b",), ("c",)])
-    assert all(f"period={FIRST_DAY}/" in file for file in chosen.inputFiles())
+    assert [f"period={FIRST_DAY}/" in file for file in chosen.inputFiles()] == [True, True]
 
 
 def test_replacing_periods_can_empty_them_and_leaves_the_others(spark, tmp_path):

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from pinpost.functions.values import column
 from pinpost.llm.batches import Shared, binary_array, slices
-from pinpost.llm.frames import text_bytes
+from pinpost.llm.frames import broadcast_if_small, text_bytes
 from pinpost.llm.tokens import TextEncoder
+from pinpost.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
 OPEN_BINS = 4096
@@ -78,9 +79,15 @@ def pack_documents(
     capacity: int = SEQUENCE_LENGTH,
     open_bins: int = OPEN_BINS,
 ) -> DataFrame:
-    """Cut and place all documents; ``build_sequences`` joins the result into training rows."""
+    """Cut and place all documents; ``build_sequences`` joins the result into training rows.
+
+    The ids wait in a stored table while only their lengths go through the lanes.
+    """
     pieces = cut_pieces(documents, encoder, capacity)
-    return place_pieces(pieces, lanes_for(documents), capacity, open_bins)
+    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    placed = place_pieces(pieces.drop("ids"), lanes_for(documents), capacity, open_bins)
+    places = materialize(placed.select("row", "sequence_id", "offset"), "places")
+    return pieces.join(broadcast_if_small(places), "row").drop("row")
 
 
 def lanes_for(documents: DataFrame, lane_bytes: int = LANE_BYTES) -> int:

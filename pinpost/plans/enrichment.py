@@ -11,8 +11,8 @@ A job's folder holds everything that a restart needs::
     results/    the results table, unless another is given
 
 Points are cut into chunks in the order of the input, and those are worked off in a fixed number
-of waves. Every write is atomic and knows its wave, so a stop at any moment, even between a write
-and its commit, leaves no row stored twice.
+of waves; while one wave goes to the sinks, the next is looked up. Every write is atomic and knows
+its wave, so a stop at any moment, even between a write and its commit, leaves no row stored twice.
 """
 
 import json
@@ -49,7 +49,7 @@ CSV_SINK = "csv"
 TABLE_SINK = "db"
 SINKS = (CSV_SINK, TABLE_SINK)
 
-# How often a job commits, whatever its size. A stop loses at most one wave.
+# How often a job commits, whatever its size. A stop loses at most one wave's lookups.
 WAVES = 4
 
 _PLAN_FILE = "_plan.json"
@@ -121,6 +121,9 @@ class _Plan:
         chunk_count = -(-self.point_count // self.chunk_size)
         return spark.range(0, chunk_count, numPartitions=1).toDF("chunk_id")
 
+    def name_of(self, wave: int) -> str:
+        return f"{self.job_id}-{wave}"
+
 
 def enrich_files(
     source: str,
@@ -205,13 +208,13 @@ def _work_off(plan: _Plan, lookup: Lookup, job: JobFolder) -> ChunksBySink:
         points = lookup.prepare(points.where(_in_chunks(chunk_ids)))
         # Each task writes its rows in order of their chunks, so a wave skips the others' pages.
         points = materialize(points.sortWithinPartitions("chunk_id"), "prepared")
-    written: dict[str, list[int]] = {sink: [] for sink in SINKS}
+    storing = []
     for wave, owed in waves.items():
-        _run_wave(points, lookup, job, plan, wave, owed)
-        for sink, chunk_ids in owed.items():
-            written[sink] += chunk_ids
-            log.info("Wave %d: %d chunks written to %s", wave, len(chunk_ids), sink)
-    return written
+        look_up = partial(_look_up_wave, points, lookup, job, plan, wave, owed)
+        *_, answers = run_together(job.spark, *storing, look_up)
+        storing = [partial(_store_wave, answers, job, plan, wave, owed)]
+    run_together(job.spark, *storing)
+    return {sink: [no for owed in waves.values() for no in owed[sink]] for sink in SINKS}
 
 
 def _in_chunks(chunk_ids: Sequence[int]) -> Column:
@@ -232,14 +235,19 @@ def _owed_by_wave(job: JobFolder, plan: _Plan) -> dict[int, ChunksBySink]:
 
 
 @scratch_scope()
-def _run_wave(
+def _look_up_wave(
     points: DataFrame, lookup: Lookup, job: JobFolder, plan: _Plan, wave: int, owed: ChunksBySink
+) -> DataFrame:
+    wanted = points.where(_in_chunks(sorted({*owed[CSV_SINK], *owed[TABLE_SINK]})))
+    answer = partial(lookup.answer, wanted, Wave(plan.name_of(wave), plan.chunk_size))
+    return job.save_answers(wave, answer)
+
+
+@scratch_scope()
+def _store_wave(
+    answers: DataFrame, job: JobFolder, plan: _Plan, wave: int, owed: ChunksBySink
 ) -> None:
     for_files, for_table = owed[CSV_SINK], owed[TABLE_SINK]
-    wanted = points.where(_in_chunks(sorted({*for_files, *for_table})))
-    name = f"{plan.job_id}-{wave}"
-    answers = job.save_answers(wave, partial(lookup.answer, wanted, Wave(name, plan.chunk_size)))
-
     writes = []
     # Errors are logged before any commit, so a chunk that either sink has is in the log already.
     if unlogged := sorted(set(for_files) & set(for_table)):
@@ -249,8 +257,10 @@ def _run_wave(
     if for_table:
         serial = F.col("point_no") - for_table[0] * plan.chunk_size
         rows = answers.where(_in_chunks(for_table)).withColumn("serial", serial)
-        writes.append(partial(job.results.add, rows, name))
+        writes.append(partial(job.results.add, rows, plan.name_of(wave)))
     run_together(job.spark, *writes)
 
     finished = per_sink(plan.chunks(job.spark), owed)
     job.commits.append(finished.withColumn("committed_at", F.current_timestamp()))
+    for sink, chunk_ids in owed.items():
+        log.info("Wave %d: %d chunks written to %s", wave, len(chunk_ids), sink)

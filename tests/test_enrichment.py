@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,8 +81,8 @@ def test_a_run_fills_every_output_and_a_second_writes_nothing(spark, tmp_path, d
         pytest.param(ErrorLog, "append", 1, False, id="before the log"),
         pytest.param(enrichment, "write_chunks", 2, False, id="before the files"),
         pytest.param(ResultsTable, "add", 1, False, id="before the table"),
-        pytest.param(enrichment, "run_together", 1, True, id="before a commit"),
-        pytest.param(enrichment, "_run_wave", 1, True, id="between the waves"),
+        pytest.param(enrichment, "per_sink", 1, False, id="before a commit"),
+        pytest.param(enrichment, "_store_wave", 1, True, id="between the waves"),
     ],
 )
 def test_a_restart_ends_as_an_unbroken_run_and_asks_nothing_twice(
@@ -108,6 +109,24 @@ def test_a_restart_ends_as_an_unbroken_run_and_asks_nothing_twice(
     assert job.commits.read().count() == 8
 
 
+def test_the_next_wave_is_looked_up_while_one_is_written(spark, tmp_path, monkeypatch, lookup):
+    second_lookup, write_chunks = Event(), enrichment.write_chunks
+
+    def answer(points, wave):
+        if wave.name.endswith("-1"):
+            second_lookup.set()
+        return lookup.answer(points, wave)
+
+    def write_late(results, folder):
+        assert second_lookup.wait(60)
+        write_chunks(results, folder)
+
+    monkeypatch.setattr(enrichment, "write_chunks", write_late)
+    job = JobFolder(spark, str(tmp_path))
+    enrich_points(frame(spark, POINT, POINTS), replace(lookup, answer=answer), job, FOUR_CHUNKS)
+    assert_complete(job, tmp_path)
+
+
 def test_default_settings_cut_as_the_manifest_and_keep_what_was_committed(
     spark, tmp_path, monkeypatch, lookup
 ):

@@ -8,6 +8,7 @@ from pinpost.functions.times import SECOND_US, floor_div
 from pinpost.operators.joins import lookup_join
 from pinpost.operators.ordering import number_rows
 from pinpost.sources.scratch import materialize
+from pinpost.sources.sizes import measured
 
 _STRETCH_US = 10 * SECOND_US
 _ATTEMPTS_PER_TASK = 10_000
@@ -54,8 +55,8 @@ def request_rate_audit(replies: DataFrame, quota: int = QUOTA) -> DataFrame:
 def retry_wait_audit(replies: DataFrame) -> DataFrame:
     """For each throttled request, how long its run waited before asking about the point again.
 
-    All replies are numbered by run, point and order of asking, which makes a retry simply the row
-    with the next number, however many replies one point has.
+    The replies about points that a run was throttled on are numbered by run, point and order of
+    asking, which makes a retry simply the row with the next number, however many one point has.
     """
     asked = ["run_id", "lat", "lon"]
     required_s = F.when(
@@ -65,7 +66,12 @@ def retry_wait_audit(replies: DataFrame) -> DataFrame:
     requests = replies.select(
         *asked, "reply_id", F.unix_micros("fetched_at").alias("at"), required_s.alias("required_s")
     )
-    numbered = number_rows(requests.distinct(), [*asked, "reply_id"], "place").rows
+    # A hash is never null, so a throttled request without a run or a position stays as well.
+    requests = requests.withColumn("point", F.xxhash64(*asked))
+    points = requests.where("required_s IS NOT NULL").select("point").distinct()
+    points = measured(points, "throttled-points")
+    requests = lookup_join(requests, points, ["point"], "left_semi", spread_by=["reply_id"])
+    numbered = number_rows(requests.drop("point").distinct(), [*asked, "reply_id"], "place").rows
     retries = numbered.selectExpr(
         *asked, "place - 1 AS place", "reply_id AS retry_id", "at AS retried_at"
     )

@@ -43,7 +43,7 @@ class FileIntake:
         self.tally = Table(spark, f"{folder}/tally", TALLY)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream from ``stream_lines``."""
+        """Follow a stream from ``stream_lines``, read with the dialect's ``text_options``."""
         return follow(lines, self.folder, self.take_in, every)
 
     def take_in(self, piece: Piece) -> DataFrame:
@@ -52,7 +52,8 @@ class FileIntake:
             lines = piece.rows if "line_no" in piece.rows.columns else number_lines(piece.rows)
             sort_coordinate_lines(lines, self.lines, piece.load, self.dialect)
             accepted = self.lines.accepted.read_load(piece.load)
-            self.tally.append(tally_files(lines, accepted, self.box), piece.load)
+            decoded = lines.withColumn("line", self.dialect.decoded(F.col("line")))
+            self.tally.append(tally_files(decoded, accepted, self.box), piece.load)
         return self.lines.accepted.read_load(piece.load)
 
 

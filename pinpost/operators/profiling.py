@@ -14,8 +14,7 @@ from pinpost.operators.quality import column_statistics
 from pinpost.sources.scratch import materialize
 
 DENSITY_POINTS = 200
-
-_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # Densities below the first value are reported as zero. A value adds to a point of the curve
 # unless it would add less than the second, which is beyond a double's precision at the first.
@@ -65,7 +64,7 @@ class FloatProfile:
 
     def summary(self) -> DataFrame:
         """The moments with the exact number of distinct values and the exact quartiles."""
-        quartiles = exact_percentiles(self._values(), ["place"], _QUARTILES)
+        quartiles = exact_percentiles(self._values(), ["place"], QUARTILES)
         return self.moments.join(F.broadcast(quartiles), "place", "left").selectExpr(
             "column_name",
             "row_count",

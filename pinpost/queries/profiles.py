@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinpost.operators import correlation, estimates, profiling, quality
+from pinpost.operators import correlation, drift, estimates, profiling, quality
 from pinpost.operators.cleaning import columns_of_type, numeric_columns
 from pinpost.operators.profiling import FloatProfile
 from pinpost.queries.tables import table_as_found
@@ -75,3 +75,8 @@ def pearson_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of the same pairs, which outliers can't distort."""
     return correlation.spearman_correlation(_stored(spark, data_dir))
+
+
+def result_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the new results depart from the stored ones, in each numeric column of both."""
+    return drift.measure_drift(_stored(spark, data_dir), _new(spark, data_dir))

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pinpost.functions.geo import Box
 from pinpost.functions.outcomes import error_kind
 from pinpost.operators import csv_lines, replies, reports
-from pinpost.plans import ingestion
+from pinpost.plans import ingestion, maintenance, reporting
 from pinpost.queries.tables import table, table_path
 from pinpost.schemas import NEW_RESULTS, STORED
 from pinpost.sources import csv_files, search_copy
-from pinpost.sources.database import DatabaseTable
+from pinpost.sources.database import ConstrainedResults, DatabaseTable
 from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.location import unique_name
 from pinpost.sources.scratch import is_local, new_folder
+from pinpost.sources.table import Table
 
 # The session setting that names the database. The fallback lives inside the job's own process,
 # where only a local session's tasks can see it.
@@ -33,6 +34,13 @@ DISTRICT_SUMMARY = """
 """
 
 
+def _database_url(spark: SparkSession) -> str:
+    url = spark.conf.get(DATABASE_URL_SETTING, IN_PROCESS_DATABASE)
+    if url == IN_PROCESS_DATABASE and not is_local(spark):
+        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that executors can reach.")
+    return url
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, to spot files that don't fit."""
     return csv_lines.infer_column_types(table(spark, data_dir, "coord_lines"))
@@ -53,14 +61,20 @@ def export_store_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the new results to a new table of a SQL database, and return that table."""
-    url = spark.conf.get(DATABASE_URL_SETTING, IN_PROCESS_DATABASE)
-    if url == IN_PROCESS_DATABASE and not is_local(spark):
-        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that executors can reach.")
-    target = DatabaseTable(spark, url, f"results_{unique_name()}", NEW_RESULTS)
+    target = DatabaseTable(spark, _database_url(spark), f"results_{unique_name()}", NEW_RESULTS)
     target.add(table(spark, data_dir, "enriched_rows"))
     return target.read(split_by="row_id")
 
 
+def load_and_report_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the new results into a new table of a SQL database; return its own top-ten report."""
+    folder = new_folder(spark, "database-load")
+    target = ConstrainedResults(spark, _database_url(spark), f"postcodes_{unique_name()}")
+    quarantine = Table(spark, f"{folder}/rejected", maintenance.REJECTED)
+    maintenance.load_into_database(table(spark, data_dir, "enriched_rows"), target, quarantine)
+    return reporting.report_in_database(target, f"{folder}/top_postcodes")
+
+
 def query_store_with_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the results by region and district, asked for as SQL text."""
     return reports.run_sql(table(spark, data_dir, "stored_postcodes"), DISTRICT_SUMMARY)

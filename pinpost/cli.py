@@ -10,18 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pinpost import schemas
-from pinpost.functions.csv_text import COMMAS, ENCODINGS, Dialect
+from pinpost.functions.csv_text import COMMAS, DECIMAL_MARKS, ENCODINGS, Dialect
 from pinpost.functions.geo import UNITED_KINGDOM, Box
 from pinpost.functions.outcomes import QUOTA
 from pinpost.operators.chunking import CHUNK_COUNT
 from pinpost.operators.cleaning import numeric_columns
+from pinpost.operators.drift import measure_drift
 from pinpost.operators.nearest import RADIUS_M
 from pinpost.operators.reports import run_sql
 from pinpost.plans import exploration, lookups, maintenance, reporting
 from pinpost.plans.enrichment import WAVES, Chunking, JobFolder, enrich_files
 from pinpost.queries.catalog import all_queries
 from pinpost.sources.csv_files import read_csv, write_csv
-from pinpost.sources.database import DatabaseResults
+from pinpost.sources.database import ConstrainedResults
 from pinpost.sources.lines import CSV_FILES
 from pinpost.sources.location import Location
 from pinpost.sources.results import ResultsStore, ResultsTable
@@ -67,8 +68,9 @@ def enrich(spark: SparkSession, args: Arguments) -> None:
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Enrich the CSV files that have arrived in a folder since the last time."""
     enrichment = StreamingEnrichment(_lookup(spark, args), _job(spark, args), Box(*args.box))
-    lines = stream_lines(spark, args.input, CSV_FILES)
-    enrichment.start_from_files(lines, args.every, _dialect(args)).awaitTermination()
+    dialect = _dialect(args)
+    lines = stream_lines(spark, args.input, CSV_FILES, **dialect.text_options)
+    enrichment.start_from_files(lines, args.every, dialect).awaitTermination()
 
 
 def follow(spark: SparkSession, args: Arguments) -> None:
@@ -97,7 +99,14 @@ def load(spark: SparkSession, args: Arguments) -> None:
     """Append new results to the results table, and set aside those that break its constraints."""
     quarantine = Table(spark, args.rejected, maintenance.REJECTED)
     rows = _read(spark, args.input, schemas.NEW_RESULTS, _dialect(args))
-    maintenance.load_results(rows, ResultsTable(spark, args.results_table), quarantine, args.name)
+    job = maintenance.load_into_database if args.database_url else maintenance.load_results
+    job(rows, _store(spark, args), quarantine, args.name)
+
+
+def drift(spark: SparkSession, args: Arguments) -> None:
+    """Before a load, measure how far new results depart from the stored ones."""
+    rows = _read(spark, args.input, schemas.NEW_RESULTS, _dialect(args))
+    _deliver(measure_drift(_existing_store(spark, args).read(), rows), args.output)
 
 
 def upsert(spark: SparkSession, args: Arguments) -> None:
@@ -108,11 +117,22 @@ def upsert(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Give a postcode to stored rows that have none, or one that has left the directory."""
-    table = ResultsTable(spark, Location(spark, args.results_table).must_exist())
+    table = _existing_table(spark, args)
     gazetteer = _read(spark, args.gazetteer, schemas.GAZETTEER)
     maintenance.backfill_results(table, gazetteer, args.radius, Box(*args.box))
 
 
+def standardise(spark: SparkSession, args: Arguments) -> None:
+    """Bring hand-edited postcodes, districts and regions of the results table to one format."""
+    maintenance.standardise_results(_existing_table(spark, args))
+
+
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Append the results that reached the chunk files but not the results table."""
+    skipped = Table(spark, args.skipped, schemas.LINES)
+    maintenance.restore_results(args.chunks, ResultsTable(spark, args.results_table), skipped)
+
+
 def sql(spark: SparkSession, args: Arguments) -> None:
     """Run a read-only SQL query, in which the results table is called postcodes."""
     if args.in_database and not args.database_url:
@@ -183,7 +203,7 @@ def _store(spark: SparkSession, args: Arguments) -> ResultsStore | None:
     if args.database_url:
         login = {"user": args.database_user, "password": os.environ.get(PASSWORD_VARIABLE)}
         options = {name: value for name, value in login.items() if value}
-        return DatabaseResults(spark, args.database_url, args.database_table, options=options)
+        return ConstrainedResults(spark, args.database_url, args.database_table, options=options)
     return ResultsTable(spark, args.results_table) if args.results_table else None
 
 
@@ -193,6 +213,10 @@ def _existing_store(spark: SparkSession, args: Arguments) -> ResultsStore:
     return _store(spark, args)
 
 
+def _existing_table(spark: SparkSession, args: Arguments) -> ResultsTable:
+    return ResultsTable(spark, Location(spark, args.results_table).must_exist())
+
+
 def _job(spark: SparkSession, args: Arguments) -> JobFolder:
     return JobFolder(spark, args.output, _store(spark, args))
 
@@ -202,7 +226,10 @@ def _chunking(args: Arguments) -> Chunking:
 
 
 def _dialect(args: Arguments) -> Dialect:
-    return Dialect(args.separator, args.encoding)
+    if "decimal_mark" not in args:
+        return Dialect(args.separator, args.encoding)
+    columns = args.lat_column, args.lon_column
+    return Dialect(args.separator, args.encoding, args.decimal_mark, tuple(args.missing), *columns)
 
 
 def _add_input(parser: argparse.ArgumentParser, what: str) -> None:
@@ -234,6 +261,10 @@ def _add_store(parser: argparse.ArgumentParser, required: bool) -> None:
 
 def _add_enrichment(parser: argparse.ArgumentParser) -> None:
     _add_input(parser, "a CSV file, or a folder of them")
+    parser.add_argument("--decimal-mark", default=COMMAS.decimal_mark, choices=DECIMAL_MARKS)
+    parser.add_argument("--missing", nargs="*", default=COMMAS.missing, help="words for no value")
+    parser.add_argument("--lat-column", default=COMMAS.lat_column)
+    parser.add_argument("--lon-column", default=COMMAS.lon_column)
     parser.add_argument("--output", required=True, help="the job's folder")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--gazetteer", help="a postcode directory, as CSV or *.parquet")
@@ -286,15 +317,20 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load)
     loading.add_argument("--rejected", required=True, help="the table for rejected rows")
     loading.add_argument("--name", help="a load that has a name happens only once")
-    for own in (loading, add(upsert)):
+    comparing, merging = add(drift), add(upsert)
+    for own in (loading, comparing, merging):
         _add_input(own, "headed CSV or *.parquet")
+    for own in (loading, comparing):
+        _add_store(own, required=True)
+
+    repairing, restoring = add(backfill), add(restore)
+    repairing.add_argument("--gazetteer", required=True, help="headed CSV or *.parquet")
+    _add_area(repairing)
+    restoring.add_argument("--chunks", required=True, help="the folder of chunk files")
+    restoring.add_argument("--skipped", required=True, help="the table for unreadable lines")
+    for own in (merging, repairing, restoring, add(standardise)):
         own.add_argument("--results-table", required=True)
 
-    own = add(backfill)
-    own.add_argument("--results-table", required=True)
-    own.add_argument("--gazetteer", required=True, help="headed CSV or *.parquet")
-    _add_area(own)
-
     asking = add(sql)
     asking.add_argument("text")
     asking.add_argument("--in-database", action="store_true", help="let the database run the query")
@@ -303,6 +339,6 @@ def _parser() -> argparse.ArgumentParser:
     listing = add(query, epilog=_query_list(), formatter_class=argparse.RawDescriptionHelpFormatter)
     listing.add_argument("name", choices=sorted(all_queries()), metavar="name")
     listing.add_argument("--data", required=True, help="the folder of the tables")
-    for own in (asking, listing):
+    for own in (comparing, asking, listing):
         own.add_argument("--output", help="write all rows here as CSV, instead of showing a few")
     return parser

@@ -43,6 +43,17 @@ def test_from_files_to_reports_and_on_to_upkeep(pinpost, tmp_path, capsys):
     assert stored() == [("51.5", "A1"), ("51.5001", "A1"), ("52.0", "A1"), ("53.0", "")]
 
 
+def test_a_lost_table_is_restored_tidied_and_compared(pinpost, tmp_path):
+    write_files(tmp_path, {"chunks/chunk_0.csv": "lat,lon,postcode\n51.5,0, a1\n"})
+    pinpost("restore --chunks @chunks --results-table @results --skipped @skipped")
+    pinpost("standardise --results-table @results")
+    pinpost("sql --results-table @results --output @all", "SELECT id, postcode FROM postcodes")
+    assert csv_records(tmp_path / "all") == [{"id": "1", "postcode": "A1"}]
+    pinpost("drift --input @new.csv --results-table @results --output @drift")
+    drifts = {row["column_name"]: row["drift"] for row in csv_records(tmp_path / "drift")}
+    assert (drifts["lat"], drifts["lon"]) == ("1.0", "0.0")
+
+
 def test_results_may_go_to_a_database(pinpost, tmp_path, capsys):
     database = f"--database-url jdbc:derby:memory:test{unique_name()};create=true"
     pinpost(f"enrich --input @in/a.csv --gazetteer @directory.csv --output @job {database}")
@@ -53,6 +64,9 @@ def test_results_may_go_to_a_database(pinpost, tmp_path, capsys):
     pinpost(f"report --chunks @job/chunks --output @reports {database}")
     top = csv_records(tmp_path / "reports/top_postcodes")
     assert top == [{"postcode": "A1", "frecuencia": "2"}]
+    pinpost(f"load --input @new.csv --rejected @rejected {database}")
+    pinpost(f"sql {database}", "SELECT count(*) AS n FROM postcodes")
+    assert "|4  |" in capsys.readouterr().out
 
 
 def test_recorded_replies_can_stand_in_for_the_service(pinpost, awkward_data, tmp_path):

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 BLOCKS = "array<struct<text: string, zone: int, link_share: double, parent: int, distance: int>>"
 
@@ -42,6 +42,7 @@ _FURNITURE_WORDS = re.compile(
 )
 _HEADER_WORDS = re.compile(r"head|header")
 _CONTENT_WORDS = re.compile(r"article|content|entry|main|post|story")
+_ARTICLE_WORDS = re.compile(r"article|entry|post|story")
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIPTION = re.compile(r"(?<![^\s_-])(has|with|without|no|tag|category)[_-]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -62,31 +63,49 @@ def parse_blocks(html: str | None) -> list[dict]:
 
     ``parent`` numbers the element around a block's own, and ``distance`` counts the steps through
     the tree from the block before.
+
+    Names can mislead: ``right-sidebar`` may be the layout of a whole page. An article with a main
+    heading overrules its own and its wrappers' names if most of the page's text is then in it.
     """
-    parser = _BlockParser()
-    parser.feed(html or "")
-    # A tag or comment that the end of the page cuts off is not text.
-    if not re.match("<[a-zA-Z/!?]", parser.rawdata):
-        parser.close()
-    parser.end_block()
+    parser = _BlockParser(trusts_headings=False).read(html or "")
+    if parser.doubts_names:
+        trusting = _BlockParser(trusts_headings=True).read(html)
+        if trusting.text_length() > 2 * parser.text_length():
+            return trusting.blocks
     return parser.blocks
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self):
+    def __init__(self, trusts_headings: bool):
         super().__init__()
         self.blocks: list[dict] = []
+        self.doubts_names = False
+        self._trusts_headings = trusts_headings
         self._open = [_Element("", 0, UNMARKED, False, False, False)]
         self._open_tags = Counter()
         self._holders = [0]
         self._texts: list[str] = []
         self._linked = self._elements = self._last_depth = self._lowest_depth = 0
 
+    def read(self, html: str) -> Self:
+        self.feed(html)
+        # A tag or comment that the end of the page cuts off is not text.
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.close()
+        self.end_block()
+        return self
+
+    def text_length(self) -> int:
+        """The characters outside furniture."""
+        return sum(len(block["text"]) for block in self.blocks if block["zone"] != FURNITURE)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
             self.end_block()
             while self._open[self._holders[-1]].tag in {"p", *_ENDS.get(tag, ())}:
                 self._close(self._open[self._holders[-1]].tag)
+        if tag == "h1" and self._open_tags["article"] and not self.doubts_names:
+            self._doubt_names()
         if tag == "br":
             self._texts.append(" ")
         if tag not in _VOID:
@@ -129,6 +148,15 @@ class _BlockParser(HTMLParser):
             self._last_depth = self._lowest_depth = depth
         self._texts, self._linked = [], 0
 
+    def _doubt_names(self) -> None:
+        """At a main heading, note or undo that mere names have made its article furniture."""
+        if self._open[-1].zone != FURNITURE or any(self._open_tags[tag] for tag in _FURNITURE):
+            return
+        place = next(no for no in reversed(self._holders) if self._open[no].tag == "article")
+        self.doubts_names = self._open[place].zone == FURNITURE
+        if self.doubts_names and self._trusts_headings:
+            self._open[place:] = [own._replace(zone=CONTENT) for own in self._open[place:]]
+
     def _is_open_in_block(self, tag: str) -> bool:
         for place in range(len(self._open) - 1, self._holders[-1], -1):
             if self._open[place].tag == tag:
@@ -157,6 +185,8 @@ def _element(tag: str, number: int, attrs: dict[str, str | None], around: _Eleme
         unseen |= "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
 
     is_header = tag == "header" or any(map(_HEADER_WORDS.fullmatch, words))
+    # An "entry-header" holds the article's own title.
+    is_header = is_header and not any(map(_ARTICLE_WORDS.fullmatch, words))
     if tag == "main" or attrs.get("role") == "main":
         zone, is_wrapper = CONTENT, False
     elif tag in _FURNITURE or tag not in _HEADINGS and any(map(_FURNITURE_WORDS.fullmatch, words)):

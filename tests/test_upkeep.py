@@ -52,9 +52,10 @@ def test_lost_rows_are_restored_whole_and_once(spark, tmp_path, results, monkeyp
     assert results.read().count() == 1
 
     restored = maintenance.restore_results(chunks, results, skipped)
+    repeats = [(no, 52.0, 1.0, "B, 1", None, None) for no in (9, 10)]
     assert_rows(
         restored.select("id", "lat", "lon", "postcode", "result_lat", "estado_api"),
-        [(8, 53.0, 2.0, None, 53.5, None), *((no, 52.0, 1.0, "B, 1", None, None) for no in (9, 10))],
+        [(8, 53.0, 2.0, None, 53.5, None), *repeats],
     )
     assert len({row.created_at for row in restored.collect()} - {None}) == 1
     assert_rows(skipped.read().drop("file_name"), [(3, "54,2"), (4, "north,2,1"), (5, "")])

@@ -5,7 +5,7 @@ Intermediate results are written there as Parquet, so that they outlive any exec
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,8 +45,11 @@ class _ScratchTable(Location):
     def delete(self) -> None:
         self._files.delete(self._path, True)
 
-    def delete_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+    def keep_for(self, scope: list["_ScratchTable"] | None) -> None:
+        if scope is None:
+            self._files.deleteOnExit(self._path)
+        else:
+            scope.append(self)
 
 
 _made_in_scope: ContextVar[list[_ScratchTable] | None] = ContextVar("made_in_scope", default=None)
@@ -57,13 +60,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
+    return _store(rows, label, _made_in_scope.get())
+
+
+def materialize_outcome(work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``work`` returns, and remove the tables that it made on the way."""
+    scope = _made_in_scope.get()
+    with scratch_scope():
+        return _store(work(), label, scope)
+
+
+def _store(rows: DataFrame, label: str, scope: list[_ScratchTable] | None) -> DataFrame:
     table = _ScratchTable(rows.sparkSession, label)
     rows.write.mode("errorifexists").parquet(str(table))
-    scope = _made_in_scope.get()
-    if scope is None:
-        table.delete_on_exit()
-    else:
-        scope.append(table)
+    table.keep_for(scope)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(table))
 
 

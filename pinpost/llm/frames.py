@@ -1,7 +1,8 @@
 """Helpers on DataFrames that several of the corpus operators need."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_FILE_BYTES else table
 
 
-def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key to a stored table: broadcast if small, else salted."""
     if estimated_bytes(table) <= BROADCAST_FILE_BYTES:
         return rows.join(F.broadcast(table), on, how)
-    return lookup_join(rows, table, [on], how)
+    return lookup_join(rows, table, [on] if isinstance(on, str) else on, how)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -49,21 +50,27 @@ def text_bytes(text: Column | str) -> Column:
 
 
 def vector_row(vector: np.ndarray) -> pa.RecordBatch:
-    """A task's contribution to ``sum_vectors``."""
+    """A task's contribution to ``sum_vectors`` or ``reduce_vectors``."""
     return pa.record_batch({"vector": pa.array([vector.astype(np.float64).tobytes()])})
 
 
 def sum_vectors(vectors: DataFrame, length: int) -> np.ndarray:
-    """Add up one ``vector_row`` per task in a tree, so that only a few are collected."""
+    """Add up one ``vector_row`` per task."""
+    return reduce_vectors(vectors, np.add, length)
+
+
+def reduce_vectors(
+    vectors: DataFrame, merge: Callable[[np.ndarray, np.ndarray], np.ndarray], length: int
+) -> np.ndarray:
+    """Merge one ``vector_row`` per task into zeros, in a tree, so that only a few are collected."""
+
+    def merge_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = (np.frombuffer(value.as_buffer()) for batch in batches for value in batch["vector"])
+        yield vector_row(reduce(merge, own, np.zeros(length)))
+
     tasks = vectors.rdd.getNumPartitions()
     while tasks > _LAST_TASKS:
         tasks = math.ceil(tasks / _VECTORS_PER_TASK)
         dealt = vectors.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
-        vectors = dealt.mapInArrow(_add_vectors, "vector binary")
-    return sum((np.frombuffer(row.vector) for row in vectors.collect()), np.zeros(length))
-
-
-def _add_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(value.as_buffer()) for batch in batches for value in batch["vector"])
-    if isinstance(total, np.ndarray):
-        yield vector_row(total)
+        vectors = dealt.mapInArrow(merge_all, "vector binary")
+    return reduce(merge, (np.frombuffer(row.vector) for row in vectors.collect()), np.zeros(length))

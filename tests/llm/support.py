@@ -16,14 +16,16 @@ from tests.support import frame
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "size key range record words hashes hash place length items text_hash hit_words parts document"
-    " node label group stays fingerprint draw count turn row digest blocks lists piece ids"
+    " node label group stays fingerprint draw count turn row digest blocks lists piece ids anchor"
+    " is_anchor positive rank features votes kind pos col deviation region shelf pin"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n", "!?", "Été ΣΑΣ İ 漢字 😀 x\u0085y\x1cz", "<|endoftext|> It's é."]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(f"own {name}") for name in CLASHING_NAMES})
+    names = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns({name: F.lit(f"own {name}") for name in names})
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -5,7 +5,7 @@ The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text)
 long texts and ids, so that two runs are easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpost.llm import (
@@ -16,13 +16,15 @@ from pinpost.llm import (
     near_duplicates,
     neighbours,
     packing,
+    pii,
     sharding,
     token_shards,
     warc,
 )
+from pinpost.llm.pii_patterns import CERTAIN_KINDS
 from pinpost.llm.tokens import TextEncoder
 from pinpost.queries.tables import table_as_found
-from pinpost.sources.scratch import new_folder
+from pinpost.sources.scratch import materialize, new_folder
 
 SHARDS = 24
 NEIGHBOURS = 5
@@ -124,3 +126,27 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     token_shards.write_token_shards(documents, folder, TextEncoder())
     stored = token_shards.read_token_shards(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ``spans`` of personal data, as kind:start:end joined by commas.
+
+    The certain ones are also counted by kind, and summed up in ``base_sha256``. A null or empty
+    text has no spans, and the checksum of the empty string.
+    """
+    documents = table_as_found(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = materialize(pii.scan(documents).drop("text"), "candidates")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        texts = F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+        return F.array_join(texts, ",")
+
+    return pii.decide(scanned, pii.train(scanned)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

@@ -1,26 +1,79 @@
-"""Cutting a page's HTML into blocks of text, each with its place in the tree and in the layout."""
+"""Cutting pages into blocks of text, as the leaves of a tree of their block-level elements.
+
+Nothing is judged here. All text that a browser would show becomes a block, and what tags and names
+suggest about an element is only noted, as hints for a classifier to weigh.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
-from typing import NamedTuple, Self
-
-BLOCKS = "array<struct<text: string, zone: int, link_share: double, parent: int, distance: int>>"
+from typing import NamedTuple
 
-# What the markup around a block says of it.
-FURNITURE, UNMARKED, NAMED_CONTENT, CONTENT = -1, 0, 1, 2
+import numpy as np
 
 # Elements of HTML, by their part in a page.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = {"title", "script", "style", "noscript", "template", "svg", "iframe", "object", "canvas"}
-_CONTROLS = {"button", "select", "textarea", "label", "audio", "video"}
-_FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_LISTS = {"ul", "ol", "li", "dl", "dt", "dd"}
-_TABLES = {"table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"}
-_SECTIONS = {"html", "body", "main", "article", "section", "div", "header", "form", "fieldset"}
-_PASSAGES = {"p", "pre", "blockquote", "address", "figure", "figcaption", "details", "summary"}
-_BLOCK = _FURNITURE | _HEADINGS | _LISTS | _TABLES | _SECTIONS | _PASSAGES | {"hr", "center"}
+_CONTROLS = {"button", "input", "select", "textarea", "label"}
+_WITHOUT_PROSE = _UNSEEN | _CONTROLS | {"audio", "video"}
+_PLAIN_BLOCKS = "html body div center hr thead tbody tfoot tr fieldset address details"
+
+# The hint that each block-level tag or ARIA role gives.
+_TAGS = {
+    "nav": "nav menu",
+    "aside": "aside dialog",
+    "footer": "footer",
+    "header": "header",
+    "form": "form",
+    "article": "article",
+    "main": "main",
+    "section": "section",
+    "title": "h1",
+    "heading": "h2 h3 h4 h5 h6 summary",
+    "paragraph": "p",
+    "list": "ul ol li dl dt dd",
+    "table": "table caption td th",
+    "inset": "blockquote pre figure figcaption",
+}
+_ROLES = {
+    "nav": "navigation menu menubar",
+    "aside": "complementary dialog alertdialog alert",
+    "footer": "contentinfo",
+    "header": "banner",
+    "form": "form search",
+    "article": "article",
+    "main": "main",
+}
+
+# Words in a class or id that suggest a part of a page, and those that only say how it is laid out.
+NAME_WORDS = {
+    "furniture": (
+        "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs consent cookie"
+        " cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation"
+        " newsletter notice pager pagination popup promo related search share sharing side sidebar"
+        " signup social sponsor sponsored subscribe toolbar topbar widget"
+    ).split(),
+    "comments": ["comment", "comments", "reply", "replies"],
+    "header": ["head", "header"],
+    "content": ["content", "main"],
+    "article": ["article", "entry", "post", "story"],
+}
+LAYOUT_WORDS = (
+    "area bar block body bottom box column container inner item left links list panel posts right"
+    " section slot text top unit wrap wrapper"
+).split()
+
+# The last word of a name says what a thing is. "reader-comments" names comments, whereas
+# "side-effects" only mentions the side; and an id is more often about its subject than a class is.
+_GRADES = ("named", "mentioned in class", "mentioned in id")
+HINTS = [*_TAGS, *(f"{part} {grade}" for part in NAME_WORDS for grade in _GRADES)]
+
+_BIT = {hint: 1 << no for no, hint in enumerate(HINTS)}
+_TAG_BITS = {tag: _BIT[hint] for hint, tags in _TAGS.items() for tag in tags.split()}
+_ROLE_BITS = {role: _BIT[hint] for hint, roles in _ROLES.items() for role in roles.split()}
+_PART_OF = {word: part for part, words in NAME_WORDS.items() for word in words}
+_BLOCK = {*_TAG_BITS, *_PLAIN_BLOCKS.split()}
 
 # The open elements that a start tag ends, where their own end tags may be left out.
 _ENDS = {
@@ -32,92 +85,106 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or ARIA role that name page furniture, or the article.
-_FURNITURE_WORDS = re.compile(
-    r"ads?|adverts?|advertisements?|advertising|alert|banner|breadcrumbs?|comments?|complementary"
-    r"|consent|contentinfo|cookies?|copyright|dialog|foot|footer|gdpr|masthead|menu|menubar|modal"
-    r"|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply"
-    r"|search|share|sharing|side|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|topbar"
-    r"|widget"
-)
-_HEADER_WORDS = re.compile(r"head|header")
-_CONTENT_WORDS = re.compile(r"article|content|entry|main|post|story")
-_ARTICLE_WORDS = re.compile(r"article|entry|post|story")
-# Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
-_DESCRIPTION = re.compile(r"(?<![^\s_-])(has|with|without|no|tag|category)[_-]\S*")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-class _Element(NamedTuple):
-    tag: str
-    number: int
-    zone: int
-    unseen: bool
-    in_link: bool
-    # Furniture that may wrap a whole page, as a form can, and so gives way to an article.
-    is_wrapper: bool
+class Pages(NamedTuple):
+    """The trees of some pages. Nodes are numbered in document order, page after page.
 
+    By node: its parent (a root is its own), the node that ``ends`` its subtree, its ``hints`` as
+    bits, a number for its tag and class (``styles``), and its form ``controls``. By block: its
+    text, its node (``leaves``), its ``links`` and their share of it. ``bounds`` cut those by page.
+    """
 
-def parse_blocks(html: str | None) -> list[dict]:
-    """The page's visible blocks in order. Broken markup is read as a browser roughly would.
+    parents: np.ndarray
+    ends: np.ndarray
+    hints: np.ndarray
+    styles: np.ndarray
+    controls: np.ndarray
+    texts: list[str]
+    leaves: np.ndarray
+    links: np.ndarray
+    link_shares: np.ndarray
+    bounds: np.ndarray
 
-    ``parent`` numbers the element around a block's own, and ``distance`` counts the steps through
-    the tree from the block before.
+    def has(self, *hints: str) -> np.ndarray:
+        """Which nodes carry any of the hints."""
+        return self.hints & sum(map(_BIT.get, hints)) > 0
+
+    def inside(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the sum of the nodes' whole numbers over its subtree."""
+        totals = np.append(0, np.cumsum(values))
+        return totals[self.ends] - totals[:-1]
+
+    def above(self, values: np.ndarray) -> np.ndarray:
+        """For each block, the sum of the nodes' whole numbers on its way to the root."""
+        left = np.bincount(self.ends, values, len(values) + 1)[:-1].astype(np.int64)
+        return np.cumsum(values - left)[self.leaves]
 
-    Names can mislead: ``right-sidebar`` may be the layout of a whole page. An article with a main
-    heading overrules its own and its wrappers' names if most of the page's text is then in it.
-    """
-    parser = _BlockParser(trusts_headings=False).read(html or "")
-    if parser.doubts_names:
-        trusting = _BlockParser(trusts_headings=True).read(html)
-        if trusting.text_length() > 2 * parser.text_length():
-            return trusting.blocks
-    return parser.blocks
 
+def parse_pages(pages: Iterable[str | None]) -> Pages:
+    """The visible blocks of whole pages. Broken markup is read as a browser roughly would."""
+    parser, bounds = _TreeParser(), [0]
+    for html in pages:
+        parser.read(html or "")
+        bounds.append(len(parser.texts))
+    nodes = np.array(parser.nodes, np.int64).reshape(-1, 5).T.copy()
+    leaves, links, linked = np.array(parser.blocks, np.int64).reshape(-1, 3).T.copy()
+    link_shares = linked / [len(text) for text in parser.texts]
+    return Pages(*nodes, parser.texts, leaves, links, link_shares, np.array(bounds))
 
-class _BlockParser(HTMLParser):
-    def __init__(self, trusts_headings: bool):
+
+class _Element(NamedTuple):
+    """An open element. ``node`` is its own, or that of the block-level element around it."""
+
+    tag: str
+    node: int
+    unseen: bool
+    in_link: bool
+    inline_hints: int
+
+
+class _TreeParser(HTMLParser):
+    def __init__(self):
         super().__init__()
-        self.blocks: list[dict] = []
-        self.doubts_names = False
-        self._trusts_headings = trusts_headings
-        self._open = [_Element("", 0, UNMARKED, False, False, False)]
-        self._open_tags = Counter()
-        self._holders = [0]
-        self._texts: list[str] = []
-        self._linked = self._elements = self._last_depth = self._lowest_depth = 0
-
-    def read(self, html: str) -> Self:
+        self.nodes: list[list[int]] = []
+        self.texts: list[str] = []
+        self.blocks: list[tuple[int, int, int]] = []
+        self._known_hints: dict[tuple, int] = {}
+        self._styles: dict[tuple, int] = {}
+
+    def read(self, html: str) -> None:
+        self.reset()
+        self._open = [_Element("", self._add_node(len(self.nodes)), False, False, 0)]
+        self._open_tags, self._holders = Counter(), [0]
+        self._start_block()
         self.feed(html)
         # A tag or comment that the end of the page cuts off is not text.
         if not re.match("<[a-zA-Z/!?]", self.rawdata):
             self.close()
-        self.end_block()
-        return self
-
-    def text_length(self) -> int:
-        """The characters outside furniture."""
-        return sum(len(block["text"]) for block in self.blocks if block["zone"] != FURNITURE)
+        self._end_block()
+        for element in self._open:
+            self.nodes[element.node][1] = len(self.nodes)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
-            self.end_block()
+            self._end_block()
             while self._open[self._holders[-1]].tag in {"p", *_ENDS.get(tag, ())}:
                 self._close(self._open[self._holders[-1]].tag)
-        if tag == "h1" and self._open_tags["article"] and not self.doubts_names:
-            self._doubt_names()
-        if tag == "br":
-            self._texts.append(" ")
+        elif tag == "br":
+            self._pieces.append(" ")
+        elif tag in _CONTROLS:
+            self.nodes[self._open[-1].node][-1] += 1
         if tag not in _VOID:
-            self._elements += 1
-            self._open.append(_element(tag, self._elements, dict(attrs), self._open[-1]))
+            self._open.append(self._element(tag, dict(attrs)))
             self._open_tags[tag] += 1
             if tag in _BLOCK:
                 self._holders.append(len(self._open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK:
-            self.end_block()
+            self._end_block()
         # The end of an inline element never ends a block.
         if self._open_tags[tag] and (
             tag in _BLOCK or self._open[-1].unseen or self._is_open_in_block(tag)
@@ -125,37 +192,49 @@ class _BlockParser(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._texts.append(data)
-            self._linked += len(data) * self._open[-1].in_link
+        element = self._open[-1]
+        if not element.unseen:
+            self._pieces.append(data)
+            if not data.isspace():
+                self._common_hints &= element.inline_hints
+                self._linked += element.in_link and len(" ".join(data.split()))
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         return self.parse_bogus_comment(start, report)
 
-    def end_block(self) -> None:
-        raw = "".join(self._texts)
-        if text := " ".join(raw.split()):
-            depth = len(self._holders)
-            self.blocks.append(
-                {
-                    "text": text,
-                    "zone": self._open[self._holders[-1]].zone,
-                    "link_share": self._linked / len(raw),
-                    "parent": self._open[self._holders[max(0, depth - 2)]].number,
-                    "distance": depth + self._last_depth - 2 * self._lowest_depth,
-                }
-            )
-            self._last_depth = self._lowest_depth = depth
-        self._texts, self._linked = [], 0
-
-    def _doubt_names(self) -> None:
-        """At a main heading, note or undo that mere names have made its article furniture."""
-        if self._open[-1].zone != FURNITURE or any(self._open_tags[tag] for tag in _FURNITURE):
-            return
-        place = next(no for no in reversed(self._holders) if self._open[no].tag == "article")
-        self.doubts_names = self._open[place].zone == FURNITURE
-        if self.doubts_names and self._trusts_headings:
-            self._open[place:] = [own._replace(zone=CONTENT) for own in self._open[place:]]
+    def updatepos(self, start: int, end: int) -> int:
+        """Line numbers are never asked for, and counting them is a large part of the work."""
+        return end
+
+    def _add_node(self, parent: int, hints: int = 0, style: int = -1) -> int:
+        self.nodes.append([parent, len(self.nodes) + 1, hints, style, 0])
+        return len(self.nodes) - 1
+
+    def _start_block(self) -> None:
+        self._pieces, self._links, self._linked, self._common_hints = [], 0, 0, -1
+
+    def _end_block(self) -> None:
+        """An inline element's hints count only if it covers its whole block."""
+        if text := " ".join("".join(self._pieces).split()):
+            self.texts.append(text)
+            leaf = self._add_node(self._open[-1].node, self._common_hints)
+            self.blocks.append((leaf, self._links, self._linked))
+        self._start_block()
+
+    def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
+        around, names = self._open[-1], (tag, *map(attrs.get, ("class", "id", "role")))
+        if names not in self._known_hints:
+            self._known_hints[names] = _hints_of(*names)
+        is_link = tag == "a" and "href" in attrs
+        hints, in_link = self._known_hints[names], around.in_link or is_link
+        self._links += is_link
+        unseen = around.unseen or tag in _WITHOUT_PROSE
+        if attrs and tag not in ("html", "body"):
+            unseen |= "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
+        if tag not in _BLOCK:
+            return _Element(tag, around.node, unseen, in_link, around.inline_hints | hints)
+        style = self._styles.setdefault(names[:2], len(self._styles))
+        return _Element(tag, self._add_node(around.node, hints, style), unseen, in_link, 0)
 
     def _is_open_in_block(self, tag: str) -> bool:
         for place in range(len(self._open) - 1, self._holders[-1], -1):
@@ -167,35 +246,21 @@ class _BlockParser(HTMLParser):
 
     def _close(self, tag: str) -> None:
         while True:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed in _BLOCK:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _BLOCK:
                 self._holders.pop()
-            if closed == tag:
-                break
-        self._lowest_depth = min(self._lowest_depth, len(self._holders))
-
-
-def _element(tag: str, number: int, attrs: dict[str, str | None], around: _Element) -> _Element:
-    zone, is_wrapper, words = around.zone, around.is_wrapper, []
-    unseen = around.unseen or tag in _UNSEEN or tag in _CONTROLS
-    if attrs and tag not in ("html", "body"):
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTION.sub("", names))]
-        unseen |= "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
-
-    is_header = tag == "header" or any(map(_HEADER_WORDS.fullmatch, words))
-    # An "entry-header" holds the article's own title.
-    is_header = is_header and not any(map(_ARTICLE_WORDS.fullmatch, words))
-    if tag == "main" or attrs.get("role") == "main":
-        zone, is_wrapper = CONTENT, False
-    elif tag in _FURNITURE or tag not in _HEADINGS and any(map(_FURNITURE_WORDS.fullmatch, words)):
-        zone, is_wrapper = FURNITURE, False
-        unseen |= tag not in _BLOCK
-    elif zone != FURNITURE and (tag == "form" or is_header and zone != CONTENT):
-        zone, is_wrapper = FURNITURE, True
-    elif tag == "article" and (zone != FURNITURE or is_wrapper):
-        zone, is_wrapper = CONTENT, False
-    elif zone == UNMARKED and any(map(_CONTENT_WORDS.fullmatch, words)):
-        zone = NAMED_CONTENT
-    return _Element(tag, number, zone, unseen, around.in_link or tag == "a", is_wrapper)
+                self.nodes[closed.node][1] = len(self.nodes)
+            if closed.tag == tag:
+                return
+
+
+def _hints_of(tag: str, classes: str | None, own_id: str | None, role: str | None) -> int:
+    hints = _TAG_BITS.get(tag, 0) | _ROLE_BITS.get(role, 0)
+    for names, mentioned in zip((classes, own_id), _GRADES[1:]):
+        for name in (names or "").split():
+            words = [own for own in map(str.lower, _WORD.findall(name)) if own not in LAYOUT_WORDS]
+            for place, word in enumerate(words, 1):
+                if part := _PART_OF.get(word):
+                    hints |= _BIT[f"{part} {_GRADES[0] if place == len(words) else mentioned}"]
+    return hints

@@ -1,136 +1,112 @@
 """Taking the main text out of web pages, by a minimum cut over their blocks.
 
-A classifier gives each block the log-odds of being content: from the markup around it, and from
-the shape of its text. Those odds are the block's capacity to the source or the sink. Blocks that
-follow each other, or hang from one element, are tied by edges that grow with their nearness in the
-tree. The minimum cut so keeps a short line among paragraphs, and drops a sentence among menus.
+Two small networks are fitted to labelled pages. The first picks each page's lead, the block most
+likely to be the article's prose. The second gives every block its log-odds of being content, from
+its shape and from the markup on its way to the lead; those are its capacity to the source or the
+sink. Smoothness edges tie blocks that are adjacent or near in the tree, and their weights are
+learned along with the second network. The minimum cut so keeps a short line among paragraphs, and
+drops a sentence among menus. No tag or name decides anything by itself.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from pinpost.llm.batches import slices
-from pinpost.llm.frames import uniform
-from pinpost.llm.html_blocks import BLOCKS, CONTENT, FURNITURE, NAMED_CONTENT, parse_blocks
+from pinpost.llm.block_classifier import BlockClassifier, fit_classifier, table_of
+from pinpost.llm.html_blocks import parse_pages
+from pinpost.llm.html_features import Layout
 from pinpost.llm.min_cut import source_side
 
 SAMPLE_PAGES = 2_000
-SAMPLE_BLOCKS = 50_000
+BLOCK_SEPARATOR = "\n\n"
 
-# For the features of ``_shape``: prose is long, has few links and ends like a sentence.
-PRIOR_WEIGHTS = (-3.0, 1.0, -5.0, 1.0)
+_SLICE_BYTES = 2**20
+# The flow is counted in whole units, so that ties are exact.
+_UNITS = 1000
 
-_PRIOR_STRENGTH = 0.05
-_NEWTON_STEPS = 12
-_SHAPE_LIMIT = 6.0
-_ZONE_ODDS = {FURNITURE: -16.0, NAMED_CONTENT: 2.0, CONTENT: 16.0}
-# On a page that marks its article, whatever lies outside is unlikely to belong to it.
-_OUTSIDE_ODDS = {NAMED_CONTENT: -3.0, CONTENT: -10.0}
-_NEIGHBOUR_TIE = 4.0
-_SIBLING_TIE = 1.0
-_UNITS = 100
 
+class PageModel(NamedTuple):
+    """The classifiers of leads and of blocks. The latter's ``ties`` weigh the edges' features."""
 
-def train(
-    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_blocks: int = SAMPLE_BLOCKS
-) -> list[float]:
-    """Fit the weights of a block's shape, by logistic regression that starts from the prior ones.
+    lead: BlockClassifier
+    block: BlockClassifier
 
-    No labels are needed: blocks that the markup calls article or furniture stand in for them. At
-    most ``sample_blocks`` are used, from about ``sample_pages`` pages.
+    def main_texts(self, pages: Iterable[str | None]) -> list[str]:
+        """The blocks on the source side of each page's minimum cut, joined."""
+        layout = Layout(parse_pages(pages))
+        gains = _units(self.block.odds(layout.features_beside(_leads(layout, self.lead)))).tolist()
+        ties, bounds, texts = layout.ties(), layout.pages.bounds, layout.pages.texts
+        strengths = _units(table_of(layout.tie_features(ties)) @ self.block.ties)
+        edges = np.vstack((ties - bounds[layout.page_of[ties]], strengths)).T.tolist()
+        firsts = np.searchsorted(ties[0], bounds)
+        found = []
+        for start, end, first, last in zip(bounds, bounds[1:], firsts, firsts[1:]):
+            kept = source_side(gains[start:end], edges[first:last])
+            found.append(BLOCK_SEPARATOR.join(compress(texts[start:end], kept)))
+        return found
+
+
+def train(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES) -> PageModel:
+    """Fit a model to at most ``sample_pages`` rows of ``html`` and its main ``text``.
+
+    A block counts as content if it is one of that text's blocks. Rows with a null are skipped, and
+    a model of no pages keeps nothing. Those who have no labelled pages can use, or add, those of
+    ``page_layouts.example_pages``.
     """
-    sample = pages.where(uniform("page_id", "url") * pages.count() <= sample_pages)
-    blocks = page_blocks(sample).select(F.explode("blocks").alias("block"))
-    block = F.col("block")
-    marked = blocks.where(block["zone"].isin(FURNITURE, CONTENT))
-    examples = marked.select(
-        F.array(*_shape(block), (block["zone"] > 0).cast("double")).alias("values"),
-        F.xxhash64("block").alias("turn"),
-    )
-    values = examples.orderBy("turn").limit(sample_blocks).toArrow()["values"].combine_chunks()
-    table = values.flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS) + 1)
-    return _logistic_regression(table[:, :-1], table[:, -1]).tolist()
-
-
-def extract_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS) -> DataFrame:
+    rows = labelled.select("html", "text").dropna()
+    sample = rows.orderBy(F.xxhash64("html", "text")).limit(sample_pages).toArrow()
+    return fit_model(sample["html"].to_pylist(), sample["text"].to_pylist())
+
+
+def fit_model(pages: list[str], texts: list[str]) -> PageModel:
+    """What ``train`` does with its sample."""
+    layout = Layout(parse_pages(pages))
+    wanted = [set(text.split(BLOCK_SEPARATOR)) for text in texts]
+    blocks = zip(layout.pages.texts, layout.page_of)
+    labels = np.array([text in wanted[page] for text, page in blocks], bool)
+    lead = fit_classifier(layout.own_features(), labels & layout.is_prose())
+
+    # For each feature of an edge, how many of a block's partners are content, less the others.
+    ties = layout.ties()
+    kinds = table_of(layout.tie_features(ties))
+    pulls = np.zeros((len(labels), kinds.shape[1]), np.float32)
+    for own, partner in (ties, ties[::-1]):
+        np.add.at(pulls, own, np.where(labels[partner, None], kinds, -kinds))
+    features = layout.features_beside(_leads(layout, lead))
+    return PageModel(lead, fit_classifier(features, labels, pulls))
+
+
+def extract_text(pages: DataFrame, model: PageModel) -> DataFrame:
     """For each row of (page_id, url, html): ``page_id``, ``url``, its main ``text``, ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. Null or empty HTML, or a page of furniture only, gives an empty text;
-    so does a block whose two labels cost the same. Pages are read whole, however long or broken.
-    Repeated rows, null ids and null URLs are passed on. Other columns are ignored.
+    joined by an empty line. Null or empty HTML, or a page of furniture only, gives an empty text.
+    Of labellings that cost the same, the one that keeps least is taken. Pages are read whole,
+    however long or broken. Ids of any type, null ids and URLs, and repeated rows are passed on.
+    An empty table gives no rows, and other columns are ignored.
     """
-    blocks = page_blocks(pages).withColumn("best_zone", F.array_max("blocks.zone"))
-    gains = F.transform("blocks", lambda block: _gain(block, F.col("best_zone"), weights))
-    cut = F.arrow_udf(_label_pages, "array<boolean>")
-    labelled = blocks.withColumn("keep", cut(gains, "blocks.parent", "blocks.distance"))
-    text = F.array_join(F.filter("blocks.text", lambda _, no: F.get("keep", no)), "\n\n")
-    extracted = labelled.select("page_id", "url", text.alias("text"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
-
-
-def page_blocks(pages: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``url`` and ``blocks``, as ``parse_blocks`` finds them."""
-    layout = to_arrow_type(DataType.fromDDL(BLOCKS))
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            blocks = pa.array(map(parse_blocks, batch["html"].to_pylist()), layout)
-            yield batch.drop_columns("html").append_column("blocks", blocks)
-
-    own = pages.select(F.col("page_id").cast("long"), "url", "html")
-    return own.mapInArrow(parse, f"page_id long, url string, blocks {BLOCKS}")
 
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html", _SLICE_BYTES):
+            texts = pa.array(model.main_texts(batch["html"].to_pylist()), pa.string())
+            yield batch.drop_columns("html").append_column("text", texts)
 
-def _shape(block: Column) -> list[Column]:
-    ends_sentence = F.contains(F.lit(".!?…。:\"”"), F.right(block["text"], F.lit(1)))
-    length = F.log(F.octet_length(block["text"]))
-    return [F.lit(1.0), length, block["link_share"], ends_sentence.cast("double")]
-
-
-def _gain(block: Column, best_zone: Column, weights: Sequence[float]) -> Column:
-    """The block's log-odds of being content, in whole units."""
-    shape = sum(weight * feature for weight, feature in zip(weights, _shape(block), strict=True))
-    shape = F.greatest(F.lit(-_SHAPE_LIMIT), F.least(F.lit(_SHAPE_LIMIT), shape))
-    outside = F.when(block["zone"].between(0, best_zone - 1), _odds(_OUTSIDE_ODDS, best_zone))
-    markup = F.coalesce(outside, _odds(_ZONE_ODDS, block["zone"]), F.lit(0.0))
-    return F.round((shape + markup) * _UNITS).cast("int")
-
-
-def _odds(table: dict[int, float], zone: Column) -> Column:
-    return F.coalesce(*(F.when(zone == key, odds) for key, odds in table.items()))
-
-
-def _label_pages(gains: pa.Array, parents: pa.Array, distances: pa.Array) -> pa.Array:
-    pages = zip(gains.to_pylist(), parents.to_pylist(), distances.to_pylist())
-    labels = [source_side(own, _ties(*places)) for own, *places in pages]
-    return pa.array(labels, pa.list_(pa.bool_()))
+    own = pages.select("page_id", "url", "html")
+    extracted = own.mapInArrow(extract, own.withColumnRenamed("html", "text").schema)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _ties(parents: list[int], distances: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Edges from each block to the one before it, and to the last under the same element."""
-    last_child = {}
-    for no, (parent, distance) in enumerate(zip(parents, distances)):
-        if no:
-            yield no - 1, no, round(_NEIGHBOUR_TIE * _UNITS / max(2, distance))
-        if parent in last_child:
-            yield last_child[parent], no, round(_SIBLING_TIE * _UNITS)
-        last_child[parent] = no
+def _units(odds: np.ndarray) -> np.ndarray:
+    return np.rint(odds * _UNITS).astype(np.int64)
 
 
-def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Damped Newton steps on the mean loss. A pull to the prior keeps one site from ruling."""
-    prior = np.array(PRIOR_WEIGHTS)
-    weights = prior.copy()
-    for _ in range(_NEWTON_STEPS if 0 < labels.sum() < len(labels) else 0):
-        chances = 0.5 + 0.5 * np.tanh(features @ weights / 2)
-        slope = features.T @ (chances - labels) / len(labels) + _PRIOR_STRENGTH * (weights - prior)
-        curvature = (features.T * chances * (1 - chances)) @ features / len(labels)
-        weights -= 0.5 * np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
-    return weights
+def _leads(layout: Layout, classifier: BlockClassifier) -> np.ndarray:
+    """For each block, the block of its page with the best odds; of equals, the first."""
+    best_first = np.lexsort((-_units(classifier.odds(layout.own_features())), layout.page_of))
+    return best_first[layout.pages.bounds[layout.page_of]]

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from pinpost.llm.batches import logistic
+
 AGAINST, ABSTAIN, FOR = _VOTES = "-0+"
 
 # What is believed of a labeler before any data, and how many votes that belief is worth.
@@ -49,11 +51,6 @@ def fit_label_model(counts: Mapping[str, int], labelers: int) -> LabelModel:
     return model
 
 
-def logistic(odds: np.ndarray) -> np.ndarray:
-    """The chances that belong to log-odds."""
-    return 0.5 + 0.5 * np.tanh(odds / 2)
-
-
 def _signs(patterns: Sequence[str], labelers: int) -> np.ndarray:
     signs = [_VOTES.index(vote) - 1 for pattern in patterns for vote in pattern]
     return np.array(signs).reshape(-1, labelers)

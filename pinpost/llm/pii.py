@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from pinpost.llm.batches import logistic
 from pinpost.llm.frames import constants, uniform
-from pinpost.llm.label_model import ABSTAIN, AGAINST, FOR, LabelModel, fit_label_model, logistic
+from pinpost.llm.label_model import ABSTAIN, AGAINST, FOR, LabelModel, fit_label_model
 from pinpost.llm.pii_labelers import LABELERS, Candidate, candidates, votes_on
 from pinpost.llm.pii_patterns import certain_spans
 

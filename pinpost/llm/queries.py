@@ -21,6 +21,7 @@ from pinpost.llm import (
     token_shards,
     warc,
 )
+from pinpost.llm.page_layouts import example_pages
 from pinpost.llm.pii_patterns import CERTAIN_KINDS
 from pinpost.llm.tokens import TextEncoder
 from pinpost.queries.tables import table_as_found
@@ -114,9 +115,12 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's article as plain text."""
-    pages = table_as_found(spark, data_dir, "pages")
-    return html_text.extract_text(pages, html_text.train(pages))
+    """Every page's article as plain text, by a model of the library's example layouts.
+
+    A page that is null, empty or all furniture has an empty text.
+    """
+    model = html_text.train(example_pages(spark))
+    return html_text.extract_text(table_as_found(spark, data_dir, "pages"), model)
 
 
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

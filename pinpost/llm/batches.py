@@ -29,10 +29,12 @@ class Shared:
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a column's bytes stay near ``limit``. No row is ever cut."""
+    """Cut batches so that a column's bytes or list items stay near ``limit``. No row is cut."""
     for batch in batches:
         if batch.num_rows:
-            sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+            is_list = pa.types.is_list(batch[column].type)
+            length = pc.list_value_length if is_list else pc.binary_length
+            sizes = length(batch[column]).fill_null(0).to_numpy()
             edges = run_bounds(bounds_of(sizes)[:-1] // limit)
             yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
 

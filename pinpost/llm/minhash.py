@@ -1,42 +1,51 @@
-"""Shingle sets, their MinHash signatures, and candidate pairs from an LSH forest over those.
+"""Sets of word shingles, and their MinHash signatures (Broder, 1997).
 
-The forest (Bawa, Condie and Ganesan, 2005) has 32 trees. Each is a sorted order of the signatures,
-by four 16-bit digits of its own and then by 16 shorter ones. The signatures that share the first
-four form a region. In a small region that depth is enough, and all its members are neighbours. In
-a crowded one the depth grows until each has only its neighbours by longest common prefix.
+A signature is a row of digits, each from the least of a set's shingles in one random order, so that
+two sets agree in a digit with a chance equal to their similarity. It comes in two forms: ``roots``
+are hashes of successive groups of digits, and a ``digest`` has four bits of each digit.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, batched, islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.llm.batches import bounds_of, mix, run_bounds, slices, word_hashes
 
-TREES = 32
-REGION_SIZE = 8
+DIGIT_BITS = 4
+DIGEST_DIGITS = 128
+LONG_DIGEST_DIGITS = 512
 
-_DIGITS_PER_ROOT = 4
-_DIGITS = TREES * _DIGITS_PER_ROOT
-_DIGEST_WORDS = _DIGITS // 16
 _SLICE_BYTES = 2**20
-_STRETCH_ROWS = 100_000
-# A pair at the threshold falls this many standard deviations short once in a million times.
-_DEVIATIONS = 5
+_SLICE_SHINGLES = 2**17
 
 
-def sketch(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row without its ``text``, with ``n_shingles``, a set ``fingerprint`` and a signature.
+def sketch(documents: DataFrame, shingle_words: int, roots: int, depth: int) -> DataFrame:
+    """Each row without its ``text``, with ``n_shingles``, a set ``fingerprint`` and a signature."""
+
+    def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            sets = _shingle_sets(batch["text"], shingle_words)
+            sizes = np.array([len(own) for own in sets])
+            digits = list(_digits(np.concatenate(sets), sizes, max(DIGEST_DIGITS, roots * depth)))
+            short = np.stack([own.astype(np.uint8) & 15 for own in digits[:DIGEST_DIGITS]], axis=1)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in batch.column_names if name != "text"},
+                    "n_shingles": sizes,
+                    "fingerprint": [_fingerprint(own) for own in sets],
+                    "roots": _roots(islice(digits, roots * depth), depth),
+                    "digest": _long_lists(short[:, ::2] << 4 | short[:, 1::2]),
+                }
+            )
 
-    The signature comes as one of ``roots`` per tree, and as a ``digest`` of 4 bits per digit.
-    """
     added = "n_shingles long, fingerprint binary, roots array<long>, digest array<long>"
-    layout = f"{documents.drop('text').schema.toDDL()}, {added}"
-    return documents.mapInArrow(partial(_sketch, shingle_words), layout)
+    return documents.mapInArrow(sketches, f"{documents.drop('text').schema.toDDL()}, {added}")
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -53,24 +62,43 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(sets_of, "node long, shingles array<long>")
 
 
-def forest_neighbours(nodes: DataFrame, similarity: float) -> DataFrame:
-    """What the forest finds among sketches that each have a ``node`` number.
+def with_roots(sets: DataFrame, roots: int, depth: int) -> DataFrame:
+    """Rows of ``shingles`` with ``roots`` in their place."""
+    return _signed(sets, "roots", roots * depth, lambda digits: _roots(digits, depth))
+
+
+def with_long_digest(sets: DataFrame) -> DataFrame:
+    """Rows of ``shingles`` with a long ``digest`` in their place, laid out bit plane by plane."""
+
+    def planes(digits: Iterable[np.ndarray]) -> pa.Array:
+        low = np.stack([own.astype(np.uint8) for own in digits], axis=1)
+        bits = np.hstack([low >> bit & 1 for bit in range(DIGIT_BITS)])
+        return _long_lists(np.packbits(bits, axis=1))
+
+    return _signed(sets, "digest", LONG_DIGEST_DIGITS, planes)
+
+
+def agreement(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """In how many digits the rows of two arrays of digests agree."""
+    differing = first ^ second
+    differing |= differing >> np.uint64(2)
+    differing = (differing | differing >> np.uint64(1)) & np.uint64(0x1111111111111111)
+    return DIGEST_DIGITS - np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
 
-    A row (a, b) with a < b is a pair of neighbours, whose digests agree in ``score`` digits; pairs
-    that are plainly less similar than ``similarity`` are left out. A row without ``b`` tells in how
-    many ``trees`` node ``a`` lay in a crowded region, and so didn't meet all who share its root.
-    """
-    entries = nodes.select("node", "digest", F.posexplode("roots").alias("tree", "root"))
-    # The digest's next word holds digits that are not part of the root.
-    own_word = (F.col("tree") * _DIGEST_WORDS / TREES).cast("int")
-    path = F.get("digest", (own_word + 1) % _DIGEST_WORDS)
-    order = [F.col("tree"), F.col("root"), path, F.xxhash64("tree", "node")]
-    in_order = entries.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    agree = similarity + (1 - similarity) / 16
-    least = _DIGITS * agree - _DEVIATIONS * (_DIGITS * agree * (1 - agree)) ** 0.5
-    found = in_order.mapInArrow(partial(_neighbours, least), "a long, b long, score long")
-    return found.groupBy("a", "b").agg(F.max("score").alias("score"), F.count("*").alias("trees"))
+def long_agreement(first: str, second: str) -> Column:
+    """In how many digits two columns of long digests agree."""
+    words = LONG_DIGEST_DIGITS // 64
+    planes = (range(word, DIGIT_BITS * words, words) for word in range(words))
+    differing = (" | ".join(f"({first}[{no}] ^ {second}[{no}])" for no in own) for own in planes)
+    return LONG_DIGEST_DIGITS - F.expr(" + ".join(f"bit_count({own})" for own in differing))
+
+
+def least_agreement(digits: int, similarity: float, risk: float) -> int:
+    """Digests of sets this similar agree in fewer digits with a chance of at most ``risk``."""
+    same = similarity + (1 - similarity) / 2**DIGIT_BITS
+    chances = (math.comb(digits, n) * same**n * (1 - same) ** (digits - n) for n in range(digits))
+    return sum(total <= risk for total in accumulate(chances))
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -96,80 +124,33 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
-def _sketch(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factors = _odd_numbers(_DIGITS).astype(np.uint32)
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        sets = _shingle_sets(batch["text"], size)
-        sizes = np.array([len(own) for own in sets])
-        values, starts = np.concatenate(sets).astype(np.uint32), bounds_of(sizes)[:-1][sizes > 0]
-        minima = np.zeros((len(sets), _DIGITS), np.uint32)
-        permuted = np.empty_like(values)
-        for digit, factor in enumerate(factors):
-            np.multiply(values, factor, out=permuted)
-            minima[sizes > 0, digit] = np.minimum.reduceat(permuted, starts)
-        digits = (mix(minima.astype(np.uint64) + factors) >> np.uint64(48)).astype(np.uint16)
-        nibbles = (digits & 15).astype(np.uint8)
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in batch.column_names if name != "text"},
-                "n_shingles": sizes,
-                "fingerprint": [_fingerprint(own) for own in sets],
-                "roots": _long_lists(digits),
-                "digest": _long_lists(nibbles[:, ::2] << 4 | nibbles[:, 1::2]),
-            }
-        )
+def _digits(shingles: np.ndarray, sizes: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """Digit after digit, for sets of these sizes that lie end to end."""
+    values, filled = shingles.astype(np.uint32), sizes > 0
+    starts, permuted = bounds_of(sizes)[:-1][filled], np.empty_like(values)
+    minima = np.zeros(len(sizes), np.uint64)
+    for factor in _odd_numbers(count):
+        np.multiply(values, factor.astype(np.uint32), out=permuted)
+        minima[filled] = np.minimum.reduceat(permuted, starts)
+        yield mix(minima + factor)
 
 
-def _long_lists(rows: np.ndarray) -> pa.Array:
-    longs = np.ascontiguousarray(rows).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(longs) + 1) * longs.shape[1], longs.ravel())
+def _roots(digits: Iterable[np.ndarray], depth: int) -> pa.Array:
+    return _long_lists(np.stack([sum(group) for group in batched(digits, depth)], axis=1))
 
 
-def _neighbours(least: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _STRETCH_ROWS:
-            yield from _search_stretch(pa.concat_batches(held), least)
-            held = []
-    if sum(map(len, held)):
-        yield from _search_stretch(pa.concat_batches(held), least)
-
-
-def _search_stretch(entries: pa.RecordBatch, least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs from consecutive entries. The regions at both ends may go on, and count as crowded."""
-    nodes = entries["node"].to_numpy()
-    digests = entries["digest"].flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
-    bounds = np.union1d(*(run_bounds(entries[name].to_numpy()) for name in ("tree", "root")))
-    sizes = np.diff(bounds)
-    regions = np.repeat(np.arange(len(sizes)), sizes)
-    small = (sizes <= REGION_SIZE)[regions]
-
-    pairs = []
-    for step in range(1, REGION_SIZE):
-        in_reach = small[step:] | (step == 1)
-        together = np.flatnonzero((regions[step:] == regions[:-step]) & in_reach)
-        pairs.append((together, together + step))
-    # Copies resemble their original more than each other, so each also meets the most typical.
-    for region in np.flatnonzero(sizes > REGION_SIZE):
-        members = np.arange(bounds[region], bounds[region + 1])
-        pairs.append((members, np.full_like(members, members[_most_typical(digests[members])])))
-    first, second = np.hstack(pairs)
-
-    differing = digests[first] ^ digests[second]
-    differing |= differing >> np.uint64(2)
-    differing = (differing | differing >> np.uint64(1)) & np.uint64(0x1111111111111111)
-    scores = _DIGITS - np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-    kept = (scores >= least) & (first != second)
-    a, b = np.sort((nodes[first[kept]], nodes[second[kept]]), axis=0)
-    yield pa.record_batch({"a": a, "b": b, "score": scores[kept]})
+def _signed(
+    sets: DataFrame, name: str, count: int, form: Callable[[Iterable[np.ndarray]], pa.Array]
+) -> DataFrame:
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles", _SLICE_SHINGLES):
+            own = batch["shingles"]
+            digits = _digits(own.flatten().to_numpy(), own.value_lengths().to_numpy(), count)
+            yield batch.drop_columns("shingles").append_column(name, form(digits))
 
-    crowded = nodes[~small | (regions == 0) | (regions == regions[-1])]
-    nothing = pa.nulls(len(crowded), pa.int64())
-    yield pa.record_batch({"a": crowded, "b": nothing, "score": nothing})
+    return sets.mapInArrow(sign, f"{sets.drop('shingles').schema.toDDL()}, {name} array<long>")
 
 
-def _most_typical(digests: np.ndarray) -> int:
-    """The digest whose bytes are the most common in their places."""
-    cells = digests.view(np.uint8) + 256 * np.arange(8 * digests.shape[1], dtype=np.int32)
-    return int(np.bincount(cells.ravel())[cells].sum(axis=1).argmax())
+def _long_lists(rows: np.ndarray) -> pa.Array:
+    longs = np.ascontiguousarray(rows).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(longs) + 1) * longs.shape[1], longs.ravel())

@@ -1,27 +1,28 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 1. Documents with equal sets become one node, so that exact copies cost nothing further.
-2. An LSH forest proposes pairs of nodes. A pair with a similarity of 0.75 shares a root in some
-   tree with a chance of 0.999995.
+2. An LSH forest proposes each node's neighbours by longest common prefix.
 3. Pairs are confirmed on their full sets, each node's most promising first. A pair whose ends are
    already connected is skipped, so a large group of copies takes about one check per member.
-4. Nodes that lay in crowded regions didn't meet all their partners there. An exact prefix-filter
-   join finds whatever links are still missing among them.
+4. Nodes from crowded regions search on, in ever deeper forests, until each has met all who share a
+   root with it. Those that have too few shingles in common with other groups are done at once.
+
+The search is probabilistic. Each forest misses a pair at exactly the threshold with a chance below
+one in 100,000, and more similar pairs far less often. No false link is reported.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.llm import minhash
+from pinpost.llm import lsh_forest, minhash
 from pinpost.llm.components import connected_components, relabel, with_labels
 from pinpost.llm.frames import attach, broadcast_if_small
-from pinpost.sources.scratch import materialize
+from pinpost.llm.lsh_forest import Forest
+from pinpost.sources.scratch import materialize, materialize_outcome
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
-# A node that was crowded in fewer trees than this has met all its partners in 30 others.
-_CROWDED_TREES = 3
 _QUOTA_GROWTH = 8
 
 
@@ -37,9 +38,10 @@ def find_near_duplicates(
 
     A text that is null or has no word is linked with nothing. Every row is judged by its own text,
     so repeated rows get the same result. A null id is never the smallest, unless its component has
-    no other. Other columns are ignored.
+    no other. Ids may be numbers or text. An empty table gives no rows, and other columns are
+    ignored.
     """
-    found = _components(_texts(documents), shingle_words, percent)
+    found = _components(documents, shingle_words, percent)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
@@ -49,9 +51,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest id.
 
-    Where several rows of a group have that id, as repeated rows do, one of them stays.
+    Where several rows of a group have that id, as repeated rows do, one of them stays. Rows whose
+    text is null or has no word all stay.
     """
-    found = _components(_texts(documents), shingle_words, percent).where("group IS NOT NULL")
+    found = _components(documents, shingle_words, percent).where("group IS NOT NULL")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     stays = F.max(F.when(kept, F.col("group"))).alias("stays")
     verdicts = materialize(found.groupBy("doc_id", "text_hash").agg(stays), "verdicts")
@@ -64,16 +67,19 @@ def drop_near_duplicates(
     return alone.union(firsts.dropDuplicates(["stays"]).select("document.*"))
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), "text")
-
-
-def _components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's sketch and ``component_id``; ``group`` may be null for a row on its own."""
+def _components(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Each row's size and ``component_id``, stored; ``group`` may be null for a row on its own."""
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError(f"Can't link {shingle_words}-word shingles at {percent} percent")
+    texts = documents.select("doc_id", "text")
+    return materialize_outcome(lambda: _grouped(texts, shingle_words, percent), "components")
+
+
+def _grouped(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    forest = Forest.first(percent / 100)
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    sketches = materialize(minhash.sketch(hashed, shingle_words), "sketches")
+    sketches = minhash.sketch(hashed, shingle_words, forest.trees, forest.depth)
+    sketches = materialize(sketches, "sketches")
     nodes = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("doc_id").alias("first_id"),
         F.count("*").alias("copies"),
@@ -81,7 +87,7 @@ def _components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame
         F.first("digest").alias("digest"),
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    labels = _link(texts, nodes, shingle_words, percent)
+    labels = _link(texts, nodes, forest, shingle_words, percent)
 
     classes = nodes.join(broadcast_if_small(labels), "node", "left")
     classes = classes.where("label IS NOT NULL OR copies > 1")
@@ -91,17 +97,15 @@ def _components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame
     classes = attach(classes, materialize(firsts, "firsts"), "group").drop("first_id")
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "fingerprint")
     rows = attach(rows, materialize(classes, "classes"), "fingerprint", "left")
-    return rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return rows.withColumn("component_id", F.coalesce("component_id", "doc_id")).drop("fingerprint")
 
 
-def _link(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _link(
+    texts: DataFrame, nodes: DataFrame, forest: Forest, shingle_words: int, percent: int
+) -> DataFrame:
     """The ``label`` of the component of each ``node`` that may have a link."""
-    found = materialize(minhash.forest_neighbours(nodes, percent / 100), "neighbours")
-    pairs = found.where("b IS NOT NULL").select("a", "b", "score")
-    crowded = found.where(F.col("b").isNull() & (F.col("trees") >= _CROWDED_TREES))
-    crowded = crowded.select(F.col("a").alias("node"))
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded)
+    pairs, crowded = lsh_forest.descend(nodes, forest)
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
     wanted = nodes.join(involved, "node", "left_semi").select("node", "first_id", "fingerprint")
     wanted = materialize(wanted, "wanted")
     own_texts = texts.join(broadcast_if_small(wanted), F.expr("doc_id <=> first_id"))
@@ -109,16 +113,20 @@ def _link(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int)
     sets = materialize(sets.dropDuplicates(["node"]), "sets")
 
     labels = _merge(wanted.select("node", F.col("node").alias("label")), pairs, sets, percent)
-    if crowded.isEmpty():
-        return labels
-    crowd = materialize(labels.join(crowded, "node", "left_semi"), "crowd")
-    missing = _prefix_filter_pairs(sets.join(broadcast_if_small(crowd), "node"), percent)
-    return _merge(labels, missing, sets, percent)
+    while not crowded.isEmpty():
+        crowd = materialize(labels.join(crowded, "node", "left_semi"), "crowd")
+        hopeful = _could_link(sets.join(broadcast_if_small(crowd), "node"), percent)
+        found = lsh_forest.ascend(sets.join(broadcast_if_small(hopeful), "node"), forest)
+        if not found:
+            break
+        labels = _merge(labels, found.pairs, sets, percent)
+        crowded, forest = found.crowded, forest.deeper()
+    return labels
 
 
 def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``labels`` after joining the components that any of the pairs (a, b, score) truly links."""
-    turn = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("score"), "a"))
+    turn = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
     waiting = pairs.select("a", "b", turn.alias("turn"))
     nodes, quota = labels.count(), 1
     while True:
@@ -136,54 +144,27 @@ def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The labels, as (a, b), of those pairs whose full sets are similar enough."""
-    for end in ("a", "b"):
-        own = sets.selectExpr(f"node AS {end}", f"shingles AS set_{end}")
-        pairs = pairs.join(broadcast_if_small(own), end)
-    common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    both = F.size("set_a").cast("long") + F.size("set_b")
+    pairs = lsh_forest.with_both_ends(pairs, sets, "shingles")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
+    both = F.size("shingles_a").cast("long") + F.size("shingles_b")
     linked = pairs.where((100 + percent) * common >= percent * both)
     return linked.selectExpr("label_a AS a", "label_b AS b")
 
 
-def _prefix_filter_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, score) that include every link between different labels (Xiao et al., 2008).
+def _could_link(sets: DataFrame, percent: int) -> DataFrame:
+    """The stored (node, label) of all sets that can have a link with a set of another label.
 
-    Only shingles that occur under two labels can be common to such a pair. With the rarest first,
-    a pair's first common shingle must leave enough behind it in both sets, which bounds the size of
-    the partner: its ``room``. A passage that many share comes last, and so pairs nobody.
+    Only shingles that occur under two labels can be common to such a pair. And a partner is at
+    least as large as the smallest set that has any given one of its shingles.
     """
     size = F.size("shingles").cast("long").alias("size")
     postings = sets.select("node", "label", size, F.explode("shingles").alias("shingle"))
     spread = postings.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("label") != F.max("label")).alias("shared")
-    )
-    frequencies = materialize(spread.where("shared").drop("shared"), "shared")
-    shared = attach(postings, frequencies, "shingle")
-    behind = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle"))
-    room = F.floor(behind.cast("long") * (100 + percent) / percent) - F.col("size")
-    prefixes = shared.withColumn("room", room).where(100 * F.col("room") >= percent * F.col("size"))
-    prefixes = materialize(prefixes.drop("frequency"), "prefixes")
-
-    # A pair's smaller set has room for its own size. Most such sets of a shingle share a label.
-    fits_itself = F.col("size") <= F.col("room")
-    by_label = prefixes.where(fits_itself).groupBy("shingle", "label")
-    by_label = by_label.agg(F.count("*").alias("sets"), F.min("size").alias("size"))
-    lists = by_label.groupBy("shingle").agg(
-        F.max_by("label", F.struct("sets", "label")).alias("main"), F.min("size").alias("smallest")
-    )
-    usable = attach(prefixes, materialize(lists, "lists"), "shingle").where("room >= smallest")
-    is_main = F.col("label") == F.col("main")
-
-    def side(rows: DataFrame, lane: Column, name: str) -> DataFrame:
-        own = F.struct("node", "label", "size", "room").alias(name)
-        return rows.select("shingle", lane.alias("lane"), own)
-
-    # The sets of the main label wait in a lane of their own, which only the other labels enter.
-    lanes = F.when(is_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    met = side(usable.where(fits_itself), is_main, "x").join(
-        side(usable, F.explode(lanes), "y"), ["shingle", "lane"]
+        F.min("size").alias("smallest"), (F.min("label") != F.max("label")).alias("shared")
     )
-    have_room = "y.size BETWEEN x.size AND x.room AND x.size <= y.room"
-    possible = met.where(f"x.label != y.label AND {have_room}")
-    pairs = possible.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return pairs.agg(F.max(F.col("y.room") - F.col("x.size")).alias("score"))
+    shared = materialize(spread.where("shared").drop("shared"), "shared")
+    steps = attach(postings, shared, "shingle").groupBy("node", "label", "size", "smallest").count()
+    common = F.sum("count").over(Window.partitionBy("node").orderBy("smallest"))
+    both = F.col("size") + F.greatest("smallest", common)
+    hopeful = steps.withColumn("enough", (100 + percent) * common >= percent * both).where("enough")
+    return materialize(hopeful.select("node", "label").distinct(), "hopeful")

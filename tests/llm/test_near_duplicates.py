@@ -1,11 +1,13 @@
+import math
 import random
 import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from pinpost.llm import frames, near_duplicates
+from pinpost.llm import frames, lsh_forest, near_duplicates
 from pinpost.llm.components import connected_components
 from pinpost.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, words
@@ -56,17 +58,92 @@ def test_groups_equal_those_of_brute_force(spark):
     assert sorted(found) == [(no, len(sets[no]), own, own == no) for no, own in enumerate(labels)]
 
 
-def test_the_prefix_filter_misses_no_link_between_labels_and_is_far_from_all_pairs(spark):
+def filled_forms(count, twins):
+    """A form in which every tenth word has one of three values, so that any two are half alike.
+
+    The last ``twins`` each differ from an earlier form in 11 fields, which only just links them.
+    """
+    chance, form = np.random.default_rng(0), words(7, 404)
+    values = chance.integers(3, size=(count, 40))
+    for twin in range(1, twins + 1):
+        values[-twin] = (values[twin] + chance.permutation(np.arange(40) < 11)) % 3
+    return [
+        " ".join(f"{word}{own[at // 10]}" if at % 10 == 6 else word for at, word in enumerate(form))
+        for own in values
+    ]
+
+
+def exact_links(texts):
+    """All links, from the product of the matrix of texts by shingles with itself."""
+    sets = [shingles(text) for text in texts]
+    numbers = {shingle: no for no, shingle in enumerate(set().union(*sets))}
+    matrix = np.zeros((len(sets), len(numbers)), np.float32)
+    for row, own in zip(matrix, sets):
+        row[[numbers[shingle] for shingle in own]] = 1
+    common, sizes = matrix @ matrix.T, matrix.sum(axis=1)
+    return np.argwhere(np.triu(175 * common >= 75 * (sizes + sizes[:, None]), 1)).tolist()
+
+
+@pytest.mark.parametrize(("count", "broadcast_bytes"), [(500, 0), (2_000, 2**23)])
+def test_a_crowd_of_half_alike_forms_loses_no_link_and_is_far_from_all_pairs(
+    spark, monkeypatch, count, broadcast_bytes
+):
+    monkeypatch.setattr(frames, "BROADCAST_FILE_BYTES", broadcast_bytes)
+    proposed, merge = [], near_duplicates._merge
+
+    def counting(labels, pairs, *rest):
+        proposed.append(pairs.count())
+        return merge(labels, pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_merge", counting)
+    texts = filled_forms(count, twins=count // 5)
+    links = exact_links(texts)
+    found = find_near_duplicates(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert len(links) >= count // 5
+    assert [row.component_id for row in found] == smallest_reachable(count, links)
+    assert len(proposed) > 2 and sum(proposed) < math.comb(count, 2) / 100
+
+
+@pytest.mark.parametrize("percent", [30, 50, 90, 100])
+def test_pairs_at_any_threshold_are_found_and_those_just_below_are_not(spark, percent):
+    lengths = [(104, 4 + percent - no % 2) for no in range(1_000)]
+    texts = [" ".join(words(no, size)) for no, sizes in enumerate(lengths) for size in sizes]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), percent=percent)
+    assert {row.doc_id for row in found.where("NOT kept").collect()} == set(range(1, 2_000, 4))
+
+
+def test_a_region_descends_until_its_leaves_are_small():
+    chance = np.random.default_rng(0)
+    digits = chance.choice(16, (400, 16), p=[0.7] + [0.02] * 15)
+    entries = sorted((int(no**0.4), *own) for no, own in enumerate(digits.tolist()))
+    sizes = Counter(entry[:depth] for entry in entries for depth in range(1, 18))
+    expected = {
+        (b, a)
+        for a, b in combinations(range(400), 2)
+        for depth in range(1, 18)
+        if entries[a][:depth] == entries[b][:depth]
+        if sizes[entries[a][:depth]] <= 8 or b == a + 1
+    }
+    regions = np.cumsum([0, *Counter(entry[0] for entry in entries).values()])
+    paths = np.array([int("".join(f"{no:x}" for no in entry[1:]), 16) for entry in entries], "u8")
+    found = np.hstack(list(lsh_forest.prefix_neighbours(regions, paths)))
+    assert sorted(zip(*found.tolist())) == sorted(expected)
+
+
+def test_only_sets_without_any_link_to_another_label_are_ruled_out(spark):
     sets = [shingles(text) for text in crowded_texts()]
     numbers = {shingle: no for no, shingle in enumerate(sorted(set().union(*sets)))}
     rows = [(no, no - no % 3, [numbers[s] for s in own]) for no, own in enumerate(sets)]
     table = frame(spark, "node long, label long, shingles array<long>", rows)
-    proposed = near_duplicates._prefix_filter_pairs(table, 75).collect()
-    found = {tuple(sorted(row[:2])) for row in proposed}
-
+    hopeful = {row.node for row in near_duplicates._could_link(table, 75).collect()}
     pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if rows[a][1] != rows[b][1]]
-    assert {(a, b) for a, b in pairs if is_link(sets[a], sets[b])} <= found <= set(pairs)
-    assert len(found) < len(pairs) / 8
+    linked = {no for a, b in pairs if is_link(sets[a], sets[b]) for no in (a, b)}
+    assert linked <= hopeful and len(hopeful - linked) < 0.1 * (len(sets) - len(linked))
+
+
+def test_ids_may_be_text(spark):
+    table = frame(spark, "doc_id string, text string", [("b", "same"), ("a", "Same"), ("c", "x")])
+    assert sorted(row.doc_id for row in drop_near_duplicates(table).collect()) == ["a", "c"]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_FILE_BYTES, 0])

@@ -1,13 +1,29 @@
 """The centroids of a vector index, and the graph through which a task finds the near ones."""
 
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-_DEGREE = 16
-_ENTRIES = 8
-_REFINEMENTS = 4
+from pinpost.llm.batches import run_bounds
+
+_DEGREE = 24
+_REFINEMENTS = 3
+# A cluster may have this many times the mean size, and larger ones are split.
+_MOST_OVER_MEAN = 2
+# A step of the walk follows the edges of this share of the beam, the nearest first.
+_STEPS_PER_BEAM = 8
 _CHUNK = 2**20
+_FAR = np.uint64(np.float32(np.inf).view(np.uint32)) << np.uint64(32) | np.uint64(1)
+
+
+class Nearest(NamedTuple):
+    """For each vector: ``centroids`` nearest first, their ``distances``, and ``cosines`` spent."""
+
+    centroids: np.ndarray
+    distances: np.ndarray
+    cosines: np.ndarray
 
 
 class CentroidGraph(NamedTuple):
@@ -16,68 +32,89 @@ class CentroidGraph(NamedTuple):
     centroids: np.ndarray
     edges: np.ndarray
 
-    def search(self, vectors: np.ndarray, beam: int, ratio: float) -> np.ndarray:
-        """Each unit vector's distance to the centroids that it selects; to the others, infinity.
+    def walk(self, vectors: np.ndarray, beam: int) -> Nearest:
+        """The ``beam`` nearest centroids that a best-first walk finds for each unit vector.
 
-        It selects its ``beam`` nearest, and all within ``ratio`` times its least distance. The
-        search starts from a few entry points and follows the edges of every selected centroid.
+        The walk starts from a few centroids that are spread over all clusters. It holds only its
+        beam, and follows the edges of the nearest centroids in it until none is left to follow.
+        An entry of the beam packs a distance, a centroid and whether it was followed.
         """
-        count = len(self.centroids)
-        distances = np.full((len(vectors), count), np.inf, np.float32)
-        followed, due = np.zeros((2, *distances.shape), bool)
-        due[:, :: -(-count // _ENTRIES)] = True
-        vectors = vectors.astype(np.float32)
-        while True:
-            rows, nodes = np.nonzero(due & np.isinf(distances))
-            step = max(1, _CHUNK // vectors.shape[1])
-            for part in (slice(start, start + step) for start in range(0, len(rows), step)):
-                cosines = np.einsum("ij,ij->i", vectors[rows[part]], self.centroids[nodes[part]])
-                distances[rows[part], nodes[part]] = _distance(cosines)
-            edge_of_beam = np.partition(distances, min(beam, count) - 1)[:, min(beam, count) - 1]
-            radius = np.maximum(edge_of_beam, ratio * distances.min(axis=1))
-            selected = (distances <= radius[:, None]) & np.isfinite(distances)
-            rows, nodes = np.nonzero(selected & ~followed)
-            if not len(rows):
-                return np.where(selected, distances, np.inf)
-            followed[rows, nodes] = True
-            due[rows[:, None], self.edges[nodes]] = True
-
-    def homes(self, vectors: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
+        count, vectors = len(self.centroids), vectors.astype(np.float32)
+        beams = np.full((len(vectors), min(beam, count)), _FAR)
+        seen, walking = np.zeros((len(vectors), count), bool), np.arange(len(vectors))
+        met = np.tile(np.arange(0, count, math.isqrt(count)), (len(vectors), 1))
+        while len(walking):
+            met.sort(axis=1)
+            is_new = ~seen[walking[:, None], met] & (np.diff(met, prepend=-1) > 0)
+            owners, new = walking[np.nonzero(is_new)[0]], met[is_new]
+            seen[owners, new] = True
+            entries = np.full(met.shape, _FAR)
+            entries[is_new] = self._entries(vectors, owners, new)
+            own = np.sort(np.hstack((beams[walking], entries)))[:, : beams.shape[1]]
+
+            due = np.argsort(own & 1 > 0, kind="stable")[:, : -(-own.shape[1] // _STEPS_PER_BEAM)]
+            followed = np.take_along_axis(own, due, axis=1)
+            np.put_along_axis(own, due, followed | 1, axis=1)
+            beams[walking], goes_on = own, followed[:, 0] & 1 == 0
+            met = self.edges[_centroid_of(followed)].reshape(len(walking), -1)[goes_on]
+            walking = walking[goes_on]
+        distances = (beams >> 32).astype(np.uint32).view(np.float32)
+        return Nearest(_centroid_of(beams), distances, np.count_nonzero(seen, axis=1))
+
+    def homes(self, nearest: Nearest, replicas: int, ratio: float) -> np.ndarray:
         """Each vector's nearest centroid, then up to ``replicas - 1`` more; -1 fills the rest.
 
         A vector on a boundary joins every centroid within ``ratio`` times its least distance,
         unless that centroid lies closer to one already chosen than to the vector.
         """
-        distances = self.search(vectors, 2 * replicas, 1.0)
-        chosen = np.argsort(distances, axis=1, kind="stable")[:, :replicas]
-        nearest = np.take_along_axis(distances, chosen, axis=1)
-        joins = nearest <= ratio * nearest[:, :1]
+        chosen, distances = nearest.centroids[:, :replicas], nearest.distances[:, :replicas]
+        joins = distances <= ratio * distances[:, :1]
         for later in range(1, chosen.shape[1]):
             own, earlier = self.centroids[chosen[:, later]], self.centroids[chosen[:, :later]]
             apart = _distance(np.einsum("ij,ikj->ik", own, earlier))
-            joins[:, later] &= ~((apart < nearest[:, [later]]) & joins[:, :later]).any(axis=1)
+            joins[:, later] &= ~((apart < distances[:, [later]]) & joins[:, :later]).any(axis=1)
         return np.where(joins, chosen, -1)
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         """The distances of unit vectors to all centroids, without the graph."""
         return _distance(vectors.astype(np.float32) @ self.centroids.T)
 
+    def _entries(self, vectors: np.ndarray, owners: np.ndarray, met: np.ndarray) -> np.ndarray:
+        cosines, step = np.empty(len(met), np.float32), max(1, _CHUNK // 16 // vectors.shape[1])
+        for part in (slice(start, start + step) for start in range(0, len(met), step)):
+            sides = vectors.take(owners[part], axis=0), self.centroids.take(met[part], axis=0)
+            cosines[part] = np.einsum("ij,ij->i", *sides)
+        bits = _distance(cosines).view(np.uint32).astype(np.uint64)
+        return bits << 32 | met.astype(np.uint64) << 1
+
 
 def fit_graph(sample: np.ndarray, count: int) -> CentroidGraph:
-    """Cluster unit vectors into at most ``count`` groups of like size, and link their centres."""
-    sample = sample.astype(np.float32)
-    groups = _split_evenly(sample, np.arange(len(sample)), min(count, len(sample)))
-    centroids = np.array([_centre(sample[group]) for group in groups])
+    """Cluster unit vectors into about ``count`` groups of like size, and link their centres."""
+    sample, count = sample.astype(np.float32), min(count, len(sample))
+    groups = _split_evenly(sample, np.arange(len(sample)), count)
     for _ in range(_REFINEMENTS):
-        parts = np.array_split(sample, 1 + len(sample) * len(centroids) // _CHUNK)
-        nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts])
-        centroids = np.array([_centre(sample[nearest == no]) for no in np.unique(nearest)])
-
-    numbers = np.arange(len(centroids))
-    closest = np.argsort(-centroids @ centroids.T, axis=1, kind="stable")[:, 1 : _DEGREE + 1]
-    # Jumps of 1, 2, 4... places in the order of the splits connect the clusters with each other.
-    jumps = (numbers[:, None] + 2 ** np.arange(len(centroids).bit_length())) % len(centroids)
-    return CentroidGraph(centroids, np.hstack((closest, jumps)))
+        centroids = np.array([_centre(sample[group]) for group in groups])
+        nearest = np.concatenate([own.argmax(axis=1) for own in _cosines(sample, centroids)])
+        order, groups = np.argsort(nearest, kind="stable"), []
+        for group in np.split(order, run_bounds(nearest[order])[1:-1]):
+            shares = len(group) * count / len(sample)
+            groups += _split_evenly(sample, group, round(shares) if shares > _MOST_OVER_MEAN else 1)
+
+    centroids = np.array([_centre(sample[group]) for group in groups])
+    degree = min(_DEGREE + 1, len(centroids))
+    closest = [np.argpartition(own, -degree)[:, -degree:] for own in _cosines(centroids, centroids)]
+    # Jumps of 1, 4, 16... places in the order of the splits connect the clusters with each other.
+    jumps = np.arange(len(centroids))[:, None] + 2 ** np.arange(0, len(centroids).bit_length(), 2)
+    return CentroidGraph(centroids, np.hstack((np.vstack(closest), jumps % len(centroids))))
+
+
+def _centroid_of(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.uint32) >> 1).astype(np.int32)
+
+
+def _cosines(vectors: np.ndarray, centroids: np.ndarray) -> Iterator[np.ndarray]:
+    parts = np.array_split(vectors, 1 + len(vectors) * len(centroids) // _CHUNK)
+    return (part @ centroids.T for part in parts)
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

@@ -1,50 +1,92 @@
 """Approximate nearest neighbours by cosine, over balanced posting lists (Chen et al., 2021).
 
-Centroids are fitted to a bounded sample. Every vector is then posted to its nearest centroid's
-list, and to further lists if it lies on a boundary. A query walks a graph of the centroids and
-searches the lists within a ratio of its least distance. That ratio is calibrated against brute
-force when the index is built. Long lists, and lists with many queries, are searched in blocks.
-
-Vectors come as rows of (vec_id, embedding). One takes no part if it or its id is null, if it is
-zero or has a null or non-finite component, or if its length isn't the commonest one.
+Many centroids are fitted to a bounded sample. Every vector is then posted to its nearest centroid's
+list, and to further lists if it lies on a boundary. A query walks a graph of the centroids, best
+first, and prunes the lists that it finds by the ratio of their distance to that of its nearest few.
+The boundary and that ratio are calibrated together against brute force, for the fewest cosines
+that reach the wanted recall.
+
+Vectors come as rows of (vec_id, embedding), with whole numbers as ids. One takes no part if it or
+its id is null, if it is zero, or if it has a null or non-finite component. Vectors of each length
+are indexed and searched apart.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.llm.batches import Shared, bounds_of
 from pinpost.llm.centroid_graph import CentroidGraph, fit_graph
-from pinpost.llm.frames import constants, uniform
+from pinpost.llm.frames import uniform
+from pinpost.llm.posting_lists import scaled, search_lists, unit
+from pinpost.llm.vectors import is_finite_vector
 from pinpost.sources.scratch import materialize
 
 SAMPLE_VECTORS = 32_768
 CALIBRATION_QUERIES = 256
-TARGET_RECALL = 0.99
+TARGET_RECALL = 0.97
 REPLICAS = 4
-BOUNDARY_RATIO = 1.1
+BOUNDARY_RATIOS = (1.02, 1.05, 1.1, 1.2)
 
 _SAMPLE_PER_LIST = 8
-_LEAST_LISTS_PROBED = 4
-_BLOCK_VECTORS = 4096
-_BLOCK_QUERIES = 1024
+# A vector draws its own centroid close, so the distance to the nearest alone is a poor yardstick.
+_YARDSTICK_LISTS = 4
+_LEAST_BEAM = 32
 _ROUTED_AT_ONCE = 512
-_MATCHES = "query_id long, vec_id long, score double"
+_FOUND = "query_id long, rank int, vec_id long, score double"
 
 
-class VectorIndex(NamedTuple):
-    """``postings`` has each vector with its ``lists``. ``recall`` is that of the calibration."""
+class Routing(NamedTuple):
+    """How vectors and queries get to their lists."""
 
-    postings: DataFrame
     graph: CentroidGraph
-    ratio: float
+    boundary_ratio: float
+    probe_ratio: float
+    beam: int
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The lists of each unit vector, its nearest first; -1 stands for none."""
+        nearest = self.graph.walk(vectors, _LEAST_BEAM)
+        return self.graph.homes(nearest, REPLICAS, self.boundary_ratio)
+
+    def probes(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists that each unit query probes, likewise, and the cosines spent to find them."""
+        lists, distances, cosines = self.graph.walk(queries, self.beam)
+        return np.where(_ratios(distances) <= self.probe_ratio, lists, -1), cosines
+
+
+class PostingLists(NamedTuple):
+    """The index of the vectors of one length. ``postings`` has each with its ``lists``.
+
+    ``sizes`` counts the vectors whose nearest list each is. ``recall`` is what the calibration
+    measured, and ``cost`` a query's cosines, with centroids and vectors, over those of a full scan.
+    """
+
+    postings: DataFrame
+    routing: Routing
+    sizes: np.ndarray
     recall: float
+    cost: float
+
+
+class VectorIndex(NamedTuple):
+    """An index for each length of vector."""
+
+    by_length: dict[int, PostingLists]
+
+    @property
+    def recall(self) -> float:
+        return min((own.recall for own in self.by_length.values()), default=1.0)
+
+    @property
+    def cost(self) -> float:
+        return max((own.cost for own in self.by_length.values()), default=0.0)
 
 
 def build_index(
@@ -55,27 +97,18 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable vector, for searches that find ``target_recall`` of the ``k`` nearest.
 
-    There are about as many lists as vectors per list. The centroids are fitted to at most
-    ``sample_vectors`` vectors, and ``CALIBRATION_QUERIES`` of those are searched by brute force.
+    The centroids are fitted to at most ``sample_vectors`` vectors of a length, with one for every
+    eight of them. ``CALIBRATION_QUERIES`` vectors are searched by brute force. An empty table gives
+    an index in which nothing is found.
     """
     usable = _usable(vectors)
-    shapes = usable.groupBy(F.size("embedding").alias("length")).count()
-    length, count = shapes.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable.where(F.size("embedding") == length)
-    if not count:
-        nothing = CentroidGraph(np.ones((1, 1), np.float32), np.zeros((1, 1), int))
-        return VectorIndex(usable.withColumn("lists", F.array(F.lit(0))), nothing, 1.0, 1.0)
-
-    drawn = usable.withColumn("draw", uniform("vec_id", "embedding"))
-    drawn = drawn.where(F.col("draw") * count <= 2 * sample_vectors)
-    sample = drawn.orderBy("draw").limit(sample_vectors).drop("draw").toArrow()
-    lists = min(math.ceil(math.sqrt(count)), math.ceil(len(sample) / _SAMPLE_PER_LIST))
-    graph = fit_graph(_unit(_matrix(sample)), lists)
-    postings = _route(usable, graph, lambda own, part: own.homes(part, REPLICAS, BOUNDARY_RATIO))
-    postings = materialize(postings, "postings")
-
-    trials = vectors.sparkSession.createDataFrame(sample.slice(0, CALIBRATION_QUERIES))
-    return VectorIndex(postings, graph, *_calibrate(postings, graph, trials, k, target_recall))
+    counts = usable.groupBy(F.size("embedding")).count().collect()
+    return VectorIndex(
+        {
+            length: _index(_of_length(usable, length), count, k, sample_vectors, target_recall)
+            for length, count in counts
+        }
+    )
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -85,24 +118,24 @@ def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     id. A query never finds its own id. It gets fewer than ``k`` rows only if the index has no more.
     Rows that share an id count as one, with their best score. Other columns are ignored.
     """
-    sizes = np.zeros(len(index.graph.centroids), np.int64)
-    for number, size in _list_sizes(index.postings).items():
-        sizes[number] = size
-    ratio = index.ratio
 
-    def probe(graph: CentroidGraph, vectors: np.ndarray) -> np.ndarray:
-        selected = np.isfinite(graph.search(vectors, _LEAST_LISTS_PROBED, ratio))
-        # Lists this short might not yield k others between them.
-        selected[(selected * sizes).max(axis=1) <= k] = True
-        return np.where(selected, np.arange(len(sizes)), -1)
+    def in_lists(own: PostingLists, asking: DataFrame) -> DataFrame:
+        sizes = np.append(own.sizes, 0)
 
-    probes = _route(_fitting(queries, index), index.graph, probe)
-    return _nearest(index.postings, materialize(probes, "probes"), k)
+        def probes(routing: Routing, vectors: np.ndarray) -> list[np.ndarray]:
+            # Lists that are too short between them to yield k others give way to a full scan.
+            every = np.arange(len(sizes) - 1)
+            return [some if sizes[some].sum() > k else every for some in routing.probes(vectors)[0]]
+
+        routed = materialize(_route(asking, own.routing, probes), "probes")
+        return search_lists(own.postings, routed, k, own.sizes.mean())
+
+    return _for_each_length(index, queries, in_lists)
 
 
 def exact_search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """The same as ``search``, but by brute force: all queries against all vectors, in blocks."""
-    return _brute_force(index.postings, _fitting(queries, index), k)
+    return _for_each_length(index, queries, lambda own, asking: _full_scan(own.postings, asking, k))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -114,111 +147,109 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    is_sound = is_finite & F.exists("embedding", lambda value: value != 0)
+    is_sound = is_finite_vector() & F.exists("embedding", lambda value: value != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.where(F.col("vec_id").isNotNull() & is_sound)
+    rows = rows.where(F.col("vec_id").isNotNull() & is_sound)
+    return rows.withColumn("row", F.xxhash64("vec_id", "embedding"))
 
 
-def _fitting(queries: DataFrame, index: VectorIndex) -> DataFrame:
-    return _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
+def _of_length(vectors: DataFrame, length: int) -> DataFrame:
+    return vectors.where(F.size("embedding") == length)
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The vectors, scaled by powers of two so that no square overflows; cosines stay exact."""
-    values = pc.list_flatten(rows["embedding"]).to_numpy()
-    matrix = values.astype(np.float64).reshape(rows.num_rows, -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _for_each_length(
+    index: VectorIndex, queries: DataFrame, find: Callable[[PostingLists, DataFrame], DataFrame]
+) -> DataFrame:
+    usable, parts = _usable(queries), index.by_length.items()
+    found = [find(own, _of_length(usable, length)) for length, own in parts]
+    return reduce(DataFrame.union, found or [queries.sparkSession.createDataFrame([], _FOUND)])
+
+
+def _index(vectors: DataFrame, count: int, k: int, sample_size: int, target: float) -> PostingLists:
+    def drawn(size: int) -> pa.Table:
+        marked = vectors.withColumn("draw", uniform("row", F.lit(size)))
+        likely = marked.where(F.col("draw") * count <= 2 * size)
+        # Identical rows are drawn together, so a table of little else may have no likely one.
+        samples = (own.orderBy("draw").limit(size).toArrow() for own in (likely, marked))
+        return next(filter(len, samples)).drop_columns("draw")
+
+    sample = np.unique(unit(scaled(drawn(sample_size))).astype(np.float32), axis=0)
+    graph = fit_graph(sample, math.ceil(len(sample) / _SAMPLE_PER_LIST))
+    queries, wanted = _true_pairs(vectors, drawn(CALIBRATION_QUERIES), k)
+    routing, reached = _calibrate(graph, queries, wanted, target)
+
+    postings = materialize(_route(vectors, routing, Routing.homes), "postings")
+    listed = postings.select("vec_id", F.posexplode("lists")).groupBy("col")
+    sizes, lengths = np.zeros((2, len(graph.centroids) + 1), np.int64)
+    for no, *own in listed.agg(F.count_if(F.col("pos") == 0), F.count("*")).collect():
+        sizes[no], lengths[no] = own
+    probed, cosines = routing.probes(queries[::k] if len(queries) else sample[:1])
+    cost = float((cosines + lengths[probed].sum(axis=1)).mean() / count)
+    return PostingLists(postings, routing, sizes[:-1], reached, cost)
+
+
+def _true_pairs(vectors: DataFrame, trials: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of the trial queries, each once beside every one of its ``k`` nearest."""
+    queries = vectors.sparkSession.createDataFrame(trials)
+    truth = F.broadcast(_full_scan(vectors, queries, k).select("query_id", "vec_id"))
+    asking = F.broadcast(queries.selectExpr("vec_id AS query_id", "embedding AS asking"))
+    pairs = vectors.join(truth, "vec_id").dropDuplicates(["query_id", "vec_id"])
+    pairs = pairs.join(asking, "query_id").toArrow()
+    if not pairs.num_rows:
+        return np.empty((2, 0, 1))
+    pairs = pairs.sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
+    return unit(scaled(pa.table({"embedding": pairs["asking"]}))), unit(scaled(pairs))
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _calibrate(
+    graph: CentroidGraph, queries: np.ndarray, wanted: np.ndarray, target: float
+) -> tuple[Routing, float]:
+    """The cheapest routing that takes enough queries to the vector beside them, and their share."""
+    if not len(queries):
+        return Routing(graph, BOUNDARY_RATIOS[0], 1.0, _LEAST_BEAM), 1.0
+    ratios, nearest = _ratios(graph.distances(queries)), graph.walk(wanted, _LEAST_BEAM)
+
+    def option(boundary: float) -> tuple[float, Routing]:
+        homes = graph.homes(nearest, REPLICAS, boundary)
+        needed = np.where(homes >= 0, np.take_along_axis(ratios, homes, axis=1), np.inf).min(axis=1)
+        ratio = max(1.0, float(np.quantile(needed, target, method="higher"))) * (1 + 1e-5)
+        probed = (ratios <= ratio).sum(axis=1)
+        beam = max(_LEAST_BEAM, int(np.quantile(probed, target)))
+        return probed.mean() * (homes >= 0).sum(), Routing(graph, boundary, ratio, beam)
+
+    _, routing = min(map(option, BOUNDARY_RATIOS), key=lambda own: own[0])
+    homes = routing.homes(wanted)[:, :, None]
+    while True:
+        meets = (homes >= 0) & (homes == routing.probes(queries)[0][:, None])
+        reached = float(meets.any(axis=(1, 2)).mean())
+        if reached >= target or routing.beam >= len(graph.centroids):
+            return routing, reached
+        routing = routing._replace(beam=math.ceil(1.5 * routing.beam))
+
+
+def _ratios(distances: np.ndarray) -> np.ndarray:
+    """Each row's distances over that of the last of its nearest few."""
+    last = min(_YARDSTICK_LISTS, distances.shape[1]) - 1
+    return distances / np.partition(distances, last)[:, [last]]
 
 
 def _route(
-    vectors: DataFrame,
-    graph: CentroidGraph,
-    choose: Callable[[CentroidGraph, np.ndarray], np.ndarray],
+    vectors: DataFrame, routing: Routing, choose: Callable[[Routing, np.ndarray], Iterable]
 ) -> DataFrame:
     """Add the ``lists`` that ``choose`` names for each vector, where -1 stands for none."""
-    shared = Shared(vectors.sparkSession, graph)
+    shared = Shared(vectors.sparkSession, routing)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROUTED_AT_ONCE):
                 part = batch.slice(start, _ROUTED_AT_ONCE)
-                chosen = choose(shared.value, _unit(_matrix(part))).astype(np.int32)
-                bounds = bounds_of((chosen >= 0).sum(axis=1))
-                lists = pa.ListArray.from_arrays(bounds, chosen[chosen >= 0])
-                yield part.append_column("lists", lists)
+                chosen = [own[own >= 0] for own in choose(shared.value, unit(scaled(part)))]
+                bounds, lists = bounds_of(list(map(len, chosen))), np.hstack(chosen, dtype=np.int32)
+                yield part.append_column("lists", pa.ListArray.from_arrays(bounds, lists))
 
     return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, lists array<int>")
 
 
-def _calibrate(
-    postings: DataFrame, graph: CentroidGraph, trials: DataFrame, k: int, target: float
-) -> tuple[float, float]:
-    """The least ratio at which the trial queries reach the target, and their recall with it."""
-    truth = F.broadcast(_brute_force(postings, trials, k).select("query_id", "vec_id"))
-    wanted = postings.select("vec_id", "lists").join(truth, "vec_id")
-    wanted = wanted.groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists"))
-    wanted = wanted.join(trials.withColumnRenamed("vec_id", "query_id"), "query_id").toArrow()
-    if not wanted.num_rows:
-        return 1.0, 1.0
-    queries, homes = _unit(_matrix(wanted)), wanted["lists"].to_pylist()
-    needed = [own[lists].min() / own.min() for own, lists in zip(graph.distances(queries), homes)]
-    ratio = float(np.quantile(needed, target, method="higher")) * (1 + 1e-5)
-    reached = np.isfinite(graph.search(queries, _LEAST_LISTS_PROBED, ratio))
-    return ratio, float(np.mean([own[lists].any() for own, lists in zip(reached, homes)]))
-
-
-def _brute_force(postings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def _full_scan(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     one_list = {"lists": F.array(F.lit(0))}
-    return _nearest(postings.withColumns(one_list), queries.withColumns(one_list), k)
-
-
-def _list_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.select(F.explode("lists").alias("list")).groupBy("list").count().collect())
-
-
-def _nearest(postings: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """Search each list with the queries that probe it, and keep each query's best of all lists."""
-    vector_counts, query_counts = _list_sizes(postings), _list_sizes(probes)
-    numbers = range(max([0, *vector_counts, *query_counts]) + 1)
-    blocks = {
-        "vector_block": [math.ceil(vector_counts.get(no, 1) / _BLOCK_VECTORS) for no in numbers],
-        "query_block": [math.ceil(query_counts.get(no, 1) / _BLOCK_QUERIES) for no in numbers],
-    }
-
-    def in_blocks(rows: DataFrame, own: str, other: str):
-        counts = {name: constants(blocks[name], "int")[F.col("list")] for name in blocks}
-        listed = rows.select("vec_id", "embedding", F.explode("lists").alias("list"))
-        listed = listed.withColumn(own, F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int"))
-        listed = listed.withColumn(other, F.explode(F.sequence(F.lit(0), counts[other] - 1)))
-        return listed.groupBy("list", *blocks)
-
-    vectors = in_blocks(postings, "vector_block", "query_block")
-    queries = in_blocks(probes, "query_block", "vector_block")
-    matches = vectors.cogroup(queries).applyInArrow(lambda v, q: _search_block(v, q, k), _MATCHES)
-    best = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _search_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if vectors.num_rows and queries.num_rows:
-        ids, matrix, asking = vectors["vec_id"].to_numpy(), _matrix(vectors), _matrix(queries)
-        lengths = np.sqrt((matrix * matrix).sum(axis=1))
-        # Spare places stand in for the further rows of repeated ids.
-        depth = min(len(ids), k + len(ids) - len(np.unique(ids)))
-        rough = _unit(asking) @ _unit(matrix).T
-        for query_id, query, cosines in zip(queries["vec_id"].to_numpy(), asking, rough):
-            cosines[ids == query_id] = -np.inf
-            # A matrix product rounds by position, so the close calls are computed again one by one.
-            close = np.flatnonzero(cosines > np.partition(cosines, -depth)[-depth] - 1e-9)
-            scores = (matrix[close] * query).sum(axis=1)
-            scores /= lengths[close] * np.sqrt((query * query).sum())
-            best = np.lexsort((ids[close], -scores))[:depth]
-            found.append((np.full(len(best), query_id), ids[close][best], scores[best]))
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])
+    return search_lists(vectors.withColumns(one_list), queries.withColumns(one_list), k, 1)

@@ -41,11 +41,14 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest other vectors of every fiftieth one, and the index's measured recall."""
+    """The five nearest other vectors of every fiftieth one, and the index's recall and cost.
+
+    Vectors that are null, zero or not finite, or have no id, neither ask nor are found.
+    """
     vectors = table_as_found(spark, data_dir, "embeddings")
     index = neighbours.build_index(vectors, NEIGHBOURS)
     found = neighbours.search(index, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
-    return found.withColumn("index_recall", F.lit(index.recall))
+    return found.withColumns({"index_recall": F.lit(index.recall), "index_cost": F.lit(index.cost)})
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def meet_in_blocks(
 ) -> DataFrame:
     """What ``search(queries, rows)`` finds, when each query has once met every row of its key.
 
-    Both sides are cut into blocks of about ``BLOCK_NUMBERS`` by a hash of their unique ``row``
-    number, and each pair of a key's blocks is one call. So a key of any size spreads over tasks.
+    Both sides are cut into blocks of about ``BLOCK_NUMBERS`` by a hash of their column ``row``,
+    and each pair of a key's blocks is one call. So a key of any size spreads over tasks.
     Either table of a call may be empty.
     """
     sides = {"query_block": queries, "row_block": rows}

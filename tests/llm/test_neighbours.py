@@ -1,9 +1,11 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from pinpost.llm import neighbours
+from pinpost.llm import neighbours, posting_lists
+from pinpost.llm import vectors as vector_helpers
 from pinpost.llm.centroid_graph import fit_graph
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame
@@ -24,14 +26,14 @@ def clustered(count):
 
 
 def test_recall_is_high_with_a_third_of_the_rows_equal_and_lists_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_BLOCK_VECTORS", 400)
-    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 15)
+    monkeypatch.setattr(vector_helpers, "BLOCK_NUMBERS", 1_000)
+    monkeypatch.setattr(posting_lists, "_SHELF_VECTORS", 400)
     matrix = clustered(3_000)
     matrix[::3] = matrix[0]
     table = vectors(spark, enumerate(matrix.tolist()))
     queries = table.where("vec_id % 50 = 0")
     index = neighbours.build_index(table, 5, sample_vectors=1_000)
-    assert index.postings.count() == 3_000 and index.recall >= 0.95
+    assert index.by_length[16].postings.count() == 3_000 and index.recall >= 0.95
 
     expected = []
     for query in range(0, 3_000, 50):
@@ -43,16 +45,38 @@ def test_recall_is_high_with_a_third_of_the_rows_equal_and_lists_in_blocks(spark
     assert found.count() == len(expected) and neighbours.recall(found, exact) >= 0.95
 
 
-def test_the_graph_finds_the_nearest_centroid_and_selects_few():
-    points = unit(clustered(4_000))
-    graph = fit_graph(points, 200)
-    found = graph.search(points, 8, 1.1)
-    assert (found.argmin(axis=1) == graph.distances(points).argmin(axis=1)).mean() > 0.98
-    assert np.isfinite(found).mean() < 0.1
+def test_a_search_of_vectors_without_clusters_takes_fewer_cosines_than_a_full_scan(spark):
+    matrix = np.random.default_rng(0).normal(size=(5_000, 64))
+    table = vectors(spark, enumerate(matrix.tolist()))
+    index, queries = neighbours.build_index(table, 5), table.where("vec_id % 50 = 0")
+    exact, found = neighbours.exact_search(index, queries, 5), neighbours.search(index, queries, 5)
+    assert neighbours.recall(found, exact) >= 0.93
+
+    own = index.by_length[64]
+    lengths = Counter(no for row in own.postings.collect() for no in row.lists)
+    probed, on_centroids = own.routing.probes(unit(matrix[::50]))
+    cosines = on_centroids.sum() + sum(lengths[no] for no in probed.ravel())
+    assert cosines / (100 * 5_000) == pytest.approx(index.cost, abs=0.05) and index.cost < 0.65
+    assert 5_000 < lengths.total() and max(lengths.values()) < 3 * lengths.total() / len(lengths)
+
 
-    homes = graph.homes(points, 4, 1.1)
+def test_the_walk_finds_the_nearest_centroid_and_looks_at_few():
+    points = unit(clustered(16_000))
+    graph = fit_graph(points, 2_000)
+    nearest = graph.walk(points, 16)
+    assert (nearest.centroids[:, 0] == graph.distances(points).argmin(axis=1)).mean() > 0.98
+    assert (np.diff(nearest.distances) >= 0).all() and nearest.cosines.mean() < 0.15 * 2_000
+
+    homes = graph.homes(nearest, 4, 1.2)
     assert (homes[:, 0] >= 0).all() and 0 < (homes[:, 1:] >= 0).mean() < 0.5
-    assert np.bincount(homes[:, 0]).max() < 4 * len(points) / 200
+    assert np.bincount(homes[:, 0]).max() < 3 * len(points) / 2_000
+
+
+def test_each_length_is_searched_apart(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0, 0.0])]
+    table = vectors(spark, [*rows, (4, [3.0, 4.0, 0.0]), (5, [1.0])])
+    found = neighbours.search(neighbours.build_index(table, 1), table.where("vec_id != 1"), 1)
+    assert_rows(found, [(0, 1, 2, 0.5**0.5), (2, 1, 0, 0.5**0.5), (3, 1, 4, 0.6), (4, 1, 3, 0.6)])
 
 
 def test_unusable_vectors_take_no_part_and_repeated_ids_count_once(spark):

@@ -5,8 +5,11 @@
 ``language``         tell a document's language, or reject it
 ``near_duplicates``  group documents that are nearly the same
 ``decontamination``  find and remove passages of benchmarks
+``pii``              find and mask personal data
 ``likelihood``       score how natural a text reads
 ``neighbours``       search embeddings for their nearest neighbours
+``hard_negatives``   mine triples for contrastive training
+``whitening``        decorrelate embeddings and scale them to unit variance
 ``sharding``         cut records into shards of equal size
 ``packing``          fill fixed-length training sequences
 ``token_shards``     store token ids compressed, with random access

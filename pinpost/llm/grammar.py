@@ -1,6 +1,7 @@
 """Re-Pair grammars over token ids (Larsson and Moffat, 2000), built a round of pairs at a time."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -16,7 +17,8 @@ _SYMBOLS = 2**16
 _SLOTS_PER_PAIR = 16
 
 
-class Grammar(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Grammar:
     """Symbols below ``len(alphabet)`` stand for its ids, and the later ones for ``rules``."""
 
     alphabet: np.ndarray
@@ -26,15 +28,12 @@ class Grammar(NamedTuple):
 
     def decode(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids from ``start`` to ``end``. Only the symbols that overlap them are expanded."""
-        terminals = len(self.alphabet)
-        lengths = np.concatenate((np.ones(terminals, np.int64), self.lengths))
-        bounds = bounds_of(lengths[self.sequence])
+        terminals, (lengths, bounds, left, right) = len(self.alphabet), self._tables
         end = bounds[-1] if end is None else min(end, bounds[-1])
         if start >= end:
             return np.empty(0, ID)
         first, last = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end)
         symbols, places = self.sequence[first:last], bounds[first:last] - bounds[first]
-        left, right = np.ascontiguousarray(self.rules.T)
         expanded = np.empty(bounds[last] - bounds[first], self.sequence.dtype)
         while len(symbols):
             # A rule's place is written again, by its left symbol.
@@ -45,6 +44,12 @@ class Grammar(NamedTuple):
             places = np.concatenate((places, places + lengths[symbols[: len(rules)]]))
         return self.alphabet[expanded[start - bounds[first] : end - bounds[first]]]
 
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """Each symbol's length, where those of the sequence start, and the rules' two sides."""
+        lengths = np.concatenate((np.ones(len(self.alphabet), np.int64), self.lengths))
+        return lengths, bounds_of(lengths[self.sequence]), *np.ascontiguousarray(self.rules.T)
+
 
 def symbol_type(alphabet_size: int) -> np.dtype:
     """Two bytes, unless the alphabet alone takes up more than half of what they can hold."""

@@ -6,7 +6,9 @@ text gets the language of the centroid with the largest cosine, and is rejected
 farther from it than that language's own texts of the same length do.
 """
 
+import codecs
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +36,15 @@ _GAP = ord(" ")
 _PREDICTION = "lang string, score double, rejected boolean"
 
 
+class _Grams(NamedTuple):
+    """Distinct n-grams with their counts, each text's bounds in those, and its letter count."""
+
+    features: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
+    letters: np.ndarray
+
+
 class _Vector(NamedTuple):
     features: np.ndarray
     weights: np.ndarray
@@ -110,7 +121,8 @@ def identify(documents: DataFrame, model: LanguageModel, leniency: float = LENIE
     A text is rejected if its score is below ``leniency`` times what is usual for its length. One
     that is null or has no letter is ``und`` with score 0, and rejected. A model that has learned
     nothing calls every text ``und``, and rejects only those. Ties go to the first language in the
-    alphabet. Every row is judged alone, by its whole text. Columns of the new names are replaced.
+    alphabet. Every row is judged alone, by its whole text, which is counted in stretches however
+    long it is. An empty table gives no rows. Columns of the new names are replaced.
     """
     found = _prediction(documents.sparkSession, model, leniency)
     new = {"lang_pred": found["lang"], "score": found["score"], "rejected": found["rejected"]}
@@ -140,15 +152,38 @@ def _prediction(spark: SparkSession, model: LanguageModel, leniency: float) -> C
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each n-gram occurs, followed by the number of texts."""
     totals = np.zeros(_FEATURES + 1)
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        totals[:-1] += np.bincount(_gram_counts(batch["text"])[0], minlength=_FEATURES)
-        totals[-1] += batch.num_rows
+    for grams in _gram_counts(batches):
+        totals[:-1] += np.bincount(grams.features, minlength=_FEATURES)
+        totals[-1] += len(grams.letters)
     yield vector_row(totals)
 
 
-def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct n-grams and their counts, with their bounds, and its letter count."""
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
+def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[_Grams]:
+    """The n-grams of all texts in order, counted over a bounded number of bytes at a time."""
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        # Only the last text of a slice can be longer than the limit.
+        texts, last = batch["text"], batch["text"][-1].as_buffer() or b""
+        short = texts[:-1] if len(last) > _SLICE_BYTES else texts
+        if len(short):
+            yield _count_grams([f" {text or ''} " for text in short.to_pylist()])
+        if len(short) < len(texts):
+            yield _count_in_stretches(memoryview(last))
+
+
+def _count_in_stretches(text: memoryview) -> _Grams:
+    """Stretches overlap so that no n-gram is cut, and what lies in an overlap is taken off once."""
+    parts = (text[start : start + _SLICE_BYTES] for start in range(0, len(text), _SLICE_BYTES))
+    counts, letters, overlap = np.zeros(_FEATURES, np.int64), 0, " "
+    for stretch in chain(codecs.iterdecode(parts, "utf-8"), " "):
+        for sign, own in ((1, _count_grams([overlap + stretch])), (-1, _count_grams([overlap]))):
+            counts[own.features] += sign * own.counts
+            letters += sign * own.letters
+        overlap = (overlap + stretch)[1 - _LONGEST_GRAM :]
+    features = np.flatnonzero(counts)
+    return _Grams(features, counts[features], np.array([0, len(features)]), letters)
+
+
+def _count_grams(padded: list[str]) -> _Grams:
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     folded = np.full(codes.max() + 1, _GAP, np.uint32)
     for code in np.flatnonzero(np.bincount(codes)).tolist():
@@ -163,7 +198,7 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     firsts = np.arange(len(padded) + 1, dtype=kind) << _FEATURE_BITS
     owners = np.repeat(firsts[:-1], lengths)
     keys, hashes, in_word = [], np.zeros(len(codes), np.uint32), is_letter
-    for size in range(1, _LONGEST_GRAM + 1):
+    for size in range(1, min(_LONGEST_GRAM, len(codes)) + 1):
         hashes = (hashes[: len(codes) - size + 1] + codes[size - 1 :]) * np.uint32(0x9E3779B1)
         # An n-gram may have a gap at either end, but none inside, so it lies in one text.
         if size == 2:
@@ -175,12 +210,11 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     runs = run_bounds(keys)
     distinct = keys[runs[:-1]]
     features = (distinct & (_FEATURES - 1)).astype(np.intp)
-    return features, np.diff(runs), np.searchsorted(distinct, firsts), letters
+    return _Grams(features, np.diff(runs), np.searchsorted(distinct, firsts), letters)
 
 
 def _vectors(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[_Vector]:
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        features, counts, bounds, letters = _gram_counts(batch["text"])
+    for features, counts, bounds, letters in _gram_counts(batches):
         weights = (1 + np.log(counts.astype(np.float32))) * idf[features]
         for start, end, letter_count in zip(bounds, bounds[1:], letters.tolist()):
             own = weights[start:end]

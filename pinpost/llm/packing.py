@@ -103,7 +103,8 @@ def cut_pieces(
 
     A piece has ``doc_id``, its number ``piece``, ``start`` (the document's ids before it),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). A null or empty text gives one piece,
-    the end id. Repeated rows and null ids are cut like any other. Other columns are ignored.
+    the end id. Ids are whole numbers; repeated rows and null ids are cut like any other. An empty
+    table gives no rows, and other columns are ignored.
     """
     shared = Shared(documents.sparkSession, encoder)
 

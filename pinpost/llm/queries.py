@@ -3,6 +3,10 @@
 The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages``
 (page_id, url, html) and ``embeddings`` (vec_id, embedding). Results carry checksums in place of
 long texts and ids, so that two runs are easy to compare.
+
+In all queries, ids are whole numbers, texts are read whole however long they are, further columns
+are ignored, and an empty table gives no rows. Documents and pages that are repeated, or have a null
+id, are answered like any other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +37,10 @@ QUERY_EVERY = 50
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    """Where each piece of each document lies in training sequences of 4,096 tokens.
+
+    A null or empty text is one piece of one token, the end id.
+    """
     documents = table_as_found(spark, data_dir, "documents")
     pieces = packing.cut_pieces(documents, TextEncoder())
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
@@ -52,7 +59,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shuffled shards of equal bytes; equal texts lie side by side."""
+    """Each document's place in 24 shuffled shards of equal bytes.
+
+    Equal texts lie side by side in one shard, unless they would more than fill it. A null text
+    counts as an empty one.
+    """
     text = F.coalesce("text", F.lit(""))
     records = table_as_found(spark, data_dir, "documents").select(
         "doc_id",
@@ -60,7 +71,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
     )
-    return sharding.assign_shards(records, ["text_hash", "doc_id"], "size", SHARDS).select(
+    return sharding.assign_shards(records, ["doc_id"], "size", SHARDS, group=["text_hash"]).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -72,7 +83,10 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in a ten-word window of a benchmark item."""
+    """How many of each document's words lie in a ten-word window of a benchmark item.
+
+    A null or empty text has no words, and an item without words matches nothing.
+    """
     found = decontamination.find_contamination(
         table_as_found(spark, data_dir, "documents"), table_as_found(spark, data_dir, "benchmark")
     )
@@ -88,7 +102,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language, by a model that has not seen the ``held_out`` quarter of them."""
+    """Every document's language, by a model that has not seen the ``held_out`` quarter of them.
+
+    A text that is null or has no letter is ``und``. A null id is not held out, a null language
+    teaches nothing, and a tie goes to the first language in the alphabet.
+    """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     documents = table_as_found(spark, data_dir, "documents")
     found = language.identify(documents, language.train(documents.where(~held_out)))
@@ -96,12 +114,18 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of copies and near copies, and whether it is the one to keep."""
+    """Every document's group of copies and near copies, and whether it is the one to keep.
+
+    A text that is null or has no word is a group of its own.
+    """
     return near_duplicates.find_near_duplicates(table_as_found(spark, data_dir, "documents"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to web archives and list their verified records. Damage is an error."""
+    """Write all pages to web archives and list their verified records. Damage is an error.
+
+    Null HTML is an empty payload.
+    """
     folder = new_folder(spark, "archives")
     warc.write_warc(table_as_found(spark, data_dir, "pages"), folder)
     problem = F.raise_error(F.concat_ws(" ", "file", F.col("offset").cast("string"), "problem"))
@@ -112,7 +136,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pseudo-likelihood under a model of the whole corpus."""
+    """Every document's pseudo-likelihood under a model of the whole corpus.
+
+    A text that is null or has no word has the likelihood 0 and a null perplexity.
+    """
     documents = table_as_found(spark, data_dir, "documents")
     return likelihood.score(documents, likelihood.train(documents))
 
@@ -127,7 +154,10 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents' token ids to compressed shards, and list what those hold."""
+    """Write all documents' token ids to compressed shards, and list what those hold.
+
+    A null or empty text is the end id alone. Null ids come first, and equal ids go by their texts.
+    """
     folder = new_folder(spark, "tokens")
     documents = table_as_found(spark, data_dir, "documents")
     token_shards.write_token_shards(documents, folder, TextEncoder())

@@ -5,11 +5,17 @@ many more ranges than there are shards. The ranges are then weighed exactly. Tho
 overfull, or that lie across a quantile of the total size, are sampled again and subdivided, until
 every shard is a run of whole ranges. Only samples and range totals are collected, and no task
 sorts more than a few ranges, however large a shard is. All of it runs in the JVM.
+
+Records may form groups that should share a shard. Splitters then lie on the edges of groups. A
+heavy group would unbalance the shards on either side of such an edge, so it is pinned to a shard
+beforehand, and the quantiles leave room for it. Its records are still cut into many ranges.
 """
 
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import json
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +31,18 @@ _RANGES_PER_SHARD = 32
 _RANGES_PER_TASK = 8
 _SAMPLES_PER_SPLIT = 32
 _OVERFULL = 4
+_HEAVY_SHARE = 0.02
+_UNPINNED = -1
 
 
 class _Load(NamedTuple):
+    """A range's records, the size of the unpinned ones, and how many are pinned to each shard."""
+
     rows: int
     size: int
+    free_size: int
+    rows_by_pin: dict[int, int]
+    has_several_keys: bool
 
 
 def document_size(text: Column | str = "text") -> Column:
@@ -43,48 +56,53 @@ def assign_shards(
     size: Column | str,
     shards: int,
     tolerance: float = 0.001,
+    group: Sequence[Column | str] = (),
 ) -> DataFrame:
     """The records with their ``shard``, from 0, and their ``slot`` in it, from 0 without gaps.
 
-    Shards and slots follow the order of ``key``, whose parts are numbers or strings; a hash as
-    its first part shuffles the records. A shard's total ``size`` differs from the mean by at most
-    the largest record, or by ``tolerance`` times the mean if that is more.
+    Shards and slots follow the order of ``group`` and then ``key``, whose parts are numbers or
+    strings; a hash as the first part shuffles the records. A shard's total ``size`` differs from
+    the mean by at most the largest record, or by ``tolerance`` times the mean if that is more.
 
-    Null keys come first, and a null size counts as 1. Equal keys and repeated rows get a slot
-    each, and may be parted by a boundary, so that a large group unbalances nothing. With few
-    records some shards stay empty. Columns named ``shard`` or ``slot`` are replaced.
+    Records that are equal in ``group`` share a shard, which may widen that difference to 2% of the
+    mean. A group that is heavier than both takes the emptiest shard, out of order; shards are then
+    even as long as such groups fit into them. Only a group larger than the mean shard is parted.
+
+    Null keys come first, and a null size counts as 1. Equal keys and repeated rows get a slot each.
+    With few records some shards stay empty, and an empty table gives no rows. Columns named
+    ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}")
-    parts = [F.col(part) if isinstance(part, str) else part for part in key]
-    parts.append(F.monotonically_increasing_id())
     keyed = records.select(
-        F.struct(*(part.alias(f"part_{no}") for no, part in enumerate(parts))).alias("key"),
+        _struct_of(*group or [F.lit(0)]).alias("group"),
+        _struct_of(*key, F.monotonically_increasing_id()).alias("place"),
         F.greatest(size, F.lit(1)).cast("long").alias("size"),
         F.struct("*").alias("record"),
     )
     # Once stored, the last part of the key tells equal records apart in the same way in every pass.
     stored = materialize(keyed, "records")
+    stored, pinned = _pin_heavy_groups(stored, shards) if group else _pin_nothing(stored, shards)
     tasks = shuffle_partitions(records)
     ranges = max(shards * _RANGES_PER_SHARD, tasks * _RANGES_PER_TASK)
 
     splitters: list[str] = []
     loads = _weigh(stored, splitters)
-    seeds = itertools.count()
-    while samples := _samples_wanted(loads, shards, ranges, tolerance):
+    quantiles, seeds = _quantiles(loads[0].free_size, pinned), itertools.count()
+    while samples := _samples_wanted(loads, quantiles, ranges, tolerance):
         splitters = _subdivide(stored, splitters, loads, samples, next(seeds))
         loads = _weigh(stored, splitters)
 
-    shard_of, first_slot = zip(*_place_ranges(loads, shards))
-    in_range = Window.partitionBy("range").orderBy("key")
+    shard_of, first_slots = _place_ranges(loads, quantiles)
+    shard = F.coalesce(F.nullif("pin", F.lit(_UNPINNED)), _lookup(shard_of, "int"))
     placed = _with_range(stored, splitters).repartitionById(tasks, "range")
-    placed = placed.select(
-        "record",
-        _lookup(shard_of, "int").alias("shard"),
-        (_lookup(first_slot, "long") + F.row_number().over(in_range) - 1).alias("slot"),
-    )
+    in_range = Window.partitionBy("range", "shard").orderBy("group", "place")
+    by_shard = F.from_json(F.lit(json.dumps(first_slots)), "array<map<string, long>>")
+    first_slot = by_shard[F.col("range")][F.col("shard").cast("string")]
+    slot = first_slot + F.row_number().over(in_range) - 1
     kept = (name for name in records.columns if name.lower() not in ("shard", "slot"))
-    return placed.select(*(F.col("record")[name].alias(name) for name in kept), "shard", "slot")
+    columns = (F.col("record")[name].alias(name) for name in kept)
+    return placed.withColumn("shard", shard).select(*columns, "shard", slot.alias("slot"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -93,6 +111,43 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     Location(assigned.sparkSession, path).publish_once(in_order.write.partitionBy("shard").parquet)
 
 
+def _struct_of(*parts: Column | str) -> Column:
+    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
+    return F.struct(*(part.alias(f"part_{no}") for no, part in enumerate(columns)))
+
+
+def _pin_nothing(stored: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
+    return stored.withColumns({"pin": F.lit(_UNPINNED), "key": F.col("place")}), [0] * shards
+
+
+def _pin_heavy_groups(stored: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
+    """The records with their ``pin`` and the ``key`` to split by, and what each shard has pinned.
+
+    The records of a light group have one key, so that no splitter can come between them.
+    """
+    total, largest = stored.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    groups = stored.groupBy("group").agg(F.sum("size").alias("size"))
+    heavy = groups.where(F.col("size") > max(largest, _HEAVY_SHARE * total / shards))
+    pinned, pins = [0] * shards, []
+    # There are fewer than 50 heavy groups for each shard.
+    for size, group in sorted(heavy.select("size", F.to_json("group")).collect(), reverse=True):
+        emptiest, fits = pinned.index(min(pinned)), size * shards <= total
+        pinned[emptiest] += size * fits
+        pins.append(f'{{"group": {group}, "pin": {emptiest if fits else _UNPINNED}}}')
+    layout = f"array<struct<group: {stored.schema['group'].dataType.simpleString()}, pin: int>>"
+    table = stored.sparkSession.tvf.inline(F.from_json(F.lit(f"[{','.join(pins)}]"), layout))
+    marked = stored.join(F.broadcast(table), "group", "left")
+    key = _struct_of("group", F.when(F.isnotnull("pin"), F.col("place")))
+    return marked.withColumns({"key": key, "pin": F.coalesce("pin", F.lit(_UNPINNED))}), pinned
+
+
+def _quantiles(free_size: int, pinned: Sequence[int]) -> list[float]:
+    """How much unpinned size lies before each boundary, if it fills the emptiest shards first."""
+    lightest = itertools.accumulate(sorted(pinned))
+    level = min((free_size + size) / count for count, size in enumerate(lightest, 1))
+    return list(itertools.accumulate(max(0, level - size) for size in pinned[:-1]))
+
+
 def _with_range(stored: DataFrame, splitters: Sequence[str]) -> DataFrame:
     """Add ``range``: how many splitters are at most the key, by an unrolled binary search."""
     keys = f"array<{stored.schema['key'].dataType.simpleString()}>"
@@ -111,24 +166,37 @@ def _lookup(values: Sequence[float], kind: str) -> Column:
 
 
 def _weigh(stored: DataFrame, splitters: Sequence[str]) -> list[_Load]:
-    totals = _with_range(stored, splitters).groupBy("range").agg(F.count("*"), F.sum("size"))
-    found = {no: _Load(rows, size) for no, rows, size in totals.collect()}
-    return [found.get(no, _Load(0, 0)) for no in range(len(splitters) + 1)]
+    parts = _with_range(stored, splitters).withColumn("hash", F.xxhash64("key"))
+    totals = parts.groupBy("range", "pin").agg(
+        F.count("*"), F.sum("size"), F.min("hash") != F.max("hash")
+    )
+    loads = [_Load(0, 0, 0, {}, False)] * (len(splitters) + 1)
+    for no, pin, rows, size, has_several_keys in totals.collect():
+        load = loads[no]
+        loads[no] = _Load(
+            load.rows + rows,
+            load.size + size,
+            load.free_size + size * (pin == _UNPINNED),
+            load.rows_by_pin | {pin: rows},
+            has_several_keys or load.rows > 0,
+        )
+    return loads
 
 
 def _samples_wanted(
-    loads: Sequence[_Load], shards: int, ranges: int, tolerance: float
+    loads: Sequence[_Load], quantiles: Sequence[float], ranges: int, tolerance: float
 ) -> dict[int, int]:
     """How many keys to draw from each range that has to be subdivided."""
-    all_rows, total = map(sum, zip(*loads))
+    all_rows, total = sum(load.rows for load in loads), sum(load.size for load in loads)
     wanted, before = {}, 0
-    for no, (rows, size) in enumerate(loads):
-        if rows > 1:
+    for no, (rows, size, free_size, _, has_several_keys) in enumerate(loads):
+        if has_several_keys:
             fullness = ranges * max(size / total, rows / all_rows)
-            crosses = before * shards // total != (before + size - 1) * shards // total
-            if fullness > _OVERFULL or (crosses and size * shards > tolerance * total):
+            crosses = bisect_right(quantiles, before) < bisect_left(quantiles, before + free_size)
+            is_coarse = free_size * (len(quantiles) + 1) > tolerance * total
+            if fullness > _OVERFULL or (crosses and is_coarse):
                 wanted[no] = max(_SAMPLES_PER_SPLIT, round(fullness))
-        before += size
+        before += free_size
     return wanted
 
 
@@ -152,18 +220,22 @@ def _subdivide(
     in_order = F.sort_array(F.collect_list(F.when(F.col("chosen"), F.col("key"))))
     as_json = F.transform(in_order, lambda key: F.to_json(key))
     found = defaultdict(list, sample.groupBy("range").agg(as_json).collect())
-    merged = list(found[0])
+    merged = list(dict.fromkeys(found[0]))
     for no, splitter in enumerate(splitters, 1):
         merged += dict.fromkeys([splitter, *found[no]])
     return merged
 
 
-def _place_ranges(loads: Sequence[_Load], shards: int) -> Iterator[tuple[int, int]]:
-    """For each range, the shard in which its middle lies, and the slot of its first record."""
-    total = max(1, sum(load.size for load in loads))
-    filled, before = [0] * shards, 0
-    for rows, size in loads:
-        shard = min(shards - 1, (2 * before + size) * shards // (2 * total))
-        yield shard, filled[shard]
-        filled[shard] += rows
-        before += size
+def _place_ranges(
+    loads: Sequence[_Load], quantiles: Sequence[float]
+) -> tuple[list[int], list[dict[int, int]]]:
+    """For each range: the shard in which its middle lies, and its first slot in each shard."""
+    shard_of, first_slots, filled, before = [], [], Counter(), 0
+    for load in loads:
+        shard_of.append(bisect_right(quantiles, before + load.free_size / 2))
+        shards = {pin: shard_of[-1] if pin == _UNPINNED else pin for pin in load.rows_by_pin}
+        first_slots.append({shard: filled[shard] for shard in shards.values()})
+        for pin, rows in load.rows_by_pin.items():
+            filled[shards[pin]] += rows
+        before += load.free_size
+    return shard_of, first_slots

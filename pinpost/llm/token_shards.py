@@ -34,6 +34,7 @@ _SHARDS = (
     " doc_lengths array<long>, n_ids long,"
     " alphabet binary, rules binary, lengths binary, sequence binary"
 )
+_GRAMMAR = ("alphabet", "rules", "lengths", "sequence")
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _ROW_GROUP_BYTES = 8 * 2**20
 
@@ -44,8 +45,9 @@ def write_token_shards(
     """Encode every row of (doc_id, text) and publish the store, unless it is already there.
 
     A shard is closed once it has about ``shard_ids`` ids; a longer document makes a longer shard.
-    A null or empty text is stored as the end id alone. Null ids come first, rows with one id are
-    ordered by their text, and repeated rows are stored each time. Other columns are ignored.
+    A null or empty text is stored as the end id alone. Ids are whole numbers. Null ones come first,
+    rows with one id are ordered by their text, and repeated rows are stored each time. An empty
+    table gives an empty store. Other columns are ignored.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -115,7 +117,7 @@ def _shard(
             "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
             "doc_lengths": [lengths],
             "n_ids": [int(lengths.sum())],
-            **{name: [array.tobytes()] for name, array in grammar._asdict().items()},
+            **{name: [getattr(grammar, name).tobytes()] for name in _GRAMMAR},
         }
     )
 
@@ -124,7 +126,7 @@ def _read_shards(
     wanted: set[int] | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for shard in (batch.slice(no, 1) for batch in batches for no in range(batch.num_rows)):
-        grammar = _grammar({name: shard[name][0].as_buffer() for name in Grammar._fields})
+        grammar = _grammar({name: shard[name][0].as_buffer() for name in _GRAMMAR})
         doc_ids, lengths = shard["doc_ids"][0].values, shard["doc_lengths"][0].values.to_numpy()
         bounds = bounds_of(lengths)
         if wanted is None:

@@ -61,7 +61,8 @@ def write_warc(
     ``least_revisit_bytes``, that with the smallest id is a response, and the others revisit it.
     Repeated rows are written each time, and a null id is the smallest only if there is no other.
     Blanks and control characters in a URL are percent-encoded, and a null URL becomes ``NO_URL``.
-    Other columns are ignored. A folder that is already there is left as it is.
+    Ids are whole numbers, and other columns are ignored. An empty table gives an empty folder, and
+    a folder that is already there is left as it is.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(

@@ -24,3 +24,31 @@ def certain_personal_data(text):
         for found in re.finditer(pattern, text or "")
         if is_valid(found[0])
     ]
+
+
+def benchmark_hits(text, items):
+    """A text's word count, the words in any window of the (id, text) items, and those items."""
+
+    def split(own):
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (own or "").encode().lower())
+
+    words, hit, found = split(text), set(), set()
+    for item_id, item in items:
+        size = min(10, len(own := split(item)))
+        windows = {tuple(own[at : at + size]) for at in range(len(own) - size + 1) if own}
+        for at in range(len(words)):
+            if tuple(words[at : at + size]) in windows:
+                hit.update(range(at, at + size))
+                found.add(item_id)
+    return len(words), len(hit), found
+
+
+def re_pair_size(ids, least_uses):
+    """The symbols in the rules and the sequence, replacing one most frequent pair at a time."""
+    text, rules = "".join(map(chr, ids)), 0
+    while len(text) > 1:
+        pair = max(sorted({text[at : at + 2] for at in range(len(text) - 1)}), key=text.count)
+        if text.count(pair) < least_uses:
+            break
+        text, rules = text.replace(pair, chr(0x10000 + rules)), rules + 1
+    return 2 * rules + len(text)

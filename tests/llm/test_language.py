@@ -1,8 +1,15 @@
+import math
+import tracemalloc
+from collections import Counter
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pinpost.llm import language
-from tests.llm.support import documents, prose
+from tests.llm.support import ODD_TEXTS, documents, prose
 
 # Made-up languages. The last is written in two scripts, which no single centroid would fit.
 ALPHABETS = [("aa", "etaonish"), ("bb", "etaurlmé"), ("cc", "kzwyoiej"), ("cc", "абвгдежо")]
@@ -55,3 +62,56 @@ def test_a_model_of_nothing_rejects_only_what_has_no_letter(spark):
     nothing = language.train(documents(spark, []))
     assert verdicts(spark, nothing, ["words", "1"]) == [("und", False), ("und", True)]
     assert verdicts(spark, nothing, []) == []
+
+
+def plain_features(text):
+    """The hashed n-grams of a text's words, counted one by one."""
+    counts = Counter()
+    for word in "".join(sign.lower()[0] if sign.isalpha() else " " for sign in text).split():
+        padded = f" {word} "
+        grams = (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
+        for gram in filter(str.strip, grams):
+            hashed = reduce(lambda own, sign: (own + ord(sign)) * 0x9E3779B1 % 2**32, gram, 0)
+            counts[hashed >> 16] += 1
+    return counts
+
+
+def test_scores_are_plain_cosines_of_tf_idf_vectors(spark):
+    rows = [(no, prose(no, 30, letters), lang) for no, (lang, letters) in enumerate(ALPHABETS * 3)]
+    frequencies = Counter(feature for _, text, _ in rows for feature in plain_features(text))
+
+    def vector(text):
+        weights = np.zeros(2**16)
+        for feature, count in plain_features(text).items():
+            idf = 1 + math.log((1 + len(rows)) / (1 + frequencies[feature]))
+            weights[feature] = (1 + math.log(count)) * idf
+        return weights / np.linalg.norm(weights)
+
+    sums = {own: sum(vector(text) for _, text, lang in rows if lang == own) for own, _ in ALPHABETS}
+    texts = [f"{prose(no, 20, letters)}, İ 7ΣΑΣ!" for no, (_, letters) in enumerate(ALPHABETS, 50)]
+    model = language.train(documents(spark, rows))
+    for row in language.identify(documents(spark, enumerate(texts)), model).collect():
+        cosines = {own: vector(row.text) @ sums[own] / np.linalg.norm(sums[own]) for own in sums}
+        assert row.score == pytest.approx(cosines[row.lang_pred], 1e-5) == max(cosines.values())
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 3, 7, 64])
+def test_counting_in_stretches_changes_nothing(monkeypatch, stretch):
+    monkeypatch.setattr(language, "_SLICE_BYTES", stretch)
+    texts = [*ODD_TEXTS, "ab", prose(1, 40, "aé漢😀б ")]
+    found = [
+        Counter(dict(zip(grams.features[start:end].tolist(), grams.counts[start:end].tolist())))
+        for grams in language._gram_counts([pa.record_batch({"text": texts})])
+        for start, end in zip(grams.bounds, grams.bounds[1:])
+    ]
+    assert found == [plain_features(text or "") for text in texts]
+
+
+def test_a_text_of_50_mb_takes_less_memory_than_its_own_size(model):
+    batch = pa.record_batch({"text": [f"{prose(1, 8_000, 'etaonish')} " * 1_000]})
+    tracemalloc.start()
+    (vector,) = language._vectors([batch], model.idf)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50e6 < batch.nbytes
+    assert model.classify(vector, language.LENIENCY)[::2] == ("aa", False)

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -44,3 +44,29 @@ def test_odd_documents_keep_their_columns_and_are_written_by_shard(spark, tmp_pa
 
 def test_an_empty_table_gives_no_rows(spark):
     assert assign_shards(documents(spark, []), ["doc_id"], document_size(), 3).count() == 0
+
+
+def grouped_shards(spark, copies):
+    """Shards of records in groups of these sizes, and of many small groups."""
+    chance = random.Random(0)
+    counts = [*copies, *(chance.randint(1, 4) for _ in range(2_000))]
+    rows = [(group * 7919 % 2_111, 100) for group, count in enumerate(counts) for _ in range(count)]
+    table = frame(spark, "text long, size long", rows).withColumn("id", F.lit(1))
+    assigned = assign_shards(table, ["id"], "size", 6, group=["text"])
+    return by_shard(assigned.withColumn("task", F.spark_partition_id())), len(rows) / 6
+
+
+def test_groups_stay_whole_and_the_shards_even_and_a_heavy_group_spreads_over_tasks(spark):
+    shards, mean = grouped_shards(spark, [1_200, 1_000, 700, 400, 90, 30, 20])
+    assert all(abs(len(shards[no]) - mean) <= 0.02 * mean for no in range(6))
+    places = {(row.text, no) for no, members in shards.items() for row in members}
+    assert len(places) == len({text for text, _ in places})
+    assert all(members == sorted(members, key=lambda row: row.text) for members in shards.values())
+    assert len({row.task for members in shards.values() for row in members if row.text == 0}) > 4
+
+
+def test_only_a_group_too_large_for_one_shard_is_parted(spark):
+    shards, mean = grouped_shards(spark, [3_000, 500])
+    assert all(abs(len(shards[no]) - mean) <= 0.02 * mean for no in range(6))
+    spread = Counter(text for members in shards.values() for text in {row.text for row in members})
+    assert [text for text, count in spread.items() if count > 1] == [0]

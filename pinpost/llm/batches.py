@@ -1,6 +1,7 @@
 """Helpers for the Arrow batches that Python tasks work on."""
 
 from collections.abc import Iterable, Iterator
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,24 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 * 2**20
 
+_SHORT_WORD_BYTES = 32
+
 
 class Shared:
-    """An object of bounded size that is sent to each Python worker once, and stays there."""
+    """An object of bounded size that is sent to each Python worker once, and stays there.
+
+    As a context manager it is released at the end, for work that has finished by then.
+    """
 
     def __init__(self, spark: SparkSession, value):
         self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._broadcast.destroy()
+
     @property
     def value(self):
         held = self._broadcast.value
@@ -71,15 +83,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Words lie between ASCII white space, and A to Z count as lower case. Null has no words.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    codes = words.indices.to_numpy()
-    # White space at either end of a text leaves an empty word.
-    real = codes != pc.index(words.dictionary, "").as_py()
-    bounds = bounds_of(pc.list_value_length(split).to_numpy())
-    return hashes[codes[real]], bounds - np.searchsorted(np.flatnonzero(~real), bounds)
+    data, bounds = flat_bytes(pc.ascii_lower(texts))
+    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[bounds] = False
+    starts, ends = np.flatnonzero(in_word > goes_on[:-1]), np.flatnonzero(in_word > goes_on[1:]) + 1
+
+    # Most words are short, and are mixed eight bytes at a time, all together.
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    sizes, unread = ends - starts, slice(None)
+    hashes = sizes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        beyond = 8 * np.maximum(done + 8 - sizes[unread], 0).view(np.uint64)
+        hashes[unread] = mix(hashes[unread] ^ eights[starts[unread] + done] << beyond)
+        unread = np.flatnonzero(sizes > done + 8)
+    long_words = (data[start:end] for start, end in zip(starts[unread], ends[unread]))
+    hashes[unread] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+    return hashes, np.searchsorted(starts, bounds)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Scoring texts by masked pseudo-likelihood (Salazar et al., 2020).
 
-A small network sees the words on both sides of a hidden word and predicts its class. The commonest
-words are classes of their own, and the others are grouped by frequency; within its class, a word's
-probability comes from its exact count in the corpus. A text's score is the sum of the logarithms
-of these conditional probabilities over all its words.
+A small network sees the words on both sides of a hidden word and predicts that word. Words too rare
+to learn anything about are predicted together, and share that probability by their exact counts in
+the corpus. A text's score is the sum of the logarithms of these conditional probabilities over all
+its words.
 
 Every task trains a copy of the network on its own documents, and the copies are averaged after
 each round. Only the network and the most frequent words are broadcast. The counts of all other
@@ -16,105 +16,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinpost.llm.batches import Shared, bounds_of, slices, word_hashes
+from pinpost.llm.batches import Shared, slices, word_hashes
 from pinpost.llm.frames import attach, sum_vectors, vector_row
+from pinpost.llm.window_network import CLASSES, STEP_WORDS, Vocabulary, WindowNetwork
 from pinpost.sources.scratch import materialize
+from pinpost.sources.sizes import estimated_bytes
 
 HEAD_WORDS = 2**17
 ROUNDS = 3
 
-_CLASSES = 64
-_TAIL = _CLASSES - 1
-_REACH = 2
-_INPUT_WORDS = 2048
-_EDGE = _INPUT_WORDS + _CLASSES
-_EMBEDDING = 12
-_HIDDEN = 32
-_SHAPES = (
-    (_EDGE + 1, _EMBEDDING),
-    (2 * _REACH * _EMBEDDING, _HIDDEN),
-    (_HIDDEN,),
-    (_HIDDEN, _CLASSES),
-    (_CLASSES,),
-)
-_STEP_WORDS = 1024
 _LEARNING_RATE = 0.1
 _SMOOTHING = 0.5
 _COUNTED_AT_ONCE = 4_000_000
-
-
-class Vocabulary(NamedTuple):
-    """The head words by falling count. The other arrays have one more entry, for the rest."""
-
-    words: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-
-    def ranks(self, hashes: np.ndarray) -> np.ndarray:
-        found = pc.index_in(pa.array(hashes.view(np.int64)), value_set=pa.array(self.words))
-        return found.fill_null(len(self.words)).to_numpy()
-
-    def examples(self, ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbours of every word within its own text, and its class."""
-        classes = self.classes[ranks]
-        is_input = ranks < min(_INPUT_WORDS, len(self.words))
-        inputs = np.where(is_input, ranks, _INPUT_WORDS + classes).astype(np.int16)
-        padded = np.insert(inputs, np.repeat(bounds, _REACH), _EDGE)
-        is_word = padded != _EDGE
-        sides = [np.roll(padded, step)[is_word] for step in range(-_REACH, _REACH + 1) if step]
-        return np.stack(sides, axis=1), classes
-
-
-class WindowNetwork:
-    """Embeddings of the neighbours, one hidden layer and a softmax, all views of ``weights``."""
-
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights.astype(np.float32)
-        self._layers = _layers(self.weights)
-        self._gradient = np.zeros_like(self.weights)
-        self._squares = np.ones_like(self.weights)
-
-    def log_probabilities(self, neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        found = np.empty(len(classes))
-        for start in range(0, len(classes), _STEP_WORDS):
-            step = slice(start, start + _STEP_WORDS)
-            chances = self._forward(neighbours[step])[2]
-            found[step] = np.log(chances[classes[step], np.arange(chances.shape[1])] + 1e-30)
-        return found
-
-    def learn(self, neighbours: np.ndarray, classes: np.ndarray, rate: float) -> None:
-        """One step of AdaGrad on the cross-entropy of these examples."""
-        embeddings, first, _, second, _ = self._layers
-        inputs, hidden, errors = self._forward(neighbours)
-        errors[classes, np.arange(len(classes))] -= 1
-        hidden_errors = (errors.T @ second.T) * (hidden > 0)
-        cells = neighbours.astype(np.intp)[:, :, None] * _EMBEDDING + np.arange(_EMBEDDING)
-        self._gradient[:] = np.concatenate(
-            (
-                np.bincount(cells.ravel(), (hidden_errors @ first.T).ravel(), embeddings.size),
-                (inputs.T @ hidden_errors).ravel(),
-                hidden_errors.sum(axis=0),
-                (hidden.T @ errors.T).ravel(),
-                errors.sum(axis=1),
-            )
-        )
-        self._squares += self._gradient**2
-        self.weights -= rate * self._gradient / np.sqrt(self._squares)
-
-    def _forward(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the hidden layer, and the classes' probabilities, a column per example."""
-        embeddings, first, first_bias, second, second_bias = self._layers
-        inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
-        hidden = np.maximum(inputs @ first + first_bias, 0)
-        chances = second.T @ hidden.T + second_bias[:, None]
-        chances -= chances.max(axis=0)
-        np.exp(chances, out=chances)
-        chances /= chances.sum(axis=0)
-        return inputs, hidden, chances
+_SLICE_BYTES = 2**20
+# Averaging dilutes what a copy has learned, so no more copies are trained than the data call for.
+_BYTES_PER_COPY = 256 * 2**20
 
 
 class MaskedModel(NamedTuple):
@@ -142,20 +61,20 @@ def train(
     # The tail keeps one share for any word that was never seen.
     tail_total = total - head_counts.sum() + _SMOOTHING * (distinct - len(head_counts) + 1)
 
-    classes = _frequency_classes(head_counts)
-    masses = np.bincount(classes, head_counts, _CLASSES).astype(np.float64)
-    log_shares = np.append(np.log(head_counts / masses[classes]), 0.0)
-    vocabulary = Vocabulary(head["word"].to_numpy(), np.append(classes, _TAIL), log_shares)
-    masses[_TAIL] = tail_total
-    weights = _first_weights(masses)
+    vocabulary = Vocabulary.of_counts(head["word"].to_numpy(), head_counts)
+    classes = vocabulary.classes(np.arange(len(head_counts) + 1))
+    masses = np.bincount(classes, np.append(head_counts, tail_total), CLASSES)
+    weights = WindowNetwork.untrained(vocabulary, masses).weights
 
-    shared = Shared(documents.sparkSession, vocabulary)
+    spark = documents.sparkSession
+    copies = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // _BYTES_PER_COPY)
     for no in range(rounds * epochs):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == no % rounds)
-        learn = partial(_train_copy, shared, weights, _LEARNING_RATE / (1 + no / rounds))
-        summed = sum_vectors(share.mapInArrow(learn, "vector binary"), len(weights) + 1)
-        if summed[-1]:
-            weights = (summed[:-1] / summed[-1]).astype(np.float32)
+        share = share.coalesce(min(copies, share.rdd.getNumPartitions() or 1))
+        with Shared(spark, (vocabulary, weights)) as shared:
+            learn = partial(_train_copy, shared, _LEARNING_RATE / (1 + no / rounds))
+            summed = sum_vectors(share.mapInArrow(learn, "vector binary"), len(weights) + 1)
+        weights = (weights + summed[:-1] / max(1, summed[-1])).astype(np.float32)
     return MaskedModel(vocabulary, weights, counts, float(tail_total))
 
 
@@ -163,13 +82,13 @@ def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """For each row of (doc_id, text): ``doc_id``, ``n_tokens``, ``log_likelihood``, ``perplexity``.
 
     The logarithm is natural, and a lower pseudo-perplexity means a more usual text. A text that is
-    null or has no word has likelihood 0 and a null perplexity. Unseen words get a small share of
-    the rarest class. Repeated rows and null ids are scored like any other. Other columns are
-    ignored.
+    null or has no word has likelihood 0 and a null perplexity. Unseen words get a small share
+    among the rare ones. Ids of any type, null ids and repeated rows are passed on. An empty table
+    gives no rows, and other columns are ignored.
     """
     shared = Shared(documents.sparkSession, (model.vocabulary, model.weights))
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    layout = "doc_id long, n_tokens long, head double, tail array<long>"
+    texts = documents.select("doc_id", "text")
+    layout = f"{texts.drop('text').schema.toDDL()}, n_tokens long, head double, tail array<long>"
     scored = texts.mapInArrow(partial(_score_heads, shared), layout)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
@@ -186,28 +105,6 @@ def score(documents: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
-def _layers(weights: np.ndarray) -> list[np.ndarray]:
-    bounds = bounds_of([np.prod(shape) for shape in _SHAPES])
-    return [weights[a:b].reshape(shape) for a, b, shape in zip(bounds, bounds[1:], _SHAPES)]
-
-
-def _first_weights(masses: np.ndarray) -> np.ndarray:
-    """Small random weights, with an output bias that already predicts the classes' frequencies."""
-    size = sum(np.prod(shape) for shape in _SHAPES)
-    weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
-    # A class without words starts so low that it never takes a share.
-    _layers(weights)[-1][:] = np.log(masses / masses.sum() + 1e-30)
-    return weights
-
-
-def _frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """Half of the classes hold one word each, and the others equal shares of the remaining mass."""
-    own = _CLASSES // 2
-    rest = counts[own:]
-    grouped = own + bounds_of(rest)[:-1] * (_TAIL - own) // max(1, rest.sum())
-    return np.concatenate((np.arange(len(counts[:own])), grouped))
-
-
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         words, counts = np.unique(np.concatenate(held).view(np.int64), return_counts=True)
@@ -224,31 +121,33 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_copy(
-    vocabulary: Shared, weights: np.ndarray, rate: float, batches: Iterable[pa.RecordBatch]
+    model: Shared, rate: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The weights after one pass over the task's texts, times its word count, and that count."""
-    network, seen = WindowNetwork(weights), 0
-    for batch in slices(batches, "text"):
+    """What one pass over the task's texts adds to the weights, times its words, and their count."""
+    vocabulary, weights = model.value
+    network, seen = WindowNetwork(vocabulary, weights), 0
+    for batch in slices(batches, "text", _SLICE_BYTES):
         hashes, bounds = word_hashes(batch["text"])
-        neighbours, classes = vocabulary.value.examples(vocabulary.value.ranks(hashes), bounds)
-        order = np.random.default_rng(seen).permutation(len(classes))
-        for start in range(0, len(order), _STEP_WORDS):
-            chosen = order[start : start + _STEP_WORDS]
-            network.learn(neighbours.take(chosen, axis=0), classes[chosen], rate)
-        seen += len(classes)
-    yield vector_row(np.append(network.weights, 1.0) * seen)
+        ranks = vocabulary.ranks(hashes)
+        neighbours = vocabulary.neighbours(ranks, bounds)
+        order = np.random.default_rng(seen).permutation(len(ranks))
+        for start in range(0, len(order), STEP_WORDS):
+            chosen = order[start : start + STEP_WORDS]
+            network.learn(neighbours.take(chosen, axis=0), ranks[chosen], rate)
+        seen += len(ranks)
+    yield vector_row(np.append(network.weights - weights, 1.0) * seen)
 
 
 def _score_heads(model: Shared, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All of each text's score but the shares of its ``tail`` words in their class."""
+    """All of each text's score but the shares of its ``tail`` words among the rare ones."""
     vocabulary, weights = model.value
-    network = WindowNetwork(weights)
-    for batch in slices(batches, "text"):
+    network = WindowNetwork(vocabulary, weights)
+    for batch in slices(batches, "text", _SLICE_BYTES):
         hashes, bounds = word_hashes(batch["text"])
         ranks, lengths = vocabulary.ranks(hashes), np.diff(bounds)
-        logs = network.log_probabilities(*vocabulary.examples(ranks, bounds))
+        logs = network.log_probabilities(vocabulary.neighbours(ranks, bounds), ranks)
         owners = np.repeat(np.arange(len(lengths)), lengths)
-        heads = np.bincount(owners, logs + vocabulary.log_shares[ranks], len(lengths))
+        heads = np.bincount(owners, logs, len(lengths))
         rare = np.flatnonzero(ranks == len(vocabulary.words))
         tails = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), hashes[rare].view(np.int64))
         columns = {"doc_id": batch["doc_id"], "n_tokens": lengths, "head": heads.astype(np.float64)}

@@ -8,6 +8,7 @@ import pytest
 
 from pinpost.llm import likelihood
 from pinpost.llm.batches import word_hashes
+from pinpost.llm.window_network import CLASSES, WindowNetwork
 from tests.llm.support import ODD_TEXTS, documents, words
 
 WORDS = words(0, 60)
@@ -54,8 +55,8 @@ def test_a_score_is_the_sum_over_words_of_probabilities_that_add_up_to_one(spark
 def test_a_word_is_predicted_from_both_sides_and_only_within_its_text(model):
     def logs(*texts):
         hashes, bounds = word_hashes(pa.array([" ".join(text) for text in texts]))
-        examples = model.vocabulary.examples(model.vocabulary.ranks(hashes), bounds)
-        return likelihood.WindowNetwork(model.weights).log_probabilities(*examples)
+        ranks, network = model.vocabulary.ranks(hashes), WindowNetwork(*model[:2])
+        return network.log_probabilities(model.vocabulary.neighbours(ranks, bounds), ranks)
 
     own = sentence(1, 9)
     changed = ~np.isclose(logs(own), logs([*own[:4], "unseen", *own[5:]]))
@@ -63,6 +64,68 @@ def test_a_word_is_predicted_from_both_sides_and_only_within_its_text(model):
     assert np.allclose(logs(own, [], own), np.tile(logs(own), 2), atol=1e-4)
 
 
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    network, (head, starts, fork_odds) = WindowNetwork(*model[:2]), model.vocabulary
+    embeddings, first, first_bias, second, second_bias, narrowing = network.layers
+    text = " ".join([*sentence(3, 40), "rare", "unseen", *WORDS])
+    hashes, counts = word_hashes(pa.array([text]))[0].view(np.int64), dict(model.counts.collect())
+    ranks = [[*head, own].index(own) for own in hashes]
+    classes = [max(no for no in range(CLASSES) if starts[no] <= rank) for rank in ranks]
+    inputs = [-1, -1, *(rank if rank < len(head) else -2 for rank in ranks), -1, -1]
+
+    total = 0.0
+    for at, (word, rank, own) in enumerate(zip(hashes, ranks, classes)):
+        window = np.concatenate([embeddings[inputs[at + step]] for step in (4, 3, 1, 0)])
+        hidden = np.maximum(window.astype(float) @ first + first_bias, 0)
+        logits = hidden @ second + second_bias
+        total += logits[own] - np.logaddexp.reduce(logits)
+        if rank == len(head):
+            total += math.log((counts.get(word, 0) + 0.5) / model.tail_total)
+        path = f"{starts[own + 1] - starts[own] + rank - starts[own]:b}"
+        for depth in range(1, len(path)):
+            fork = starts[own] + int(path[:depth], 2)
+            odds = fork_odds[fork] + hidden @ narrowing @ network.forks[fork]
+            total -= np.logaddexp(0, -odds if path[depth] == "1" else odds)
+    assert scores(spark, model, [text])[0].log_likelihood == pytest.approx(total, 1e-4)
+
+
+def test_the_gradient_equals_finite_differences(model):
+    hashes, bounds = word_hashes(pa.array([" ".join(WORDS)]))
+    ranks = model.vocabulary.ranks(hashes)
+    examples = model.vocabulary.neighbours(ranks, bounds), ranks
+    chance = np.random.default_rng(0)
+    weights, direction = chance.normal(0, 0.3, (2, len(model.weights)))
+
+    network = WindowNetwork(model.vocabulary, weights)
+    dense, forks, fork_slopes = network.slopes(*examples)
+    by_fork = np.zeros_like(network.forks)
+    np.add.at(by_fork, forks, fork_slopes)
+    moved = (WindowNetwork(model.vocabulary, weights + step * direction) for step in (-1e-6, 1e-6))
+    before, after = (own.log_probabilities(*examples).sum() for own in moved)
+    assert np.append(dense, by_fork) @ direction == pytest.approx((before - after) / 2e-6, 1e-4)
+
+
+def test_the_context_chooses_the_word_within_its_class(spark):
+    many = words(1, 600)
+
+    def chain(seed):
+        first = random.Random(seed).randrange(600)
+        return " ".join(many[(first + no) % 600] for no in range(300))
+
+    own = likelihood.train(documents(spark, enumerate(map(chain, range(2_000)))), epochs=2)
+    # A class has about 19 words, which is the least that predicting classes alone could reach.
+    assert scores(spark, own, [chain(-1)])[0].perplexity < 3
+
+
+def test_words_have_equal_hashes_only_if_they_are_equal():
+    own = ["a", "b", "é", "\0", "a\0", *("x" * size + end for size in range(1, 45) for end in "yz")]
+    texts = [" ".join(own), None, "\t\r\n".join(own[5:]).upper(), "a"]
+    hashes, bounds = word_hashes(pa.array(texts))
+    assert bounds.tolist() == np.cumsum([0, len(own), 0, len(own) - 5, 1]).tolist()
+    assert len(set(hashes[: len(own)])) == len(own)
+    assert hashes[len(own) :].tolist() == [*hashes[5 : len(own)], hashes[0]]
+
+
 def test_odd_texts_and_repeated_rows_are_scored(spark, model):
     long = " ".join(sentence(2, 100_000))
     rows = [*enumerate(ODD_TEXTS), (9, long), (9, long), (None, "rare")]

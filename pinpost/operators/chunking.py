@@ -35,10 +35,14 @@ def assign_chunks(
     if min(chunk_count, min_chunk_size) < 1:
         raise ValueError("The number of chunks and their least size must be positive")
     numbered, total = number_rows(points, order, "point_no")
-    size = max(min_chunk_size, total // chunk_count)
+    size = chunk_size_for(total, chunk_count, min_chunk_size)
     return Chunked(numbered.withColumn("chunk_id", F.expr(f"point_no div {size}")), total, size)
 
 
+def chunk_size_for(point_count: int, chunk_count: int, min_chunk_size: int) -> int:
+    return max(min_chunk_size, point_count // chunk_count)
+
+
 def assign_batches(points: DataFrame, chunk_size: int, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch_no``, which counts from 0 within each chunk. It needs no shuffle."""
     if batch_size < 1:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.functions.geo import EARTH_RADIUS_M, UNITED_KINGDOM, Box
+from pinpost.functions.values import row_total
 from pinpost.operators.joins import SALT, lookup_join, salt_sides
 from pinpost.operators.site_tree import SiteTree, as_sites, candidate, nearest_anywhere
-from pinpost.sources.scratch import materialize
+from pinpost.sources.scratch import materialize, materialize_in_buckets, shuffle_partitions
 from pinpost.sources.sizes import fits_broadcast
 
 RADIUS_M = 100.0
@@ -24,6 +25,7 @@ CELL_CAPACITY = 64
 
 _POINT = ("lat", "lon")
 _CELLS_PER_SITE = 4
+_HARMLESS_POINTS = 1_000
 
 
 class PostcodeIndex:
@@ -33,6 +35,9 @@ class PostcodeIndex:
     cells from which it can be reached, so a search is one equi-join on the cell. The postcodes of
     overfull cells go to a ``SiteTree`` instead. Thus neither a dense city nor a position shared by
     many postcodes makes the work grow with points times postcodes, and the answer stays exact.
+
+    An index that is ``reused`` for many searches, and too large to broadcast, stores its lists once
+    in buckets by cell. A search then shuffles only its own points.
     """
 
     def __init__(
@@ -42,6 +47,7 @@ class PostcodeIndex:
         count: int = 1,
         box: Box = UNITED_KINGDOM,
         cell_capacity: int = CELL_CAPACITY,
+        reused: bool = False,
     ):
         if radius_m < 0 or count < 1:
             raise ValueError("The radius must not be negative, and the count must be positive")
@@ -60,6 +66,11 @@ class PostcodeIndex:
             tree_cells = self._grid.cells_in_reach(dense).select("_cell").distinct()
             self._tree_cells = materialize(tree_cells, "tree-cells")
 
+        self._cells = self._grid.cells_in_reach(self._sites)
+        self._in_buckets = reused and not fits_broadcast(self._sites, _CELLS_PER_SITE)
+        if self._in_buckets:
+            self._cells = materialize_in_buckets(self._cells, "cells", "_cell")
+
     def with_nearest(self, rows: DataFrame, key: Sequence[str] = _POINT) -> DataFrame:
         """Add the gazetteer's columns and ``distance_m`` to every row; they are null for a miss.
 
@@ -84,17 +95,12 @@ class PostcodeIndex:
     def _pairs(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """Each row with its candidates in ``_found``, and the columns to group them by."""
         located = rows.withColumn("_cell", F.when(self.box.contains(), self._grid.cell_of()))
-        points, sites = located, self._grid.cells_in_reach(self._sites)
-        if fits_broadcast(self._sites, _CELLS_PER_SITE):
-            sites, on = F.broadcast(sites), ["_cell"]
+        if self._in_buckets:
+            pairs, on = self._pairs_in_buckets(located, key)
+        elif fits_broadcast(self._sites, _CELLS_PER_SITE):
+            pairs, on = self._joined(located, F.broadcast(self._cells))
         else:
-            points, sites = salt_sides(points, sites, ["_cell"], spread_by=key)
-            on = ["_cell", SALT]
-
-        sites = sites.withColumnsRenamed({name: f"{name}_of_site" for name in on})
-        same_cell = [F.col(name) == F.col(f"{name}_of_site") for name in on]
-        joined = points.join(sites, [*same_cell, self._grid.is_close()], "left")
-        pairs = joined.withColumn("_found", candidate(self.radius_m))
+            pairs, on = self._joined(*salt_sides(located, self._cells, ["_cell"], spread_by=key))
         if self._tree is None:
             # With the join's keys among its own, the grouping needs no shuffle.
             return pairs, [*on, *key]
@@ -105,6 +111,27 @@ class PostcodeIndex:
         more = lookup_join(crowded, materialize(found, "found"), _POINT, "inner", spread_by=key)
         return pairs.select(*rows.columns, "_found").unionByName(more), list(key)
 
+    def _pairs_in_buckets(
+        self, located: DataFrame, key: Sequence[str]
+    ) -> tuple[DataFrame, list[str]]:
+        """A cell with more than a bucket's share of the points is taken out, and salted instead."""
+        share = row_total(located) / shuffle_partitions(located.sparkSession)
+        loads = located.groupBy("_cell").count().where(F.col("count") > share + _HARMLESS_POINTS)
+        if not (hot := [cell for cell, _ in loads.collect()]):
+            return self._joined(located, self._cells)
+        is_hot = F.col("_cell").isNull() | F.col("_cell").isin(set(hot) - {None})
+        usual, _ = self._joined(located.where(~is_hot), self._cells)
+        sides = salt_sides(located.where(is_hot), self._cells.where(is_hot), ["_cell"], key)
+        return usual.unionByName(self._joined(*sides)[0].select(usual.columns)), []
+
+    def _joined(self, points: DataFrame, sites: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Each point with what it has ``_found`` in its cell, and the keys of that join."""
+        on = [name for name in ("_cell", SALT) if name in sites.columns]
+        sites = sites.withColumnsRenamed({name: f"{name}_of_site" for name in on})
+        same_cell = [F.col(name) == F.col(f"{name}_of_site") for name in on]
+        joined = points.join(sites, [*same_cell, self._grid.is_close()], "left")
+        return joined.withColumn("_found", candidate(self.radius_m)), on
+
 
 class _Grid:
     """Cells over a box, so large that a circle of the radius touches four of them at most."""

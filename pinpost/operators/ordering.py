@@ -4,11 +4,12 @@ The rows are cut into ranges of their sort order, which splits a large group lik
 stretch of rows. Each range then only needs to know how much lies in the ranges before it.
 """
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import or_
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,21 +27,49 @@ class Numbered(NamedTuple):
     total: int
 
 
+class Numbering(NamedTuple):
+    """Turns the places from ``place_rows`` into numbers. Task n's rows begin at ``starts[n]``."""
+
+    starts: Sequence[int]
+
+    @classmethod
+    def of(cls, placed: DataFrame, name: str) -> Self:
+        """The numbering of stored rows."""
+        sizes = dict(placed.groupBy(F.shiftright(name, _ROW_BITS)).count().collect())
+        return cls([0, *accumulate(sizes.get(no, 0) for no in range(max(sizes, default=0) + 1))])
+
+    @property
+    def total(self) -> int:
+        return self.starts[-1]
+
+    def number(self, name: str) -> Column:
+        """The number that belongs to a column of places."""
+        starts = F.expr(f"array({', '.join(f'{start}L' for start in self.starts)})")
+        start = starts[F.shiftright(name, _ROW_BITS).cast("int")]
+        return start + F.col(name).bitwiseAND(2**_ROW_BITS - 1)
+
+    def place_of(self, number: int) -> int:
+        """The place that belongs to a number, for filters that Parquet can skip files by."""
+        task = bisect_right(self.starts, number) - 1
+        return (task << _ROW_BITS) + number - self.starts[task]
+
+
+def place_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a place that rises with ``order``. It is fixed only once the rows are stored."""
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     """Number the rows from 0, without gaps, by columns that together are unique.
 
     With an empty ``order`` the rows are numbered as they come, which spares sorting them. The
     numbers are saved with the rows, so they stay the same however often the result is read.
     """
-    if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = [0, *accumulate(sizes.get(no, 0) for no in range(max(sizes, default=0) + 1))]
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
-    number = start + F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return Numbered(placed.withColumn(name, number), starts[-1])
+    placed = materialize(place_rows(rows, order, name), "numbered")
+    numbering = Numbering.of(placed, name)
+    return Numbered(placed.withColumn(name, numbering.number(name)), numbering.total)
 
 
 def running_totals(

@@ -75,9 +75,18 @@ class OutageRule:
         group = F.when(~self._is_at_edge(), F.unix_micros("started_at"))
         return self._united(spells, group).where(F.col("bad_count") >= self.least_replies)
 
+    def periods_in_reach(self, spells: DataFrame) -> set[int]:
+        """The periods in which a reply could prolong one of the ``spells``."""
+        periods = spells.select(F.explode(F.array(*self._reach()))).distinct()
+        return {no for (no,) in periods.collect()}
+
+    def _reach(self) -> tuple[Column, Column]:
+        first = floor_div(F.unix_micros("started_at") - self.gap_us, self.period_us)
+        return first, floor_div(F.unix_micros("ended_at") + self.gap_us, self.period_us)
+
     def _is_at_edge(self) -> Column:
-        first_period = floor_div(F.unix_micros("started_at") - self.gap_us, self.period_us)
-        return first_period != floor_div(F.unix_micros("ended_at") + self.gap_us, self.period_us)
+        first, last = self._reach()
+        return first != last
 
     def _united(self, spells: DataFrame, group: Column) -> DataFrame:
         """Unite a run's consecutive spells within each group, unless a longer gap parts them."""

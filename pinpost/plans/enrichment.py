@@ -3,7 +3,7 @@
 A job's folder holds everything that a restart needs::
 
     input/      the validated input, and the lines that were set aside
-    plan/       the numbered points, fixed by the first run
+    plan/       the points in order, fixed by the first run
     lookups/    the answers, saved before any sink gets them, so that nothing is asked twice
     chunks/     chunk_<number>.csv
     errors/     the error log
@@ -13,13 +13,14 @@ A job's folder holds everything that a restart needs::
 Points are cut into chunks in the order of the input, and those are worked off in a fixed number
 of waves; while one wave goes to the sinks, the next is looked up. Every write is atomic and knows
 its wave, so a stop at any moment, even between a write and its commit, leaves no row stored twice.
+The plan and the answers are each written once, to a draft that is then renamed.
 """
 
 import json
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 
 from pinpost.functions.csv_text import COMMAS, Dialect
 from pinpost.functions.geo import UNITED_KINGDOM, Box
-from pinpost.operators.chunking import CHUNK_COUNT, assign_chunks, owed_chunks
+from pinpost.operators.chunking import CHUNK_COUNT, chunk_size_for, owed_chunks
 from pinpost.operators.cleaning import within_box
+from pinpost.operators.ordering import Numbering, place_rows
 from pinpost.operators.replies import error_entries
 from pinpost.plans.ingestion import ingest_coordinates
 from pinpost.plans.lookups import LOOKED_UP, Lookup, Wave
@@ -40,7 +42,7 @@ from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.lines import listing_digest
 from pinpost.sources.location import Location, unique_name
 from pinpost.sources.results import ResultsStore, ResultsTable
-from pinpost.sources.scratch import materialize, scratch_scope
+from pinpost.sources.scratch import scratch_scope
 from pinpost.sources.table import Table, read_folders
 
 log = logging.getLogger(__name__)
@@ -53,7 +55,7 @@ SINKS = (CSV_SINK, TABLE_SINK)
 WAVES = 4
 
 _PLAN_FILE = "_plan.json"
-_PLANNED: Schema = {"point_no": "bigint", "chunk_id": "bigint", **POINT}
+_PLANNED: Schema = {"place": "bigint", **POINT}
 
 # The numbers of some chunks, for each sink.
 ChunksBySink = Mapping[str, Sequence[int]]
@@ -79,20 +81,32 @@ class JobFolder:
 
     def save_answers(self, wave: int, look_up: Callable[[], DataFrame]) -> DataFrame:
         """A wave's answers: as saved by an earlier run, or else looked up and saved now."""
+        folder = self._answers_of(wave)
+        folder.publish_once(lambda draft: _saved_columns(look_up()).write.parquet(draft))
+        return read_folders(self.spark, [folder], LOOKED_UP)
 
-        def write(draft: str) -> None:
-            answers = look_up()
-            kept = [name for name in LOOKED_UP if name in answers.columns]
-            answers.select(kept).write.parquet(draft)
+    def has_answers(self, wave: int) -> bool:
+        return self._answers_of(wave).exists()
 
-        folder = self._lookups / f"wave-{wave}"
-        folder.publish_once(write)
-        return read_folders(self.spark, [folder], LOOKED_UP)
+    def save_waves(self, waves: Iterable[int], answers: DataFrame, wave_of_row: Column) -> None:
+        """Save the answers of several waves in one pass."""
+        draft = self._lookups.new_draft()
+        rows = _saved_columns(answers).withColumn("wave", wave_of_row)
+        rows.write.partitionBy("wave").parquet(str(draft))
+        for wave in waves:
+            (draft / f"wave={wave}").make_folder().move_to(self._answers_of(wave))
 
     def log_errors(self, wave: int, answers: DataFrame) -> None:
         """Log a wave's misses and failures, once."""
         self.errors.append(error_entries(answers), f"wave-{wave}")
 
+    def _answers_of(self, wave: int) -> Location:
+        return self._lookups / f"wave-{wave}"
+
+
+def _saved_columns(answers: DataFrame) -> DataFrame:
+    return answers.select(*(name for name in LOOKED_UP if name in answers.columns))
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -113,14 +127,28 @@ class _Plan:
 
     job_id: str
     origin: str | None
-    point_count: int
+    starts: Sequence[int]
     chunk_size: int
     chunks_per_wave: int
 
+    @property
+    def point_count(self) -> int:
+        return Numbering(self.starts).total
+
     def chunks(self, spark: SparkSession) -> DataFrame:
         chunk_count = -(-self.point_count // self.chunk_size)
         return spark.range(0, chunk_count, numPartitions=1).toDF("chunk_id")
 
+    def points(self, planned: DataFrame, *owed: ChunksBySink) -> DataFrame:
+        """The numbered points of the chunks that any sink is owed. Others' files are skipped."""
+        chunk_ids = sorted({no for sinks in owed for own in sinks.values() for no in own})
+        numbering, size = Numbering(self.starts), self.chunk_size
+        first, end = (numbering.place_of(no * size) for no in (chunk_ids[0], chunk_ids[-1] + 1))
+        points = planned.where(F.col("place").between(first, end - 1))
+        points = points.select(numbering.number("place").alias("point_no"), *POINT)
+        chunked = points.selectExpr("point_no", f"point_no div {size} AS chunk_id", *POINT)
+        return chunked.where(_in_chunks(chunk_ids))
+
     def name_of(self, wave: int) -> str:
         return f"{self.job_id}-{wave}"
 
@@ -174,11 +202,11 @@ def _planned(
     @scratch_scope()
     def write_plan(draft: str) -> None:
         rows = points()
-        chunked = assign_chunks(rows, rows.columns, chunking.count, chunking.min_size)
-        chunked.points.select(*_PLANNED).write.parquet(draft)
-        chunk_count = math.ceil(chunked.point_count / chunked.chunk_size)
-        per_wave = max(1, math.ceil(chunk_count / chunking.waves))
-        plan = _Plan(unique_name(), origin, chunked.point_count, chunked.chunk_size, per_wave)
+        place_rows(rows, rows.columns, "place").select(*_PLANNED).write.parquet(draft)
+        numbering = Numbering.of(read_folders(job.spark, [draft], _PLANNED), "place")
+        size = chunk_size_for(numbering.total, chunking.count, chunking.min_size)
+        per_wave = max(1, math.ceil(math.ceil(numbering.total / size) / chunking.waves))
+        plan = _Plan(unique_name(), origin, numbering.starts, size, per_wave)
         (Location(job.spark, draft) / _PLAN_FILE).write_text(json.dumps(asdict(plan)))
 
     is_restart = job.plan.exists()
@@ -203,11 +231,11 @@ def _work_off(plan: _Plan, lookup: Lookup, job: JobFolder) -> ChunksBySink:
     waves = _owed_by_wave(job, plan)
     log.info("%d points in all; waves to go: %d", plan.point_count, len(waves))
     points = _planned_points(job)
-    if waves and lookup.prepare:
-        chunk_ids = sorted({no for owed in waves.values() for own in owed.values() for no in own})
-        points = lookup.prepare(points.where(_in_chunks(chunk_ids)))
-        # Each task writes its rows in order of their chunks, so a wave skips the others' pages.
-        points = materialize(points.sortWithinPartitions("chunk_id"), "prepared")
+    unanswered = {wave: owed for wave, owed in waves.items() if not job.has_answers(wave)}
+    if unanswered and lookup.all_at_once:
+        together = Wave(plan.name_of(min(unanswered)), plan.chunk_size)
+        answers = lookup.answer(plan.points(points, *unanswered.values()), together)
+        job.save_waves(unanswered, answers, F.expr(f"chunk_id div {plan.chunks_per_wave}"))
     storing = []
     for wave, owed in waves.items():
         look_up = partial(_look_up_wave, points, lookup, job, plan, wave, owed)
@@ -222,6 +250,8 @@ def _in_chunks(chunk_ids: Sequence[int]) -> Column:
         return F.lit(False)
     # The range lets Parquet skip the other waves' files, which a long list alone would not.
     span = f"chunk_id BETWEEN {min(chunk_ids)} AND {max(chunk_ids)}"
+    if len(chunk_ids) > max(chunk_ids) - min(chunk_ids):
+        return F.expr(span)
     return F.expr(f"{span} AND chunk_id IN ({', '.join(map(str, chunk_ids))})")
 
 
@@ -238,9 +268,8 @@ def _owed_by_wave(job: JobFolder, plan: _Plan) -> dict[int, ChunksBySink]:
 def _look_up_wave(
     points: DataFrame, lookup: Lookup, job: JobFolder, plan: _Plan, wave: int, owed: ChunksBySink
 ) -> DataFrame:
-    wanted = points.where(_in_chunks(sorted({*owed[CSV_SINK], *owed[TABLE_SINK]})))
-    answer = partial(lookup.answer, wanted, Wave(plan.name_of(wave), plan.chunk_size))
-    return job.save_answers(wave, answer)
+    own = Wave(plan.name_of(wave), plan.chunk_size)
+    return job.save_answers(wave, lambda: lookup.answer(plan.points(points, owed), own))
 
 
 @scratch_scope()

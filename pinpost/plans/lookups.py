@@ -45,19 +45,19 @@ class Wave(NamedTuple):
 class Lookup:
     """``answer(points, wave)`` turns numbered, distinct points into rows of ``LOOKED_UP``.
 
-    ``prepare`` is for work that costs as much for a few points as for all. A job applies it once to
-    all the points that it owes, stores the result, and gives ``answer`` each wave's rows of that.
+    Some lookups cost as much for a few points as for all. If one answers ``all_at_once``, a job
+    gives it all the points that it owes, and cuts the answers into waves as it saves them.
     """
 
     answer: Callable[[DataFrame, Wave], DataFrame]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    all_at_once: bool = False
 
 
 def gazetteer_lookup(
     gazetteer: DataFrame, radius_m: float = RADIUS_M, box: Box = UNITED_KINGDOM
 ) -> Lookup:
     """The nearest postcode of a local directory. It can miss, but never fails."""
-    index = PostcodeIndex(gazetteer.select(*GAZETTEER), radius_m, box=box)
+    index = PostcodeIndex(gazetteer.select(*GAZETTEER), radius_m, box=box, reused=True)
 
     def answer(points: DataFrame, wave: Wave) -> DataFrame:
         is_miss = F.col("postcode").isNull()
@@ -105,7 +105,7 @@ def bulk_service_lookup(
 def recorded_lookup(replies: DataFrame, attempts: int = ATTEMPTS) -> Lookup:
     """What the service said before: each point gets its recorded one-point replies, in order."""
     settled = settle_single_replies(replies, attempts)
-    return Lookup(lambda rows, wave: rows, lambda points: with_settled_results(points, settled))
+    return Lookup(lambda points, wave: with_settled_results(points, settled), all_at_once=True)
 
 
 def recorded_bulk_lookup(
@@ -116,10 +116,11 @@ def recorded_bulk_lookup(
     The recorded requests were cut differently, so each point gets the replies that list it.
     """
     settled = settle_bulk_replies(replies, attempts)
-    return Lookup(
-        lambda rows, wave: assign_batches(rows, wave.chunk_size, batch_size),
-        lambda points: with_settled_results(points, settled),
-    )
+
+    def answer(points: DataFrame, wave: Wave) -> DataFrame:
+        return with_settled_results(assign_batches(points, wave.chunk_size, batch_size), settled)
+
+    return Lookup(answer, all_at_once=True)
 
 
 def _portions(

@@ -1,7 +1,7 @@
-"""Parquet tables stored by period or by map cell, so that a stream only touches what changes.
+"""Parquet tables stored by period, so that a stream only touches what changes.
 
-Each write to a part is a folder of its own, such as ``period=<number>/load=<number>``, which
-appears by a rename. Periods are counted from 1970 in UTC.
+Each write to a period is a folder of its own, ``period=<number>/load=<number>``, which appears by a
+rename. Periods are counted from 1970 in UTC.
 """
 
 from collections.abc import Collection, Iterable, Mapping
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpost.functions.times import DAY_US, period_no
-from pinpost.schemas import POINT, Schema
+from pinpost.schemas import Schema
 from pinpost.sources.location import Location
 from pinpost.sources.table import conformed, read_folders
 
@@ -42,11 +42,18 @@ def within(time: str, spans: Iterable[Span]) -> Column:
     return reduce(or_, (F.col(time).between(*own) for own in ends), F.lit(False))
 
 
-class _InParts:
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, name: str, number: Column):
-        self.spark, self.schema = spark, schema
+class _ByPeriod:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, time: str, period_us: int = DAY_US
+    ):
+        self.spark, self.schema, self.time, self.period_us = spark, schema, time, period_us
         self.location = Location(spark, path)
-        self._name, self._number = name, number
+        self.period = F.coalesce(period_no(time, period_us), F.lit(_UNDATED))
+
+    def periods_of(self, spans: Iterable[Span]) -> set[int]:
+        """The periods that the spans reach into."""
+        size = self.period_us
+        return {no for first, last in spans for no in range(first // size, last // size + 1)}
 
     def _parts_in(self, folder: Location) -> set[int]:
         return {int(name.partition("=")[2]) for name in folder.names()}
@@ -54,37 +61,23 @@ class _InParts:
     def _folders(self, parts: Collection[int] | None) -> list[Location]:
         stored = self._parts_in(self.location)
         wanted = stored if parts is None else stored.intersection(parts)
-        return [self.location / f"{self._name}={part}" for part in sorted(wanted)]
+        return [self.location / f"period={part}" for part in sorted(wanted)]
 
     def _draft(self, rows: DataFrame) -> Location:
         draft = self.location.new_draft()
-        parted = conformed(rows, self.schema).withColumn(self._name, self._number)
-        # Rebalancing gathers a small part in one file and splits a large one over many tasks.
-        parted.hint("rebalance", self._name).write.partitionBy(self._name).parquet(str(draft))
+        parted = conformed(rows, self.schema).withColumn("period", self.period)
+        # Rebalancing gathers a small period in one file and splits a large one over many tasks.
+        parted.hint("rebalance", "period").write.partitionBy("period").parquet(str(draft))
         return draft
 
     def _publish(self, draft: Location, suffixes: Mapping[int, str]) -> None:
         for part, suffix in suffixes.items():
-            name = f"{self._name}={part}"
+            name = f"period={part}"
             folder = self.location / name
             last = max((int(load[5:].partition("_")[0]) for load in folder.names()), default=0)
             (draft / name).make_folder().move_to(folder / f"load={last + 1:08d}{suffix}")
 
 
-class _ByPeriod(_InParts):
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, time: str, period_us: int = DAY_US
-    ):
-        self.time, self.period_us = time, period_us
-        self.period = F.coalesce(period_no(time, period_us), F.lit(_UNDATED))
-        super().__init__(spark, path, schema, "period", self.period)
-
-    def periods_of(self, spans: Iterable[Span]) -> set[int]:
-        """The periods that the spans reach into."""
-        size = self.period_us
-        return {no for first, last in spans for no in range(first // size, last // size + 1)}
-
-
 class Journal(_ByPeriod):
     """Only grows. A stop midway may leave some of an append's rows, which a replay repeats.
 
@@ -134,20 +127,3 @@ class PeriodTable(_ByPeriod):
             folder / load for folder in self._folders(periods) for load in folder.names()[-1:]
         )
         return read_folders(self.spark, latest, self.schema)
-
-
-class PointSet(_InParts):
-    """Points on the globe, stored by square cells of the map. A point may be added twice."""
-
-    def __init__(self, spark: SparkSession, path: str, cell_degrees: float = 1.0):
-        row, column = (F.floor((F.col(name) + 180) / cell_degrees) for name in POINT)
-        super().__init__(spark, path, POINT, "cell", row * (int(360 / cell_degrees) + 1) + column)
-
-    def add(self, points: DataFrame) -> None:
-        draft = self._draft(points)
-        self._publish(draft, dict.fromkeys(self._parts_in(draft), ""))
-
-    def near(self, points: DataFrame) -> DataFrame:
-        """The stored points in the cells of the given ones. No other cell's files are opened."""
-        cells = [cell for (cell,) in points.select(self._number).distinct().collect()]
-        return read_folders(self.spark, self._folders(cells), POINT)

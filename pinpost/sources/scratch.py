@@ -19,6 +19,10 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without."""
     context = spark.sparkContext
@@ -70,6 +74,19 @@ def materialize_outcome(work: Callable[[], DataFrame], label: str) -> DataFrame:
         return _store(work(), label, scope)
 
 
+def materialize_in_buckets(rows: DataFrame, label: str, key: str) -> DataFrame:
+    """``materialize`` with a bucket per shuffle partition, so that no join on ``key`` moves it."""
+    spark, name = rows.sparkSession, f"pinpost_{unique_name()}"
+    table, buckets = _ScratchTable(spark, label), shuffle_partitions(spark)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=str(table))
+    table.keep_for(_made_in_scope.get())
+    # Only the catalog can tell Spark about buckets. The DataFrame keeps that, and its files.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _store(rows: DataFrame, label: str, scope: list[_ScratchTable] | None) -> DataFrame:
     table = _ScratchTable(rows.sparkSession, label)
     rows.write.mode("errorifexists").parquet(str(table))

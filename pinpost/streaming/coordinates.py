@@ -17,8 +17,8 @@ from pinpost.plans.lookups import Lookup, Wave
 from pinpost.plans.together import run_together
 from pinpost.schemas import POINT, Schema
 from pinpost.sources.chunk_files import write_chunks
+from pinpost.sources.known_points import KnownPoints
 from pinpost.sources.lines import number_lines
-from pinpost.sources.periods import PointSet
 from pinpost.sources.sizes import fits_broadcast, measured
 from pinpost.sources.table import Table
 from pinpost.streaming.pieces import Piece, follow
@@ -60,15 +60,14 @@ class FileIntake:
 class StreamingEnrichment:
     """Enriches the points of each piece that the results table lacks, as one chunk per piece.
 
-    The table tells which pieces are done. Its points are kept again by map cell in ``known``, so a
-    piece reads only the cells that it touches. Looking there, and not in Spark's state, lets
+    The table tells which pieces are done. Its points are kept again, sorted, in ``known``, so a
+    piece reads only the pages that it touches. Looking there, and not in Spark's state, lets
     repeats be dropped before the shuffle. Rows that others add to the table are caught up by id.
     """
 
     def __init__(self, lookup: Lookup, job: JobFolder, box: Box = UNITED_KINGDOM):
         self.lookup, self.job, self.box = lookup, job, box
-        self.known = PointSet(job.spark, f"{job.location}/known/points")
-        self._marks = job.location / "known/up_to_id"
+        self.known = KnownPoints(job.spark, f"{job.location}/known/sorted")
 
     def start(self, coordinates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of rows with ``lat`` and ``lon``."""
@@ -95,7 +94,6 @@ class StreamingEnrichment:
         if not count:
             return
         points = points.withColumn("chunk_id", F.lit(piece.number).cast("bigint"))
-        points = self.lookup.prepare(points) if self.lookup.prepare else points
         look_up = partial(self.lookup.answer, points, Wave(piece.load, count))
         answers = job.save_answers(piece.number, look_up)
         run_together(
@@ -107,18 +105,17 @@ class StreamingEnrichment:
         self._remember(answers)
 
     def _catch_up(self) -> None:
-        marked = max(map(int, self._marks.names()), default=0)
+        marked = self.known.last_id()
         if self.job.results.last_id() > marked:
             self._remember(self.job.results.read().where(F.col("id") > marked))
 
     def _remember(self, results: DataFrame) -> None:
-        self.known.add(within_box(results, self.box))
-        (self._marks / str(self.job.results.last_id())).make_folder()
+        self.known.add(within_box(results, self.box), self.job.results.last_id())
 
     def _new_points(self, rows: DataFrame) -> DataFrame:
         points = measured(distinct_points(rows, self.box), "piece")
         stored = self.known.near(points)
         if fits_broadcast(points):
-            # A small piece is sent to its cells' files, which spares shuffling them.
+            # A small piece is sent to the known points' files, which spares shuffling them.
             stored = stored.join(F.broadcast(points), ["lat", "lon"], "left_semi")
         return points.join(stored.distinct(), ["lat", "lon"], "left_anti")

@@ -25,7 +25,6 @@ from pinpost.operators.service_health import (
 from pinpost.schemas import SINGLE_REPLIES, Schema
 from pinpost.sources.periods import Journal, PeriodTable, Span
 from pinpost.sources.scratch import materialize
-from pinpost.sources.table import Table
 from pinpost.streaming.pieces import Piece, follow
 
 HEALTH_WINDOWS: Schema = {
@@ -55,7 +54,7 @@ class Monitor(ABC):
     ``period_hours`` must stay the same for the life of a folder.
     """
 
-    findings: PeriodTable | Table
+    findings: PeriodTable
 
     def __init__(self, spark: SparkSession, folder: str, period_hours: int, *needed: str):
         if period_hours < 1:
@@ -122,7 +121,7 @@ class OutageMonitor(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str, period_hours: int = 24):
         super().__init__(spark, folder, period_hours, "run_id")
-        self.findings = Table(spark, f"{folder}/outages", SPELLS)
+        self.findings = self._by_period("outages", SPELLS, "started_at")
         self._spells = self._by_period("spells", SPELLS, "started_at")
         self._rule = OutageRule(period_us=self.period_us)
 
@@ -140,5 +139,11 @@ class OutageMonitor(Monitor):
         replies = self._journal.read([Span(no * size, (no + 1) * size - 1) for no in periods])
         others = of_runs(self._spells.read(periods), "left_anti")
         self._spells.replace(periods, others.unionByName(self._rule.spells(of_runs(replies))))
-        outages = self._rule.outages(of_runs(self._spells.read()))
-        self.findings.rewrite(lambda found: of_runs(found, "left_anti").unionByName(outages))
+
+        # An outage may go on over the edge of a period, and then over the next one too.
+        unread = periods
+        while unread := self._rule.periods_in_reach(of_runs(self._spells.read(unread))) - periods:
+            periods |= unread
+        outages = self._rule.outages(of_runs(self._spells.read(periods)))
+        others = of_runs(self.findings.read(periods), "left_anti")
+        self.findings.replace(periods, others.unionByName(outages))

@@ -5,6 +5,7 @@ from functools import partial
 from threading import Event
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pinpost.operators.chunking import assign_chunks, chunk_manifest
@@ -25,6 +26,7 @@ from tests.support import (
     csv_records,
     frame,
     json_records,
+    plan_of,
     rows_of,
     stop_at,
     write_files,
@@ -184,6 +186,45 @@ def test_recorded_replies_are_read_once_for_all_waves(spark, tmp_path):
     assert reads.value == len(POINTS)
 
 
+def test_the_plan_and_recorded_answers_are_each_written_once_even_after_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    points, written, write = frame(spark, POINT, POINTS), [], DataFrameWriter.parquet
+    replies = fake_service(spark, tmp_path / "replies", workers=1).ask(points)
+
+    def noting(writer, path):
+        write(writer, path)
+        written.append((writer._df.columns, spark.read.parquet(path).count()))
+
+    def run():
+        job = JobFolder(spark, str(tmp_path / "job"))
+        enrich_points(points, lookups.recorded_lookup(replies), job, FOUR_CHUNKS)
+        return job
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    stop_at(monkeypatch, enrichment, "_store_wave", after=True)
+    with pytest.raises(Stop):
+        run()
+    assert_complete(run(), tmp_path / "job")
+    # Beside the results table, that is one copy of the points in the plan and one in the answers.
+    assert [count for names, count in written if "lat" in names and "id" not in names] == [8, 8]
+
+
+def test_no_wave_shuffles_a_large_gazetteer(spark, tmp_path, as_if_large):
+    lookup, plans = lookups.gazetteer_lookup(frame(spark, GAZETTEER, SITES)), []
+
+    def answer(points, wave):
+        plans.append(plan_of(answers := lookup.answer(points, wave)))
+        return answers
+
+    job = JobFolder(spark, str(tmp_path))
+    enrich_points(frame(spark, POINT, POINTS), replace(lookup, answer=answer), job, FOUR_CHUNKS)
+    assert_complete(job, tmp_path)
+    assert len(plans) == 2 and not spark.catalog.listTables(pattern="pinpost_*")
+    for plan in plans:
+        assert "Bucketed: true" in plan and "Generate" not in plan and plan.count("Exchange") == 1
+
+
 def test_each_sink_gets_only_the_chunks_that_it_lacks(spark, tmp_path, lookup):
     write_files(tmp_path, {"chunks/chunk_0.csv": "finished", "chunks/chunk_2.csv": "finished"})
     job = JobFolder(spark, str(tmp_path))

@@ -151,3 +151,13 @@ def test_a_slip_is_repaired_only_next_to_a_postcode(spark):
         repaired.select("row_id", "slip", "lat", "lon"),
         [(1, "swapped", 53.0, -3.0), (2, "lat_sign", 53.0, -3.0), (3, "lon_sign", 53.0, -3.0)],
     )
+
+
+def test_an_index_in_buckets_spreads_hot_cells_and_answers_as_any_other(spark, as_if_large):
+    sites = [(f"P{no}", 51 + no / 500, -1.0) for no in range(200)]
+    points = [(51 + no / 3_000, -1.0) for no in range(1_500)] + [(51.1, -1.0), (0.0, 0.0)] * 3_000
+    gazetteer = frame(spark, SITES, sites)
+    rows = frame(spark, COORDINATES, [(no, *point) for no, point in enumerate(points)])
+    found = PostcodeIndex(gazetteer, reused=True).with_nearest(rows, ["row_id"])
+    assert "Bucketed: true" in plan_of(found) and "_salt" in plan_of(found)
+    assert_rows(found, PostcodeIndex(gazetteer).with_nearest(rows, ["row_id"]))

@@ -1,6 +1,7 @@
 """Streams that get their tables in pieces and are stopped midway end as if all came at once."""
 
 import random
+import re
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -11,7 +12,8 @@ from pinpost.plans.enrichment import JobFolder
 from pinpost.plans.lookups import gazetteer_lookup
 from pinpost.queries.tables import TABLES, table
 from pinpost.schemas import ENRICHED, GAZETTEER, POINT, SINGLE_REPLIES
-from pinpost.sources.periods import Journal, PeriodTable, PointSet
+from pinpost.sources.known_points import KnownPoints
+from pinpost.sources.periods import Journal, PeriodTable
 from pinpost.sources.results import ResultsTable
 from pinpost.sources.table import Table
 from pinpost.streaming.coordinates import FileIntake, StreamingEnrichment
@@ -159,17 +161,33 @@ def deliver(spark, start, folder, schema, pieces):
         start(stream_table(spark, str(folder), schema)).awaitTermination()
 
 
-def test_a_small_piece_opens_only_its_own_cell_and_knows_the_rows_of_other_jobs(
-    spark, tmp_path, monkeypatch
-):
+def test_a_piece_skips_what_earlier_pieces_and_other_jobs_have_stored(spark, tmp_path, monkeypatch):
     job = JobFolder(spark, str(tmp_path / "job"))
     job.results.add(frame(spark, {"serial": "bigint", **ENRICHED}, [(0, 58.5, 0.0)]))
     stream = StreamingEnrichment(gazetteer_lookup(frame(spark, GAZETTEER, [])), job)
-    opened = files_read_by(monkeypatch, PointSet, "near")
-    spread = [(50.5 + no, 0.0) for no in range(9)]
-    deliver(spark, stream.start, tmp_path / "in", POINT, [spread, [(52.5, -0.0), (52.6, 0.0)]])
-    assert [len(files) for files in opened] == [1, 1]
+    spread = [(50.5 + no / 64, 0.0) for no in range(600)]
+    stop_at(monkeypatch, KnownPoints, "add", 2)
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        deliver(spark, stream.start, tmp_path / "in", POINT, [spread])
+    deliver(spark, stream.start, tmp_path / "in", POINT, [[(52.5, -0.0), (52.6, 0.0)]])
     assert_rows(job.results.read().select(*POINT), [*spread, (52.6, 0.0)])
+    assert_rows(stream.known.near(frame(spark, POINT, [(52.5, 1.0)])), [(52.5, 0.0)])
+
+
+def test_a_late_reply_unites_outages_over_periods_and_opens_no_others(spark, tmp_path, monkeypatch):
+    def bad(*seconds):
+        return [(int(2 * own), 1, 51.0, 0.0, 500, *[None] * 4, at(own)) for own in seconds]
+
+    def every_half_second(first, last):
+        return bad(*(no / 2 for no in range(2 * first, 2 * last + 1)))
+
+    monitor = OutageMonitor(spark, str(tmp_path / "job"), period_hours=1)
+    early = every_half_second(3_590, 7_210) + every_half_second(7_211, 7_212)
+    deliver(spark, monitor.start, tmp_path / "in", SINGLE_REPLIES, [early + bad(36_000)])
+    opened = files_read_by(monkeypatch, PeriodTable, "read")
+    deliver(spark, monitor.start, tmp_path / "in", SINGLE_REPLIES, [bad(7_210.5)])
+    assert len({re.search(r"period=\d+", file)[0] for files in opened for file in files}) == 3
+    assert_rows(monitor.findings.read(), [(1, at(3_590), at(7_212), len(early) + 1)])
 
 
 def test_a_late_reply_opens_only_its_own_minutes_and_clears_an_alert(spark, tmp_path, monkeypatch):

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinpost.functions.geo import Box
 from pinpost.functions.outcomes import error_kind
+from pinpost.functions.values import is_finite
 from pinpost.operators import csv_lines, replies, reports
 from pinpost.plans import ingestion, maintenance, reporting
 from pinpost.queries.tables import table, table_path
-from pinpost.schemas import NEW_RESULTS, STORED
+from pinpost.schemas import LINES, NEW_RESULTS, STORED
 from pinpost.sources import csv_files, search_copy
-from pinpost.sources.database import ConstrainedResults, DatabaseTable
+from pinpost.sources.database import ConstrainedResults, DatabaseResults, DatabaseTable
 from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.location import unique_name
 from pinpost.sources.scratch import is_local, new_folder
@@ -75,6 +76,15 @@ def load_and_report_in_database(spark: SparkSession, data_dir: str) -> DataFrame
     return reporting.report_in_database(target, f"{folder}/top_postcodes")
 
 
+def repair_store_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a SQL database's copy of the results table from the chunk files, and return it."""
+    target = DatabaseResults(spark, _database_url(spark), f"postcodes_{unique_name()}")
+    stored = table(spark, data_dir, "stored_postcodes")
+    target.adopt(stored.where(is_finite(stored["lat"]) & is_finite(stored["lon"])))
+    skipped = Table(spark, new_folder(spark, "skipped"), LINES)
+    return maintenance.repair_results(table_path(data_dir, "chunk_lines"), target, skipped)
+
+
 def query_store_with_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the results by region and district, asked for as SQL text."""
     return reports.run_sql(table(spark, data_dir, "stored_postcodes"), DISTRICT_SUMMARY)

@@ -1,20 +1,33 @@
 """The results table, as Parquet."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpost.schemas import STORED
+from pinpost.schemas import STORED, Schema
 from pinpost.sources.location import Location
+from pinpost.sources.scratch import scratch_scope
 from pinpost.sources.table import Table
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class ResultsStore(Protocol):
     """Where jobs put their results: a ``ResultsTable`` or a ``DatabaseResults``."""
 
-    def add(self, rows: DataFrame, load: str | None = None) -> object:
-        """Append rows, numbered from 0 in ``serial``, unless the load was already written."""
+    def add(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Append rows, numbered from 0 in ``serial``, unless the load was written; return them."""
+
+    def revise(self, change: Change, *marks: str) -> DataFrame:
+        """Make the table what ``change`` makes of its rows, all at once, and return the new rows.
+
+        ``marks`` name boolean columns that ``change`` adds, and that are returned too.
+        """
+
+    def snapshot(self) -> DataFrame:
+        """The rows as they are now, cheap to read again; none if the table is yet to be made."""
 
     def has(self, load: str | None) -> bool:
         """Whether a load of this name has been written."""
@@ -27,10 +40,27 @@ class ResultsStore(Protocol):
 
 
 class ResultsTable(Table):
-    """Enriched points, each with a serial ``id`` and the time of its load."""
+    """Enriched points with a serial ``id``, the time of their load, and any ``further`` columns."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | Location,
+        base: str | None = None,
+        further: Schema | None = None,
+    ):
+        own = {name: kind for name, kind in (further or {}).items() if name not in STORED}
+        super().__init__(spark, path, {**STORED, **own}, base)
+
+    def snapshot(self) -> DataFrame:
+        return self.read()
 
-    def __init__(self, spark: SparkSession, path: str | Location, base: str | None = None):
-        super().__init__(spark, path, STORED, base)
+    @scratch_scope()
+    def revise(self, change: Change, *marks: str) -> DataFrame:
+        layout = {**self.schema, **dict.fromkeys(marks, "boolean")}
+        marked = Table(self.spark, self.location, layout, self.base)
+        marked.rewrite(lambda stored: change(stored.drop(*marks)))
+        return marked.read()
 
     def last_id(self) -> int:
         """The largest ``id``, or 0 without rows. It reads only the latest load."""

@@ -18,7 +18,7 @@ from pinpost.operators.cleaning import numeric_columns
 from pinpost.operators.drift import measure_drift
 from pinpost.operators.nearest import RADIUS_M
 from pinpost.operators.reports import run_sql
-from pinpost.plans import exploration, lookups, maintenance, reporting
+from pinpost.plans import exploration, lookups, maintenance, reporting, retries
 from pinpost.plans.enrichment import WAVES, Chunking, JobFolder, enrich_files
 from pinpost.queries.catalog import all_queries
 from pinpost.sources.csv_files import read_csv, write_csv
@@ -31,7 +31,8 @@ from pinpost.sources.table import Table
 from pinpost.streaming.coordinates import FileIntake, StreamingEnrichment
 from pinpost.streaming.errors import ErrorCounts
 from pinpost.streaming.monitors import HealthMonitor, OutageMonitor, RecoveryMonitor
-from pinpost.streaming.pieces import stream_lines, stream_table
+from pinpost.streaming.pieces import stream_files, stream_lines, stream_table
+from pinpost.streaming.result_files import ResultFileLoader
 from pinpost.streaming.results import BestResults, TopPostcodes
 
 PASSWORD_VARIABLE = "PINPOST_DATABASE_PASSWORD"
@@ -76,9 +77,25 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 def follow(spark: SparkSession, args: Arguments) -> None:
     """Bring a running report or a monitor up to date with the files that have arrived."""
     job, read = STREAMS[args.stream]
+    if job is FileIntake:
+        dialect = _dialect(args)
+        job, read = partial(job, dialect=dialect), partial(read, **dialect.text_options)
     job(spark, args.output).start(read(spark, args.input), args.every).awaitTermination()
 
 
+def receive(spark: SparkSession, args: Arguments) -> None:
+    """Validate and load the CSV files of results that have arrived since the last time."""
+    schema = schemas.ENRICHED | dict(args.type) if args.type else schemas.NEW_RESULTS
+    loader = ResultFileLoader(spark, args.output, _store(spark, args), _dialect(args), schema)
+    loader.start(stream_files(spark, args.input), args.every).awaitTermination()
+
+
+def retry(spark: SparkSession, args: Arguments) -> None:
+    """Ask again about the logged failures that no stored result has made good."""
+    job = JobFolder(spark, args.output, _existing_store(spark, args))
+    retries.retry_failures(args.errors, _lookup(spark, args), job).groupBy("outcome").count().show()
+
+
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write the consolidated rows, the quality report and the ten most common postcodes."""
     results = reporting.reportable(_existing_store(spark, args))
@@ -91,46 +108,54 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def profile(spark: SparkSession, args: Arguments) -> None:
     """Profile the numeric columns of a raw table before any cleaning."""
-    rows = _read(spark, args.input, dialect=_dialect(args))
+    rows = _read(spark, args.input, dict(args.type), _dialect(args))
     exploration.profile_table(rows, args.output, numeric_columns(rows)).show(truncate=False)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Append new results to the results table, and set aside those that break its constraints."""
     quarantine = Table(spark, args.rejected, maintenance.REJECTED)
-    rows = _read(spark, args.input, schemas.NEW_RESULTS, _dialect(args))
+    rows = _read(spark, args.input, schemas.NEW_RESULTS | dict(args.type), _dialect(args))
     job = maintenance.load_into_database if args.database_url else maintenance.load_results
     job(rows, _store(spark, args), quarantine, args.name)
 
 
 def drift(spark: SparkSession, args: Arguments) -> None:
     """Before a load, measure how far new results depart from the stored ones."""
-    rows = _read(spark, args.input, schemas.NEW_RESULTS, _dialect(args))
+    rows = _read(spark, args.input, schemas.NEW_RESULTS | dict(args.type), _dialect(args))
     _deliver(measure_drift(_existing_store(spark, args).read(), rows), args.output)
 
 
 def upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge new results into the results table, leaving the best row of each point."""
-    rows = _read(spark, args.input, schemas.NEW_RESULTS, _dialect(args))
-    maintenance.upsert_results(rows, ResultsTable(spark, args.results_table))
+    rows = _read(spark, args.input, schemas.NEW_RESULTS | dict(args.type), _dialect(args))
+    maintenance.upsert_results(rows, _store(spark, args))
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Give a postcode to stored rows that have none, or one that has left the directory."""
-    table = _existing_table(spark, args)
+    table = _existing_store(spark, args)
     gazetteer = _read(spark, args.gazetteer, schemas.GAZETTEER)
     maintenance.backfill_results(table, gazetteer, args.radius, Box(*args.box))
 
 
 def standardise(spark: SparkSession, args: Arguments) -> None:
     """Bring hand-edited postcodes, districts and regions of the results table to one format."""
-    maintenance.standardise_results(_existing_table(spark, args))
+    maintenance.standardise_results(_existing_store(spark, args))
 
 
 def restore(spark: SparkSession, args: Arguments) -> None:
     """Append the results that reached the chunk files but not the results table."""
     skipped = Table(spark, args.skipped, schemas.LINES)
-    maintenance.restore_results(args.chunks, ResultsTable(spark, args.results_table), skipped)
+    maintenance.restore_results(args.chunks, _store(spark, args), skipped)
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Leave a database's results table with the best row of each stored or lost point."""
+    if not args.database_url:
+        raise ValueError("repair needs --database-url; for Parquet, use restore and upsert")
+    skipped = Table(spark, args.skipped, schemas.LINES)
+    maintenance.repair_results(args.chunks, _store(spark, args), skipped)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -175,7 +200,7 @@ def _read(
 ) -> DataFrame:
     """A table from Parquet if the path ends in ``.parquet``, and from headed CSV otherwise."""
     if not path.rstrip("/").endswith(".parquet"):
-        return read_csv(spark, path, schema, sep=dialect.separator, encoding=dialect.encoding)
+        return read_csv(spark, path, schema, dialect)
     rows = spark.read.parquet(str(Location(spark, path).must_exist()))
     return rows.select(*schema) if schema else rows
 
@@ -213,10 +238,6 @@ def _existing_store(spark: SparkSession, args: Arguments) -> ResultsStore:
     return _store(spark, args)
 
 
-def _existing_table(spark: SparkSession, args: Arguments) -> ResultsTable:
-    return ResultsTable(spark, Location(spark, args.results_table).must_exist())
-
-
 def _job(spark: SparkSession, args: Arguments) -> JobFolder:
     return JobFolder(spark, args.output, _store(spark, args))
 
@@ -226,16 +247,36 @@ def _chunking(args: Arguments) -> Chunking:
 
 
 def _dialect(args: Arguments) -> Dialect:
-    if "decimal_mark" not in args:
-        return Dialect(args.separator, args.encoding)
-    columns = args.lat_column, args.lon_column
-    return Dialect(args.separator, args.encoding, args.decimal_mark, tuple(args.missing), *columns)
+    return Dialect(
+        args.separator,
+        args.encoding,
+        args.decimal_mark,
+        tuple(args.missing),
+        args.lat_column,
+        args.lon_column,
+        time_format=args.time_format,
+        headers=tuple(args.column),
+    )
+
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
-def _add_input(parser: argparse.ArgumentParser, what: str) -> None:
+
+def _add_input(parser: argparse.ArgumentParser, what: str, typed: bool = True) -> None:
     parser.add_argument("--input", required=True, help=what)
     parser.add_argument("--separator", default=COMMAS.separator, help="between the input's fields")
     parser.add_argument("--encoding", default=COMMAS.encoding, choices=ENCODINGS)
+    parser.add_argument("--decimal-mark", default=COMMAS.decimal_mark, choices=DECIMAL_MARKS)
+    parser.add_argument("--missing", nargs="*", default=COMMAS.missing, help="words for no value")
+    parser.add_argument("--time-format", help='such as "dd/MM/yyyy HH:mm:ss" (default: ISO 8601)')
+    parser.add_argument("--lat-column", default=COMMAS.lat_column)
+    parser.add_argument("--lon-column", default=COMMAS.lon_column)
+    pairs = {"nargs": "+", "type": _assignment, "default": []}
+    parser.add_argument("--column", metavar="NAME=HEADER", help="the files' own names", **pairs)
+    if typed:
+        parser.add_argument("--type", metavar="NAME=TYPE", help="declared Spark SQL types", **pairs)
 
 
 def _add_area(parser: argparse.ArgumentParser) -> None:
@@ -260,11 +301,12 @@ def _add_store(parser: argparse.ArgumentParser, required: bool) -> None:
 
 
 def _add_enrichment(parser: argparse.ArgumentParser) -> None:
-    _add_input(parser, "a CSV file, or a folder of them")
-    parser.add_argument("--decimal-mark", default=COMMAS.decimal_mark, choices=DECIMAL_MARKS)
-    parser.add_argument("--missing", nargs="*", default=COMMAS.missing, help="words for no value")
-    parser.add_argument("--lat-column", default=COMMAS.lat_column)
-    parser.add_argument("--lon-column", default=COMMAS.lon_column)
+    _add_input(parser, "a CSV file, or a folder of them", typed=False)
+    _add_lookup(parser)
+    _add_store(parser, required=False)
+
+
+def _add_lookup(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the job's folder")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--gazetteer", help="a postcode directory, as CSV or *.parquet")
@@ -273,7 +315,6 @@ def _add_enrichment(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--bulk", action="store_true", help="ask about 100 points at a time")
     parser.add_argument("--rate", type=float, default=QUOTA, help="requests a second (default: 15)")
     _add_area(parser)
-    _add_store(parser, required=False)
 
 
 def _query_list() -> str:
@@ -297,14 +338,21 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--min-chunk-size", type=int, default=1)
         own.add_argument("--waves", type=int, default=WAVES, help="how often to commit")
 
-    watching, following = add(watch), add(follow)
+    watching, following, receiving = add(watch), add(follow), add(receive)
     _add_enrichment(watching)
     following.add_argument("stream", choices=STREAMS)
-    following.add_argument("--input", required=True, help="the folder in which files arrive")
-    following.add_argument("--output", required=True, help="the job's folder")
-    for own in (watching, following):
+    _add_store(receiving, required=False)
+    for own in (following, receiving):
+        _add_input(own, "the folder in which files arrive", typed=own is receiving)
+        own.add_argument("--output", required=True, help="the job's folder")
+    for own in (watching, following, receiving):
         own.add_argument("--every", help='keep going at an interval such as "1 minute"')
 
+    own = add(retry)
+    own.add_argument("--errors", required=True, help="the folder of the error logs")
+    _add_lookup(own)
+    _add_store(own, required=True)
+
     own = add(report)
     _add_store(own, required=True)
     own.add_argument("--chunks", help="take the rows from this folder of chunk files")
@@ -320,16 +368,16 @@ def _parser() -> argparse.ArgumentParser:
     comparing, merging = add(drift), add(upsert)
     for own in (loading, comparing, merging):
         _add_input(own, "headed CSV or *.parquet")
-    for own in (loading, comparing):
         _add_store(own, required=True)
 
-    repairing, restoring = add(backfill), add(restore)
-    repairing.add_argument("--gazetteer", required=True, help="headed CSV or *.parquet")
-    _add_area(repairing)
-    restoring.add_argument("--chunks", required=True, help="the folder of chunk files")
-    restoring.add_argument("--skipped", required=True, help="the table for unreadable lines")
-    for own in (merging, repairing, restoring, add(standardise)):
-        own.add_argument("--results-table", required=True)
+    filling, restoring, repairing = add(backfill), add(restore), add(repair)
+    filling.add_argument("--gazetteer", required=True, help="headed CSV or *.parquet")
+    _add_area(filling)
+    for own in (restoring, repairing):
+        own.add_argument("--chunks", required=True, help="the folder of chunk files")
+        own.add_argument("--skipped", required=True, help="the table for unreadable lines")
+    for own in (filling, restoring, repairing, add(standardise)):
+        _add_store(own, required=True)
 
     asking = add(sql)
     asking.add_argument("text")

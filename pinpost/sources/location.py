@@ -23,6 +23,11 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def as_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take some characters for wildcards."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, which need not exist."""
 
@@ -59,8 +64,7 @@ class Location:
 
     @property
     def pattern(self) -> str:
-        """The path for Spark's readers, which would take some characters for wildcards."""
-        return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", self._text)
+        return as_pattern(self._text)
 
     @property
     def plain_path(self) -> str:

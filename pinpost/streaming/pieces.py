@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pinpost.schemas import LINES, Schema, ddl
-from pinpost.sources.lines import is_archive, with_origin
+from pinpost.sources.lines import CSV_FILES, is_archive, with_origin
 from pinpost.sources.location import Location
 from pinpost.sources.scratch import scratch_scope
 
@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 # Keeps a backlog from arriving as one piece, all of which a stop would lose.
 PIECE_BYTES = 256 * 2**30
 
+_FILES = {"path": "string", "modificationTime": "timestamp", "length": "long", "content": "binary"}
+
 
 class Piece(NamedTuple):
     """One micro-batch. A replay has the same number, and the same name for its loads."""
@@ -50,6 +52,12 @@ def stream_lines(spark: SparkSession, path: str, pattern: str = "*", **options)
     return with_origin(text, source.parent if source.is_file() else source)
 
 
+def stream_files(spark: SparkSession, path: str, pattern: str = CSV_FILES, **options) -> DataFrame:
+    """The ``path`` of each arriving file, for jobs that look at a file before they parse it."""
+    files = stream_table(spark, path, _FILES, "binaryFile", pathGlobFilter=pattern, **options)
+    return files.select("path")
+
+
 def follow(
     stream: DataFrame,
     folder: str | Location,

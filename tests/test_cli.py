@@ -2,6 +2,7 @@ import pytest
 
 from pinpost.cli import main
 from pinpost.sources.location import unique_name
+from pinpost.streaming.coordinates import FileIntake
 from pinpost.streaming.errors import ErrorCounts
 from pinpost.streaming.results import TopPostcodes
 from tests.support import assert_rows, csv_records, write_files
@@ -98,6 +99,39 @@ def test_a_csv_file_can_be_profiled(pinpost, tmp_path):
     assert [row["max_value"] for row in profile] == ["52.0", "0.0"]
 
 
+def test_every_command_that_reads_csv_takes_the_same_settings(pinpost, spark, tmp_path):
+    header = NEW_RESULTS.splitlines()[0].replace(",", ";").replace("postcode", "cp")
+    write_files(tmp_path, {"es/new.csv": f"{header}\n1;51,5;0,25;NA;s/d;;;;200;ok;31/03/2024\n"})
+    source = (
+        "--input @es --separator ; --decimal-mark , --missing s/d --time-format dd/MM/yyyy"
+        " --column postcode=cp"
+    )
+    pinpost(f"receive {source} --output @received --results-table @results")
+    pinpost(f"load {source} --rejected @rejected --results-table @results")
+    pinpost(f"drift {source} --output @drift --results-table @results")
+    assert {row["drift"] for row in csv_records(tmp_path / "drift")} <= {"0.0", ""}
+    pinpost(f"upsert {source} --results-table @results")
+    pinpost("sql --results-table @results --output @all", "SELECT id, lon, postcode FROM postcodes")
+    assert csv_records(tmp_path / "all") == [{"id": "2", "lon": "0.25", "postcode": "NA"}]
+
+    pinpost(f"profile {source} --type lat=double --output @profile")
+    assert [row["max_value"] for row in csv_records(tmp_path / "profile/profile")] == ["51.5"]
+    pinpost(f"follow deliveries {source} --output @intake")
+    assert FileIntake(spark, str(tmp_path / "intake")).tally.read().first().in_box
+
+
+def test_a_database_is_repaired_and_its_failures_are_retried(pinpost, tmp_path):
+    failure = '{"lat": 51.5, "lon": 0, "error": "Timeout...", "timestamp": 1}'
+    chunk = "lat,lon,postcode\n52,0, b1\n52,0,\n"
+    write_files(tmp_path, {"chunks/chunk_0.csv": chunk, "logs/errors.log": failure})
+    database = f"--database-url jdbc:derby:memory:test{unique_name()};create=true"
+    pinpost(f"repair --chunks @chunks --skipped @skipped {database}")
+    pinpost(f"standardise {database}")
+    pinpost(f"retry --errors @logs --gazetteer @directory.csv --output @job {database}")
+    pinpost(f"sql --output @all {database}", "SELECT postcode FROM postcodes")
+    assert sorted(row["postcode"] for row in csv_records(tmp_path / "all")) == ["A1", "B1"]
+
+
 def test_a_ready_made_query_runs_by_name(pinpost, small_data, tmp_path):
     pinpost("query cleaning_funnel --output @funnel --data", small_data)
     assert len(csv_records(tmp_path / "funnel")) == 4

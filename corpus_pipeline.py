@@ -1,7 +1,11 @@
 """From a table of documents to packed training sequences.
 
 Each stage takes what the one before it kept. Its result is written to the cluster's shared folder
-and read again, so that the loss of an executor never repeats an earlier stage.
+and read again, so that the loss of an executor never repeats an earlier stage. Its input and its
+working tables are removed as soon as that result is written.
+
+Every stage reads whole texts of any length, and gives no rows for an empty table. Ids are whole
+numbers, and may be null or repeated. The first three stages pass all columns on as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +14,40 @@ from pyspark.sql import functions as F
 from pinpost.llm import decontamination, language, near_duplicates, packing
 from pinpost.llm.tokens import TextEncoder
 from pinpost.queries.tables import table_as_found
-from pinpost.sources.scratch import materialize
+from pinpost.sources.scratch import materialize_outcome
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those far from every language that the labels name."""
+    """Drop texts without a letter, and those far from every language that the labels name.
+
+    Null and empty texts go. A null language teaches nothing, but its document is judged like any
+    other, and so are repeated rows.
+    """
     return language.drop_rejected(docs, language.train(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Of repeated rows one stays, and a null id only if its group has no other. Null and empty texts
+    are copies of nothing, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with an item of the ``benchmark`` table."""
+    """Drop documents that share ten words in a row with an item of the ``benchmark`` table.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, table_as_found(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of a document: its token ids, their checksum and its place in a sequence."""
+    """Each piece of a document: its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece, the end id. Repeated rows are packed each time.
+    """
     return packing.pack_documents(docs, TextEncoder()).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -43,7 +61,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder. An empty table gives no rows."""
-    docs = table_as_found(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return table_as_found(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        return materialize_outcome(lambda: stage(spark, after(count - 1), sf_dir), name)
+
+    return after(len(STAGES))

@@ -6,10 +6,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pinpost.operators.joins import lookup_join
+from pinpost.sources.scratch import materialize
 from pinpost.sources.sizes import estimated_bytes
 
 BROADCAST_FILE_BYTES = 8 * 2**20
@@ -23,11 +24,51 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_FILE_BYTES else table
 
 
-def attach(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key to a stored table: broadcast if small, else salted."""
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    weigh_on: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows that may crowd on one key to a stored table: broadcast if small, else salted.
+
+    ``weigh_on`` may give the same rows with fewer columns, on which to find and spread the crowds.
+    """
     if estimated_bytes(table) <= BROADCAST_FILE_BYTES:
         return rows.join(F.broadcast(table), on, how)
-    return lookup_join(rows, table, [on] if isinstance(on, str) else on, how)
+    keys, spread_by = [on] if isinstance(on, str) else on, weigh_on and weigh_on.columns
+    return lookup_join(rows, table, keys, how, spread_by, weigh_on)
+
+
+def meet_in_blocks(
+    queries: DataFrame,
+    rows: DataFrame,
+    on: list[str],
+    share: Column,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    layout: str,
+) -> DataFrame:
+    """What ``search(queries, rows)`` finds, when it has been given each query with all of its key.
+
+    Both sides are cut into blocks, of which a row takes ``share``, by a hash of their column
+    ``row``. Each pair of a key's blocks is one call, so a key of any size spreads over tasks.
+    Either table of a call may be empty.
+    """
+    sides = {"query_block": queries, "row_block": rows}
+    first, second = (side.select(*on, share.alias(name)) for name, side in sides.items())
+    shares = first.unionByName(second, allowMissingColumns=True).groupBy(*on)
+    counts = shares.agg(*(F.ceil(F.sum(name)).alias(name) for name in sides)).dropna()
+    counts = materialize(counts, "blocks")
+
+    def in_blocks(own: str, other: str) -> GroupedData:
+        counted = attach(sides[own], counts, on)
+        dealt = counted.withColumn(own, F.pmod(F.xxhash64("row"), F.col(own)))
+        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Fresh columns let both sides come from one table.
+        return dealt.toDF(*dealt.columns).groupBy(*on, *sides)
+
+    return in_blocks(*sides).cogroup(in_blocks(*reversed(sides))).applyInArrow(search, layout)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

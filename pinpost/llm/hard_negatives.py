@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pinpost.llm.frames import meet_in_blocks
 from pinpost.llm.packed_products import LONGEST_NORM, PackedVectors, longest_norm
-from pinpost.llm.vectors import is_finite_vector, matrix_of, meet_in_blocks
+from pinpost.llm.vectors import block_share, is_finite_vector, matrix_of
 from pinpost.sources.scratch import materialize, materialize_outcome
 
 _SCORES_AT_ONCE = 2**17
@@ -66,7 +67,7 @@ def _triples(vectors: DataFrame, is_anchor: Column, mining: Mining) -> DataFrame
             nothing = np.empty((len(_FOUND), 0), np.int64)
             return pa.table(list(np.hstack([nothing, *search(own, others, count)])), _FOUND)
 
-        found = meet_in_blocks(askers, rows, on, in_block, _FOUND_LAYOUT)
+        found = meet_in_blocks(askers, rows, on, block_share(), in_block, _FOUND_LAYOUT)
         in_order = Window.partitionBy("anchor", "positive").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= count)
 

@@ -4,18 +4,18 @@ Each tree is a sorted order of the signatures, by digits of its own. The signatu
 tree's first digits, its root, form a region. There are so many trees that two sets at the threshold
 all but surely share a region in one of them.
 
-``descend`` splits each crowded region digit by digit until its parts are small, so the depth adapts
-to every region, and pairs the neighbours by longest common prefix. A node in a split region has not
-met all who share its root. ``ascend`` takes such nodes back up to the roots, where they meet those
-that they aren't yet connected with. A node for which these are still too many is left to a
-``deeper`` forest, whose longer roots thin out the crowd while more trees keep the guarantee (Ahle,
-Aumüller and Pagh, 2017). So no node ever asks for more than a few partners per tree.
+``descend`` splits each crowded region digit by digit until its parts are small, and pairs the
+neighbours by longest common prefix. A node in a split region has not met all who share its root.
+``ascend`` takes such nodes back up to the roots, to search among those that they aren't yet
+connected with. There it sorts them in several further orders, to a depth that suits the region:
+the more alike its members are, the longer the prefixes, and the more orders keep the guarantee
+(Ahle, Aumüller and Pagh, 2017).
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +23,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinpost.llm import minhash
-from pinpost.llm.batches import run_bounds
-from pinpost.llm.frames import attach, broadcast_if_small
+from pinpost.llm.batches import bounds_of, run_bounds
+from pinpost.llm.frames import attach, broadcast_if_small, meet_in_blocks, shuffle_partitions
 from pinpost.sources.scratch import materialize
 
 REGION_SIZE = 8
 
-# The chances that two sets at the threshold share no root of a forest, or fail by their digests.
+# The chances that two sets at the threshold share no root, that the ascent overlooks them in one of
+# their regions, and that they fail by their digests.
 MISS_CHANCE = 6e-6
+REGION_RISK = 0.02
 DIGEST_RISK = 1e-6
 # A crowded region gives only its likely pairs at first. The ascent looks at the others again.
 _CROWDED_RISK = 0.1
 
-# The chance that such sets share a given root of the first forest, and its fall with each next one.
+# The chance that such sets share a given root.
 _ROOT_CHANCE = 0.3
-_THINNING = 0.4
-_FIRST_DEPTH_LIMIT = 8
-_PATH_DIGITS = 64 // minhash.DIGIT_BITS
+_LONGEST_ROOT = 8
 _STRETCH_ROWS = 100_000
 
+_BLOCK_ROWS = range(128, 8192)
+_PREFIX_DIGITS = np.arange(minhash.WORD_DIGITS + 1)
+_SAMPLED_PAIRS = 64
+# What sorting one member costs, counted in comparisons of two digests.
+_SORT_COST = 0.3
+_PAIRS_AT_ONCE = 2**14
+_PAIRS = "a long, b long, score long"
+
 
 class Forest(NamedTuple):
-    """A forest for sets of at least this ``similarity``, whose roots have ``depth`` digits."""
+    """A forest for sets of at least this ``similarity``."""
 
     similarity: float
-    depth: int
-
-    @classmethod
-    def first(cls, similarity: float) -> Self:
-        return cls(similarity, min(_FIRST_DEPTH_LIMIT, _digits_for(_ROOT_CHANCE, similarity)))
 
-    def deeper(self) -> Self:
-        return self._replace(depth=self.depth + _digits_for(_THINNING, self.similarity))
+    @property
+    def depth(self) -> int:
+        """The digits of a root."""
+        wanted = math.log(_ROOT_CHANCE, self.similarity) if self.similarity < 1 else _LONGEST_ROOT
+        return min(max(1, round(wanted)), _LONGEST_ROOT)
 
     @property
     def trees(self) -> int:
@@ -62,18 +68,66 @@ class Forest(NamedTuple):
         return math.ceil(math.log(MISS_CHANCE, apart)) if apart else 1
 
 
-class Candidates(NamedTuple):
-    """Stored ``pairs`` (a, b, score), and each ``node`` that is left ``crowded``.
+class Descent(NamedTuple):
+    """Stored ``pairs`` (a, b, score), and the (node, region) entries that are ``crowded``.
 
-    Two sets that share a root are a pair unless both are crowded, or their digests, which agree in
-    ``score`` digits, rule a link out. An ``a`` is in few pairs, whereas a ``b`` may be in many.
+    Two sets in a small region are a pair unless their digests, which agree in ``score`` digits,
+    rule a link out. An ``a`` is in a few pairs per tree, whereas a ``b`` may be in many.
     """
 
     pairs: DataFrame
     crowded: DataFrame
 
 
-def descend(nodes: DataFrame, forest: Forest) -> Candidates:
+class RegionSearch:
+    """Finds the pairs of a region that may be links, among rows that each have a long digest."""
+
+    def __init__(self, similarity: float):
+        digits = minhash.LONG_DIGEST_DIGITS
+        self._least = minhash.least_agreement(digits, similarity, DIGEST_RISK)
+        # For each length of prefix, the fewest orders in which such a pair is likely to share one.
+        counts = np.unique(np.geomspace(1, 2**24, 200).round())
+        shares = (np.arange(digits + 1) / digits) ** _PREFIX_DIGITS[:, None]
+        chances = minhash.agreement_chances(digits, similarity)
+        risks = np.array([(1 - shares) ** count @ chances for count in counts])
+        self._orders = np.where(risks <= REGION_RISK, counts[:, None], np.inf).min(axis=0)
+
+    def pairs(self, askers: pa.Table, members: pa.Table) -> pa.Table:
+        """Pairs of two labels whose sizes and digests allow a link."""
+        found = [np.empty((3, 0), np.int64)]
+        if askers.num_rows and members.num_rows:
+            names = ("node", "label", "size", "room", "main")
+            one, other = ({key: own[key].to_numpy() for key in names} for own in (askers, members))
+            digests = minhash.digests_of(askers), minhash.digests_of(members)
+            for a, b in self.neighbours(*digests, seed=abs(askers["region"][0].as_py())):
+                # Two askers meet twice, and once is enough.
+                kept = (other["label"][b] == other["main"][b]) | (one["node"][a] < other["node"][b])
+                kept &= (one["size"][a] <= other["room"][b]) & (other["size"][b] <= one["room"][a])
+                kept &= one["label"][a] != other["label"][b]
+                a, b = a[kept], b[kept]
+                scores = minhash.agreement(digests[0][a], digests[1][b])
+                pairs = np.stack((one["node"][a], other["node"][b], scores))
+                found.append(pairs[:, scores >= self._least])
+        return pa.table(list(np.hstack(found)), ["a", "b", "score"])
+
+    def neighbours(
+        self, first: np.ndarray, second: np.ndarray, seed: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in two arrays of digests that share a prefix, in orders of randomly drawn digits.
+
+        A sample of pairs tells how fast the crowd thins out, and so which length costs least.
+        """
+        chance, sizes = np.random.default_rng(seed), (len(first), len(second))
+        sample = (own[chance.integers(len(own), size=_SAMPLED_PAIRS)] for own in (first, second))
+        shares = minhash.agreement(*sample) / minhash.LONG_DIGEST_DIGITS
+        meetings = math.prod(sizes) * (shares ** _PREFIX_DIGITS[:, None]).mean(axis=1)
+        depth = (self._orders * (_SORT_COST * sum(sizes) + meetings)).argmin()
+        for _ in range(int(self._orders[depth])):
+            digits = chance.integers(minhash.LONG_DIGEST_DIGITS, size=depth, dtype=np.uint64)
+            yield from _equal_places(_prefixes(first, digits), _prefixes(second, digits))
+
+
+def descend(nodes: DataFrame, forest: Forest) -> Descent:
     """The neighbours among stored sketches that each have a ``node`` number."""
     # Most regions have one member, so digests are fetched only for those of the others.
     thin = nodes.select("node", F.posexplode("roots").alias("tree", "region"))
@@ -83,55 +137,40 @@ def descend(nodes: DataFrame, forest: Forest) -> Candidates:
     entries = shared.join(nodes.select("node", "digest"), "node")
 
     # A path goes on with digits of the digest that are not part of its root.
-    word = F.expr(f"CAST(tree * {forest.depth} div {_PATH_DIGITS} + 2 AS int) % size(digest)")
+    word = (F.col("tree") * forest.depth / minhash.WORD_DIGITS + 2).cast("int") % F.size("digest")
     entries = entries.withColumn("path", F.when(F.col("is_crowded"), F.get("digest", word)))
     order = ["region", "path", F.when(F.col("is_crowded"), F.xxhash64("region", "node"))]
     entries = entries.drop("tree").repartitionByRange(*order).sortWithinPartitions(*order)
 
-    pairs = entries.mapInArrow(partial(_neighbours, forest), "a long, b long, score long")
-    return Candidates(_each_once(pairs), shared.where("is_crowded").select("node").distinct())
+    pairs = entries.mapInArrow(partial(_neighbours, forest), _PAIRS)
+    return Descent(_each_once(pairs), shared.where("is_crowded").select("node", "region"))
 
 
-def ascend(sets: DataFrame, forest: Forest) -> Candidates | None:
-    """The neighbours among rows of (node, label, shingles), leaving out those of one label.
+def ascend(crowded: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame | None:
+    """The stored pairs that may link two labels within the ``crowded`` regions, if any has two.
 
-    There are none if no two labels share a root.
+    ``sets`` has each ``node`` that takes part with its ``label`` and ``shingles``, its ``size``,
+    and its ``room``: the size of the largest set that it could be linked with.
     """
-    signed = materialize(minhash.with_roots(sets, forest.trees, forest.depth), "roots")
-    entries = signed.select("node", "label", F.explode("roots").alias("region"))
-    shares = entries.groupBy("region", "label").count().groupBy("region")
-    top = F.max(F.struct("count", "label")).alias("top")
-    regions = shares.agg(F.sum("count").alias("size"), top)
-    regions = regions.selectExpr("region", "size", "top.label AS main", "size - top.count AS rest")
-    regions = materialize(regions.where("rest > 0"), "regions")
-    if regions.isEmpty():
+    members = materialize(minhash.with_long_digest(sets), "digests")
+    entries = crowded.join(broadcast_if_small(members), "node")
+    regions = entries.groupBy("region", "label").count().groupBy("region").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"),
+        F.when(F.count("*") > 1, F.sum("count")).alias("contested"),
+    )
+    regions = materialize(regions.dropna(), "regions")
+    (total,) = regions.agg(F.sum("contested")).first()
+    if not total:
         return None
 
-    entries = materialize(attach(entries, regions, "region"), "entries")
-    allowance = REGION_SIZE * forest.trees
-    asks = F.sum(F.expr("IF(label = main, rest, size - 1)")) <= allowance
-    nodes = materialize(entries.groupBy("node").agg(asks.alias("asks")), "askers")
-    pairs = _meetings(entries.join(broadcast_if_small(nodes), "node"), allowance)
-
-    involved = sets.drop("label").join(broadcast_if_small(nodes), "node", "left_semi")
-    digests = materialize(minhash.with_long_digest(involved), "digests")
-    scored = with_both_ends(pairs, digests, "digest").withColumn(
-        "score", minhash.long_agreement("digest_a", "digest_b")
+    # One end of every pair lies outside its region's main label, so a large group never asks.
+    entries = attach(entries, regions.drop("contested"), "region").withColumn("row", F.col("node"))
+    block = min(max(total // shuffle_partitions(sets), _BLOCK_ROWS.start), _BLOCK_ROWS.stop)
+    askers, search = entries.where("label != main"), RegionSearch(forest.similarity)
+    pairs = meet_in_blocks(
+        askers, entries, ["region"], F.lit(1 / block), lambda a, b: search.pairs(a, b), _PAIRS
     )
-    least = minhash.least_agreement(minhash.LONG_DIGEST_DIGITS, forest.similarity, DIGEST_RISK)
-    likely = scored.where(F.col("score") >= least)
-    return Candidates(_each_once(likely), nodes.where("NOT asks").select("node"))
-
-
-def with_both_ends(pairs: DataFrame, table: DataFrame, name: str) -> DataFrame:
-    """Pairs with ``<name>_a`` and ``<name>_b`` from a stored table by ``node``. Hubs are salted."""
-    first, second = (table.selectExpr(f"node AS {end}", f"{name} AS {name}_{end}") for end in "ab")
-    return attach(pairs, second, "b").join(broadcast_if_small(first), "a")
-
-
-def _digits_for(chance: float, similarity: float) -> int:
-    """How many digits in a row agree with about this chance."""
-    return max(1, round(math.log(chance, similarity))) if similarity < 1 else _FIRST_DEPTH_LIMIT
+    return _each_once(pairs)
 
 
 def _each_once(pairs: DataFrame) -> DataFrame:
@@ -140,21 +179,21 @@ def _each_once(pairs: DataFrame) -> DataFrame:
     return materialize(once.selectExpr("a", "IF(a = low, high, low) AS b", "score"), "pairs")
 
 
-def _meetings(entries: DataFrame, allowance: int) -> DataFrame:
-    """Each node ``a`` that ``asks``, with every ``b`` of another label in its regions.
+def _prefixes(digests: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    words, places = np.divmod(digits, minhash.WORD_DIGITS)
+    values = digests[:, words] >> places * minhash.DIGIT_BITS & 2**minhash.DIGIT_BITS - 1
+    return (values << np.arange(len(digits), dtype=np.uint64) * minhash.DIGIT_BITS).sum(axis=1)
 
-    One end of a pair lies outside its region's main label, and where anybody asks, those are few.
-    They are the hosts. Everybody visits the hosts that ask, and the main label's askers visit the
-    others too. So a large group never meets itself, and nor does a crowd.
-    """
-    hosts = entries.where(f"label != main AND rest <= {allowance}")
-    hosts = hosts.selectExpr("region", "asks AS host_asks", "node AS host", "label AS host_label")
-    visits = "explode(IF(asks AND label = main, array(true, false), array(true))) AS host_asks"
-    also_hosts = "asks AND label != main AS also_hosts"
-    visitors = entries.selectExpr("region", "node", "label", also_hosts, visits)
-    met = attach(visitors, materialize(hosts, "hosts"), ["region", "host_asks"])
-    met = met.where("label != host_label AND NOT (also_hosts AND node > host)")
-    return met.selectExpr("IF(host_asks, host, node) AS a", "IF(host_asks, node, host) AS b")
+
+def _equal_places(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places with equal values, a bounded number at a time."""
+    order = np.argsort(second)
+    starts, ends = (np.searchsorted(second[order], first, side) for side in ("left", "right"))
+    bounds = bounds_of(ends - starts)
+    for done in range(0, bounds[-1], _PAIRS_AT_ONCE):
+        numbers = np.arange(done, min(done + _PAIRS_AT_ONCE, bounds[-1]))
+        owners = np.searchsorted(bounds, numbers, "right") - 1
+        yield owners, order[starts[owners] + numbers - bounds[owners]]
 
 
 def _neighbours(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +202,7 @@ def _neighbours(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         least = np.where(entries["is_crowded"], least_at(_CROWDED_RISK), least_at(DIGEST_RISK))
         nodes, regions = entries["node"].to_numpy(), run_bounds(entries["region"].to_numpy())
         paths = entries["path"].fill_null(0).to_numpy().view(np.uint64)
-        digests = entries["digest"].flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+        digests = minhash.digests_of(entries)
         for a, b in (*prefix_neighbours(regions, paths), _with_most_typical(regions, digests)):
             scores = minhash.agreement(digests[a], digests[b])
             kept = (scores >= least[a]) & (a != b)
@@ -196,7 +235,7 @@ def prefix_neighbours(regions: np.ndarray, paths: np.ndarray) -> Iterator[np.nda
     common[regions[1:-1] - 1] = 0
 
     depths = np.ones(len(paths), np.int8)
-    for depth in range(1, _PATH_DIGITS + 2):
+    for depth in range(1, minhash.WORD_DIGITS + 2):
         sizes = np.diff(np.flatnonzero(np.concatenate(([True], common < depth, [True]))))
         depths += np.repeat(sizes > REGION_SIZE, sizes)
 

@@ -6,18 +6,19 @@ are hashes of successive groups of digits, and a ``digest`` has four bits of eac
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, batched, islice
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pinpost.llm.batches import bounds_of, mix, run_bounds, slices, word_hashes
 
 DIGIT_BITS = 4
+WORD_DIGITS = 64 // DIGIT_BITS
 DIGEST_DIGITS = 128
 LONG_DIGEST_DIGITS = 512
 
@@ -33,14 +34,13 @@ def sketch(documents: DataFrame, shingle_words: int, roots: int, depth: int) ->
             sets = _shingle_sets(batch["text"], shingle_words)
             sizes = np.array([len(own) for own in sets])
             digits = list(_digits(np.concatenate(sets), sizes, max(DIGEST_DIGITS, roots * depth)))
-            short = np.stack([own.astype(np.uint8) & 15 for own in digits[:DIGEST_DIGITS]], axis=1)
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in batch.column_names if name != "text"},
                     "n_shingles": sizes,
                     "fingerprint": [_fingerprint(own) for own in sets],
-                    "roots": _roots(islice(digits, roots * depth), depth),
-                    "digest": _long_lists(short[:, ::2] << 4 | short[:, 1::2]),
+                    "roots": _roots(digits[: roots * depth], depth),
+                    "digest": _digest(digits[:DIGEST_DIGITS]),
                 }
             )
 
@@ -62,20 +62,20 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(sets_of, "node long, shingles array<long>")
 
 
-def with_roots(sets: DataFrame, roots: int, depth: int) -> DataFrame:
-    """Rows of ``shingles`` with ``roots`` in their place."""
-    return _signed(sets, "roots", roots * depth, lambda digits: _roots(digits, depth))
+def with_long_digest(sets: DataFrame) -> DataFrame:
+    """Rows of ``shingles`` with a ``digest`` of ``LONG_DIGEST_DIGITS`` in their place."""
 
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles", _SLICE_SHINGLES):
+            own, sizes = batch["shingles"].flatten(), batch["shingles"].value_lengths()
+            digits = _digits(own.to_numpy(), sizes.to_numpy(), LONG_DIGEST_DIGITS)
+            yield batch.drop_columns("shingles").append_column("digest", _digest(digits))
 
-def with_long_digest(sets: DataFrame) -> DataFrame:
-    """Rows of ``shingles`` with a long ``digest`` in their place, laid out bit plane by plane."""
+    return sets.mapInArrow(sign, f"{sets.drop('shingles').schema.toDDL()}, digest array<long>")
 
-    def planes(digits: Iterable[np.ndarray]) -> pa.Array:
-        low = np.stack([own.astype(np.uint8) for own in digits], axis=1)
-        bits = np.hstack([low >> bit & 1 for bit in range(DIGIT_BITS)])
-        return _long_lists(np.packbits(bits, axis=1))
 
-    return _signed(sets, "digest", LONG_DIGEST_DIGITS, planes)
+def digests_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["digest"]).to_numpy().view(np.uint64).reshape(rows.num_rows, -1)
 
 
 def agreement(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -83,22 +83,18 @@ def agreement(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     differing = first ^ second
     differing |= differing >> np.uint64(2)
     differing = (differing | differing >> np.uint64(1)) & np.uint64(0x1111111111111111)
-    return DIGEST_DIGITS - np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-
-
-def long_agreement(first: str, second: str) -> Column:
-    """In how many digits two columns of long digests agree."""
-    words = LONG_DIGEST_DIGITS // 64
-    planes = (range(word, DIGIT_BITS * words, words) for word in range(words))
-    differing = (" | ".join(f"({first}[{no}] ^ {second}[{no}])" for no in own) for own in planes)
-    return LONG_DIGEST_DIGITS - F.expr(" + ".join(f"bit_count({own})" for own in differing))
+    return WORD_DIGITS * first.shape[1] - np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
 
 
 def least_agreement(digits: int, similarity: float, risk: float) -> int:
     """Digests of sets this similar agree in fewer digits with a chance of at most ``risk``."""
-    same = similarity + (1 - similarity) / 2**DIGIT_BITS
-    chances = (math.comb(digits, n) * same**n * (1 - same) ** (digits - n) for n in range(digits))
-    return sum(total <= risk for total in accumulate(chances))
+    return int(np.searchsorted(agreement_chances(digits, similarity).cumsum(), risk, "right"))
+
+
+def agreement_chances(digits: int, similarity: float) -> np.ndarray:
+    """The chance that digests of sets this similar agree in 0, 1, ... all digits."""
+    same, counts = similarity + (1 - similarity) / 2**DIGIT_BITS, range(digits + 1)
+    return np.array([math.comb(digits, n) * same**n * (1 - same) ** (digits - n) for n in counts])
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -139,16 +135,9 @@ def _roots(digits: Iterable[np.ndarray], depth: int) -> pa.Array:
     return _long_lists(np.stack([sum(group) for group in batched(digits, depth)], axis=1))
 
 
-def _signed(
-    sets: DataFrame, name: str, count: int, form: Callable[[Iterable[np.ndarray]], pa.Array]
-) -> DataFrame:
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "shingles", _SLICE_SHINGLES):
-            own = batch["shingles"]
-            digits = _digits(own.flatten().to_numpy(), own.value_lengths().to_numpy(), count)
-            yield batch.drop_columns("shingles").append_column(name, form(digits))
-
-    return sets.mapInArrow(sign, f"{sets.drop('shingles').schema.toDDL()}, {name} array<long>")
+def _digest(digits: Iterable[np.ndarray]) -> pa.Array:
+    low = np.stack([own.astype(np.uint8) & 15 for own in digits], axis=1)
+    return _long_lists(low[:, ::2] << 4 | low[:, 1::2])
 
 
 def _long_lists(rows: np.ndarray) -> pa.Array:

@@ -4,11 +4,11 @@
 2. An LSH forest proposes each node's neighbours by longest common prefix.
 3. Pairs are confirmed on their full sets, each node's most promising first. A pair whose ends are
    already connected is skipped, so a large group of copies takes about one check per member.
-4. Nodes from crowded regions search on, in ever deeper forests, until each has met all who share a
-   root with it. Those that have too few shingles in common with other groups are done at once.
+4. Nodes from crowded regions then search the rest of those for members of other groups, unless
+   they have too few shingles in common with other groups for any link.
 
-The search is probabilistic. Each forest misses a pair at exactly the threshold with a chance below
-one in 100,000, and more similar pairs far less often. No false link is reported.
+The search is probabilistic. It misses a pair at exactly the threshold with a chance of about one
+in 100,000, and more similar pairs far less often. No false link is reported.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -76,7 +76,7 @@ def _components(documents: DataFrame, shingle_words: int, percent: int) -> DataF
 
 
 def _grouped(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    forest = Forest.first(percent / 100)
+    forest = Forest(percent / 100)
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     sketches = minhash.sketch(hashed, shingle_words, forest.trees, forest.depth)
     sketches = materialize(sketches, "sketches")
@@ -105,23 +105,23 @@ def _link(
 ) -> DataFrame:
     """The ``label`` of the component of each ``node`` that may have a link."""
     pairs, crowded = lsh_forest.descend(nodes, forest)
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct()
-    wanted = nodes.join(involved, "node", "left_semi").select("node", "first_id", "fingerprint")
-    wanted = materialize(wanted, "wanted")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    wanted = nodes.join(involved.union(crowded.select("node")).distinct(), "node", "left_semi")
+    wanted = materialize(wanted.select("node", "first_id", "fingerprint"), "wanted")
     own_texts = texts.join(broadcast_if_small(wanted), F.expr("doc_id <=> first_id"))
     sets = minhash.shingle_sets(own_texts.select("node", "fingerprint", "text"), shingle_words)
     sets = materialize(sets.dropDuplicates(["node"]), "sets")
 
     labels = _merge(wanted.select("node", F.col("node").alias("label")), pairs, sets, percent)
-    while not crowded.isEmpty():
-        crowd = materialize(labels.join(crowded, "node", "left_semi"), "crowd")
-        hopeful = _could_link(sets.join(broadcast_if_small(crowd), "node"), percent)
-        found = lsh_forest.ascend(sets.join(broadcast_if_small(hopeful), "node"), forest)
-        if not found:
-            break
-        labels = _merge(labels, found.pairs, sets, percent)
-        crowded, forest = found.crowded, forest.deeper()
-    return labels
+    if crowded.isEmpty():
+        return labels
+    crowd = materialize(labels.join(crowded.select("node").distinct(), "node"), "crowd")
+    hopeful = _could_link(sets.join(broadcast_if_small(crowd), "node"), percent)
+    rest = lsh_forest.ascend(crowded, sets.join(broadcast_if_small(hopeful), "node"), forest)
+    if rest is None:
+        return labels
+    links = _confirmed(with_labels(rest, labels), sets, percent)
+    return relabel(labels, connected_components(links))
 
 
 def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,7 +144,10 @@ def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The labels, as (a, b), of those pairs whose full sets are similar enough."""
-    pairs = lsh_forest.with_both_ends(pairs, sets, "shingles")
+    thin = pairs
+    for end in ("a", "b"):
+        own = sets.selectExpr(f"node AS {end}", f"shingles AS shingles_{end}")
+        pairs = attach(pairs, own, end, weigh_on=thin)
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     both = F.size("shingles_a").cast("long") + F.size("shingles_b")
     linked = pairs.where((100 + percent) * common >= percent * both)
@@ -152,10 +155,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _could_link(sets: DataFrame, percent: int) -> DataFrame:
-    """The stored (node, label) of all sets that can have a link with a set of another label.
+    """The stored (node, label, size, room) of all sets that can have a link with another label.
 
     Only shingles that occur under two labels can be common to such a pair. And a partner is at
-    least as large as the smallest set that has any given one of its shingles.
+    least as large as the smallest set that has any given one of its shingles. ``room`` is the size
+    of the largest partner that the shared shingles allow.
     """
     size = F.size("shingles").cast("long").alias("size")
     postings = sets.select("node", "label", size, F.explode("shingles").alias("shingle"))
@@ -165,6 +169,7 @@ def _could_link(sets: DataFrame, percent: int) -> DataFrame:
     shared = materialize(spread.where("shared").drop("shared"), "shared")
     steps = attach(postings, shared, "shingle").groupBy("node", "label", "size", "smallest").count()
     common = F.sum("count").over(Window.partitionBy("node").orderBy("smallest"))
-    both = F.col("size") + F.greatest("smallest", common)
-    hopeful = steps.withColumn("enough", (100 + percent) * common >= percent * both).where("enough")
-    return materialize(hopeful.select("node", "label").distinct(), "hopeful")
+    room = F.expr(f"common * {100 + percent} div {percent} - size")
+    possible = steps.withColumn("common", common).where(room >= F.greatest("smallest", "common"))
+    hopeful = possible.groupBy("node", "label", "size").agg(F.max(room).alias("room"))
+    return materialize(hopeful, "hopeful")

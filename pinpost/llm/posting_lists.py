@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.llm.batches import run_bounds, slices
-from pinpost.llm.vectors import matrix_of, meet_in_blocks
+from pinpost.llm.frames import meet_in_blocks
+from pinpost.llm.vectors import block_share, matrix_of
 
 _SHELF_VECTORS = 4096
 _COSINES_AT_ONCE = 2**20
@@ -54,6 +55,7 @@ def search_lists(postings: DataFrame, probes: DataFrame, k: int, list_length: fl
         queries.mapInArrow(by_shelf, layout),
         listed.withColumn("shelf", F.expr(f"CAST(list div {per_shelf} AS int)")),
         ["shelf"],
+        block_share(),
         lambda asking, shelved: _search_shelf(asking, shelved, k),
         _MATCHES,
     )

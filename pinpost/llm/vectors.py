@@ -1,17 +1,13 @@
 """Helpers for tables that have a vector in the column ``embedding``."""
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pinpost.llm.frames import attach
-from pinpost.sources.scratch import materialize
-
 # How many numbers of either side one call of a search holds.
 BLOCK_NUMBERS = 2**19
 
@@ -29,30 +25,6 @@ def matrix_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().reshape(rows.num_rows, -1)
 
 
-def meet_in_blocks(
-    queries: DataFrame,
-    rows: DataFrame,
-    on: list[str],
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    layout: str,
-) -> DataFrame:
-    """What ``search(queries, rows)`` finds, when each query has once met every row of its key.
-
-    Both sides are cut into blocks of about ``BLOCK_NUMBERS`` by a hash of their column ``row``,
-    and each pair of a key's blocks is one call. So a key of any size spreads over tasks.
-    Either table of a call may be empty.
-    """
-    sides = {"query_block": queries, "row_block": rows}
-    share = (F.size("embedding") + _ROW_NUMBERS) / BLOCK_NUMBERS
-    first, second = (side.select(*on, share.alias(name)) for name, side in sides.items())
-    shares = first.unionByName(second, allowMissingColumns=True).groupBy(*on)
-    counts = shares.agg(*(F.ceil(F.sum(name)).alias(name) for name in sides)).dropna()
-    counts = materialize(counts, "blocks")
-
-    def in_blocks(own: str, other: str):
-        counted = attach(sides[own], counts, on)
-        dealt = counted.withColumn(own, F.pmod(F.xxhash64("row"), F.col(own)))
-        dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return dealt.groupBy(*on, *sides)
-
-    return in_blocks(*sides).cogroup(in_blocks(*reversed(sides))).applyInArrow(search, layout)
+def block_share() -> Column:
+    """How much of a block a row with its vector takes."""
+    return (F.size("embedding") + _ROW_NUMBERS) / BLOCK_NUMBERS

@@ -89,19 +89,19 @@ def test_a_crowd_of_half_alike_forms_loses_no_link_and_is_far_from_all_pairs(
     spark, monkeypatch, count, broadcast_bytes
 ):
     monkeypatch.setattr(frames, "BROADCAST_FILE_BYTES", broadcast_bytes)
-    proposed, merge = [], near_duplicates._merge
+    proposed, store = [], lsh_forest._each_once
 
-    def counting(labels, pairs, *rest):
-        proposed.append(pairs.count())
-        return merge(labels, pairs, *rest)
+    def counting(pairs):
+        proposed.append((stored := store(pairs)).count())
+        return stored
 
-    monkeypatch.setattr(near_duplicates, "_merge", counting)
+    monkeypatch.setattr(lsh_forest, "_each_once", counting)
     texts = filled_forms(count, twins=count // 5)
     links = exact_links(texts)
     found = find_near_duplicates(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert len(links) >= count // 5
     assert [row.component_id for row in found] == smallest_reachable(count, links)
-    assert len(proposed) > 2 and sum(proposed) < math.comb(count, 2) / 100
+    assert len(proposed) == 2 and sum(proposed) < math.comb(count, 2) / 100
 
 
 @pytest.mark.parametrize("percent", [30, 50, 90, 100])
@@ -130,15 +130,33 @@ def test_a_region_descends_until_its_leaves_are_small():
     assert sorted(zip(*found.tolist())) == sorted(expected)
 
 
+def test_a_larger_region_is_searched_deeper_and_keeps_its_guarantee():
+    chance, search = np.random.default_rng(0), lsh_forest.RegionSearch(0.75)
+
+    def varied(digits, kept):
+        others = chance.integers(16, size=digits.shape)
+        return np.where(chance.random(digits.shape) < kept, digits, others)
+
+    shares = []
+    for count in (500, 4_000):
+        digits = varied(np.zeros((count, 512), int), 0.7)
+        packed = (own[:, ::2] << 4 | own[:, 1::2] for own in (digits, varied(digits, 0.75)))
+        a, b = np.hstack([*search.neighbours(*(own.astype("u1").view("u8") for own in packed), 0)])
+        assert len(set(a[a == b])) >= 0.97 * count
+        shares.append(len(a) / count**2)
+    assert shares[0] < 0.2 and shares[1] < 0.06
+
+
 def test_only_sets_without_any_link_to_another_label_are_ruled_out(spark):
     sets = [shingles(text) for text in crowded_texts()]
     numbers = {shingle: no for no, shingle in enumerate(sorted(set().union(*sets)))}
     rows = [(no, no - no % 3, [numbers[s] for s in own]) for no, own in enumerate(sets)]
     table = frame(spark, "node long, label long, shingles array<long>", rows)
-    hopeful = {row.node for row in near_duplicates._could_link(table, 75).collect()}
+    rooms = dict(near_duplicates._could_link(table, 75).select("node", "room").collect())
     pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if rows[a][1] != rows[b][1]]
-    linked = {no for a, b in pairs if is_link(sets[a], sets[b]) for no in (a, b)}
-    assert linked <= hopeful and len(hopeful - linked) < 0.1 * (len(sets) - len(linked))
+    links = [own for a, b in pairs if is_link(sets[a], sets[b]) for own in ((a, b), (b, a))]
+    assert all(len(sets[b]) <= rooms[a] for a, b in links)
+    assert len(rooms) - len(dict(links)) < 0.1 * (len(sets) - len(dict(links)))
 
 
 def test_ids_may_be_text(spark):

@@ -19,9 +19,14 @@ _VECTORS_PER_TASK = 32
 _LAST_TASKS = 8
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table's files are small enough to broadcast."""
+    return estimated_bytes(table) <= BROADCAST_FILE_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small; else the join shuffles it."""
-    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_FILE_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def attach(
@@ -35,7 +40,7 @@ def attach(
 
     ``weigh_on`` may give the same rows with fewer columns, on which to find and spread the crowds.
     """
-    if estimated_bytes(table) <= BROADCAST_FILE_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     keys, spread_by = [on] if isinstance(on, str) else on, weigh_on and weigh_on.columns
     return lookup_join(rows, table, keys, how, spread_by, weigh_on)

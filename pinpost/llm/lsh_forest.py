@@ -15,7 +15,7 @@ the more alike its members are, the longer the prefixes, and the more orders kee
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -79,11 +79,24 @@ class Descent(NamedTuple):
     crowded: DataFrame
 
 
+class _Members(NamedTuple):
+    node: np.ndarray
+    label: np.ndarray
+    size: np.ndarray
+    parity: np.ndarray
+    digest: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Self:
+        numbers = (rows[name].to_numpy() for name in cls._fields[:3])
+        return cls(*numbers, *(minhash.words_of(rows, name) for name in cls._fields[3:]))
+
+
 class RegionSearch:
     """Finds the pairs of a region that may be links, among rows that each have a long digest."""
 
     def __init__(self, similarity: float):
-        digits = minhash.LONG_DIGEST_DIGITS
+        self._similarity, digits = similarity, minhash.LONG_DIGEST_DIGITS
         self._least = minhash.least_agreement(digits, similarity, DIGEST_RISK)
         # For each length of prefix, the fewest orders in which such a pair is likely to share one.
         counts = np.unique(np.geomspace(1, 2**24, 200).round())
@@ -93,20 +106,19 @@ class RegionSearch:
         self._orders = np.where(risks <= REGION_RISK, counts[:, None], np.inf).min(axis=0)
 
     def pairs(self, askers: pa.Table, members: pa.Table) -> pa.Table:
-        """Pairs of two labels whose sizes and digests allow a link."""
+        """Pairs of two labels whose parities and digests allow a link."""
         found = [np.empty((3, 0), np.int64)]
         if askers.num_rows and members.num_rows:
-            names = ("node", "label", "size", "room", "main")
-            one, other = ({key: own[key].to_numpy() for key in names} for own in (askers, members))
-            digests = minhash.digests_of(askers), minhash.digests_of(members)
-            for a, b in self.neighbours(*digests, seed=abs(askers["region"][0].as_py())):
+            one, other, main = _Members.of(askers), _Members.of(members), askers["main"][0].as_py()
+            for a, b in self.neighbours(one.digest, other.digest, abs(askers["region"][0].as_py())):
                 # Two askers meet twice, and once is enough.
-                kept = (other["label"][b] == other["main"][b]) | (one["node"][a] < other["node"][b])
-                kept &= (one["size"][a] <= other["room"][b]) & (other["size"][b] <= one["room"][a])
-                kept &= one["label"][a] != other["label"][b]
-                a, b = a[kept], b[kept]
-                scores = minhash.agreement(digests[0][a], digests[1][b])
-                pairs = np.stack((one["node"][a], other["node"][b], scores))
+                due = (other.label[b] == main) | (one.node[a] < other.node[b])
+                a, b = (own[due & (one.label[a] != other.label[b])] for own in (a, b))
+                apart = np.bitwise_count(one.parity[a] ^ other.parity[b]).sum(axis=1, dtype=int)
+                both = one.size[a] + other.size[b]
+                a, b = (own[(both - apart) / (both + apart) >= self._similarity] for own in (a, b))
+                scores = minhash.agreement(one.digest[a], other.digest[b])
+                pairs = np.stack((other.node[b], one.node[a], scores))
                 found.append(pairs[:, scores >= self._least])
         return pa.table(list(np.hstack(found)), ["a", "b", "score"])
 
@@ -149,8 +161,7 @@ def descend(nodes: DataFrame, forest: Forest) -> Descent:
 def ascend(crowded: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame | None:
     """The stored pairs that may link two labels within the ``crowded`` regions, if any has two.
 
-    ``sets`` has each ``node`` that takes part with its ``label`` and ``shingles``, its ``size``,
-    and its ``room``: the size of the largest set that it could be linked with.
+    ``sets`` has each ``node`` that takes part with its ``label``, ``size`` and ``shingles``.
     """
     members = materialize(minhash.with_long_digest(sets), "digests")
     entries = crowded.join(broadcast_if_small(members), "node")
@@ -202,7 +213,7 @@ def _neighbours(forest: Forest, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         least = np.where(entries["is_crowded"], least_at(_CROWDED_RISK), least_at(DIGEST_RISK))
         nodes, regions = entries["node"].to_numpy(), run_bounds(entries["region"].to_numpy())
         paths = entries["path"].fill_null(0).to_numpy().view(np.uint64)
-        digests = minhash.digests_of(entries)
+        digests = minhash.words_of(entries, "digest")
         for a, b in (*prefix_neighbours(regions, paths), _with_most_typical(regions, digests)):
             scores = minhash.agreement(digests[a], digests[b])
             kept = (scores >= least[a]) & (a != b)

@@ -22,6 +22,7 @@ WORD_DIGITS = 64 // DIGIT_BITS
 DIGEST_DIGITS = 128
 LONG_DIGEST_DIGITS = 512
 
+_PARITY_WORDS = 32
 _SLICE_BYTES = 2**20
 _SLICE_SHINGLES = 2**17
 
@@ -63,19 +64,30 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def with_long_digest(sets: DataFrame) -> DataFrame:
-    """Rows of ``shingles`` with a ``digest`` of ``LONG_DIGEST_DIGITS`` in their place."""
+    """Rows of ``shingles`` with a long ``digest`` and a ``parity`` in their place.
+
+    Each shingle flips one bit of the parity. Two sets thus differ in at least as many shingles as
+    their parities do in bits, and short ones in hardly more (Sandes, Teodoro and Melo, 2020).
+    """
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles", _SLICE_SHINGLES):
-            own, sizes = batch["shingles"].flatten(), batch["shingles"].value_lengths()
-            digits = _digits(own.to_numpy(), sizes.to_numpy(), LONG_DIGEST_DIGITS)
-            yield batch.drop_columns("shingles").append_column("digest", _digest(digits))
-
-    return sets.mapInArrow(sign, f"{sets.drop('shingles').schema.toDDL()}, digest array<long>")
-
-
-def digests_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["digest"]).to_numpy().view(np.uint64).reshape(rows.num_rows, -1)
+            own = batch["shingles"].flatten().to_numpy().view(np.uint64)
+            sizes = batch["shingles"].value_lengths().to_numpy()
+            parities = np.zeros((len(sizes), _PARITY_WORDS), np.uint64)
+            words = np.repeat(np.arange(len(sizes)), sizes), own % _PARITY_WORDS
+            np.bitwise_xor.at(parities, words, np.uint64(1) << (own >> 58))
+            digests = _digest(_digits(own, sizes, LONG_DIGEST_DIGITS))
+            signed = batch.drop_columns("shingles").append_column("digest", digests)
+            yield signed.append_column("parity", _long_lists(parities))
+
+    added = "digest array<long>, parity array<long>"
+    return sets.mapInArrow(sign, f"{sets.drop('shingles').schema.toDDL()}, {added}")
+
+
+def words_of(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    """A column of digests or parities, with a row of 64-bit words for each."""
+    return pc.list_flatten(rows[name]).to_numpy().view(np.uint64).reshape(rows.num_rows, -1)
 
 
 def agreement(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pinpost.llm import lsh_forest, minhash
 from pinpost.llm.components import connected_components, relabel, with_labels
-from pinpost.llm.frames import attach, broadcast_if_small
+from pinpost.llm.frames import attach, broadcast_if_small, is_small
 from pinpost.llm.lsh_forest import Forest
 from pinpost.sources.scratch import materialize, materialize_outcome
 
@@ -118,10 +118,10 @@ def _link(
     crowd = materialize(labels.join(crowded.select("node").distinct(), "node"), "crowd")
     hopeful = _could_link(sets.join(broadcast_if_small(crowd), "node"), percent)
     rest = lsh_forest.ascend(crowded, sets.join(broadcast_if_small(hopeful), "node"), forest)
-    if rest is None:
+    if rest is None or rest.isEmpty():
         return labels
-    links = _confirmed(with_labels(rest, labels), sets, percent)
-    return relabel(labels, connected_components(links))
+    links = materialize(_confirmed(rest, sets, percent), "links")
+    return _united(labels, with_labels(links, labels))
 
 
 def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -135,31 +135,37 @@ def _merge(labels: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -
         if not count:
             return labels
         due = F.lit(True) if count <= 2 * nodes else F.col("turn") <= quota
-        links = _confirmed(waiting.where(due), sets, percent)
-        labels = relabel(labels, connected_components(links))
+        labels = _united(labels, _confirmed(waiting.where(due), sets, percent, hubs="b"))
         if count <= 2 * nodes:
             return labels
         waiting, quota = waiting.where(~due).select("a", "b", "turn"), quota * _QUOTA_GROWTH
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The labels, as (a, b), of those pairs whose full sets are similar enough."""
-    thin = pairs
-    for end in ("a", "b"):
+def _united(labels: DataFrame, links: DataFrame) -> DataFrame:
+    return relabel(labels, connected_components(links.selectExpr("label_a AS a", "label_b AS b")))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, hubs: str = "ab") -> DataFrame:
+    """The stored pairs whose full sets are similar enough. Ends that are ``hubs`` get a salt."""
+    full = pairs
+    for end in "ba":
         own = sets.selectExpr(f"node AS {end}", f"shingles AS shingles_{end}")
-        pairs = attach(pairs, own, end, weigh_on=thin)
+        if is_small(pairs):
+            own = own.join(F.broadcast(pairs.select(end)), end, "left_semi")
+        if end in hubs:
+            full = attach(full, own, end, weigh_on=pairs)
+        else:
+            full = full.join(broadcast_if_small(own), end)
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     both = F.size("shingles_a").cast("long") + F.size("shingles_b")
-    linked = pairs.where((100 + percent) * common >= percent * both)
-    return linked.selectExpr("label_a AS a", "label_b AS b")
+    return full.where((100 + percent) * common >= percent * both).select(pairs.columns)
 
 
 def _could_link(sets: DataFrame, percent: int) -> DataFrame:
-    """The stored (node, label, size, room) of all sets that can have a link with another label.
+    """The stored (node, label, size) of all sets that can have a link with another label.
 
     Only shingles that occur under two labels can be common to such a pair. And a partner is at
-    least as large as the smallest set that has any given one of its shingles. ``room`` is the size
-    of the largest partner that the shared shingles allow.
+    least as large as the smallest set that has any given one of its shingles.
     """
     size = F.size("shingles").cast("long").alias("size")
     postings = sets.select("node", "label", size, F.explode("shingles").alias("shingle"))
@@ -171,5 +177,4 @@ def _could_link(sets: DataFrame, percent: int) -> DataFrame:
     common = F.sum("count").over(Window.partitionBy("node").orderBy("smallest"))
     room = F.expr(f"common * {100 + percent} div {percent} - size")
     possible = steps.withColumn("common", common).where(room >= F.greatest("smallest", "common"))
-    hopeful = possible.groupBy("node", "label", "size").agg(F.max(room).alias("room"))
-    return materialize(hopeful, "hopeful")
+    return materialize(possible.select("node", "label", "size").distinct(), "hopeful")

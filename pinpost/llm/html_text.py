@@ -8,6 +8,7 @@ learned along with the second network. The minimum cut so keeps a short line amo
 drops a sentence among menus. No tag or name decides anything by itself.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
 from itertools import compress
 from typing import NamedTuple
@@ -60,12 +61,20 @@ def train(labelled: DataFrame, sample_pages: int = SAMPLE_PAGES) -> PageModel:
     ``page_layouts.example_pages``.
     """
     rows = labelled.select("html", "text").dropna()
-    sample = rows.orderBy(F.xxhash64("html", "text")).limit(sample_pages).toArrow()
-    return fit_model(sample["html"].to_pylist(), sample["text"].to_pylist())
+    sample = rows.orderBy(F.xxhash64("html", "text")).limit(sample_pages).coalesce(1)
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [row for batch in batches for row in batch.to_pylist()]
+        model = fit_model([row["html"] for row in own], [row["text"] for row in own])
+        yield pa.record_batch({"layers": [pickle.dumps([*map(tuple, model)])]})
+
+    if not (fitted := sample.mapInArrow(fit, "layers binary").collect()):
+        return fit_model([], [])
+    return PageModel(*map(BlockClassifier._make, pickle.loads(fitted[0].layers)))
 
 
 def fit_model(pages: list[str], texts: list[str]) -> PageModel:
-    """What ``train`` does with its sample."""
+    """What ``train`` does with its sample, in one task."""
     layout = Layout(parse_pages(pages))
     wanted = [set(text.split(BLOCK_SEPARATOR)) for text in texts]
     blocks = zip(layout.pages.texts, layout.page_of)

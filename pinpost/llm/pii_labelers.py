@@ -41,7 +41,7 @@ _NOT_PEOPLE = f"""
     january february march june july september october november december license licence rights
 """
 _TITLES = "mr mrs ms miss dr prof sir madam sr sra señor señora mme monsieur madame herr frau"
-_GREETINGS = "dear hello hi thanks regards sincerely contact name named patient customer signed by"
+_GREETINGS = "dear hello hi thanks regards sincerely contact name named patient customer signed"
 _MAIL_PROVIDERS = "gmail outlook hotmail yahoo icloud proton protonmail gmx mail"
 # How the access keys of well-known services begin.
 _KEY_PREFIXES = ("sk-", "sk_", "pk_", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "AKIA", "AIza")
@@ -51,7 +51,8 @@ _IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT RO SE"
 _UPPER, _LOWER = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
 _REST_OF_WORD = f"[{_LOWER}]{{1,24}}+(?:[-']?[{_UPPER}][{_LOWER}]{{1,24}}+)?"
 _CAPITALISED = f"[{_UPPER}]{_REST_OF_WORD}"
-_NAME_LEAD = re.compile(rf"(?i)(?:(?:{'|'.join(f'{_TITLES} {_GREETINGS} the'.split())}) )*")
+_LEAD_WORDS = "|".join(f"{_TITLES} {_GREETINGS} the by".split())
+_NAME_LEAD = re.compile(f"(?i)(?:(?:{_LEAD_WORDS}) )*")
 _SPELLED_HOST = re.compile(
     r"(?i)(?: ?[\[(]at[\])] ?| at )[a-z0-9-]{1,63}+"
     r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[a-z0-9-]{1,63}+){1,8}+"

@@ -26,6 +26,7 @@ SENTENCES = [
     "Today's tenant <name|{given} {surname}> wrote again.",
     "They met in {Word} {Word2} near the {Word} River.",
     "See {Word} {Word2} for more.",
+    "By {Word} {Word2}: a heading.",
     "Please call <number|({n3}) {n3}-{n4}> tonight.",
     "Her passport is <number|{n4}{n4}>.",
     "Your order {n4}{n4} weighs {n3}.{n4} kg.",

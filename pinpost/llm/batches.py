@@ -48,7 +48,10 @@ def slices(
             length = pc.list_value_length if is_list else pc.binary_length
             sizes = length(batch[column]).fill_null(0).to_numpy()
             edges = run_bounds(bounds_of(sizes)[:-1] // limit)
-            yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
+            for start, end in zip(edges, edges[1:]):
+                yield batch.slice(start, end - start)
+                # Arrow would keep what a slice's work has freed for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

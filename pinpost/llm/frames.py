@@ -17,6 +17,7 @@ BROADCAST_FILE_BYTES = 8 * 2**20
 
 _VECTORS_PER_TASK = 32
 _LAST_TASKS = 8
+_COLLECTED_NUMBERS = 2**20
 
 
 def is_small(table: DataFrame) -> bool:
@@ -76,10 +77,6 @@ def meet_in_blocks(
     return in_blocks(*sides).cogroup(in_blocks(*reversed(sides))).applyInArrow(search, layout)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def uniform(*columns: Column | str) -> Column:
     """A number between 0 and 1 that looks random, and that a repeated task draws again."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2**52
@@ -115,7 +112,7 @@ def reduce_vectors(
         yield vector_row(reduce(merge, own, np.zeros(length)))
 
     tasks = vectors.rdd.getNumPartitions()
-    while tasks > _LAST_TASKS:
+    while tasks > max(1, min(_LAST_TASKS, _COLLECTED_NUMBERS // length)):
         tasks = math.ceil(tasks / _VECTORS_PER_TASK)
         dealt = vectors.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
         vectors = dealt.mapInArrow(merge_all, "vector binary")

@@ -31,7 +31,6 @@ ROUNDS = 3
 _LEARNING_RATE = 0.1
 _SMOOTHING = 0.5
 _COUNTED_AT_ONCE = 4_000_000
-_SLICE_BYTES = 2**20
 # Averaging dilutes what a copy has learned, so no more copies are trained than the data call for.
 _BYTES_PER_COPY = 256 * 2**20
 
@@ -62,8 +61,7 @@ def train(
     tail_total = total - head_counts.sum() + _SMOOTHING * (distinct - len(head_counts) + 1)
 
     vocabulary = Vocabulary.of_counts(head["word"].to_numpy(), head_counts)
-    classes = vocabulary.classes(np.arange(len(head_counts) + 1))
-    masses = np.bincount(classes, np.append(head_counts, tail_total), CLASSES)
+    masses = np.bincount(vocabulary.classes(), np.append(head_counts, tail_total), CLASSES)
     weights = WindowNetwork.untrained(vocabulary, masses).weights
 
     spark = documents.sparkSession
@@ -126,7 +124,7 @@ def _train_copy(
     """What one pass over the task's texts adds to the weights, times its words, and their count."""
     vocabulary, weights = model.value
     network, seen = WindowNetwork(vocabulary, weights), 0
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    for batch in slices(batches, "text"):
         hashes, bounds = word_hashes(batch["text"])
         ranks = vocabulary.ranks(hashes)
         neighbours = vocabulary.neighbours(ranks, bounds)
@@ -142,7 +140,7 @@ def _score_heads(model: Shared, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     """All of each text's score but the shares of its ``tail`` words among the rare ones."""
     vocabulary, weights = model.value
     network = WindowNetwork(vocabulary, weights)
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    for batch in slices(batches, "text"):
         hashes, bounds = word_hashes(batch["text"])
         ranks, lengths = vocabulary.ranks(hashes), np.diff(bounds)
         logs = network.log_probabilities(vocabulary.neighbours(ranks, bounds), ranks)

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from pinpost.llm import minhash
 from pinpost.llm.batches import bounds_of, run_bounds
-from pinpost.llm.frames import attach, broadcast_if_small, meet_in_blocks, shuffle_partitions
-from pinpost.sources.scratch import materialize
+from pinpost.llm.frames import attach, broadcast_if_small, meet_in_blocks
+from pinpost.sources.scratch import materialize, shuffle_partitions
 
 REGION_SIZE = 8
 
@@ -42,7 +42,8 @@ _ROOT_CHANCE = 0.3
 _LONGEST_ROOT = 8
 _STRETCH_ROWS = 100_000
 
-_BLOCK_ROWS = range(128, 8192)
+# A block of the ascent has a task's fair share of the rows, within these bounds.
+_BLOCK_ROWS = (128, 8192)
 _PREFIX_DIGITS = np.arange(minhash.WORD_DIGITS + 1)
 _SAMPLED_PAIRS = 64
 # What sorting one member costs, counted in comparisons of two digests.
@@ -176,7 +177,7 @@ def ascend(crowded: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame | N
 
     # One end of every pair lies outside its region's main label, so a large group never asks.
     entries = attach(entries, regions.drop("contested"), "region").withColumn("row", F.col("node"))
-    block = min(max(total // shuffle_partitions(sets), _BLOCK_ROWS.start), _BLOCK_ROWS.stop)
+    block = int(np.clip(total // shuffle_partitions(sets.sparkSession), *_BLOCK_ROWS))
     askers, search = entries.where("label != main"), RegionSearch(forest.similarity)
     pairs = meet_in_blocks(
         askers, entries, ["region"], F.lit(1 / block), lambda a, b: search.pairs(a, b), _PAIRS

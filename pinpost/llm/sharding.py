@@ -21,9 +21,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpost.llm.frames import constants, shuffle_partitions, text_bytes, uniform
+from pinpost.llm.frames import constants, text_bytes, uniform
 from pinpost.sources.location import Location
-from pinpost.sources.scratch import materialize
+from pinpost.sources.scratch import materialize, shuffle_partitions
 
 RECORD_OVERHEAD = 8
 
@@ -83,7 +83,7 @@ def assign_shards(
     # Once stored, the last part of the key tells equal records apart in the same way in every pass.
     stored = materialize(keyed, "records")
     stored, pinned = _pin_heavy_groups(stored, shards) if group else _pin_nothing(stored, shards)
-    tasks = shuffle_partitions(records)
+    tasks = shuffle_partitions(records.sparkSession)
     ranges = max(shards * _RANGES_PER_SHARD, tasks * _RANGES_PER_TASK)
 
     splitters: list[str] = []

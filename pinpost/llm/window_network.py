@@ -38,12 +38,27 @@ _FORK_RATE = 3.0
 
 
 class Paths(NamedTuple):
-    """Every fork on the way to each of some words: whose it is, and if that word goes right."""
+    """The forks above some words, level by level from below, and whether the words go right there.
 
-    owners: np.ndarray
+    The words are in the order of falling depth, so the first ``counts[n]`` have a fork at level n.
+    """
+
+    counts: list[int]
     forks: np.ndarray
     turns: np.ndarray
 
+    def spread(self, by_word: np.ndarray) -> np.ndarray:
+        """Each fork's value of its word."""
+        return np.concatenate([by_word[:count] for count in self.counts])
+
+    def summed(self, by_fork: np.ndarray, words: int) -> np.ndarray:
+        """Each word's sum over its forks."""
+        totals, done = np.zeros((words, *by_fork.shape[1:]), by_fork.dtype), 0
+        for count in self.counts:
+            totals[:count] += by_fork[done : done + count]
+            done += count
+        return totals
+
 
 class Vocabulary(NamedTuple):
     """The hashed head words by falling count, where each class ``starts``, and the forks' odds.
@@ -75,12 +90,13 @@ class Vocabulary(NamedTuple):
         found = pc.index_in(pa.array(hashes.view(np.int64)), value_set=pa.array(self.words))
         return found.fill_null(len(self.words)).to_numpy()
 
-    def classes(self, ranks: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.starts, ranks, "right") - 1
+    def classes(self) -> np.ndarray:
+        """The class of each rank."""
+        return np.repeat(np.arange(CLASSES, dtype=np.int16), np.diff(self.starts))
 
     def neighbours(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The inputs on both sides of every word, within its own text. Rare words give a class."""
-        inputs = _INPUT_WORDS + np.repeat(np.arange(CLASSES, dtype=np.int16), np.diff(self.starts))
+        inputs = _INPUT_WORDS + self.classes()
         common = min(_INPUT_WORDS, len(self.words))
         inputs[:common] = np.arange(common)
         padded = np.insert(inputs[ranks], np.repeat(bounds, REACH), _EDGE)
@@ -88,13 +104,10 @@ class Vocabulary(NamedTuple):
         sides = [np.roll(padded, step)[is_word] for step in range(-REACH, REACH + 1) if step]
         return np.stack(sides, axis=1)
 
-    def paths(self, ranks: np.ndarray, classes: np.ndarray) -> Paths:
-        starts = self.starts[classes]
-        leaves = self.starts[classes + 1] + ranks - 2 * starts
-        depths = np.frexp(leaves)[1] - 1
-        owners = np.repeat(np.arange(len(ranks)), depths)
-        nodes = leaves[owners] >> (np.arange(len(owners)) - bounds_of(depths)[owners])
-        return Paths(owners, starts[owners] + (nodes >> 1), (nodes & 1).astype(np.float32))
+    def leaves(self) -> np.ndarray:
+        """The node of each rank in the tree of its class."""
+        classes = self.classes()
+        return self.starts[classes + 1] + np.arange(len(classes)) - 2 * self.starts[classes]
 
 
 class _Pass(NamedTuple):
@@ -115,6 +128,8 @@ class WindowNetwork:
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
         self.vocabulary, self.weights = vocabulary, weights.copy()
+        self._classes, self._leaves = vocabulary.classes().astype(np.intp), vocabulary.leaves()
+        self._depths = (np.frexp(self._leaves)[1] - 1).astype(np.int8)
         self._dense, forks = np.split(self.weights, _DENSE_BOUNDS[-1:])
         parts = np.split(self._dense, _DENSE_BOUNDS[1:-1])
         self.layers = [part.reshape(shape) for part, shape in zip(parts, _DENSE_SHAPES)]
@@ -133,12 +148,13 @@ class WindowNetwork:
 
     def log_probabilities(self, neighbours: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         found = np.empty(len(ranks))
-        for step in (slice(at, at + STEP_WORDS) for at in range(0, len(ranks), STEP_WORDS)):
-            own = self._forward(neighbours[step], ranks[step])
-            count, against = len(own.classes), own.odds * (1 - 2 * own.paths.turns)
+        for start in range(0, len(ranks), STEP_WORDS):
+            step = start + self._deepest_first(ranks[start : start + STEP_WORDS])
+            own = self._forward(neighbours.take(step, axis=0), ranks[step])
+            against = own.odds * (1 - 2 * own.paths.turns)
             losses = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
-            found[step] = np.log(own.chances[own.classes, np.arange(count)] + 1e-30)
-            found[step] -= np.bincount(own.paths.owners, losses, count)
+            of_classes = np.log(own.chances[own.classes, np.arange(len(step))] + 1e-30)
+            found[step] = of_classes - own.paths.summed(losses, len(step))
         return found
 
     def learn(self, neighbours: np.ndarray, ranks: np.ndarray, rate: float) -> None:
@@ -146,18 +162,19 @@ class WindowNetwork:
         dense, forks, fork_slopes = self.slopes(neighbours, ranks)
         self._squares += dense**2
         self._dense -= rate * dense / np.sqrt(self._squares)
-        np.add.at(self._fork_squares, forks, np.einsum("ij,ij->i", fork_slopes, fork_slopes))
-        fork_slopes *= (-_FORK_RATE * rate / np.sqrt(self._fork_squares[forks]))[:, None]
+        np.add.at(self._fork_squares, forks, _row_products(fork_slopes, fork_slopes))
+        fork_slopes *= _widened(-_FORK_RATE * rate / np.sqrt(self._fork_squares.take(forks)))
         _add_rows(self.forks, forks, fork_slopes)
 
     def slopes(self, neighbours: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
         """The gradient of the words' cross-entropy: for the dense layers, and by fork passed."""
         embeddings, first, _, second, _, narrowing = self.layers
-        own = self._forward(neighbours, ranks)
-        errors, fork_errors = own.chances, (logistic(own.odds) - own.paths.turns)[:, None]
+        order = self._deepest_first(ranks)
+        neighbours = neighbours.take(order, axis=0).astype(np.intp)
+        own = self._forward(neighbours, ranks[order])
+        errors, fork_errors = own.chances, _widened(logistic(own.odds) - own.paths.turns)
         errors[own.classes, np.arange(len(ranks))] -= 1
-        context_errors = np.zeros((len(ranks), _FORK_WIDTH), errors.dtype)
-        _add_rows(context_errors, own.paths.owners, fork_errors * own.fork_weights)
+        context_errors = own.paths.summed(fork_errors * own.fork_weights, len(ranks))
         hidden_errors = (errors.T @ second.T + context_errors @ narrowing.T) * (own.hidden > 0)
         input_errors, by_neighbour = np.zeros_like(embeddings), hidden_errors @ first.T
         _add_rows(input_errors, neighbours.ravel(), by_neighbour.reshape(-1, _EMBEDDING))
@@ -171,22 +188,43 @@ class WindowNetwork:
         )
         return np.concatenate(dense, axis=None), own.paths.forks, fork_errors * own.contexts
 
+    def _deepest_first(self, ranks: np.ndarray) -> np.ndarray:
+        return np.argsort(-self._depths.take(ranks), kind="stable")
+
+    def _paths(self, ranks: np.ndarray, classes: np.ndarray) -> Paths:
+        depths, leaves = self._depths.take(ranks), self._leaves.take(ranks)
+        counts = np.searchsorted(-depths, -np.arange(depths[0] + 1)).tolist()
+        nodes = np.concatenate([leaves[:count] >> level for level, count in enumerate(counts)])
+        within = Paths(counts, nodes >> 1, (nodes & 1).astype(np.float32))
+        return within._replace(forks=within.forks + within.spread(self.vocabulary.starts[classes]))
+
     def _forward(self, neighbours: np.ndarray, ranks: np.ndarray) -> _Pass:
         embeddings, first, first_bias, second, second_bias, narrowing = self.layers
         inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
-        hidden = np.maximum(inputs @ first + first_bias, 0)
+        hidden = inputs @ first
+        hidden += first_bias
+        hidden *= hidden > 0
         chances = second.T @ hidden.T + second_bias[:, None]
         chances -= chances.max(axis=0)
         np.exp(chances, out=chances)
         chances /= chances.sum(axis=0)
 
-        classes = self.vocabulary.classes(ranks)
-        paths = self.vocabulary.paths(ranks, classes)
-        sides = (hidden @ narrowing).take(paths.owners, 0), self.forks.take(paths.forks, 0)
-        odds = self.vocabulary.fork_odds[paths.forks] + np.einsum("ij,ij->i", *sides)
+        classes = self._classes.take(ranks)
+        paths = self._paths(ranks, classes)
+        sides = paths.spread(hidden @ narrowing), self.forks.take(paths.forks, axis=0)
+        odds = self.vocabulary.fork_odds.take(paths.forks) + _row_products(*sides)
         return _Pass(classes, paths, inputs, hidden, chances, *sides, odds)
 
 
+def _widened(by_fork: np.ndarray) -> np.ndarray:
+    """Broadcasting along rows this short is slower than repeating the values."""
+    return by_fork.repeat(_FORK_WIDTH).reshape(-1, _FORK_WIDTH)
+
+
+def _row_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * second) @ np.ones(first.shape[1], first.dtype)
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``np.add.at`` is fast only in one dimension, and a complex number moves two values."""
     pairs = np.result_type(table, np.complex64)

@@ -1,4 +1,3 @@
-import math
 import random
 import re
 from collections import Counter
@@ -101,7 +100,7 @@ def test_a_crowd_of_half_alike_forms_loses_no_link_and_is_far_from_all_pairs(
     found = find_near_duplicates(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert len(links) >= count // 5
     assert [row.component_id for row in found] == smallest_reachable(count, links)
-    assert len(proposed) == 2 and sum(proposed) < math.comb(count, 2) / 100
+    assert len(proposed) == 2 and sum(proposed) < 8 * count
 
 
 @pytest.mark.parametrize("percent", [30, 50, 90, 100])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pinpost.llm.batches import Shared, slices, word_hashes
 from pinpost.llm.frames import attach, sum_vectors, vector_row
-from pinpost.llm.window_network import CLASSES, STEP_WORDS, Vocabulary, WindowNetwork
+from pinpost.llm.window_network import STEP_WORDS, Vocabulary, WindowNetwork
 from pinpost.sources.scratch import materialize
 from pinpost.sources.sizes import estimated_bytes
 
@@ -60,9 +60,8 @@ def train(
     # The tail keeps one share for any word that was never seen.
     tail_total = total - head_counts.sum() + _SMOOTHING * (distinct - len(head_counts) + 1)
 
-    vocabulary = Vocabulary.of_counts(head["word"].to_numpy(), head_counts)
-    masses = np.bincount(vocabulary.classes(), np.append(head_counts, tail_total), CLASSES)
-    weights = WindowNetwork.untrained(vocabulary, masses).weights
+    vocabulary = Vocabulary.of_counts(head["word"].to_numpy(), head_counts, tail_total)
+    weights = WindowNetwork.untrained(vocabulary).weights
 
     spark = documents.sparkSession
     copies = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // _BYTES_PER_COPY)

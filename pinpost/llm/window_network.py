@@ -1,20 +1,22 @@
 """A network that predicts a hidden word from the words on both sides of it.
 
-Its output is a hierarchical softmax (Morin and Bengio, 2005). A first softmax picks one of a few
-classes of words, and within the class a binary tree leads to the word itself. Every fork of a tree
-has weights of its own and sees the context, so a word's cost is the logarithm of the vocabulary.
+Its output has two levels. One softmax picks among a few classes of words, and another among a few
+hidden states. Each word's count is divided among the states, and given a class and a state, a
+word's chance is its part of their count (Saul and Pereira, 1997). So the context chooses every
+word, at a cost that doesn't grow with the vocabulary.
 """
 
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pinpost.llm.batches import bounds_of, logistic
+from pinpost.llm.batches import bounds_of
 
 CLASSES = 32
-TAIL = CLASSES - 1
+STATES = 16
 REACH = 2
 STEP_WORDS = 1024
 
@@ -22,207 +24,158 @@ _INPUT_WORDS = 2048
 _EDGE = _INPUT_WORDS + CLASSES
 _EMBEDDING = 12
 _HIDDEN = 32
-_FORK_WIDTH = 8
-# The layers that every step touches. The forks' weights follow them.
+# The layers that every step touches. The words' shares of the states follow them.
 _DENSE_SHAPES = (
     (_EDGE + 1, _EMBEDDING),
     (2 * REACH * _EMBEDDING, _HIDDEN),
     (_HIDDEN,),
-    (_HIDDEN, CLASSES),
-    (CLASSES,),
-    (_HIDDEN, _FORK_WIDTH),
+    (_HIDDEN, CLASSES + STATES),
+    (CLASSES + STATES,),
 )
 _DENSE_BOUNDS = bounds_of([np.prod(shape) for shape in _DENSE_SHAPES])
-# Each fork is passed far less often than the other layers, and so takes longer steps.
-_FORK_RATE = 3.0
-
-
-class Paths(NamedTuple):
-    """The forks above some words, level by level from below, and whether the words go right there.
-
-    The words are in the order of falling depth, so the first ``counts[n]`` have a fork at level n.
-    """
-
-    counts: list[int]
-    forks: np.ndarray
-    turns: np.ndarray
-
-    def spread(self, by_word: np.ndarray) -> np.ndarray:
-        """Each fork's value of its word."""
-        return np.concatenate([by_word[:count] for count in self.counts])
-
-    def summed(self, by_fork: np.ndarray, words: int) -> np.ndarray:
-        """Each word's sum over its forks."""
-        totals, done = np.zeros((words, *by_fork.shape[1:]), by_fork.dtype), 0
-        for count in self.counts:
-            totals[:count] += by_fork[done : done + count]
-            done += count
-        return totals
+# An occurrence moves its word's shares by this over the root of the word's count, up to a limit.
+_SHARE_RATE = 4.0
+_LONGEST_STEP = 0.2
+_LEAST_SHARE = 0.002
+_FIRST_CONTRAST = 60
+_STEPS_PER_RECOUNT = 128
 
 
 class Vocabulary(NamedTuple):
-    """The hashed head words by falling count, where each class ``starts``, and the forks' odds.
-
-    A word is known by its rank, and all words beyond the head share the next one. The tree of a
-    class of n words is a heap: its forks are the nodes 1 to n - 1, and its words the next n.
-    ``fork_odds`` are the log-odds of going right by the words' counts alone.
-    """
+    """The hashed head words by falling count. The other arrays have one more entry, the rest."""
 
     words: np.ndarray
-    starts: np.ndarray
-    fork_odds: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
 
     @classmethod
-    def of_counts(cls, words: np.ndarray, counts: np.ndarray) -> Self:
+    def of_counts(cls, words: np.ndarray, counts: np.ndarray, rest: float) -> Self:
         """Classes take equal shares of the text, so the commonest words have one each."""
-        shares = bounds_of(counts)[:-1] * TAIL // max(1, counts.sum())
-        starts = np.searchsorted(shares, np.arange(CLASSES))
-        fork_odds = np.zeros(len(words) + 1, np.float32)
-        for start, size in zip(starts, np.diff(starts)):
-            masses = np.append(np.zeros(size), counts[start : start + size])
-            for level in reversed(range(int(size).bit_length())):
-                forks = np.arange(2**level, min(2 ** (level + 1), size))
-                masses[forks] = masses[2 * forks] + masses[2 * forks + 1]
-                fork_odds[start + forks] = np.log(masses[2 * forks + 1] / masses[2 * forks])
-        return cls(words, np.append(starts, len(words) + 1).astype(np.int32), fork_odds)
+        classes = bounds_of(counts)[:-1] * (CLASSES - 1) // max(1, counts.sum())
+        return cls(words, np.append(counts, float(rest)), np.append(classes, CLASSES - 1))
 
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         found = pc.index_in(pa.array(hashes.view(np.int64)), value_set=pa.array(self.words))
         return found.fill_null(len(self.words)).to_numpy()
 
-    def classes(self) -> np.ndarray:
-        """The class of each rank."""
-        return np.repeat(np.arange(CLASSES, dtype=np.int16), np.diff(self.starts))
+    def class_counts(self) -> np.ndarray:
+        return np.bincount(self.classes, self.counts)
 
     def neighbours(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The inputs on both sides of every word, within its own text. Rare words give a class."""
-        inputs = _INPUT_WORDS + self.classes()
-        common = min(_INPUT_WORDS, len(self.words))
+        inputs, common = _INPUT_WORDS + self.classes, min(_INPUT_WORDS, len(self.words))
         inputs[:common] = np.arange(common)
-        padded = np.insert(inputs[ranks], np.repeat(bounds, REACH), _EDGE)
+        padded = np.insert(inputs.astype(np.int16)[ranks], np.repeat(bounds, REACH), _EDGE)
         is_word = padded != _EDGE
         sides = [np.roll(padded, step)[is_word] for step in range(-REACH, REACH + 1) if step]
         return np.stack(sides, axis=1)
 
-    def leaves(self) -> np.ndarray:
-        """The node of each rank in the tree of its class."""
-        classes = self.classes()
-        return self.starts[classes + 1] + np.arange(len(classes)) - 2 * self.starts[classes]
-
 
 class _Pass(NamedTuple):
-    """A forward pass. ``chances`` has a column per word, and the last three a row per fork."""
+    """A forward pass. Chances have a column per example; ``joint`` is of a state and the word."""
 
     classes: np.ndarray
-    paths: Paths
     inputs: np.ndarray
     hidden: np.ndarray
     chances: np.ndarray
-    contexts: np.ndarray
-    fork_weights: np.ndarray
-    odds: np.ndarray
+    joint: np.ndarray
 
 
 class WindowNetwork:
-    """Embeddings of the neighbours, one hidden layer and the outputs, all views of ``weights``."""
+    """Embeddings, one hidden layer, the outputs and the words' ``shares``: views of ``weights``."""
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray):
         self.vocabulary, self.weights = vocabulary, weights.copy()
-        self._classes, self._leaves = vocabulary.classes().astype(np.intp), vocabulary.leaves()
-        self._depths = (np.frexp(self._leaves)[1] - 1).astype(np.int8)
-        self._dense, forks = np.split(self.weights, _DENSE_BOUNDS[-1:])
+        self._dense, shares = np.split(self.weights, _DENSE_BOUNDS[-1:])
         parts = np.split(self._dense, _DENSE_BOUNDS[1:-1])
         self.layers = [part.reshape(shape) for part, shape in zip(parts, _DENSE_SHAPES)]
-        self.forks = forks.reshape(-1, _FORK_WIDTH)
-        self._squares, self._fork_squares = map(np.ones_like, (self._dense, self.forks[:, 0]))
+        self.shares = shares.reshape(-1, STATES)
+
+        within = vocabulary.counts / vocabulary.class_counts()[vocabulary.classes]
+        self._within, self._log_within = within.astype(weights.dtype), np.log(within)
+        self._moves = (_SHARE_RATE / vocabulary.counts**0.5).clip(0, _LONGEST_STEP).astype("f4")
+        members = vocabulary.classes[:_INPUT_WORDS, None] == np.arange(CLASSES)
+        self._common = members * self._within[:_INPUT_WORDS, None]
+        self._squares, self._steps = np.ones_like(self._dense), 0
+        self._recount()
 
     @classmethod
-    def untrained(cls, vocabulary: Vocabulary, class_masses: np.ndarray) -> Self:
-        """Small random weights, with biases that already predict the words' frequencies."""
+    def untrained(cls, vocabulary: Vocabulary) -> Self:
+        """Small random weights and even shares, which already predict the words' frequencies."""
         dense = np.random.default_rng(0).normal(0, 0.1, _DENSE_BOUNDS[-1])
-        forks = np.zeros(len(vocabulary.fork_odds) * _FORK_WIDTH)
-        network = cls(vocabulary, np.concatenate((dense, forks), dtype=np.float32))
+        shares = np.full(len(vocabulary.counts) * STATES, 1 / STATES)
+        network = cls(vocabulary, np.concatenate((dense, shares), dtype=np.float32))
         # A class without words starts so low that it never takes a share.
-        network.layers[4][:] = np.log(class_masses / class_masses.sum() + 1e-30)
+        counts = vocabulary.class_counts()
+        network.layers[-1][:CLASSES] = np.log(counts / counts.sum() + 1e-30)
+        # States that depend on the context from the start can part the words at once.
+        network.layers[-2][:, CLASSES:] *= _FIRST_CONTRAST
         return network
 
     def log_probabilities(self, neighbours: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        found = np.empty(len(ranks))
-        for start in range(0, len(ranks), STEP_WORDS):
-            step = start + self._deepest_first(ranks[start : start + STEP_WORDS])
-            own = self._forward(neighbours.take(step, axis=0), ranks[step])
-            against = own.odds * (1 - 2 * own.paths.turns)
-            losses = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
-            of_classes = np.log(own.chances[own.classes, np.arange(len(step))] + 1e-30)
-            found[step] = of_classes - own.paths.summed(losses, len(step))
+        found = self._log_within.take(ranks)
+        for step in (slice(at, at + STEP_WORDS) for at in range(0, len(ranks), STEP_WORDS)):
+            own = self._forward(neighbours[step], ranks[step])
+            of_classes = own.chances[own.classes, np.arange(len(own.classes))] + 1e-30
+            found[step] += np.log(of_classes * own.joint.sum(axis=0))
         return found
 
     def learn(self, neighbours: np.ndarray, ranks: np.ndarray, rate: float) -> None:
-        """One step of AdaGrad. Only the forks on the way to these words change."""
-        dense, forks, fork_slopes = self.slopes(neighbours, ranks)
-        self._squares += dense**2
-        self._dense -= rate * dense / np.sqrt(self._squares)
-        np.add.at(self._fork_squares, forks, _row_products(fork_slopes, fork_slopes))
-        fork_slopes *= _widened(-_FORK_RATE * rate / np.sqrt(self._fork_squares.take(forks)))
-        _add_rows(self.forks, forks, fork_slopes)
-
-    def slopes(self, neighbours: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The gradient of the words' cross-entropy: for the dense layers, and by fork passed."""
-        embeddings, first, _, second, _, narrowing = self.layers
-        order = self._deepest_first(ranks)
-        neighbours = neighbours.take(order, axis=0).astype(np.intp)
-        own = self._forward(neighbours, ranks[order])
-        errors, fork_errors = own.chances, _widened(logistic(own.odds) - own.paths.turns)
+        """One step of AdaGrad for the layers, and of stochastic EM for these words' shares."""
+        slopes, states = self.slopes(neighbours, ranks)
+        self._squares += slopes**2
+        self._dense -= rate * slopes / np.sqrt(self._squares)
+        shares = self.shares.take(ranks, axis=0)
+        shares += ((states + _LEAST_SHARE - shares.T) * self._moves.take(ranks)).T
+        self.shares[ranks] = shares
+        self._steps += 1
+        self._recount(self._steps % _STEPS_PER_RECOUNT == 0)
+
+    def slopes(self, neighbours: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The layers' gradient of the words' cross-entropy, and each example's likely states."""
+        embeddings, first, _, second, _ = self.layers
+        neighbours = neighbours.astype(np.intp)
+        own = self._forward(neighbours, ranks)
+        errors, states = own.chances, own.joint / own.joint.sum(axis=0)
+        errors[CLASSES:] -= states
         errors[own.classes, np.arange(len(ranks))] -= 1
-        context_errors = own.paths.summed(fork_errors * own.fork_weights, len(ranks))
-        hidden_errors = (errors.T @ second.T + context_errors @ narrowing.T) * (own.hidden > 0)
+        hidden_errors = (errors.T @ second.T) * (own.hidden > 0)
         input_errors, by_neighbour = np.zeros_like(embeddings), hidden_errors @ first.T
         _add_rows(input_errors, neighbours.ravel(), by_neighbour.reshape(-1, _EMBEDDING))
-        dense = (
+        slopes = (
             input_errors,
             own.inputs.T @ hidden_errors,
-            hidden_errors.sum(axis=0),
+            np.ones_like(states[0]) @ hidden_errors,
             own.hidden.T @ errors.T,
             errors.sum(axis=1),
-            own.hidden.T @ context_errors,
         )
-        return np.concatenate(dense, axis=None), own.paths.forks, fork_errors * own.contexts
+        return np.concatenate(slopes, axis=None), states
 
-    def _deepest_first(self, ranks: np.ndarray) -> np.ndarray:
-        return np.argsort(-self._depths.take(ranks), kind="stable")
-
-    def _paths(self, ranks: np.ndarray, classes: np.ndarray) -> Paths:
-        depths, leaves = self._depths.take(ranks), self._leaves.take(ranks)
-        counts = np.searchsorted(-depths, -np.arange(depths[0] + 1)).tolist()
-        nodes = np.concatenate([leaves[:count] >> level for level, count in enumerate(counts)])
-        within = Paths(counts, nodes >> 1, (nodes & 1).astype(np.float32))
-        return within._replace(forks=within.forks + within.spread(self.vocabulary.starts[classes]))
+    def _recount(self, rare_too: bool = True) -> None:
+        """Add up each class's shares. Those of rare words change slowly, and may lag behind."""
+        if rare_too:
+            starts = np.searchsorted(self.vocabulary.classes, np.arange(CLASSES + 1))
+            spans = pairwise(starts.clip(_INPUT_WORDS))
+            self._of_rare = np.stack([self._within[a:b] @ self.shares[a:b] for a, b in spans], 1)
+        self._class_shares = self._of_rare + self.shares[:_INPUT_WORDS].T @ self._common
 
     def _forward(self, neighbours: np.ndarray, ranks: np.ndarray) -> _Pass:
-        embeddings, first, first_bias, second, second_bias, narrowing = self.layers
+        embeddings, first, first_bias, second, second_bias = self.layers
         inputs = embeddings.take(neighbours, axis=0).reshape(len(neighbours), -1)
         hidden = inputs @ first
         hidden += first_bias
         hidden *= hidden > 0
-        chances = second.T @ hidden.T + second_bias[:, None]
-        chances -= chances.max(axis=0)
-        np.exp(chances, out=chances)
-        chances /= chances.sum(axis=0)
-
-        classes = self._classes.take(ranks)
-        paths = self._paths(ranks, classes)
-        sides = paths.spread(hidden @ narrowing), self.forks.take(paths.forks, axis=0)
-        odds = self.vocabulary.fork_odds.take(paths.forks) + _row_products(*sides)
-        return _Pass(classes, paths, inputs, hidden, chances, *sides, odds)
-
-
-def _widened(by_fork: np.ndarray) -> np.ndarray:
-    """Broadcasting along rows this short is slower than repeating the values."""
-    return by_fork.repeat(_FORK_WIDTH).reshape(-1, _FORK_WIDTH)
-
-
-def _row_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first * second) @ np.ones(first.shape[1], first.dtype)
+        outputs = second.T @ hidden.T
+        outputs += second_bias[:, None]
+        for level in (outputs[:CLASSES], outputs[CLASSES:]):
+            level -= level.max(axis=0)
+            # Subnormal numbers would slow all further arithmetic down.
+            np.exp(level.clip(-30, 0, out=level), out=level)
+            level /= level.sum(axis=0)
+        classes = self.vocabulary.classes.take(ranks)
+        joint = outputs[CLASSES:] / self._class_shares.take(classes, axis=1)
+        joint *= self.shares.take(ranks, axis=0).T
+        return _Pass(classes, inputs, hidden, outputs, joint)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -65,27 +65,27 @@ def test_a_word_is_predicted_from_both_sides_and_only_within_its_text(model):
 
 
 def test_scores_equal_a_plain_forward_pass(spark, model):
-    network, (head, starts, fork_odds) = WindowNetwork(*model[:2]), model.vocabulary
-    embeddings, first, first_bias, second, second_bias, narrowing = network.layers
+    network, (head, head_counts, classes) = WindowNetwork(*model[:2]), model.vocabulary
+    embeddings, first, first_bias, second, second_bias = network.layers
     text = " ".join([*sentence(3, 40), "rare", "unseen", *WORDS])
     hashes, counts = word_hashes(pa.array([text]))[0].view(np.int64), dict(model.counts.collect())
     ranks = [[*head, own].index(own) for own in hashes]
-    classes = [max(no for no in range(CLASSES) if starts[no] <= rank) for rank in ranks]
     inputs = [-1, -1, *(rank if rank < len(head) else -2 for rank in ranks), -1, -1]
+    by_state = head_counts[:, None] * network.shares
+
+    def softmax(logits):
+        chances = np.exp(np.maximum(logits - logits.max(), -30))
+        return chances / chances.sum()
 
     total = 0.0
-    for at, (word, rank, own) in enumerate(zip(hashes, ranks, classes)):
+    for at, (word, rank) in enumerate(zip(hashes, ranks)):
         window = np.concatenate([embeddings[inputs[at + step]] for step in (4, 3, 1, 0)])
-        hidden = np.maximum(window.astype(float) @ first + first_bias, 0)
-        logits = hidden @ second + second_bias
-        total += logits[own] - np.logaddexp.reduce(logits)
+        logits = np.maximum(window.astype(float) @ first + first_bias, 0) @ second + second_bias
+        given_state = by_state[rank] / by_state[classes == classes[rank]].sum(axis=0)
+        total += math.log(softmax(logits[:CLASSES])[classes[rank]])
+        total += math.log(softmax(logits[CLASSES:]) @ given_state)
         if rank == len(head):
             total += math.log((counts.get(word, 0) + 0.5) / model.tail_total)
-        path = f"{starts[own + 1] - starts[own] + rank - starts[own]:b}"
-        for depth in range(1, len(path)):
-            fork = starts[own] + int(path[:depth], 2)
-            odds = fork_odds[fork] + hidden @ narrowing @ network.forks[fork]
-            total -= np.logaddexp(0, -odds if path[depth] == "1" else odds)
     assert scores(spark, model, [text])[0].log_likelihood == pytest.approx(total, 1e-4)
 
 
@@ -93,16 +93,15 @@ def test_the_gradient_equals_finite_differences(model):
     hashes, bounds = word_hashes(pa.array([" ".join(WORDS)]))
     ranks = model.vocabulary.ranks(hashes)
     examples = model.vocabulary.neighbours(ranks, bounds), ranks
-    chance = np.random.default_rng(0)
-    weights, direction = chance.normal(0, 0.3, (2, len(model.weights)))
-
-    network = WindowNetwork(model.vocabulary, weights)
-    dense, forks, fork_slopes = network.slopes(*examples)
-    by_fork = np.zeros_like(network.forks)
-    np.add.at(by_fork, forks, fork_slopes)
-    moved = (WindowNetwork(model.vocabulary, weights + step * direction) for step in (-1e-6, 1e-6))
-    before, after = (own.log_probabilities(*examples).sum() for own in moved)
-    assert np.append(dense, by_fork) @ direction == pytest.approx((before - after) / 2e-6, 1e-4)
+    shares, chance = WindowNetwork(*model[:2]).shares, np.random.default_rng(0)
+    layers, direction = chance.normal(0, 0.3, (2, model.weights.size - shares.size))
+
+    def network(step):
+        return WindowNetwork(model.vocabulary, np.append(layers + step * direction, shares))
+
+    slopes, _ = network(0).slopes(*examples)
+    before, after = (network(step).log_probabilities(*examples).sum() for step in (-1e-6, 1e-6))
+    assert slopes @ direction == pytest.approx((before - after) / 2e-6, 1e-4)
 
 
 def test_the_context_chooses_the_word_within_its_class(spark):

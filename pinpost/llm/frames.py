@@ -92,28 +92,34 @@ def text_bytes(text: Column | str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def vector_row(vector: np.ndarray) -> pa.RecordBatch:
-    """A task's contribution to ``sum_vectors`` or ``reduce_vectors``."""
-    return pa.record_batch({"vector": pa.array([vector.astype(np.float64).tobytes()])})
+def vector_row(vector: np.ndarray, kind: type = np.float64) -> pa.RecordBatch:
+    """A task's contribution to ``sum_vectors`` or ``reduce_vectors`` of the same ``kind``."""
+    return pa.record_batch({"vector": pa.array([vector.astype(kind).tobytes()])})
 
 
-def sum_vectors(vectors: DataFrame, length: int) -> np.ndarray:
+def sum_vectors(vectors: DataFrame, length: int, kind: type = np.float64) -> np.ndarray:
     """Add up one ``vector_row`` per task."""
-    return reduce_vectors(vectors, np.add, length)
+    return reduce_vectors(vectors, np.add, length, kind)
 
 
 def reduce_vectors(
-    vectors: DataFrame, merge: Callable[[np.ndarray, np.ndarray], np.ndarray], length: int
+    vectors: DataFrame,
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    length: int,
+    kind: type = np.float64,
 ) -> np.ndarray:
     """Merge one ``vector_row`` per task into zeros, in a tree, so that only a few are collected."""
 
+    def merged(values: Iterable[bytes]) -> np.ndarray:
+        return reduce(merge, (np.frombuffer(own, kind) for own in values), np.zeros(length, kind))
+
     def merge_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = (np.frombuffer(value.as_buffer()) for batch in batches for value in batch["vector"])
-        yield vector_row(reduce(merge, own, np.zeros(length)))
+        values = (value.as_buffer() for batch in batches for value in batch["vector"])
+        yield vector_row(merged(values), kind)
 
     tasks = vectors.rdd.getNumPartitions()
     while tasks > max(1, min(_LAST_TASKS, _COLLECTED_NUMBERS // length)):
         tasks = math.ceil(tasks / _VECTORS_PER_TASK)
         dealt = vectors.withColumn("task", F.spark_partition_id()).repartitionById(tasks, "task")
         vectors = dealt.mapInArrow(merge_all, "vector binary")
-    return reduce(merge, (np.frombuffer(row.vector) for row in vectors.collect()), np.zeros(length))
+    return merged(row.vector for row in vectors.collect())

@@ -70,8 +70,10 @@ def train(
         share = share.coalesce(min(copies, share.rdd.getNumPartitions() or 1))
         with Shared(spark, (vocabulary, weights)) as shared:
             learn = partial(_train_copy, shared, _LEARNING_RATE / (1 + no / rounds))
-            summed = sum_vectors(share.mapInArrow(learn, "vector binary"), len(weights) + 1)
-        weights = (weights + summed[:-1] / max(1, summed[-1])).astype(np.float32)
+            changes = share.mapInArrow(learn, "vector binary")
+            summed = sum_vectors(changes, len(weights) + 1, np.float32)
+        summed /= max(1, summed[-1])
+        weights += summed[:-1]
     return MaskedModel(vocabulary, weights, counts, float(tail_total))
 
 
@@ -132,7 +134,7 @@ def _train_copy(
             chosen = order[start : start + STEP_WORDS]
             network.learn(neighbours.take(chosen, axis=0), ranks[chosen], rate)
         seen += len(ranks)
-    yield vector_row(np.append(network.weights - weights, 1.0) * seen)
+    yield vector_row(np.append(network.weights - weights, 1.0) * seen, np.float32)
 
 
 def _score_heads(model: Shared, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

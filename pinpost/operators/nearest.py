@@ -6,17 +6,17 @@ and ``result_lon``; its other columns are carried along.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinpost.functions.geo import EARTH_RADIUS_M, UNITED_KINGDOM, Box
-from pinpost.functions.values import row_total
 from pinpost.operators.joins import SALT, lookup_join, salt_sides
 from pinpost.operators.site_tree import SiteTree, as_sites, candidate, nearest_anywhere
 from pinpost.sources.scratch import materialize, materialize_in_buckets, shuffle_partitions
-from pinpost.sources.sizes import fits_broadcast
+from pinpost.sources.sizes import fits_broadcast, in_tasks, tasks_needed
 
 RADIUS_M = 100.0
 
@@ -26,6 +26,7 @@ CELL_CAPACITY = 64
 _POINT = ("lat", "lon")
 _CELLS_PER_SITE = 4
 _HARMLESS_POINTS = 1_000
+_KEY_HASH = "_key_hash"
 
 
 class PostcodeIndex:
@@ -35,6 +36,7 @@ class PostcodeIndex:
     cells from which it can be reached, so a search is one equi-join on the cell. The postcodes of
     overfull cells go to a ``SiteTree`` instead. Thus neither a dense city nor a position shared by
     many postcodes makes the work grow with points times postcodes, and the answer stays exact.
+    The join's tasks grow in number with the points and postcodes, so that each stays small.
 
     An index that is ``reused`` for many searches, and too large to broadcast, stores its lists once
     in buckets by cell. A search then shuffles only its own points.
@@ -57,8 +59,10 @@ class PostcodeIndex:
         self._tree = None
 
         housed = self._sites.withColumn("_cell", self._grid.cell_of("site.result_"))
-        overfull = housed.groupBy("_cell").count().where(F.col("count") > cell_capacity)
-        if not overfull.isEmpty():
+        loads = housed.groupBy("_cell").count()
+        total, most = loads.agg(F.sum("count"), F.max("count")).first()
+        if total and most > cell_capacity:
+            overfull = loads.where(F.col("count") > cell_capacity)
             marked = lookup_join(housed, materialize(overfull, "overfull-cells"), ["_cell"])
             dense = materialize(marked.where("count IS NOT NULL").select("site"), "dense-sites")
             self._sites = materialize(marked.where("count IS NULL").select("site"), "sites")
@@ -67,62 +71,85 @@ class PostcodeIndex:
             self._tree_cells = materialize(tree_cells, "tree-cells")
 
         self._cells = self._grid.cells_in_reach(self._sites)
-        self._in_buckets = reused and not fits_broadcast(self._sites, _CELLS_PER_SITE)
-        if self._in_buckets:
-            self._cells = materialize_in_buckets(self._cells, "cells", "_cell")
+        self._listed = _CELLS_PER_SITE * (total or 0)
+        self._buckets = 0
+        if reused and not fits_broadcast(self._sites, _CELLS_PER_SITE):
+            # Half of each bucket's room is left for the points.
+            partitions = shuffle_partitions(gazetteer.sparkSession)
+            self._buckets = max(partitions, tasks_needed(2 * self._listed))
+            self._cells = materialize_in_buckets(self._cells, "cells", "_cell", self._buckets)
 
     def with_nearest(self, rows: DataFrame, key: Sequence[str] = _POINT) -> DataFrame:
         """Add the gazetteer's columns and ``distance_m`` to every row; they are null for a miss.
 
         ``key`` names columns that no two rows share. A row outside the box is a miss.
         """
-        pairs, group = self._pairs(rows, key)
-        row = F.first(F.struct(*rows.columns)).alias("_row")
-        nearest = pairs.groupBy(*group).agg(row, F.min("_found").alias("_found"))
-        return nearest.select("_row.*", "_found.site.*", "_found.distance_m")
+
+        def nearest(pairs: DataFrame, group: list[str]) -> DataFrame:
+            row = F.first(F.struct(*rows.columns)).alias("_row")
+            best = pairs.groupBy(*group).agg(row, F.min("_found").alias("_found"))
+            return best.select("_row.*", "_found")
+
+        found = self._search(rows, key, nearest)
+        return found.select(*rows.columns, "_found.site.*", "_found.distance_m")
 
     def with_candidates(self, rows: DataFrame, key: Sequence[str] = _POINT) -> DataFrame:
         """Each row once per near postcode, with ``candidate_no`` from 1; a miss gives no row."""
-        pairs, group = self._pairs(rows, key)
-        by_distance = Window.partitionBy(*group).orderBy("_found")
-        return (
-            pairs.where("_found IS NOT NULL")
-            .withColumn("candidate_no", F.row_number().over(by_distance))
-            .where(F.col("candidate_no") <= self.count)
-            .select(*rows.columns, "candidate_no", "_found.site.*", "_found.distance_m")
-        )
 
-    def _pairs(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """Each row with its candidates in ``_found``, and the columns to group them by."""
+        def first_few(pairs: DataFrame, group: list[str]) -> DataFrame:
+            by_distance = Window.partitionBy(*group).orderBy("_found")
+            return (
+                pairs.where("_found IS NOT NULL")
+                .withColumn("candidate_no", F.row_number().over(by_distance))
+                .where(F.col("candidate_no") <= self.count)
+                .select(*rows.columns, "candidate_no", "_found")
+            )
+
+        found = self._search(rows, key, first_few)
+        return found.select(*rows.columns, "candidate_no", "_found.site.*", "_found.distance_m")
+
+    def _search(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        choose: Callable[[DataFrame, list[str]], DataFrame],
+    ) -> DataFrame:
+        """What ``choose`` keeps of each row's candidates, given the columns to group them by."""
         located = rows.withColumn("_cell", F.when(self.box.contains(), self._grid.cell_of()))
-        if self._in_buckets:
-            pairs, on = self._pairs_in_buckets(located, key)
+        # Rows that could be broadcast are too few to be worth counting.
+        total = rows.count() if self._buckets or not fits_broadcast(rows) else 0
+        tasks = tasks_needed(total + self._listed)
+        if self._buckets and tasks <= self._buckets:
+            joins = self._joins_in_buckets(located, key, total)
         elif fits_broadcast(self._sites, _CELLS_PER_SITE):
-            pairs, on = self._joined(located, F.broadcast(self._cells))
+            pairs, on = self._joined(_by_key(located, key, total), F.broadcast(self._cells))
+            joins = [(pairs, [_KEY_HASH, *on])]
         else:
-            pairs, on = self._joined(*salt_sides(located, self._cells, ["_cell"], spread_by=key))
+            joins = [self._joined(*salt_sides(located, self._cells, ["_cell"], key, tasks=tasks))]
+        # With the keys that dealt the rows among its own, the grouping needs no shuffle.
+        chosen = reduce(DataFrame.unionByName, (choose(pairs, [*on, *key]) for pairs, on in joins))
         if self._tree is None:
-            # With the join's keys among its own, the grouping needs no shuffle.
-            return pairs, [*on, *key]
+            return chosen
 
         crowded = lookup_join(located, self._tree_cells, ["_cell"], "left_semi", spread_by=key)
         crowded = materialize(crowded.drop("_cell"), "crowded-rows")
         found = self._tree.search(crowded.select(*_POINT).distinct(), self.radius_m)
         more = lookup_join(crowded, materialize(found, "found"), _POINT, "inner", spread_by=key)
-        return pairs.select(*rows.columns, "_found").unionByName(more), list(key)
+        both = chosen.select(*rows.columns, "_found").unionByName(more)
+        return choose(_by_key(both, key, total * self.count), [_KEY_HASH, *key])
 
-    def _pairs_in_buckets(
-        self, located: DataFrame, key: Sequence[str]
-    ) -> tuple[DataFrame, list[str]]:
+    def _joins_in_buckets(
+        self, located: DataFrame, key: Sequence[str], total: int
+    ) -> list[tuple[DataFrame, list[str]]]:
         """A cell with more than a bucket's share of the points is taken out, and salted instead."""
-        share = row_total(located) / shuffle_partitions(located.sparkSession)
+        share = total / self._buckets
         loads = located.groupBy("_cell").count().where(F.col("count") > share + _HARMLESS_POINTS)
-        if not (hot := [cell for cell, _ in loads.collect()]):
-            return self._joined(located, self._cells)
+        if not (hot := dict(loads.collect())):
+            return [self._joined(located, self._cells)]
         is_hot = F.col("_cell").isNull() | F.col("_cell").isin(set(hot) - {None})
-        usual, _ = self._joined(located.where(~is_hot), self._cells)
-        sides = salt_sides(located.where(is_hot), self._cells.where(is_hot), ["_cell"], key)
-        return usual.unionByName(self._joined(*sides)[0].select(usual.columns)), []
+        sides = located.where(is_hot), self._cells.where(is_hot)
+        salted = salt_sides(*sides, ["_cell"], key, tasks=tasks_needed(sum(hot.values())))
+        return [self._joined(located.where(~is_hot), self._cells), self._joined(*salted)]
 
     def _joined(self, points: DataFrame, sites: DataFrame) -> tuple[DataFrame, list[str]]:
         """Each point with what it has ``_found`` in its cell, and the keys of that join."""
@@ -133,6 +160,11 @@ class PostcodeIndex:
         return joined.withColumn("_found", candidate(self.radius_m)), on
 
 
+def _by_key(rows: DataFrame, key: Sequence[str], total: int) -> DataFrame:
+    """The rows dealt by their key's hash. Dealt by floats, Spark would move them again to group."""
+    return in_tasks(rows.withColumn(_KEY_HASH, F.xxhash64(*key)), tasks_needed(total), _KEY_HASH)
+
+
 class _Grid:
     """Cells over a box, so large that a circle of the radius touches four of them at most."""
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pinpost.operators.nearest import PostcodeIndex, widen_search
 from pinpost.operators.repairs import repair_outside_points
 from pinpost.operators.site_tree import SiteTree, as_sites, nearest_anywhere
 from pinpost.schemas import COORDINATES, POINT
-from tests.support import NAN, assert_rows, frame, haversine, plan_of, rows_of
+from pinpost.sources import sizes
+from tests.support import NAN, assert_rows, frame, haversine, plan_of, rows_of, settings
 
 SITES = "postcode string, result_lat double, result_lon double"
 METRE = math.degrees(1 / EARTH_RADIUS_M)
@@ -161,3 +163,27 @@ def test_an_index_in_buckets_spreads_hot_cells_and_answers_as_any_other(spark, a
     found = PostcodeIndex(gazetteer, reused=True).with_nearest(rows, ["row_id"])
     assert "Bucketed: true" in plan_of(found) and "_salt" in plan_of(found)
     assert_rows(found, PostcodeIndex(gazetteer).with_nearest(rows, ["row_id"]))
+
+
+@pytest.mark.parametrize(
+    "broadcast_limit, options",
+    [("-1", {}), ("100k", {}), ("-1", {"reused": True}), ("100k", {"cell_capacity": 2})],
+    ids=["salted", "broadcast", "in buckets", "with a tree"],
+)
+def test_more_points_make_more_tasks_not_larger_ones(spark, monkeypatch, broadcast_limit, options):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 1_000, raising=False)
+    sites = [(f"P{no}", 51 + no / 500, -1.0) for no in range(100)]
+    gazetteer = frame(spark, SITES, [*sites, ("Q", 51.1, -1.0), ("R", 51.1, -1.0)])
+    # A third of the points share one position, and each lies beside the postcode that it names.
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 50, id % 100) AS no")
+    rows = rows.selectExpr("id", "no", "51.0001D + no / 500 AS lat", "-1D AS lon")
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with settings(spark, limits):
+        found = PostcodeIndex(gazetteer, **options).with_nearest(rows, ["id"])
+        found = found.select("id", "no", "postcode", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.id for row in found) == list(range(30_000))
+    assert all(row.postcode == f"P{row.no}" for row in found)
+    assert max(Counter(row.task for row in found).values()) < 3_000

@@ -92,7 +92,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     goes_on[1:-1] = in_word[1:] & in_word[:-1]
     goes_on[bounds] = False
     starts, ends = np.flatnonzero(in_word > goes_on[:-1]), np.flatnonzero(in_word > goes_on[1:]) + 1
+    return stretch_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end. No stretch may be empty."""
     # Most words are short, and are mixed eight bytes at a time, all together.
     eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     sizes, unread = ends - starts, slice(None)
@@ -103,7 +107,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         unread = np.flatnonzero(sizes > done + 8)
     long_words = (data[start:end] for start, end in zip(starts[unread], ends[unread]))
     hashes[unread] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -14,7 +14,6 @@ _LEAST_USES = 4
 _ROUND_SHARE = 1 / 8
 _LEAST_GAIN = 0.01
 _SYMBOLS = 2**16
-_SLOTS_PER_PAIR = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,61 +60,143 @@ def compress(ids: np.ndarray) -> Grammar:
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present).astype(ID)
     kind = symbol_type(len(alphabet))
-    sequence = (np.cumsum(present) - 1).astype(kind)[ids]
-    rules, lengths = [np.empty((0, 2), kind)], np.ones(len(alphabet), np.int64)
+    sequence = _Sequence((np.cumsum(present) - 1).astype(kind).take(ids), len(alphabet))
+    rules = [np.empty((0, 2), kind)]
 
-    while len(sequence) > 1 and (room := min(2 ** (8 * kind.itemsize), 2**24) - len(lengths)) > 0:
-        keys = sequence[:-1].astype(f"u{2 * kind.itemsize}") << (8 * kind.itemsize) | sequence[1:]
-        pairs, more_to_come = _frequent_pairs(keys, room)
-        places, chosen = _occurrences(keys, sequence, pairs)
+    while (room := min(2 ** (8 * kind.itemsize), 2**24) - len(sequence.lengths)) > 0:
+        pairs, more_to_come = _frequent_pairs(sequence.counts, room)
+        places, chosen = sequence.occurrences(pairs)
         pays = np.bincount(chosen, minlength=len(pairs)) >= _LEAST_USES
         if not pays.any():
             break
-        places, chosen, pairs = places[pays[chosen]], chosen[pays[chosen]], pairs[pays]
-        sequence[places] = (len(lengths) + np.cumsum(pays) - 1)[chosen]
-        sequence = np.delete(sequence, places + 1)
-        rules.append(np.stack((pairs >> (8 * kind.itemsize), pairs), axis=1).astype(kind))
-        lengths = np.concatenate((lengths, lengths[rules[-1]].sum(axis=1)))
-        if not more_to_come and len(places) < _LEAST_GAIN * len(sequence):
+        paying = np.flatnonzero(pays[chosen])
+        rules.append(sequence.sides[pairs[pays]])
+        sequence.replace(rules[-1], places[paying], (np.cumsum(pays) - 1)[chosen[paying]])
+        if not more_to_come and len(paying) < _LEAST_GAIN * sequence.size:
             break
-    return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :].astype(ID), sequence)
+    lengths = sequence.lengths[len(alphabet) :].astype(ID)
+    return Grammar(alphabet, np.concatenate(rules), lengths, sequence.remaining())
 
 
-def _frequent_pairs(keys: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
+def _frequent_pairs(counts: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
     """This round's pairs, rarest first, and whether rarer ones that would pay were left out."""
-    ordered = np.sort(keys)
-    bounds = run_bounds(ordered)
-    counts = np.diff(bounds)
     least = max(_LEAST_USES, int(counts.max() * _ROUND_SHARE))
     frequent = np.flatnonzero(counts >= least)
     # Ties are scrambled. Rising ranks along a passage would let only its last pair win.
-    scrambled = mix(ordered[bounds[frequent]].astype(np.uint64))
-    frequent = frequent[np.lexsort((scrambled, counts[frequent]))][-room:]
-    return ordered[bounds[frequent]], least > _LEAST_USES
+    scrambled = mix(frequent.astype(np.uint64))
+    return frequent[np.lexsort((scrambled, counts[frequent]))][-room:], least > _LEAST_USES
 
 
-def _occurrences(
-    keys: np.ndarray, sequence: np.ndarray, pairs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the pairs that don't overlap, and which pair is at each; the more frequent wins.
+class _Sequence:
+    """Symbols that keep their places, with the ``sides``, ``counts`` and places of their pairs.
 
-    Pairs are looked up in a table with one per slot. One that loses its slot waits a round.
+    A replacement changes only the pairs beside it, so a round reads no more than the places of its
+    own pairs. A pair never gains places, and those too rare to pay from the start share number 0.
+    A symbol stands at the first and the last of its ids, so its length leads to either neighbour.
     """
-    bits = (len(pairs) * _SLOTS_PER_PAIR + 1).bit_length()
-    width = 8 * keys.itemsize
-    multiplier = keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - width) | 1)
-    table = np.zeros(2**bits, np.int32)
-    table[(pairs * multiplier) >> (width - bits)] = np.arange(1, len(pairs) + 1)
-    ranks = np.zeros(len(keys) + 2, np.int32)
-    own = ranks[1:-1]
-    table.take((keys * multiplier) >> (width - bits), out=own, mode="clip")
-    own *= np.insert(pairs, 0, 0).take(own) == keys
-
-    # In a run of one symbol, every second pair overlaps the one before it.
-    doubles = np.flatnonzero(sequence[:-1] == sequence[1:])
-    runs = run_bounds(doubles - np.arange(len(doubles)))
-    steps = np.arange(len(doubles)) - np.repeat(runs[:-1], np.diff(runs))
-    own[doubles[steps % 2 == 1]] = 0
-
-    places = np.flatnonzero((own > ranks[:-2]) & (own > ranks[2:]))
-    return places, own[places] - 1
+
+    def __init__(self, symbols: np.ndarray, terminals: int):
+        self.size, self.lengths = len(symbols), np.ones(terminals, np.intp)
+        self.sides, self.counts = np.zeros((1, 2), symbols.dtype), np.zeros(1, np.int64)
+        self._symbols, self._is_first = symbols, np.ones(self.size, bool)
+        self._pair_at = np.zeros(self.size, np.int32)
+        # The places of each pair in turn. A replacement makes two new pairs at most.
+        self._listed, self._bounds = np.empty(3 * self.size, np.int32), np.zeros(2, np.int64)
+        self._add_pairs(np.arange(self.size - 1, dtype=np.int32), symbols[:-1], symbols[1:])
+
+    def remaining(self) -> np.ndarray:
+        return self._symbols.compress(self._is_first)
+
+    def occurrences(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rising places of the pairs that don't overlap, and which is at each; the later wins."""
+        starts = self._bounds[pairs]
+        listed = self._listed.take(_stretches(starts, self._bounds[pairs + 1] - starts))
+        places = np.sort(listed).astype(np.intp)
+        rank_of = np.zeros(len(self.counts), np.int32)
+        rank_of[pairs] = np.arange(1, len(pairs) + 1)
+        ranks = rank_of.take(self._pair_at.take(places))
+        # A place stays listed under the pairs that it had earlier.
+        is_current = ranks > 0
+        is_current[1:] &= places[1:] != places[:-1]
+        current = np.flatnonzero(is_current)
+        places, ranks = places.take(current), ranks.take(current)
+        left_lengths = self.lengths[self.sides[pairs, 0]]
+        overlaps = left_lengths.take(ranks[:-1] - 1) == np.diff(places)
+
+        # In a run of one symbol, every second pair overlaps the one before it.
+        doubles = np.flatnonzero(overlaps & (ranks[:-1] == ranks[1:]))
+        runs = run_bounds(doubles - np.arange(len(doubles)))
+        steps = np.arange(len(doubles)) - np.repeat(runs[:-1], np.diff(runs))
+        ranks[doubles[steps % 2 == 0] + 1] = 0
+
+        wins = ranks > 0
+        wins[:-1] &= ~overlaps | (ranks[:-1] > ranks[1:])
+        wins[1:] &= ~overlaps | (ranks[1:] > ranks[:-1])
+        winners = np.flatnonzero(wins)
+        return places[winners], ranks[winners].astype(np.intp) - 1
+
+    def replace(self, rules: np.ndarray, places: np.ndarray, chosen: np.ndarray) -> None:
+        """Give each rule a new symbol, and put the ``chosen`` ones at places that don't overlap."""
+        symbols = (len(self.lengths) + chosen).astype(self._symbols.dtype)
+        sizes = self.lengths[rules]
+        self.lengths = np.concatenate((self.lengths, sizes.sum(axis=1)))
+        seconds, ends = places + sizes[:, 0].take(chosen), places + sizes.sum(axis=1).take(chosen)
+        # Where two replacements touch, the pair between them belongs to the first.
+        apart = np.flatnonzero(places > np.append(0, ends[:-1]))
+        left = self._symbols.take(places[apart] - 1)
+        preceding = places[apart] - self.lengths.take(left)
+        broken = np.concatenate((preceding, places, seconds))
+        self.counts[1:] -= np.bincount(self._pair_at.take(broken), minlength=len(self.counts))[1:]
+        self._pair_at[broken] = 0
+
+        self._symbols[places] = self._symbols[ends - 1] = symbols
+        self._is_first[seconds] = False
+        self.size -= len(places)
+        inner = slice(len(places) - (ends[-1] == len(self._symbols)))
+        self._add_pairs(
+            np.concatenate((preceding, places[inner])),
+            np.concatenate((left, symbols[inner])),
+            np.concatenate((symbols[apart], self._symbols.take(ends[inner]))),
+        )
+
+    def _add_pairs(self, places: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+        """Number and list the pairs at these places. None of them may have occurred before."""
+        bits = int(right.max(initial=0)).bit_length()
+        keys = left.astype(np.int64)
+        keys <<= bits
+        keys |= right
+        keys, places = _sorted_together(keys, places)
+        bounds = run_bounds(keys)
+        often = np.flatnonzero(np.diff(bounds) >= _LEAST_USES)
+        starts, counts = bounds[often], bounds[often + 1] - bounds[often]
+        keys, places = keys[starts], places.take(_stretches(starts, counts))
+
+        numbers = len(self.counts) + np.arange(len(counts), dtype=np.int32)
+        self._pair_at[places] = np.repeat(numbers, counts)
+        self._listed[self._bounds[-1] :][: len(places)] = places
+        self._bounds = np.concatenate((self._bounds, self._bounds[-1] + np.cumsum(counts)))
+        sides = np.stack((keys >> bits, keys & (2**bits - 1)), axis=1).astype(self.sides.dtype)
+        self.sides = np.concatenate((self.sides, sides))
+        self.counts = np.concatenate((self.counts, counts))
+
+
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    bounds = bounds_of(sizes)
+    numbers = np.repeat(starts - bounds[:-1], sizes)
+    numbers += np.arange(bounds[-1])
+    return numbers
+
+
+def _sorted_together(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of the keys, which are used up. As one number they sort much faster."""
+    bits = int(places.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], places[order]
+    keys <<= bits
+    keys |= places
+    keys.sort()
+    places = keys & (2**bits - 1)
+    keys >>= bits
+    return keys, places

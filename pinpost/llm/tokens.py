@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pinpost.llm.batches import binary_array, bounds_of, flat_bytes
+from pinpost.llm.batches import binary_array, bounds_of, flat_bytes, stretch_hashes
 
 ID = np.dtype("<u4")
 END_ID = 1
@@ -43,7 +43,9 @@ class TextEncoder:
         self._tokenizer = None
         self._by_word = False
         self._spelling: dict[int, str] = {}
-        self._words = self._ids = pa.array([], pa.binary())
+        # The words' hashes in order, and the place of each one's word. The empty word ends them.
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text's ids. Null counts as empty."""
@@ -77,27 +79,41 @@ class TextEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as one binary value each."""
-        wanted_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = np.flatnonzero(places < 0)
-        is_plain = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD)
-        is_plain = is_plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
-        for chosen, ask in ((new[is_plain], self._ask_model), (new[~is_plain], self._ask)):
-            places[chosen] = len(self._words) + np.arange(len(chosen))
-            unknown = words.take(chosen)
-            listed = unknown.cast(pa.string()).to_pylist()
-            starts = range(0, len(listed), _WORDS_PER_CALL)
-            learned = [ask(listed[start : start + _WORDS_PER_CALL]) for start in starts]
-            self._words = pa.concat_arrays([self._words, unknown])
-            self._ids = pa.concat_arrays([self._ids, *learned])
+        data, bounds = flat_bytes(words)
+        hashes = stretch_hashes(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places = np.empty(len(words), np.int32)
+        places[order] = self._places[slots]
+        # A hash only says where to look, so two words with one hash are never confused.
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        self._learn(words, np.flatnonzero(is_new), places)
+        added = np.flatnonzero(is_new[order])
+        self._hashes = np.insert(self._hashes, slots[added], hashes[order[added]])
+        self._places = np.insert(self._places, slots[added], places[order[added]])
+
         ids = self._ids.take(places)
         if len(self._words) > _REMEMBERED_WORDS:
             # Frequent words turn up early, so the older half is the one worth keeping.
             self._words = self._words.slice(0, _REMEMBERED_WORDS // 2)
             self._ids = self._ids.slice(0, _REMEMBERED_WORDS // 2)
+            kept = np.flatnonzero(self._places < len(self._words))
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
         return ids
 
+    def _learn(self, words: pa.Array, new: np.ndarray, places: np.ndarray) -> None:
+        """Ask the library about the ``new`` words, remember them, and note their ``places``."""
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & bool(self._spelling)
+        known, ids = [self._words], [self._ids]
+        for chosen, ask in ((new[is_plain], self._ask_model), (new[~is_plain], self._ask)):
+            places[chosen] = sum(map(len, known)) + np.arange(len(chosen))
+            known.append(words.take(chosen))
+            listed = known[-1].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            starts = range(0, len(listed), _WORDS_PER_CALL)
+            ids += [ask(listed[start : start + _WORDS_PER_CALL]) for start in starts]
+        self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+
     def _ask(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
@@ -131,11 +147,13 @@ def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut at white space, and before common punctuation that follows a letter."""
     data, bounds = flat_bytes(texts)
-    kinds = _KINDS[data]
+    data = data.tobytes()
+    kinds = np.frombuffer(data.translate(_KINDS.tobytes()), np.uint8)
     solid = kinds != _SPACE
-    starts = np.ones(len(data), bool)
-    starts[1:] = ~solid[:-1] | ((kinds[:-1] == _LETTER) & (kinds[1:] == _STOP))
-    starts[bounds[bounds < len(data)]] = True
-    starts &= solid
-    word_starts = np.flatnonzero(np.append(starts[solid], True))
-    return binary_array(data[solid], word_starts), np.searchsorted(np.flatnonzero(starts), bounds)
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = solid[:-1] & solid[1:] & ((kinds[:-1] != _LETTER) | (kinds[1:] != _STOP))
+    goes_on[bounds] = False
+    starts, sizes = np.flatnonzero(solid > goes_on[:-1]), np.flatnonzero(solid > goes_on[1:]) + 1
+    sizes -= starts
+    letters = np.frombuffer(data.translate(None, string.whitespace.encode()), np.uint8)
+    return binary_array(letters, bounds_of(sizes)), np.searchsorted(starts, bounds)

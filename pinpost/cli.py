@@ -215,7 +215,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _lookup(spark: SparkSession, args: Arguments) -> lookups.Lookup:
     if args.gazetteer:
         gazetteer = _read(spark, args.gazetteer, schemas.GAZETTEER)
-        return lookups.gazetteer_lookup(gazetteer, args.radius, Box(*args.box))
+        waves = getattr(args, "waves", 1)
+        return lookups.gazetteer_lookup(gazetteer, args.radius, Box(*args.box), waves)
     if args.replies:
         replies = spark.read.parquet(str(Location(spark, args.replies).must_exist()))
         return (lookups.recorded_bulk_lookup if args.bulk else lookups.recorded_lookup)(replies)

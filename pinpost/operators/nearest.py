@@ -39,7 +39,8 @@ class PostcodeIndex:
     The join's tasks grow in number with the points and postcodes, so that each stays small.
 
     An index that is ``reused`` for many searches, and too large to broadcast, stores its lists once
-    in buckets by cell. A search then shuffles only its own points.
+    in buckets by cell. A search then shuffles only its own points, but still reads all the lists.
+    One that takes the place of ``spread`` smaller searches gets the buckets and tasks of them all.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class PostcodeIndex:
         box: Box = UNITED_KINGDOM,
         cell_capacity: int = CELL_CAPACITY,
         reused: bool = False,
+        spread: int = 1,
     ):
         if radius_m < 0 or count < 1:
             raise ValueError("The radius must not be negative, and the count must be positive")
@@ -71,7 +73,7 @@ class PostcodeIndex:
             self._tree_cells = materialize(tree_cells, "tree-cells")
 
         self._cells = self._grid.cells_in_reach(self._sites)
-        self._listed = _CELLS_PER_SITE * (total or 0)
+        self._listed = spread * _CELLS_PER_SITE * (total or 0)
         self._buckets = 0
         if reused and not fits_broadcast(self._sites, _CELLS_PER_SITE):
             # Half of each bucket's room is left for the points.
@@ -142,14 +144,16 @@ class PostcodeIndex:
         self, located: DataFrame, key: Sequence[str], total: int
     ) -> list[tuple[DataFrame, list[str]]]:
         """A cell with more than a bucket's share of the points is taken out, and salted instead."""
+        # A bucket's lists have a bounded size, so it can be hashed, and neither side is sorted.
+        cells = self._cells.hint("shuffle_hash")
         share = total / self._buckets
         loads = located.groupBy("_cell").count().where(F.col("count") > share + _HARMLESS_POINTS)
         if not (hot := dict(loads.collect())):
-            return [self._joined(located, self._cells)]
+            return [self._joined(located, cells)]
         is_hot = F.col("_cell").isNull() | F.col("_cell").isin(set(hot) - {None})
         sides = located.where(is_hot), self._cells.where(is_hot)
         salted = salt_sides(*sides, ["_cell"], key, tasks=tasks_needed(sum(hot.values())))
-        return [self._joined(located.where(~is_hot), self._cells), self._joined(*salted)]
+        return [self._joined(located.where(~is_hot), cells), self._joined(*salted)]
 
     def _joined(self, points: DataFrame, sites: DataFrame) -> tuple[DataFrame, list[str]]:
         """Each point with what it has ``_found`` in its cell, and the keys of that join."""

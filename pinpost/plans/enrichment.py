@@ -51,7 +51,7 @@ CSV_SINK = "csv"
 TABLE_SINK = "db"
 SINKS = (CSV_SINK, TABLE_SINK)
 
-# How often a job commits, whatever its size. A stop loses at most one wave's lookups.
+# How often a job commits, whatever its size. A stop loses at most one wave's live lookups.
 WAVES = 4
 
 _PLAN_FILE = "_plan.json"

@@ -54,14 +54,21 @@ class Lookup:
 
 
 def gazetteer_lookup(
-    gazetteer: DataFrame, radius_m: float = RADIUS_M, box: Box = UNITED_KINGDOM
+    gazetteer: DataFrame, radius_m: float = RADIUS_M, box: Box = UNITED_KINGDOM, waves: int = 1
 ) -> Lookup:
-    """The nearest postcode of a local directory. It can miss, but never fails."""
-    index = PostcodeIndex(gazetteer.select(*GAZETTEER), radius_m, box=box, reused=True)
+    """The nearest postcode of a local directory. It can miss, but never fails.
+
+    Every search reads the whole directory. Given a job's number of ``waves``, the lookup answers
+    them all in one search.
+    """
+    index = PostcodeIndex(
+        gazetteer.select(*GAZETTEER), radius_m, box=box, reused=True, spread=waves
+    )
 
     def answer(points: DataFrame, wave: Wave) -> DataFrame:
         is_miss = F.col("postcode").isNull()
-        return index.with_nearest(points).withColumns(
+        # Told apart by their floats, the points would be sorted once more.
+        return index.with_nearest(points, ["point_no"]).withColumns(
             {
                 "estado_api": F.lit(MATCH.status).cast("bigint"),
                 "descripcion_estado": F.when(is_miss, MISS.label).otherwise(MATCH.label),
@@ -71,7 +78,7 @@ def gazetteer_lookup(
             }
         )
 
-    return Lookup(answer)
+    return Lookup(answer, all_at_once=waves > 1)
 
 
 def service_lookup(service: PostcodeService, portion_seconds: float = PORTION_SECONDS) -> Lookup:

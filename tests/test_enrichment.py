@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from pinpost.operators.chunking import assign_chunks, chunk_manifest
 from pinpost.operators.cleaning import first_seen_points
+from pinpost.operators.nearest import PostcodeIndex
 from pinpost.plans import enrichment, lookups, reporting
 from pinpost.plans.enrichment import Chunking, JobFolder, enrich_files, enrich_points
+from pinpost.queries import jobs
 from pinpost.schemas import CHUNK_COMMITS, COORDINATES, ENRICHED, GAZETTEER, POINT
+from pinpost.sources import sizes
 from pinpost.sources.database import DatabaseResults
 from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.location import Location, unique_name
@@ -20,7 +23,9 @@ from pinpost.sources.results import ResultsTable
 from pinpost.sources.table import Table
 from tests.fake_service import fake_service
 from tests.support import (
+    NAN,
     Stop,
+    assert_as_stated,
     assert_rows,
     at,
     csv_records,
@@ -225,6 +230,48 @@ def test_no_wave_shuffles_a_large_gazetteer(spark, tmp_path, as_if_large):
         assert "Bucketed: true" in plan and "Generate" not in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("tables", "searches"), [("awkward_data", 1), ("empty_data", 0)])
+def test_one_search_of_the_directory_answers_all_waves(
+    spark, request, monkeypatch, as_if_large, tables, searches
+):
+    data, plans, search = request.getfixturevalue(tables), [], PostcodeIndex.with_nearest
+
+    def noting(*args):
+        plans.append(plan_of(found := search(*args)))
+        return found
+
+    monkeypatch.setattr(PostcodeIndex, "with_nearest", noting)
+    assert_as_stated(jobs.enrich_and_report(spark, data), "enrich_and_report", data)
+    # Only the pairs of points and near postcodes are sorted.
+    assert [plan.count("Sort [") for plan in plans] == [1] * searches
+
+
+def test_one_search_copes_with_odd_postcodes_and_outlasts_a_stop(spark, tmp_path, monkeypatch):
+    odd = [SITES[0], ("A", "", None, None, -1.0), ("B", None, "", 51.0, NAN), [None] * 5]
+    lookup = lookups.gazetteer_lookup(frame(spark, GAZETTEER, SITES + odd), waves=2)
+    job, points = JobFolder(spark, str(tmp_path)), frame(spark, POINT, POINTS)
+    stop_at(monkeypatch, enrichment, "_store_wave", after=True)
+    stop_at(monkeypatch, PostcodeIndex, "with_nearest", 2)
+    with pytest.raises(Stop):
+        enrich_points(points, lookup, job, FOUR_CHUNKS)
+    assert enrich_points(points, lookup, job, FOUR_CHUNKS) == {"csv": [2, 3], "db": [2, 3]}
+    assert_complete(job, tmp_path)
+
+
+def test_one_search_gets_the_tasks_of_all_its_waves(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 4)
+    rows = [(no, *point) for no, point in enumerate([*POINTS, (None, None)])]
+    points = frame(spark, {"point_no": "bigint", **POINT}, rows)
+
+    def tasks(waves):
+        lookup = lookups.gazetteer_lookup(frame(spark, GAZETTEER, SITES), waves=waves)
+        answers = lookup.answer(points, lookups.Wave("all", 2)).select(*ENRICHED)
+        assert_rows(answers, [*RESULTS, (*[None] * 7, 200, "OK")])
+        return answers.rdd.getNumPartitions()
+
+    assert tasks(4) == 4 * tasks(1)
+
+
 def test_each_sink_gets_only_the_chunks_that_it_lacks(spark, tmp_path, lookup):
     write_files(tmp_path, {"chunks/chunk_0.csv": "finished", "chunks/chunk_2.csv": "finished"})
     job = JobFolder(spark, str(tmp_path))

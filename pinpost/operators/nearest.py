enrich_by_gazetteer: don't read rows to measure what the plan knows

Symptom: The job read its points once only to count them, and each wave's answers once only to share them among the tasks that write the chunk files.
Evidence: At ten times sf0.1, one count and four samplings for range bounds read 915,252 rows in six stages, although the plan had already numbered every point.
Fix: The plan tells the search how many points it gets, and the chunk writer works out each row's task from its number. Tasks still write equal stretches in order, also when a restart leaves gaps between chunks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 864 -> 755 s, shuffle 0.96 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.02 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 144 -> 151 MB; at 6 GB of input CPU 2617 -> 2325 s, shuffle 9.27 -> 9.72 GB, spill 0.00 -> 0.00 GB, read 19.47 -> 13.57 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 979 -> 822 s, shuffle 0.96 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.02 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 144 -> 151 MB.

@@ -81,10 +81,13 @@ class PostcodeIndex:
             self._buckets = max(partitions, tasks_needed(2 * self._listed))
             self._cells = materialize_in_buckets(self._cells, "cells", "_cell", self._buckets)
 
-    def with_nearest(self, rows: DataFrame, key: Sequence[str] = _POINT) -> DataFrame:
+    def with_nearest(
+        self, rows: DataFrame, key: Sequence[str] = _POINT, total: int | None = None
+    ) -> DataFrame:
         """Add the gazetteer's columns and ``distance_m`` to every row; they are null for a miss.
 
-        ``key`` names columns that no two rows share. A row outside the box is a miss.
+        ``key`` names columns that no two rows share. A row outside the box is a miss. A caller that
+        knows the ``total`` number of rows spares a pass to count them.
         """
 
         def nearest(pairs: DataFrame, group: list[str]) -> DataFrame:
@@ -92,7 +95,7 @@ class PostcodeIndex:
             best = pairs.groupBy(*group).agg(row, F.min("_found").alias("_found"))
             return best.select("_row.*", "_found")
 
-        found = self._search(rows, key, nearest)
+        found = self._search(rows, key, nearest, total)
         return found.select(*rows.columns, "_found.site.*", "_found.distance_m")
 
     def with_candidates(self, rows: DataFrame, key: Sequence[str] = _POINT) -> DataFrame:
@@ -115,11 +118,13 @@ class PostcodeIndex:
         rows: DataFrame,
         key: Sequence[str],
         choose: Callable[[DataFrame, list[str]], DataFrame],
+        total: int | None = None,
     ) -> DataFrame:
         """What ``choose`` keeps of each row's candidates, given the columns to group them by."""
         located = rows.withColumn("_cell", F.when(self.box.contains(), self._grid.cell_of()))
-        # Rows that could be broadcast are too few to be worth counting.
-        total = rows.count() if self._buckets or not fits_broadcast(rows) else 0
+        if total is None:
+            # Rows that could be broadcast are too few to be worth counting.
+            total = rows.count() if self._buckets or not fits_broadcast(rows) else 0
         tasks = tasks_needed(total + self._listed)
         if self._buckets and tasks <= self._buckets:
             joins = self._joins_in_buckets(located, key, total)

@@ -19,6 +19,7 @@ The plan and the answers are each written once, to a draft that is then renamed.
 import json
 import logging
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -37,7 +38,7 @@ from pinpost.plans.ingestion import ingest_coordinates
 from pinpost.plans.lookups import LOOKED_UP, Lookup, Wave
 from pinpost.plans.together import run_together
 from pinpost.schemas import CHUNK_COMMITS, POINT, Schema
-from pinpost.sources.chunk_files import write_chunks
+from pinpost.sources.chunk_files import SHARE_BEFORE, write_chunks
 from pinpost.sources.error_log import ErrorLog
 from pinpost.sources.lines import listing_digest
 from pinpost.sources.location import Location, unique_name
@@ -141,7 +142,7 @@ class _Plan:
 
     def points(self, planned: DataFrame, *owed: ChunksBySink) -> DataFrame:
         """The numbered points of the chunks that any sink is owed. Others' files are skipped."""
-        chunk_ids = sorted({no for sinks in owed for own in sinks.values() for no in own})
+        chunk_ids = _owed_to_any(*owed)
         numbering, size = Numbering(self.starts), self.chunk_size
         first, end = (numbering.place_of(no * size) for no in (chunk_ids[0], chunk_ids[-1] + 1))
         points = planned.where(F.col("place").between(first, end - 1))
@@ -149,9 +150,24 @@ class _Plan:
         chunked = points.selectExpr("point_no", f"point_no div {size} AS chunk_id", *POINT)
         return chunked.where(_in_chunks(chunk_ids))
 
+    def count_in(self, chunk_ids: Sequence[int]) -> int:
+        """The number of points in some chunks. Only the job's last chunk may be short."""
+        size, total = self.chunk_size, self.point_count
+        return sum(min(size, total - no * size) for no in chunk_ids)
+
+    def share_before(self, chunk_ids: Sequence[int]) -> Column:
+        """For each point of some chunks, given in order, the share of their points before it."""
+        size = self.chunk_size
+        starts = (f"{size * bisect_left(chunk_ids, no)}L" for no in range(chunk_ids[-1] + 1))
+        start = F.expr(f"array({', '.join(starts)})")[F.col("chunk_id").cast("int")]
+        return (start + F.col("point_no") % size) / self.count_in(chunk_ids)
+
     def name_of(self, wave: int) -> str:
         return f"{self.job_id}-{wave}"
 
+    def wave(self, number: int, *owed: ChunksBySink) -> Wave:
+        return Wave(self.name_of(number), self.chunk_size, self.count_in(_owed_to_any(*owed)))
+
 
 def enrich_files(
     source: str,
@@ -233,7 +249,7 @@ def _work_off(plan: _Plan, lookup: Lookup, job: JobFolder) -> ChunksBySink:
     points = _planned_points(job)
     unanswered = {wave: owed for wave, owed in waves.items() if not job.has_answers(wave)}
     if unanswered and lookup.all_at_once:
-        together = Wave(plan.name_of(min(unanswered)), plan.chunk_size)
+        together = plan.wave(min(unanswered), *unanswered.values())
         answers = lookup.answer(plan.points(points, *unanswered.values()), together)
         job.save_waves(unanswered, answers, F.expr(f"chunk_id div {plan.chunks_per_wave}"))
     storing = []
@@ -245,6 +261,10 @@ def _work_off(plan: _Plan, lookup: Lookup, job: JobFolder) -> ChunksBySink:
     return {sink: [no for owed in waves.values() for no in owed[sink]] for sink in SINKS}
 
 
+def _owed_to_any(*owed: ChunksBySink) -> list[int]:
+    return sorted({no for sinks in owed for own in sinks.values() for no in own})
+
+
 def _in_chunks(chunk_ids: Sequence[int]) -> Column:
     if not chunk_ids:
         return F.lit(False)
@@ -268,7 +288,7 @@ def _owed_by_wave(job: JobFolder, plan: _Plan) -> dict[int, ChunksBySink]:
 def _look_up_wave(
     points: DataFrame, lookup: Lookup, job: JobFolder, plan: _Plan, wave: int, owed: ChunksBySink
 ) -> DataFrame:
-    own = Wave(plan.name_of(wave), plan.chunk_size)
+    own = plan.wave(wave, owed)
     return job.save_answers(wave, lambda: lookup.answer(plan.points(points, owed), own))
 
 
@@ -282,7 +302,9 @@ def _store_wave(
     if unlogged := sorted(set(for_files) & set(for_table)):
         writes.append(partial(job.log_errors, wave, answers.where(_in_chunks(unlogged))))
     if for_files:
-        writes.append(partial(write_chunks, answers.where(_in_chunks(for_files)), job.chunks))
+        share = plan.share_before(for_files)
+        rows = answers.where(_in_chunks(for_files)).withColumn(SHARE_BEFORE, share)
+        writes.append(partial(write_chunks, rows, job.chunks))
     if for_table:
         serial = F.col("point_no") - for_table[0] * plan.chunk_size
         rows = answers.where(_in_chunks(for_table)).withColumn("serial", serial)

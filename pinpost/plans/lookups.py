@@ -39,6 +39,7 @@ class Wave(NamedTuple):
 
     name: str
     chunk_size: int
+    point_count: int | None = None
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def gazetteer_lookup(
     def answer(points: DataFrame, wave: Wave) -> DataFrame:
         is_miss = F.col("postcode").isNull()
         # Told apart by their floats, the points would be sorted once more.
-        return index.with_nearest(points, ["point_no"]).withColumns(
+        return index.with_nearest(points, ["point_no"], wave.point_count).withColumns(
             {
                 "estado_api": F.lit(MATCH.status).cast("bigint"),
                 "descripcion_estado": F.when(is_miss, MISS.label).otherwise(MATCH.label),

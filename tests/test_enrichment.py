@@ -14,6 +14,7 @@ from pinpost.operators.nearest import PostcodeIndex
 from pinpost.plans import enrichment, lookups, reporting
 from pinpost.plans.enrichment import Chunking, JobFolder, enrich_files, enrich_points
 from pinpost.queries import jobs
+from pinpost.queries.tables import table, table_path
 from pinpost.schemas import CHUNK_COMMITS, COORDINATES, ENRICHED, GAZETTEER, POINT
 from pinpost.sources import sizes
 from pinpost.sources.database import DatabaseResults
@@ -272,6 +273,41 @@ def test_one_search_gets_the_tasks_of_all_its_waves(spark, monkeypatch, as_if_la
     assert tasks(4) == 4 * tasks(1)
 
 
+def test_planned_points_are_dealt_evenly_without_being_counted_or_sampled(
+    spark, tmp_path, monkeypatch, as_if_large, lookup
+):
+    latitudes = [50 + no / 128 for no in range(103)]
+    points, plans = frame(spark, POINT, [(lat, -1.0) for lat in latitudes]), []
+    job, write = JobFolder(spark, str(tmp_path)), DataFrameWriter.csv
+    job.commits.append(frame(spark, CHUNK_COMMITS, [(1, "csv", at(0)), (2, "csv", at(0))]))
+
+    def noting(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", noting)
+    stop_at(monkeypatch, type(points), "count")
+    enrich_points(points, lookup, job, Chunking(count=5, waves=1))
+
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
+    written = [float(record["lat"]) for record in csv_records(tmp_path / "chunks")]
+    assert written == latitudes[:20] + latitudes[60:]
+    for task in range(8):
+        parts = tmp_path.glob(f"chunks/chunk_*/part-{task:05d}-*")
+        assert sum(len(part.read_text().splitlines()) - 1 for part in parts) in (7, 8)
+
+
+def test_chunks_of_awkward_lines_hold_the_stored_rows_in_order(spark, tmp_path, awkward_data):
+    job = JobFolder(spark, str(tmp_path))
+    lookup = lookups.gazetteer_lookup(table(spark, awkward_data, "gazetteer"), waves=2)
+    enrich_files(table_path(awkward_data, "coord_lines"), lookup, job, chunking=FOUR_CHUNKS)
+
+    assert_as_stated(job.results.read().select(*ENRICHED), "enrich_by_gazetteer", awkward_data)
+    stored = rows_of(job.results.read().select("id", "lat", "lon", "postcode").fillna(""))
+    records = enumerate(csv_records(tmp_path / "chunks"), 1)
+    assert [(no, float(r["lat"]), float(r["lon"]), r["postcode"]) for no, r in records] == stored
+
+
 def test_each_sink_gets_only_the_chunks_that_it_lacks(spark, tmp_path, lookup):
     write_files(tmp_path, {"chunks/chunk_0.csv": "finished", "chunks/chunk_2.csv": "finished"})
     job = JobFolder(spark, str(tmp_path))

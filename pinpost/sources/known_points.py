@@ -42,22 +42,28 @@ class KnownPoints:
     def last_id(self) -> int:
         return max((part.last_id for part in self._parts()), default=0)
 
-    def add(self, points: DataFrame, last_id: int) -> None:
-        """Add the points of the results that follow the known ones, up to a larger id."""
-        count, parts, merged = points.count(), self._parts(), []
+    def add(self, points: DataFrame, last_id: int, sorted_count: int | None = None) -> None:
+        """Add the points of the results that follow the known ones, up to a larger id.
+
+        For points that are stored in sorted ranges, give their number as ``sorted_count``. They
+        are then copied as they lie, unless they take in earlier ones.
+        """
+        count = points.count() if sorted_count is None else sorted_count
+        parts, merged = self._parts(), []
         while parts and parts[-1].points <= _GROWTH * count:
             merged.append(parts.pop())
             count += merged[-1].points
         rows = points.select(*POINT).union(self._read(merged))
+        if merged or sorted_count is None:
+            rows = rows.repartitionByRange(*POINT).sortWithinPartitions(*POINT)
         layout = {
             "parquet.page.row.count.limit": max(_LEAST_PAGE_ROWS, math.isqrt(count // MOST_BANDS)),
             "parquet.page.size.row.check.min": _LEAST_PAGE_ROWS,
             "parquet.block.size": _ROW_GROUP_BYTES,
             "parquet.enable.dictionary": False,
         }
-        writer = rows.repartitionByRange(*POINT).sortWithinPartitions(*POINT).write
         part = _Part(parts[-1].last_id if parts else 0, last_id, count)
-        self._folder_of(part).publish_once(writer.options(**layout).parquet)
+        self._folder_of(part).publish_once(rows.write.options(**layout).parquet)
 
     def near(self, points: DataFrame) -> DataFrame:
         """The known points in narrow bands of latitude that cover the given ones."""

@@ -16,7 +16,7 @@ from pinpost.plans.ingestion import coordinate_tables, sort_coordinate_lines
 from pinpost.plans.lookups import Lookup, Wave
 from pinpost.plans.together import run_together
 from pinpost.schemas import POINT, Schema
-from pinpost.sources.chunk_files import write_chunks
+from pinpost.sources.chunk_files import SHARE_BEFORE, write_chunks
 from pinpost.sources.known_points import KnownPoints
 from pinpost.sources.lines import number_lines
 from pinpost.sources.sizes import fits_broadcast, measured
@@ -94,23 +94,30 @@ class StreamingEnrichment:
         if not count:
             return
         points = points.withColumn("chunk_id", F.lit(piece.number).cast("bigint"))
-        look_up = partial(self.lookup.answer, points, Wave(piece.load, count))
+        look_up = partial(self.lookup.answer, points, Wave(piece.load, count, point_count=count))
+        # Answers saved before a stop may be for other points than those just counted and sorted.
+        is_replay = job.has_answers(piece.number)
         answers = job.save_answers(piece.number, look_up)
+        if not is_replay:
+            answers = answers.withColumn(SHARE_BEFORE, F.col("point_no") / count)
         run_together(
             job.spark,
             partial(job.log_errors, piece.number, answers),
             partial(write_chunks, answers, job.chunks),
         )
         job.results.add(answers.withColumn("serial", F.col("point_no")), piece.load)
-        self._remember(answers)
+        if is_replay:
+            self._remember(answers)
+        else:
+            self._remember(points, sorted_count=count)
 
     def _catch_up(self) -> None:
         marked = self.known.last_id()
         if self.job.results.last_id() > marked:
             self._remember(self.job.results.read().where(F.col("id") > marked))
 
-    def _remember(self, results: DataFrame) -> None:
-        self.known.add(within_box(results, self.box), self.job.results.last_id())
+    def _remember(self, points: DataFrame, sorted_count: int | None = None) -> None:
+        self.known.add(within_box(points, self.box), self.job.results.last_id(), sorted_count)
 
     def _new_points(self, rows: DataFrame) -> DataFrame:
         points = measured(distinct_points(rows, self.box), "piece")

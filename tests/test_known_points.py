@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
 
+from pinpost.operators.ordering import number_rows
 from pinpost.schemas import POINT
 from pinpost.sources import known_points
 from pinpost.sources.known_points import KnownPoints
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 def scattered(count, seed=0):
@@ -34,6 +35,19 @@ def test_a_piece_from_all_over_the_map_reads_a_small_share_of_the_points(spark,
     assert rows_read(near) < 0.06 * len(points)
 
 
+def test_sorted_ranges_that_are_copied_into_one_file_are_searched_as_cheaply(
+    spark, known, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(known_points, "materialize", lambda rows, label: rows)
+    points = scattered(30_000)
+    numbered, count = number_rows(frame(spark, POINT, points), list(POINT), "no")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        known.add(numbered, count, sorted_count=count)
+    near = known.near(frame(spark, POINT, points[::300]))
+    assert set(rows_of(near)) >= set(points[::300]) and len(near.inputFiles()) == 1
+    assert rows_read(near) < 0.06 * len(points)
+
+
 def test_a_piece_with_more_latitudes_than_bands_still_finds_all_its_points(
     spark, known, monkeypatch
 ):

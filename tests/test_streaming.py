@@ -7,7 +7,9 @@ from itertools import groupby
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from pinpost.functions.geo import Box
 from pinpost.plans.enrichment import JobFolder
 from pinpost.plans.lookups import gazetteer_lookup
 from pinpost.queries.tables import TABLES, table
@@ -22,6 +24,7 @@ from pinpost.streaming.monitors import HealthMonitor, OutageMonitor, RecoveryMon
 from pinpost.streaming.pieces import stream_lines, stream_table
 from pinpost.streaming.results import BestResults, TopPostcodes
 from tests.support import (
+    NAN,
     arrow_table,
     assert_as_stated,
     assert_rows,
@@ -29,6 +32,7 @@ from tests.support import (
     csv_records,
     frame,
     json_records,
+    plan_of,
     rows_of,
     stop_at,
     write_files,
@@ -174,6 +178,44 @@ def test_a_piece_skips_what_earlier_pieces_and_other_jobs_have_stored(spark, tmp
     assert_rows(stream.known.near(frame(spark, POINT, [(52.5, 1.0)])), [(52.5, 0.0)])
 
 
+def test_a_piece_with_odd_rows_is_put_in_order_once_and_not_counted_again(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    job, gazetteer = JobFolder(spark, str(tmp_path / "job")), frame(spark, GAZETTEER, [])
+    stream, plans = StreamingEnrichment(gazetteer_lookup(gazetteer), job), []
+
+    def noting(write):
+        def noted(writer, path):
+            plans.append(plan_of(writer._df))
+            write(writer, path)
+
+        return noted
+
+    for name in ("csv", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    stop_at(monkeypatch, type(gazetteer), "count")
+    points = [(50.5 + no / 64, 0.0) for no in range(30)]
+    odd = [(None, 0.0), (51.0, NAN), (None, None), (50.5, -0.0), (0.0, 0.0)]
+    deliver(spark, stream.start, tmp_path / "in", POINT, [odd + points[::-1] * 2])
+    assert sum("rangepartitioning" in plan for plan in plans) == 1
+
+    deliver(spark, stream.start, tmp_path / "in", POINT, [[], odd + points])
+    assert_rows(job.results.read().select(*POINT), points)
+    written = csv_records(tmp_path / "job/chunks")
+    assert [(float(record["lat"]), float(record["lon"])) for record in written] == points
+
+
+def test_a_replayed_piece_remembers_only_the_points_that_it_stored(spark, tmp_path, monkeypatch):
+    job, points = JobFolder(spark, str(tmp_path / "job")), [(51.0, 0.0), (55.0, 0.0)]
+    lookup = gazetteer_lookup(frame(spark, GAZETTEER, []))
+    in_the_south = StreamingEnrichment(lookup, job, Box(50, 52, -1, 1))
+    stop_at(monkeypatch, JobFolder, "save_answers", after=True)
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        deliver(spark, in_the_south.start, tmp_path / "in", POINT, [points])
+    deliver(spark, StreamingEnrichment(lookup, job).start, tmp_path / "in", POINT, [points])
+    assert_rows(job.results.read().select(*POINT), points)
+
+
 def test_a_late_reply_unites_outages_over_periods_and_opens_no_others(spark, tmp_path, monkeypatch):
     def bad(*seconds):
         return [(int(2 * own), 1, 51.0, 0.0, 500, *[None] * 4, at(own)) for own in seconds]

@@ -58,7 +58,7 @@ class PostcodeIndex:
         self.gazetteer, self.radius_m, self.count, self.box = gazetteer, radius_m, count, box
         self._grid = _Grid(box, radius_m)
         self._sites = as_sites(gazetteer, self._grid.surroundings)
-        self._tree = None
+        self._tree, self._spread = None, spread
 
         housed = self._sites.withColumn("_cell", self._grid.cell_of("site.result_"))
         loads = housed.groupBy("_cell").count()
@@ -129,7 +129,8 @@ class PostcodeIndex:
         if self._buckets and tasks <= self._buckets:
             joins = self._joins_in_buckets(located, key, total)
         elif fits_broadcast(self._sites, _CELLS_PER_SITE):
-            pairs, on = self._joined(_by_key(located, key, total), F.broadcast(self._cells))
+            dealt = _by_key(located, key, self._tasks_for(total))
+            pairs, on = self._joined(dealt, F.broadcast(self._cells))
             joins = [(pairs, [_KEY_HASH, *on])]
         else:
             joins = [self._joined(*salt_sides(located, self._cells, ["_cell"], key, tasks=tasks))]
@@ -143,7 +144,10 @@ class PostcodeIndex:
         found = self._tree.search(crowded.select(*_POINT).distinct(), self.radius_m)
         more = lookup_join(crowded, materialize(found, "found"), _POINT, "inner", spread_by=key)
         both = chosen.select(*rows.columns, "_found").unionByName(more)
-        return choose(_by_key(both, key, total * self.count), [_KEY_HASH, *key])
+        return choose(_by_key(both, key, self._tasks_for(total * self.count)), [_KEY_HASH, *key])
+
+    def _tasks_for(self, total: int) -> int:
+        return self._spread * tasks_needed(total)
 
     def _joins_in_buckets(
         self, located: DataFrame, key: Sequence[str], total: int
@@ -157,7 +161,7 @@ class PostcodeIndex:
             return [self._joined(located, cells)]
         is_hot = F.col("_cell").isNull() | F.col("_cell").isin(set(hot) - {None})
         sides = located.where(is_hot), self._cells.where(is_hot)
-        salted = salt_sides(*sides, ["_cell"], key, tasks=tasks_needed(sum(hot.values())))
+        salted = salt_sides(*sides, ["_cell"], key, tasks=self._tasks_for(sum(hot.values())))
         return [self._joined(located.where(~is_hot), cells), self._joined(*salted)]
 
     def _joined(self, points: DataFrame, sites: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -169,9 +173,9 @@ class PostcodeIndex:
         return joined.withColumn("_found", candidate(self.radius_m)), on
 
 
-def _by_key(rows: DataFrame, key: Sequence[str], total: int) -> DataFrame:
+def _by_key(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
     """The rows dealt by their key's hash. Dealt by floats, Spark would move them again to group."""
-    return in_tasks(rows.withColumn(_KEY_HASH, F.xxhash64(*key)), tasks_needed(total), _KEY_HASH)
+    return in_tasks(rows.withColumn(_KEY_HASH, F.xxhash64(*key)), tasks, _KEY_HASH)
 
 
 class _Grid:

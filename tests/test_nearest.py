@@ -187,3 +187,14 @@ def test_more_points_make_more_tasks_not_larger_ones(spark, monkeypatch, broadca
     assert sorted(row.id for row in found) == list(range(30_000))
     assert all(row.postcode == f"P{row.no}" for row in found)
     assert max(Counter(row.task for row in found).values()) < 3_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "100k"], ids=["in buckets", "broadcast"])
+def test_a_search_for_several_spreads_a_hot_cell_over_their_tasks(spark, broadcast_limit):
+    rows = frame(spark, COORDINATES, [(no, 51.0001, -1.0) for no in range(8_000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        index = PostcodeIndex(frame(spark, SITES, [("A", 51.0, -1.0)]), reused=True, spread=4)
+        found = index.with_nearest(rows, ["row_id"], 8_000)
+        found = found.select("postcode", F.spark_partition_id().alias("task")).collect()
+    assert [row.postcode for row in found] == ["A"] * 8_000
+    assert max(Counter(row.task for row in found).values()) < 3_000
